@@ -45,13 +45,15 @@ FROM (
 )
 """
 
-CSV_RECORDS_SQL = f"""
+LANDED_CSV_SQL = f"""
 SELECT fields[1] AS order_id, fields[2] AS customer_id, fields[3] AS order_date, fields[4] AS product_category,
     fields[5] AS region, quantity, unit_price, fields[8] AS order_status, fields[9] AS last_updated_at,
-    fields[10] AS batch_id, string_split(file_path, '/')[-1] AS file_name
+    fields[10] AS batch_id, string_split(file_path, '/')[-1] AS file_name, file_path
 FROM ({RECORD_LINES_SQL})
 """
 
+CSV_RECORDS_SQL = f"SELECT * EXCLUDE (file_path) FROM ({LANDED_CSV_SQL})"
+
 
 def unrecorded_sql(records: str) -> str:
     return f"SELECT * FROM ({records}) WHERE file_name NOT IN (SELECT file_name FROM processed_files)"

@@ -17,6 +17,7 @@ from orderlake.plans.load import append_if_any, load_new_files
 from orderlake.queries import records
 from orderlake.queries.common import (
     CSV_RECORDS_SQL,
+    LANDED_CSV_SQL,
     NEW_SILVER_ROWS_SQL,
     RUN_TIME,
     RUN_TIME_SQL,
@@ -91,17 +92,18 @@ def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 WEEKLY_LOADS_SQL = f"""
-WITH arrivals AS (
-    SELECT string_split(file_path, '/')[-1] AS source_file, min(CASE
+WITH taken AS (
+    SELECT *, CASE
         WHEN uploaded_at < TIMESTAMP '2025-12-08' THEN TIMESTAMP '2025-12-08'
         WHEN uploaded_at < TIMESTAMP '2025-12-15' THEN TIMESTAMP '2025-12-15'
         WHEN uploaded_at < TIMESTAMP '2025-12-22' THEN TIMESTAMP '2025-12-22'
-        ELSE {RUN_TIME_SQL} END) AS run_time
-    FROM landing_lines LEFT JOIN landing_files USING (file_path) GROUP BY ALL
+        ELSE {RUN_TIME_SQL} END AS run_time
+    FROM ({checked_sql(LANDED_CSV_SQL)}) LEFT JOIN landing_files USING (file_path)
+    QUALIFY run_time = min(run_time) OVER (PARTITION BY file_name)
 )
-SELECT source_file, batch_id, count(*) AS row_count, sum(total_amount) AS total_sales,
+SELECT file_name AS source_file, batch_id, count(*) AS row_count, sum(total_amount) AS total_sales,
     min(run_time) AS first_processed_time, max(run_time) AS last_processed_time
-FROM ({silver_rows_sql(CSV_RECORDS_SQL)}) JOIN arrivals USING (source_file) GROUP BY ALL
+FROM taken WHERE error_reason = '' GROUP BY ALL
 """
 
 

@@ -32,16 +32,17 @@ _CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RECO
 _CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "recursiveFileLookup": "true", **STRICT_READ}
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _escaped(path: Column) -> Column:
+    """A path as a folder name. Tildes stand for percent signs, so that nothing escapes it a second time."""
+    return F.translate(F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A")), "%", "~")
 
 
 def _upload_path() -> Column:
     """The path of the upload that a scanned file belongs to."""
     uri = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    # The path is escaped once to make a folder name of it, and once more inside the URI.
-    declared = _percent_decode(_percent_decode(F.substr(folder, F.lit(len(_UPLOAD) + 2))))
+    name = F.substring_index(folder, "=", -1)
+    declared = F.coalesce(F.try_url_decode(F.replace(name, F.lit("~"), F.lit("%"))), name)
     return F.when(folder.startswith(f"{_UPLOAD}="), declared).otherwise(uri)
 
 
@@ -112,8 +113,8 @@ class Landing:
         )
         (
             dealt.unionByName(headers)
-            .withColumnRenamed("file_path", _UPLOAD)
             .repartitionById(tasks, "part")
+            .withColumn(_UPLOAD, _escaped(F.col("file_path")))
             .sortWithinPartitions(_UPLOAD, "line_no")
             .select(_UPLOAD, "line_text")
             .write.mode("append")

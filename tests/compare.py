@@ -52,4 +52,8 @@ def assert_matches_sql(result: DataFrame, sql: str, snapshot: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, snapshot)
     columns, expected_columns = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    try:
+        assert_same_rows(rows_of(actual), rows_of(expected))
+    except AssertionError as error:
+        error.add_note(f"on {snapshot}")
+        raise
