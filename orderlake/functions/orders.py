@@ -1,4 +1,4 @@
-"""Expressions over order records: amounts, statuses and record identity."""
+"""Expressions over order records: amounts and statuses."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.schemas import RECORD_FIELDS
-
 # The statuses of an order, from its earliest stage to its most final one.
 PENDING, SHIPPED, CANCELLED = ORDER_STATUSES = ("Pending", "Shipped", "Cancelled")
 
@@ -37,12 +35,3 @@ def status_rank(status: Column) -> Column:
 def status_of_rank(rank: Column) -> Column:
     """The status that has this ``status_rank``; null for 0 or null."""
     return F.get(F.lit(list(ORDER_STATUSES)), rank - 1)
-
-
-def record_digest() -> Column:
-    """The SHA-256 of a row's ten record fields, as 32 bytes that stand in for them in a shuffle.
-
-    JSON keeps field boundaries and tells null from empty text. Adding 0.0 turns -0.0 into 0.0.
-    """
-    fields = [F.col(name) + 0.0 if name == "unit_price" else F.col(name) for name in RECORD_FIELDS]
-    return F.unhex(F.sha2(F.to_json(F.array(*[field.cast("string") for field in fields])), 256))

@@ -1,11 +1,17 @@
 """Connected components by alternating large-star and small-star passes.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-passes grows with the logarithm of a chain's length, and the number of edges never grows.
+passes grows with the logarithm of a chain's length, and the number of edges never grows. Each task also
+contracts the edges that it holds, which shortens the chains and so saves passes.
+
+An edge runs from a ``child`` to a lesser ``parent``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +19,21 @@ from orderlake.operators.skew import lookup
 from orderlake.sources.scratch import materialize
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """For undirected ``links`` of two columns, each linked ``node`` and the least node of its component.
+
+    That least node is the ``root``; it has no row of its own.
+    """
+    left, right = links.columns
+    edges = links.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("child"), F.least(left, right).alias("parent")
+    )
+    edges = materialize(_contract(edges.distinct()))
+    while not _are_stars(edges):
+        edges = materialize(_contract(_small_star(_large_star(edges))))
+    return edges.toDF("node", "root")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each child on the least neighbour of its parent, if that is less than the parent."""
     least = edges.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("least"))
@@ -26,23 +47,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, least, "child").select(moved.alias("child"), F.col("least").alias("parent")).distinct()
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    """Within each Arrow batch of edges, hang every node on the least node that the batch connects it to."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict = {}
+
+        def root(node: object) -> object:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for edge in zip(*batch.to_pydict().values()):
+                lesser, greater = sorted(map(root, edge))
+                if lesser != greater:
+                    parents[greater] = lesser
+            yield pa.record_batch({"child": list(parents), "parent": list(map(root, parents))}, schema=batch.schema)
+
+    return edges.mapInArrow(stars, edges.schema)
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every child stands in exactly one edge, so that it has one parent and no children."""
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
     return nodes.where((F.col("is_child") == 1) & (F.col("edges") > 1)).isEmpty()
-
-
-def component_roots(links: DataFrame) -> DataFrame:
-    """For undirected ``links`` of two columns, each linked ``node`` and the least node of its component.
-
-    That least node is the ``root``; it has no row of its own.
-    """
-    left, right = links.columns
-    edges = links.where(F.col(left) != F.col(right)).select(
-        F.greatest(left, right).alias("child"), F.least(left, right).alias("parent")
-    )
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")

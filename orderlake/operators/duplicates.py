@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.orders import record_digest
+from orderlake.functions.fingerprints import FINGERPRINT, fingerprint
 from orderlake.operators.components import component_roots
 from orderlake.operators.skew import lookup
 from orderlake.schemas import RECORD_FIELDS
@@ -14,53 +14,62 @@ from orderlake.sources.scratch import materialize
 # What can differ between two versions of an order. The batch only says how the version travelled.
 VERSION_FIELDS = tuple(name for name in RECORD_FIELDS if name not in ("order_id", "batch_id"))
 
-# Digests are combined in four pieces of seven bytes, each of which fits a signed 64-bit integer.
-_DIGEST_PIECES = 4
-_PIECE_BYTES = 7
-
 
 def repeated_orders(silver: DataFrame) -> DataFrame:
-    """The orders with several rows. A ``version_count`` of 1 means that all of them are plain copies."""
-    orders = silver.groupBy("order_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.count_distinct(F.struct(*VERSION_FIELDS)).alias("version_count"),
-        F.sum("total_amount").alias("counted_sales"),
+    """The orders with several rows. A ``version_count`` of 1 means that all of them are plain copies.
+
+    An order's files and versions are made distinct under keys of their own and only then counted, so a
+    placeholder id with a large share of all rows is spread over the cluster.
+    """
+    by_file = silver.select("order_id", "source_file", "total_amount")
+    by_version = silver.select("order_id", *fingerprint(*VERSION_FIELDS))
+    return (
+        by_file.unionByName(by_version, allowMissingColumns=True)
+        .groupBy("order_id", "source_file", *FINGERPRINT)
+        .agg(F.count("source_file").alias("rows"), F.sum("total_amount").alias("sales"))
+        .groupBy("order_id")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("source_file").alias("file_count"),
+            F.count(FINGERPRINT[0]).alias("version_count"),
+            F.sum("sales").alias("counted_sales"),
+        )
+        .where(F.col("row_count") > 1)
     )
-    return orders.where(F.col("row_count") > 1)
 
 
 def superseded_loads(silver: DataFrame) -> DataFrame:
-    """Every load of a file but its latest, with its rows, its sales and the latest's ``kept_processed_at``."""
-    loads = silver.groupBy("source_file", "etl_processed_at").agg(
-        F.count("*").alias("row_count"), F.sum("total_amount").alias("total_sales")
+    """Every load of a file but its latest, with its rows, its sales and the latest's ``kept_processed_at``.
+
+    The window sees one row for each run that stored the file.
+    """
+    return (
+        silver.groupBy("source_file", "etl_processed_at")
+        .agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("total_sales"))
+        .withColumn("kept_processed_at", F.max("etl_processed_at").over(Window.partitionBy("source_file")))
+        .where(F.col("etl_processed_at") < F.col("kept_processed_at"))
     )
-    latest = loads.groupBy("source_file").agg(F.max("etl_processed_at").alias("kept_processed_at"))
-    return lookup(loads, latest, "source_file").where(F.col("etl_processed_at") < F.col("kept_processed_at"))
 
 
 def redelivered_files(silver: DataFrame) -> DataFrame:
     """The files that hold the same set of records as an earlier one, each with that ``original_file``.
 
-    A file's set is summed up by its size and the XOR of its records' SHA-256 digests. That is an
-    ordinary aggregate, so no file is gathered in one task and files are never compared in pairs.
+    A file's set is summed up by its size and the XOR of its records' fingerprints. That is an ordinary
+    aggregate, so no file is gathered in one task and files are never compared in pairs.
     """
-    pieces = [
-        F.conv(F.hex(F.substring("digest", 1 + piece * _PIECE_BYTES, _PIECE_BYTES)), 16, 10).cast("long")
-        for piece in range(_DIGEST_PIECES)
-    ]
+    content = ("record_count", *FINGERPRINT)
     files = materialize(
-        silver.groupBy("source_file", record_digest().alias("digest"))
+        silver.groupBy("source_file", *fingerprint(*RECORD_FIELDS))
         .agg(F.min("etl_processed_at").alias("loaded_at"))
         .groupBy("source_file")
         .agg(
             F.count("*").alias("record_count"),
-            F.array(*[F.bit_xor(piece) for piece in pieces]).alias("content"),
+            *[F.bit_xor(half).alias(half) for half in FINGERPRINT],
             F.min("loaded_at").alias("loaded_at"),
         )
     )
     originals = (
-        files.groupBy("record_count", "content")
+        files.groupBy(*content)
         .agg(
             F.min_by("source_file", F.struct("loaded_at", "source_file")).alias("original_file"),
             F.count("*").alias("deliveries"),
@@ -68,7 +77,7 @@ def redelivered_files(silver: DataFrame) -> DataFrame:
         .where(F.col("deliveries") > 1)
     )
     return (
-        lookup(files, originals, "record_count", "content")
+        lookup(files, originals, *content)
         .where(F.col("source_file") != F.col("original_file"))
         .select("source_file", "original_file", "record_count")
     )
@@ -80,13 +89,14 @@ def overlapping_file_groups(silver: DataFrame) -> DataFrame:
     The files that share a record are each linked to the least of them, so a record in *n* files makes
     *n* - 1 links rather than all pairs.
     """
-    holdings = silver.select(record_digest().alias("digest"), "source_file").distinct()
-    shared = (
-        holdings.groupBy("digest")
-        .agg(F.min("source_file").alias("least_file"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
+    holdings = silver.select(*fingerprint(*RECORD_FIELDS), "source_file")
+    shared = materialize(
+        holdings.groupBy(*FINGERPRINT)
+        .agg(F.min("source_file").alias("least_file"), F.max("source_file").alias("greatest_file"))
+        .where(F.col("least_file") < F.col("greatest_file"))
+        .drop("greatest_file")
     )
-    roots = component_roots(lookup(holdings, shared, "digest").select("source_file", "least_file"))
+    roots = component_roots(lookup(holdings, shared, *FINGERPRINT).select("source_file", "least_file"))
 
     sizes = roots.groupBy(F.col("root").alias("group_file")).agg((F.count("*") + 1).alias("group_size"))
     members = (

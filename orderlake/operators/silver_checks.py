@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.orders import order_amount
 from orderlake.operators.skew import sort_evenly
 from orderlake.operators.summaries import totals_by
+from orderlake.schemas import SILVER
+
+DETAIL_COLUMNS = tuple(name for name in SILVER.names if name != "last_updated_at")
 
 
 def all_records(silver: DataFrame) -> DataFrame:
@@ -17,7 +20,7 @@ def all_records(silver: DataFrame) -> DataFrame:
 
 def detail(silver: DataFrame) -> DataFrame:
     """``all_records`` without the sender's raw update time."""
-    return all_records(silver.drop("last_updated_at"))
+    return all_records(silver.select(*DETAIL_COLUMNS))
 
 
 def record_count(silver: DataFrame) -> DataFrame:

@@ -15,12 +15,16 @@ from orderlake.sources.scratch import ScratchFolder, write_and_read
 from orderlake.sources.storage import batched_listing
 from orderlake.sources.table import Table
 
+# The figures of ``key_figures`` that are 0 in a healthy lake. A fully rejected file is not a fault of the lake.
+FAULTS = ("amount_mismatches", "files_missing_from_ledger", "summary_groups_differing")
 
-def run_audit(lake: Lake) -> dict[str, DataFrame]:
+
+def run_audit(lake: Lake, listings: bool = True) -> dict[str, DataFrame]:
     """Register the lake's tables, write each standard report to ``reports/<name>``, and return them as stored.
 
-    Only the two listings and the amount check read silver's rows. The other reports are drawn from two
-    aggregates, one per file and batch and one per date, region, category and status.
+    Nearly all reports are drawn from two aggregates of silver, one per file and batch and one per date,
+    region, category and status. The two listings of silver's rows share one sorted copy of the table; on a
+    large lake, ``listings=False`` saves that copy.
     """
     spark = lake.spark
     with batched_listing(spark):
@@ -29,35 +33,20 @@ def run_audit(lake: Lake) -> dict[str, DataFrame]:
     silver, ledger = tables[lake.silver.name], tables[lake.ledger.name]
     stored = {name: tables[table.name] for name, table in lake.summaries.items()}
 
-    work = ScratchFolder(lake.runs, "audit")
-    try:
-        dimensions = (*summaries.DIMENSIONS.values(), "order_status")
-        profile, facts = concurrently(
-            spark,
-            [
-                partial(write_and_read, load_audits.batch_profile(silver), work / "profile"),
-                partial(write_and_read, summaries.totals_by(summaries.sales_facts(silver), *dimensions), work / "facts"),
-            ],
-        )
-        reports = {
-            **_silver_checks(silver, profile, facts),
-            **_load_audits(profile, ledger),
-            **_sales_reports(stored, facts),
-        }
-        deliveries = [partial(_deliver, lake, name, report) for name, report in reports.items()]
-        return dict(zip(reports, concurrently(spark, deliveries)))
-    finally:
-        work.remove()
+    parts = [partial(_deliver_reports, lake, silver, ledger, stored)]
+    if listings:
+        parts.append(partial(_deliver_listings, lake, silver))
+    return {name: report for delivered in concurrently(spark, parts) for name, report in delivered.items()}
 
 
 def key_figures(reports: dict[str, DataFrame]) -> DataFrame:
-    """The audit in six rows of ``check_name`` and ``check_value``. In a healthy lake only the totals exceed 0."""
+    """The audit in six rows of ``check_name`` and ``check_value``: two totals and four counts of findings."""
     differing = ~F.col("stored_orders").eqNullSafe(F.col("silver_orders"))
-    faults = ("amount_mismatches", "files_missing_from_ledger", "files_missing_from_silver")
+    findings = ("amount_mismatches", "files_missing_from_ledger", "files_missing_from_silver")
     figures = {
         "total_silver_records": reports["silver_record_count"],
         "total_processed_files": reports["processed_file_count"],
-        **{name: reports[name].agg(F.count("*")) for name in faults},
+        **{name: reports[name].agg(F.count("*")) for name in findings},
         "summary_groups_differing": reports["gold_silver_reconcile"].agg(F.count_if(differing)),
     }
     rows = [figure.select(F.lit(name), "*").toDF("check_name", "check_value") for name, figure in figures.items()]
@@ -70,10 +59,31 @@ def _deliver(lake: Lake, name: str, report: DataFrame) -> DataFrame:
     return table.read()
 
 
+def _deliver_listings(lake: Lake, silver: DataFrame) -> dict[str, DataFrame]:
+    listing = _deliver(lake, "silver_all_records", silver_checks.all_records(silver))
+    return {"silver_all_records": listing, "silver_detail": listing.select(*silver_checks.DETAIL_COLUMNS)}
+
+
+def _deliver_reports(
+    lake: Lake, silver: DataFrame, ledger: DataFrame, stored: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    aggregates = {
+        "profile": load_audits.batch_profile(silver),
+        "facts": summaries.totals_by(summaries.sales_facts(silver), *summaries.DIMENSIONS.values(), "order_status"),
+    }
+    work = ScratchFolder(lake.runs, "audit")
+    try:
+        writes = [partial(write_and_read, rows, work / name) for name, rows in aggregates.items()]
+        profile, facts = concurrently(lake.spark, writes)
+        reports = _silver_checks(silver, profile, facts) | _load_audits(profile, ledger) | _sales_reports(stored, facts)
+        deliveries = [partial(_deliver, lake, name, report) for name, report in reports.items()]
+        return dict(zip(reports, concurrently(lake.spark, deliveries)))
+    finally:
+        work.remove()
+
+
 def _silver_checks(silver: DataFrame, profile: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
     return {
-        "silver_all_records": silver_checks.all_records(silver),
-        "silver_detail": silver_checks.detail(silver),
         "silver_record_count": silver_checks.record_count(silver),
         "amount_mismatches": silver_checks.amount_mismatches(silver),
         "batch_row_counts": load_audits.batch_row_counts(profile),

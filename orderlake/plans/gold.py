@@ -29,8 +29,12 @@ def reconcile_summaries(lake: Lake, silver: DataFrame) -> DataFrame:
 def store_summaries(lake: Lake, stacked: DataFrame) -> None:
     """Replace the three stored summaries. None is touched before all of ``stacked`` has been computed."""
     with cached(stacked):
-        writes = [partial(table.overwrite, summaries.unstack(stacked, name)) for name, table in lake.summaries.items()]
-        concurrently(lake.spark, writes)
+        _overwrite_summaries(lake, stacked)
+
+
+def _overwrite_summaries(lake: Lake, stacked: DataFrame) -> None:
+    writes = [partial(table.overwrite, summaries.unstack(stacked, name)) for name, table in lake.summaries.items()]
+    concurrently(lake.spark, writes)
 
 
 def store_summary(lake: Lake, name: str, silver: DataFrame) -> None:
@@ -48,8 +52,10 @@ def publish_summaries(run: Run, lake: Lake) -> None:
     """The step ``summaries``: store the staged summaries, or else rebuild them from all of silver."""
 
     def store() -> None:
-        staged = run.has_staged(SUMMARIES_STEP)
-        store_summaries(lake, run.staged(SUMMARIES_STEP) if staged else summaries.summarize(lake.silver.read()))
+        if run.has_staged(SUMMARIES_STEP):
+            _overwrite_summaries(lake, run.staged(SUMMARIES_STEP))
+        else:
+            store_summaries(lake, summaries.summarize(lake.silver.read()))
 
     run.step(SUMMARIES_STEP, store)
 

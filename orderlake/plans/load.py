@@ -55,7 +55,7 @@ def load_new_files(
     with open_run(lake.runs, "load", run_time, on_step=on_step) as run:
         if not run.resumed:
             records = lake.landing.new_records(recorded_files(lake))
-            if records.isEmpty():
+            if not records.select().take(1):
                 log.info("no new records in %s", lake.landing.location.path)
                 return []
             checked = run.stage(CHECKED, ingest.check(records, rules))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_utc, time_literal
 from orderlake.sources.scratch import ScratchFolder, write_and_read
-from orderlake.sources.storage import Location
+from orderlake.sources.storage import STRICT_READ, Location
 from orderlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,7 @@ class Run:
     def staged(self, name: str) -> DataFrame:
         if name not in self._frames:
             folder = self._folder / self._record.staged[name]
-            self._frames[name] = folder.spark.read.parquet(folder.literal_path)
+            self._frames[name] = folder.spark.read.options(**STRICT_READ).parquet(folder.literal_path)
         return self._frames[name]
 
     def findings(self) -> DataFrame:

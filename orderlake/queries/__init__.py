@@ -1,5 +1,32 @@
-"""Every report and job as a function ``(spark, sf_dir) -> DataFrame``, where ``sf_dir`` is a snapshot folder.
+"""Every report and job as a function ``(spark, sf_dir) -> DataFrame``.
+
+``sf_dir`` is a snapshot folder: the root of a lake or an export of one. It is only ever read. A job that
+writes is rehearsed on a scratch lake restored from the snapshot, and returns what it stored there.
 
-A job that writes runs on a scratch lake restored from the snapshot and returns what it stored there.
 Beside each query whose result SQL can state stands that SQL, in DuckDB's dialect; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries of this package by their function names, grouped by module."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters) == ["spark", "sf_dir"]
+    }

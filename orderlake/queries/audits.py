@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import lateness, load_audits
 from orderlake.queries.common import LANDED_SQL, NEW_SILVER_ROWS_SQL
 from orderlake.queries.records import silver_projection
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 
 def _profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_audits.batch_profile(Snapshot(spark, sf_dir).silver())
+    return load_audits.batch_profile(open_snapshot(spark, sf_dir).silver())
 
 
 BATCH_LOAD_PROFILE_SQL = """
@@ -71,7 +71,7 @@ LEDGER_HISTORY_SQL = "SELECT file_name, batch_id, status, processed_at FROM proc
 
 def ledger_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ledger, oldest entry first."""
-    return load_audits.ledger_history(Snapshot(spark, sf_dir).ledger())
+    return load_audits.ledger_history(open_snapshot(spark, sf_dir).ledger())
 
 
 PROCESSED_FILE_COUNT_SQL = "SELECT count(DISTINCT file_name) AS total_processed_files FROM processed_files"
@@ -79,7 +79,7 @@ PROCESSED_FILE_COUNT_SQL = "SELECT count(DISTINCT file_name) AS total_processed_
 
 def processed_file_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of distinct files in the ledger."""
-    return load_audits.processed_file_count(Snapshot(spark, sf_dir).ledger())
+    return load_audits.processed_file_count(open_snapshot(spark, sf_dir).ledger())
 
 
 SILVER_LEDGER_PAIRS_SQL = """
@@ -90,7 +90,7 @@ FROM silver_orders LEFT JOIN processed_files ON file_name = source_file GROUP BY
 
 def silver_ledger_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each batch's silver rows, counted once per matching ledger entry, beside that entry's status and time."""
-    return load_audits.silver_ledger_compare(_profile(spark, sf_dir), Snapshot(spark, sf_dir).ledger())
+    return load_audits.silver_ledger_compare(_profile(spark, sf_dir), open_snapshot(spark, sf_dir).ledger())
 
 
 MISSING_FROM_LEDGER_SQL = "SELECT source_file FROM silver_orders EXCEPT SELECT file_name FROM processed_files"
@@ -98,7 +98,7 @@ MISSING_FROM_LEDGER_SQL = "SELECT source_file FROM silver_orders EXCEPT SELECT f
 
 def files_missing_from_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that reached silver but were never recorded."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return load_audits.files_missing_from_ledger(snapshot.silver(), snapshot.ledger())
 
 
@@ -107,7 +107,7 @@ MISSING_FROM_SILVER_SQL = "SELECT file_name FROM processed_files EXCEPT SELECT s
 
 def files_missing_from_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recorded files that have no row in silver."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return load_audits.files_missing_from_silver(snapshot.silver(), snapshot.ledger())
 
 
@@ -132,7 +132,7 @@ FROM (
 
 def file_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every file's rows in landing, silver, quarantine and the ledger, with what went wrong with it."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     tables = (snapshot.records(), snapshot.silver(), snapshot.quarantine(), snapshot.ledger())
     return load_audits.file_reconciliation(*tables)
 
@@ -151,7 +151,7 @@ WHERE next > number + 1
 
 def batch_sequence_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches that never arrived, from holes in each sender's running numbers."""
-    return load_audits.batch_sequence_gaps(Snapshot(spark, sf_dir).ledger())
+    return load_audits.batch_sequence_gaps(open_snapshot(spark, sf_dir).ledger())
 
 
 ARRIVAL_LAGS_SQL = """
@@ -166,7 +166,7 @@ FROM (
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long after their order date records reach silver, which tells when a day's total can be trusted."""
-    return lateness.late_arrival_profile(Snapshot(spark, sf_dir).silver())
+    return lateness.late_arrival_profile(open_snapshot(spark, sf_dir).silver())
 
 
 RESTATED_DAYS_SQL = f"""
@@ -182,4 +182,4 @@ JOIN (
 
 def late_rows_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published days that the new records would change, and by how much."""
-    return lateness.restated_days(Snapshot(spark, sf_dir).silver(), silver_projection(spark, sf_dir))
+    return lateness.restated_days(open_snapshot(spark, sf_dir).silver(), silver_projection(spark, sf_dir))

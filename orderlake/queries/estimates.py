@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.models import cancellation, file_anomalies, forecast, price_limits, segments
 from orderlake.operators import sketches
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 # Models learn from the orders before this day and are applied to those from it on.
 HOLDOUT_START = date(2025, 11, 10)
@@ -17,32 +17,32 @@ HOLDOUT_START = date(2025, 11, 10)
 
 def approx_distinct_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct customers per region by day, by week and over all time."""
-    return sketches.distinct_customers(Snapshot(spark, sf_dir).silver())
+    return sketches.distinct_customers(open_snapshot(spark, sf_dir).silver())
 
 
 def approx_amount_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order amounts in each category."""
-    return sketches.amount_percentiles(Snapshot(spark, sf_dir).silver())
+    return sketches.amount_percentiles(open_snapshot(spark, sf_dir).silver())
 
 
 def approx_heavy_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts that hold at least half a percent of all records."""
-    return sketches.heavy_customers(Snapshot(spark, sf_dir).silver())
+    return sketches.heavy_customers(open_snapshot(spark, sf_dir).silver())
 
 
 def price_outlier_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plausible price range of each category, and how many rows lie outside it."""
-    return price_limits.price_limits(Snapshot(spark, sf_dir).silver())
+    return price_limits.price_limits(open_snapshot(spark, sf_dir).silver())
 
 
 def daily_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two weeks of forecast orders and sales per region, beside what happened."""
-    return forecast.daily_forecast(Snapshot(spark, sf_dir).silver(), HOLDOUT_START)
+    return forecast.daily_forecast(open_snapshot(spark, sf_dir).silver(), HOLDOUT_START)
 
 
 def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each recent order is cancelled, learnt from the closed orders before them."""
-    silver, is_recent = Snapshot(spark, sf_dir).silver(), F.col("order_date") >= HOLDOUT_START
+    silver, is_recent = open_snapshot(spark, sf_dir).silver(), F.col("order_date") >= HOLDOUT_START
     recent = silver.where(is_recent).select(
         "order_id", "order_date", "product_category", "region", "quantity", "unit_price", "order_status"
     )
@@ -51,10 +51,10 @@ def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers in five segments by how recently, how often and how much they order."""
-    return segments.customer_segments(Snapshot(spark, sf_dir).silver())
+    return segments.customer_segments(open_snapshot(spark, sf_dir).silver())
 
 
 def unusual_file_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new upload scored against past files by its size, reject mix, dates and prices."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return file_anomalies.file_alerts(snapshot.silver(), snapshot.quarantine(), snapshot.new_records())

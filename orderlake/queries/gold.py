@@ -14,19 +14,19 @@ from orderlake.queries.common import NEW_SILVER_ROWS_SQL, RUN_TIME, summaries_sq
 from orderlake.queries.records import silver_projection
 from orderlake.sources.catalog import register_views
 from orderlake.sources.lake import Lake
-from orderlake.sources.snapshot import Snapshot, scratch_lake
+from orderlake.sources.snapshot import open_snapshot, scratch_lake
 
 
 def gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the three summaries from the stored, date-partitioned silver table, and return them as stored."""
-    lake = Snapshot(spark, sf_dir).restore("silver")
+    lake = open_snapshot(spark, sf_dir).restore("silver")
     gold.refresh_summaries(lake)
     return gold.read_summaries(lake)
 
 
 def _summarized_lake(spark: SparkSession, sf_dir: str) -> Lake:
     lake = scratch_lake(spark)
-    gold.store_summaries(lake, summarize(Snapshot(spark, sf_dir).silver()))
+    gold.store_summaries(lake, summarize(open_snapshot(spark, sf_dir).silver()))
     return lake
 
 
@@ -61,7 +61,7 @@ UNION ALL SELECT 'category_sales_summary', count(*), 'product_category,total_ord
 
 def catalog_register(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store silver, the ledger and the summaries, register them, and show what a query by each name sees."""
-    lake = Snapshot(spark, sf_dir).restore("silver", "ledger")
+    lake = open_snapshot(spark, sf_dir).restore("silver", "ledger")
     gold.refresh_summaries(lake)
 
     def as_seen(name: str) -> DataFrame:
@@ -74,7 +74,7 @@ def catalog_register(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _stored_report(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     lake = scratch_lake(spark)
-    gold.store_summary(lake, name, Snapshot(spark, sf_dir).silver())
+    gold.store_summary(lake, name, open_snapshot(spark, sf_dir).silver())
     return summary_report(lake.summaries[name].read())
 
 

@@ -29,7 +29,7 @@ from orderlake.queries.common import (
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
-from orderlake.sources.snapshot import Snapshot, scratch_lake
+from orderlake.sources.snapshot import open_snapshot, scratch_lake
 from orderlake.sources.table import Table
 
 WHOLE_LAKE = ("landing", "silver", "quarantine", "ledger")
@@ -52,14 +52,14 @@ gold AS ({summaries_sql("FROM silver")})
 
 
 def _loaded_lake(spark: SparkSession, sf_dir: str) -> Lake:
-    lake = Snapshot(spark, sf_dir).restore(*WHOLE_LAKE)
+    lake = open_snapshot(spark, sf_dir).restore(*WHOLE_LAKE)
     load_new_files(lake, RUN_TIME)
     return lake
 
 
 def landing_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all CSV uploads as the load reads them, each with the name of its file."""
-    return Snapshot(spark, sf_dir).restore("landing").landing.records().drop("source_file_path")
+    return open_snapshot(spark, sf_dir).restore("landing").landing.records().drop("source_file_path")
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ FROM ({checked_sql(NEW_CSV_RECORDS_SQL)})
 
 def incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV uploads that the ledger lacks, and return the counts that the load reports."""
-    reports = load_new_files(Snapshot(spark, sf_dir).restore(*WHOLE_LAKE), RUN_TIME)
+    reports = load_new_files(open_snapshot(spark, sf_dir).restore(*WHOLE_LAKE), RUN_TIME)
     counts = {name: sum(getattr(r, name) for r in reports) for name in ("new_rows", "accepted_rows", "rejected_rows")}
     return spark.range(1, numPartitions=1).select([F.lit(n).cast("long").alias(name) for name, n in counts.items()])
 
@@ -86,7 +86,7 @@ FIRST_SUMMARIES_SQL = summaries_sql(silver_rows_sql(CSV_RECORDS_SQL))
 
 def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a lake from nothing but its landing folder, and return the three stored summaries."""
-    lake = Snapshot(spark, sf_dir).restore("landing")
+    lake = open_snapshot(spark, sf_dir).restore("landing")
     load_new_files(lake, RUN_TIME)
     return read_summaries(lake)
 
@@ -112,7 +112,7 @@ def successive_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Loaded files stay in the folder. Returns what each file and batch put into silver, and when.
     """
-    snapshot, lake = Snapshot(spark, sf_dir), scratch_lake(spark)
+    snapshot, lake = open_snapshot(spark, sf_dir), scratch_lake(spark)
     run_times = (*WEEKLY_RUN_TIMES, RUN_TIME)
     in_time = [F.when(F.col("uploaded_at") < time_literal(time), run) for run, time in enumerate(WEEKLY_RUN_TIMES)]
     first_run = F.coalesce(*in_time, F.lit(len(WEEKLY_RUN_TIMES)))
@@ -185,7 +185,7 @@ def load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
         if step == last_step:
             raise _PlannedStop
 
-    lake = Snapshot(spark, sf_dir).restore(*WHOLE_LAKE)
+    lake = open_snapshot(spark, sf_dir).restore(*WHOLE_LAKE)
     for last_step in ("append_quarantine", "append_silver", SUMMARIES_STEP):
         with suppress(_PlannedStop):
             load_new_files(lake, RUN_TIME, on_step=partial(stop_after, last_step))
@@ -219,7 +219,7 @@ UNION ALL BY NAME SELECT *, {RUN_TIME_SQL} AS etl_processed_at FROM ({records.IN
 
 def quarantine_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the rejects among the new records to quarantine, and return it as stored."""
-    quarantine = Snapshot(spark, sf_dir).restore("quarantine").quarantine
+    quarantine = open_snapshot(spark, sf_dir).restore("quarantine").quarantine
     append_if_any(quarantine, ingest.quarantine_rows(records.checked_rows(spark, sf_dir), RUN_TIME))
     return quarantine.read()
 
@@ -234,7 +234,7 @@ GROUP BY order_date
 
 def silver_partitioned_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the accepted new records to silver under their order dates, and show how each date grew."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     lake, added = concurrently(
         spark, [partial(snapshot.restore, "silver"), partial(materialize, records.silver_projection(spark, sf_dir))]
     )
@@ -256,7 +256,7 @@ APPENDED_LEDGER_SQL = f"FROM processed_files UNION ALL FROM ({records.LEDGER_ENT
 
 def ledger_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record the files and batches of the new records in the ledger, and return it as stored."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     ledger = snapshot.restore("ledger").ledger
     append_if_any(ledger, ingest.unprocessed(ingest.ledger_entries(snapshot.records(), RUN_TIME), ledger.read()))
     return ledger.read()
@@ -267,4 +267,4 @@ SILVER_HISTORY_SQL = "FROM silver_orders"
 
 def silver_history_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All of silver, read back from its date partitions with the declared schema."""
-    return Snapshot(spark, sf_dir).restore("silver").silver.read()
+    return open_snapshot(spark, sf_dir).restore("silver").silver.read()

@@ -8,7 +8,7 @@ from orderlake.operators import duplicates, order_versions
 from orderlake.plans.gold import build_current_orders, merge_current_orders
 from orderlake.queries.common import NEW_SILVER_ROWS_SQL, RECORD_FIELDS_SQL, STATUS_RANK_SQL, UPDATE_TIME_SQL
 from orderlake.queries.records import silver_projection
-from orderlake.sources.snapshot import Snapshot, scratch_lake
+from orderlake.sources.snapshot import open_snapshot, scratch_lake
 
 REPEATED_ORDERS_SQL = """
 SELECT order_id, count(*) AS row_count, count(DISTINCT source_file) AS file_count,
@@ -21,7 +21,7 @@ FROM silver_orders GROUP BY order_id HAVING count(*) > 1
 
 def repeated_order_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders that the summaries count more than once, telling plain copies from changed versions."""
-    return duplicates.repeated_orders(Snapshot(spark, sf_dir).silver())
+    return duplicates.repeated_orders(open_snapshot(spark, sf_dir).silver())
 
 
 FILE_RECORDS_SQL = f"""
@@ -40,7 +40,7 @@ FROM (
 
 def redelivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files that brought the records of an earlier file under a new name, and so were counted twice."""
-    return duplicates.redelivered_files(Snapshot(spark, sf_dir).silver())
+    return duplicates.redelivered_files(open_snapshot(spark, sf_dir).silver())
 
 
 FILE_GROUPS_SQL = f"""
@@ -56,7 +56,7 @@ SELECT source_file, min(other) AS group_file, count(*) AS group_size FROM reach
 
 def overlapping_file_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files grouped by chains of shared records, so that overlapping exports can be cleaned up together."""
-    return duplicates.overlapping_file_groups(Snapshot(spark, sf_dir).silver())
+    return duplicates.overlapping_file_groups(open_snapshot(spark, sf_dir).silver())
 
 
 CURRENT_ORDERS_SQL = f"""
@@ -73,7 +73,7 @@ QUALIFY 1 = row_number() OVER (
 def current_orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store one current row per order in silver, merge the accepted new records in, and return the table."""
     lake = scratch_lake(spark)
-    build_current_orders(lake, Snapshot(spark, sf_dir).silver())
+    build_current_orders(lake, open_snapshot(spark, sf_dir).silver())
     merge_current_orders(lake, silver_projection(spark, sf_dir))
     return lake.current_orders.read()
 
@@ -95,7 +95,7 @@ FROM changes
 
 def order_status_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order's records turned into the periods during which one status held."""
-    return order_versions.status_history(Snapshot(spark, sf_dir).silver())
+    return order_versions.status_history(open_snapshot(spark, sf_dir).silver())
 
 
 NET_DAILY_SALES_SQL = f"""
@@ -115,4 +115,4 @@ FROM (
 
 def net_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily summary beside sales that count each order once, in its latest state, without cancellations."""
-    return order_versions.net_daily_sales(Snapshot(spark, sf_dir).silver())
+    return order_versions.net_daily_sales(open_snapshot(spark, sf_dir).silver())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import rejects, upload_quality
 from orderlake.queries.common import LANDED_SQL, RECORD_LINES_SQL, checked_sql
 from orderlake.schemas import RECORD_FIELDS
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 RULE_VIOLATIONS_SQL = f"""
 SELECT file_name, count(*) AS total_rows,
@@ -25,7 +25,7 @@ FROM ({checked_sql(LANDED_SQL)}) GROUP BY file_name
 
 def rule_violations_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed file scored against each rule, to show senders what to fix."""
-    return upload_quality.rule_violations_by_file(Snapshot(spark, sf_dir).records())
+    return upload_quality.rule_violations_by_file(open_snapshot(spark, sf_dir).records())
 
 
 MALFORMED_LINES_SQL = f"""
@@ -38,7 +38,7 @@ FROM ({RECORD_LINES_SQL}) WHERE field_count <> 10 OR bad_quantity OR bad_unit_pr
 
 def malformed_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The original text of the CSV records that the lenient read pads, cuts or turns to null."""
-    return upload_quality.malformed_lines(Snapshot(spark, sf_dir).lines())
+    return upload_quality.malformed_lines(open_snapshot(spark, sf_dir).lines())
 
 
 HEADER_DRIFT_SQL = rf"""
@@ -63,7 +63,7 @@ FROM (
 
 def csv_header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each CSV upload's header compared with the schema."""
-    return upload_quality.header_drift(Snapshot(spark, sf_dir).lines())
+    return upload_quality.header_drift(open_snapshot(spark, sf_dir).lines())
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -81,7 +81,7 @@ FROM landing_orders
 
 def landing_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, skew and length of all ten landed fields, also those that no rule checks."""
-    return upload_quality.column_profile(Snapshot(spark, sf_dir).records())
+    return upload_quality.column_profile(open_snapshot(spark, sf_dir).records())
 
 
 REASON_TREND_SQL = """
@@ -99,7 +99,7 @@ FROM (
 
 def quarantine_reason_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day by day, which rules sent records to quarantine."""
-    return rejects.reason_trend(Snapshot(spark, sf_dir).quarantine())
+    return rejects.reason_trend(open_snapshot(spark, sf_dir).quarantine())
 
 
 UNRESOLVED_REJECTS_SQL = """
@@ -114,5 +114,5 @@ FROM (
 
 def unresolved_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rejected orders for which no valid record has arrived since, so that senders can deliver them again."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return rejects.unresolved(snapshot.quarantine(), snapshot.silver())

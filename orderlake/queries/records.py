@@ -16,7 +16,7 @@ from orderlake.queries.common import (
     RUN_TIME,
     RUN_TIME_SQL,
 )
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 FILE_STATES_SQL = """
 SELECT file_path, file_name, size_bytes, last_processed_at,
@@ -31,7 +31,7 @@ FROM (
 
 def new_file_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which listed files the next load takes, which it skips, and which have changed since they were loaded."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return ingest.file_states(snapshot.listing(), snapshot.ledger())
 
 
@@ -40,7 +40,7 @@ SEEN_FILES_SQL = "SELECT DISTINCT file_name FROM processed_files"
 
 def ledger_seen_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The file names that a load skips."""
-    return ingest.seen_files(Snapshot(spark, sf_dir).ledger())
+    return ingest.seen_files(open_snapshot(spark, sf_dir).ledger())
 
 
 FILE_LINEAGE_SQL = f"SELECT {RECORD_FIELDS_SQL}, source_file_path, file_name FROM ({LANDED_SQL})"
@@ -48,12 +48,12 @@ FILE_LINEAGE_SQL = f"SELECT {RECORD_FIELDS_SQL}, source_file_path, file_name FRO
 
 def file_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed record with the path and the name of its file."""
-    return Snapshot(spark, sf_dir).records()
+    return open_snapshot(spark, sf_dir).records()
 
 
 def unprocessed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed records, valid or not, whose file is not in the ledger."""
-    return Snapshot(spark, sf_dir).new_records()
+    return open_snapshot(spark, sf_dir).new_records()
 
 
 NORMALIZED_DATES_SQL = f"SELECT order_id, order_date, {ORDER_DATE_SQL} AS order_date_clean FROM landing_orders"
@@ -61,7 +61,7 @@ NORMALIZED_DATES_SQL = f"SELECT order_id, order_date, {ORDER_DATE_SQL} AS order_
 
 def order_date_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each landed record's order date as written and as parsed, which is null for any unaccepted spelling."""
-    derived = ingest.with_derived_columns(Snapshot(spark, sf_dir).records())
+    derived = ingest.with_derived_columns(open_snapshot(spark, sf_dir).records())
     return derived.select("order_id", "order_date", "order_date_clean")
 
 
@@ -70,7 +70,7 @@ RECORD_AMOUNTS_SQL = "SELECT order_id, quantity, unit_price, quantity * unit_pri
 
 def total_amount(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each landed record's amount, whether or not it passes the rules."""
-    derived = ingest.with_derived_columns(Snapshot(spark, sf_dir).records())
+    derived = ingest.with_derived_columns(open_snapshot(spark, sf_dir).records())
     return derived.select("order_id", "quantity", "unit_price", "total_amount")
 
 
@@ -126,7 +126,7 @@ SELECT DISTINCT file_name, batch_id, {RUN_TIME_SQL} AS processed_at, 'SUCCESS' A
 
 def ledger_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The entries that a load of the new records adds to the ledger."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return ingest.unprocessed(ingest.ledger_entries(snapshot.records(), RUN_TIME), snapshot.ledger())
 
 
@@ -139,7 +139,7 @@ FROM ({NEW_CHECKED_SQL})
 
 def run_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records lie in landing, and how many of them are new, accepted and rejected."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     return ingest.row_counts(ingest.check(snapshot.records()), snapshot.ledger())
 
 

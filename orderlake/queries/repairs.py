@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.plans import repairs
 from orderlake.queries.common import LANDED_SQL, RECORD_FIELDS_SQL, RUN_TIME, checked_sql, silver_rows_sql
 from orderlake.queries.records import FILE_STATES_SQL
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 RESPELT_RECORDS_SQL = rf"""
 SELECT * REPLACE (
@@ -26,7 +26,7 @@ RECOVERED_ROWS_SQL = silver_rows_sql(RESPELT_RECORDS_SQL)
 
 def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Move quarantined records whose date or status was only misspelt into silver, and return the moved rows."""
-    return repairs.replay_quarantine(Snapshot(spark, sf_dir).restore("silver", "quarantine"), RUN_TIME)
+    return repairs.replay_quarantine(open_snapshot(spark, sf_dir).restore("silver", "quarantine"), RUN_TIME)
 
 
 STORED_PER_FILE_SQL = """
@@ -60,7 +60,7 @@ WHERE file_name NOT IN (SELECT file_name FROM processed_files)
 
 def interrupted_run_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Roll back the files that were stored but never recorded, load them once, and report on each."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     lake = snapshot.restore("silver", "quarantine", "ledger")
     return repairs.repair_interrupted_runs(lake, RUN_TIME, snapshot.records())
 
@@ -78,7 +78,7 @@ FROM ({_reloaded_per_file_sql(REPLACING_RECORDS_SQL)}) LEFT JOIN ({STORED_PER_FI
 
 def replaced_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take in the files that were corrected under an already loaded name, and report on each."""
-    snapshot = Snapshot(spark, sf_dir)
+    snapshot = open_snapshot(spark, sf_dir)
     lake = snapshot.restore("silver", "quarantine", "ledger")
     return repairs.reload_replaced_files(lake, RUN_TIME, snapshot.listing(), snapshot.records())
 
@@ -94,4 +94,4 @@ GROUP BY source_file, kept_processed_at HAVING load_count > 1
 
 def double_load_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete all but the latest load of each file that silver holds more than once, and report on each."""
-    return repairs.remove_double_loads(Snapshot(spark, sf_dir).restore("silver"))
+    return repairs.remove_double_loads(open_snapshot(spark, sf_dir).restore("silver"))

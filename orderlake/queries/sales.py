@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import sales_reports
 from orderlake.operators.summaries import sales_facts, summary
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 
 def _summary(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return summary(sales_facts(Snapshot(spark, sf_dir).silver()), name)
+    return summary(sales_facts(open_snapshot(spark, sf_dir).silver()), name)
 
 
 def _totals_sql(keys: str) -> str:
@@ -69,7 +69,7 @@ REGION_CATEGORY_SALES_SQL = _totals_sql("region, product_category")
 
 def region_category_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders, units and sales for each category within each region."""
-    return sales_reports.region_category_sales(sales_facts(Snapshot(spark, sf_dir).silver()))
+    return sales_reports.region_category_sales(sales_facts(open_snapshot(spark, sf_dir).silver()))
 
 
 SALES_CUBE_SQL = """
@@ -82,7 +82,7 @@ FROM silver_orders GROUP BY CUBE (order_date, region, product_category) HAVING c
 
 def sales_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales and customers for every combination of date, region and category, with all subtotals."""
-    return sales_reports.sales_cube(Snapshot(spark, sf_dir).silver())
+    return sales_reports.sales_cube(open_snapshot(spark, sf_dir).silver())
 
 
 REGIONAL_TREND_SQL = f"""
@@ -98,7 +98,7 @@ GROUP BY today.region, today.order_date
 
 def regional_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each region's daily sales with a seven-day total, a running total and the same day a week earlier."""
-    return sales_reports.regional_sales_trend(Snapshot(spark, sf_dir).silver())
+    return sales_reports.regional_sales_trend(open_snapshot(spark, sf_dir).silver())
 
 
 TOP_CUSTOMERS_SQL = f"""
@@ -111,4 +111,4 @@ FROM ({_totals_sql("region, customer_id")}) QUALIFY sales_rank <= 10
 
 def top_customers_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten customers with the highest sales in each region."""
-    return sales_reports.top_customers_by_region(Snapshot(spark, sf_dir).silver())
+    return sales_reports.top_customers_by_region(open_snapshot(spark, sf_dir).silver())

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import silver_checks
 from orderlake.operators.summaries import sales_facts
-from orderlake.sources.snapshot import Snapshot
+from orderlake.sources.snapshot import open_snapshot
 
 ALL_RECORDS_SQL = "FROM silver_orders ORDER BY order_date, order_id"
 
 
 def silver_all_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole silver table in one overall order of date and order id."""
-    return silver_checks.all_records(Snapshot(spark, sf_dir).silver())
+    return silver_checks.all_records(open_snapshot(spark, sf_dir).silver())
 
 
 DETAIL_SQL = f"SELECT * EXCLUDE (last_updated_at) {ALL_RECORDS_SQL}"
@@ -21,7 +21,7 @@ DETAIL_SQL = f"SELECT * EXCLUDE (last_updated_at) {ALL_RECORDS_SQL}"
 
 def silver_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same listing without the sender's raw update time."""
-    return silver_checks.detail(Snapshot(spark, sf_dir).silver())
+    return silver_checks.detail(open_snapshot(spark, sf_dir).silver())
 
 
 RECORD_COUNT_SQL = "SELECT count(*) AS total_silver_records FROM silver_orders"
@@ -29,7 +29,7 @@ RECORD_COUNT_SQL = "SELECT count(*) AS total_silver_records FROM silver_orders"
 
 def silver_record_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of silver rows, repeats included."""
-    return silver_checks.record_count(Snapshot(spark, sf_dir).silver())
+    return silver_checks.record_count(open_snapshot(spark, sf_dir).silver())
 
 
 AMOUNT_MISMATCHES_SQL = """
@@ -40,7 +40,7 @@ FROM silver_orders WHERE total_amount <> expected_total_amount
 
 def amount_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver rows whose amount is not quantity times unit price. A healthy table has none."""
-    return silver_checks.amount_mismatches(Snapshot(spark, sf_dir).silver())
+    return silver_checks.amount_mismatches(open_snapshot(spark, sf_dir).silver())
 
 
 SALES_BY_STATUS_SQL = """
@@ -50,7 +50,7 @@ SELECT order_status, count(*) AS order_count, sum(total_amount) AS total_sales F
 
 def sales_by_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records and sales per order status, most records first."""
-    return silver_checks.sales_by_status(sales_facts(Snapshot(spark, sf_dir).silver()))
+    return silver_checks.sales_by_status(sales_facts(open_snapshot(spark, sf_dir).silver()))
 
 
 SALES_BY_DATE_SQL = """
@@ -61,4 +61,4 @@ FROM silver_orders GROUP BY ALL
 
 def sales_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records, units and sales per order date, counted directly on silver."""
-    return silver_checks.sales_by_date(sales_facts(Snapshot(spark, sf_dir).silver()))
+    return silver_checks.sales_by_date(sales_facts(open_snapshot(spark, sf_dir).silver()))

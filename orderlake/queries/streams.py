@@ -15,13 +15,13 @@ from orderlake.queries.common import (
     UPDATE_TIME_SQL,
     checked_sql,
 )
-from orderlake.sources.snapshot import Snapshot, scratch_lake
+from orderlake.sources.snapshot import open_snapshot, scratch_lake
 from orderlake.streaming import aggregates, ingest
 from orderlake.streaming.runner import replay
 
 
 def _landed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Snapshot(spark, sf_dir).records().drop("file_name")
+    return open_snapshot(spark, sf_dir).records().drop("file_name")
 
 
 # The processing time is that of the micro-batch, so the SQL leaves it out.
@@ -30,7 +30,7 @@ STREAMED_SILVER_SQL = f"SELECT * EXCLUDE (etl_processed_at) FROM ({NEW_SILVER_RO
 
 def stream_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the landed records into an empty silver and quarantine, and return the final silver."""
-    lake = Snapshot(spark, sf_dir).restore("ledger")
+    lake = open_snapshot(spark, sf_dir).restore("ledger")
     replay(_landed(spark, sf_dir), partial(ingest.start_load, lake))
     return lake.silver.read()
 
@@ -49,7 +49,7 @@ def stream_drop_redelivered(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_sales_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the three summaries current while silver rows arrive, and return them as finally stored."""
     lake = scratch_lake(spark)
-    silver = Snapshot(spark, sf_dir).silver()
+    silver = open_snapshot(spark, sf_dir).silver()
     sales = silver.select("order_date", "region", "product_category", "quantity", "total_amount")
     replay(sales, partial(aggregates.start_sales_summaries, lake))
     return read_summaries(lake)
@@ -65,7 +65,7 @@ FROM ({checked_sql(LANDED_SQL)}) LEFT JOIN landing_files ON file_path = source_f
 
 def stream_reject_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the reject rate of arriving records by upload hour, and return the final counts and alerts."""
-    lake, listing = scratch_lake(spark), Snapshot(spark, sf_dir).listing()
+    lake, listing = scratch_lake(spark), open_snapshot(spark, sf_dir).listing()
     replay(_landed(spark, sf_dir), partial(aggregates.start_reject_monitor, lake, listing=listing))
     return lake.hourly_rejects.read()
 
@@ -94,6 +94,6 @@ FROM silver_orders WHERE window_start IS NOT NULL GROUP BY ALL
 def stream_hourly_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count updates, cancellations and sales per region in hourly windows, and return the final windows."""
     lake = scratch_lake(spark)
-    updates = Snapshot(spark, sf_dir).silver().select("last_updated_at", "region", "order_status", "total_amount")
+    updates = open_snapshot(spark, sf_dir).silver().select("last_updated_at", "region", "order_status", "total_amount")
     replay(updates, partial(aggregates.start_hourly_updates, lake))
     return lake.hourly_updates.read()

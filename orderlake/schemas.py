@@ -84,7 +84,7 @@ CURRENT_ORDERS = _schema(
 
 # Tables that the streaming jobs keep.
 DISTINCT_RECORDS = T.StructType([*LANDING_ORDERS, *_schema(micro_batch=_LONG)])
-ORDER_STATUSES = _schema(
+LIVE_STATUSES = _schema(
     order_id=_TEXT, order_status=_TEXT, updated_at=_TIME, record_count=_LONG, first_seen_on=_DATE
 )
 HOURLY_REJECTS = _schema(

@@ -30,13 +30,17 @@ class Lake:
         # Optional tables, which exist once the job that keeps them has run.
         self.current_orders = self._table("gold", "current_orders", schemas.CURRENT_ORDERS, "order_date")
         self.distinct_records = self._table("live", "distinct_records", schemas.DISTINCT_RECORDS, "micro_batch")
-        self.order_statuses = self._table("live", "order_statuses", schemas.ORDER_STATUSES, "first_seen_on")
+        self.order_statuses = self._table("live", "order_statuses", schemas.LIVE_STATUSES, "first_seen_on")
         self.hourly_rejects = self._table("live", "hourly_rejects", schemas.HOURLY_REJECTS)
         self.hourly_updates = self._table("live", "hourly_updates", schemas.HOURLY_UPDATES)
 
     def _table(self, layer: str, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         return Table(name, self.root / layer / name, schema, partition_by)
 
+    def exists(self) -> bool:
+        """Whether anything has been uploaded to this lake or loaded into it."""
+        return self.landing.location.exists() or self.silver.exists()
+
     @property
     def loaded_tables(self) -> list[Table]:
         """The tables that a load writes."""

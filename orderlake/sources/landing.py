@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from orderlake.functions.csv_text import file_name_of, is_blank_line, parse_price, parse_quantity
 from orderlake.functions.dates import utc_time_of
 from orderlake.operators.ingest import with_file_name
-from orderlake.schemas import LANDING_FILES, LANDING_ORDERS, RECORD_FIELDS
-from orderlake.sources.storage import Location, batched_listing
-from orderlake.sources.table import STRICT_READ, empty_frame
+from orderlake.schemas import LANDING_FILES, LANDING_LINES, LANDING_ORDERS, RECORD_FIELDS
+from orderlake.sources.scratch import materialize
+from orderlake.sources.storage import STRICT_READ, Location, batched_listing
+from orderlake.sources.table import empty_frame
 
 HEADER = ",".join(RECORD_FIELDS)
 LINES_PER_PART = 200_000
@@ -55,8 +56,36 @@ def _as_records(scan: DataFrame) -> DataFrame:
     return with_file_name(scan.withColumns(typed))
 
 
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Turn each line's ``position`` in the scan into its ``line_no`` in the upload."""
+    position, block = F.col("position"), ["file_path", "part", "block"]
+    so_far = Window.partitionBy("file_path").orderBy("part", "block")
+    part_so_far = Window.partitionBy("file_path", "part").orderBy("block")
+    header = F.first("first_filled", ignorenulls=True)
+    blocks = (
+        scanned.groupBy(block)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max(position).alias("last"),
+            F.min(F.when(~is_blank_line(F.col("line_text")), position)).alias("first_filled"),
+        )
+        .select(
+            *block,
+            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
+            F.nullif(header.over(part_so_far), header.over(so_far)).alias("repeated_header"),
+        )
+    )
+    return (
+        scanned.join(blocks, block)
+        .where(~position.eqNullSafe(F.col("repeated_header")))
+        .select("file_path", (position + F.col("shift")).alias("line_no"), "line_text")
+    )
+
+
 @dataclass(frozen=True)
 class Landing:
+    """A landing folder. A read names up to ``max_named_files`` files one by one, and beyond that scans them all."""
+
     location: Location
     max_named_files: int = MAX_NAMED_FILES
 
@@ -87,6 +116,29 @@ class Landing:
         """The records of the uploads that ``files`` names by ``file_name`` or ``source_file_path``."""
         return self._records_after_join(files, "left_semi")
 
+    def lines(self) -> DataFrame:
+        """The raw text of every upload as ``file_path``, ``line_no`` and ``line_text``, carriage returns kept.
+
+        Lines are numbered inside the block of a file that one task reads, and only the blocks' lengths are
+        added up per file, so a long file is never sorted. The headers of an upload's later parts are left out.
+        """
+        if not self.location.exists():
+            return empty_frame(self.spark, LANDING_LINES)
+        with batched_listing(self.spark):
+            reader = self.spark.read.options(**STRICT_READ)
+            text = reader.text(self.location.literal_path, lineSep="\n", recursiveFileLookup=True)
+        # Positions depend on how files are packed into tasks, so they are stored before they are used twice.
+        scanned = materialize(
+            text.where(self._is_upload()).select(
+                _upload_path().alias("file_path"),
+                F.col("_metadata.file_name").alias("part"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("line_text"),
+            )
+        )
+        return _numbered(scanned)
+
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The records as a stream that follows new uploads."""
         reader = self.spark.readStream.schema(_CSV_SCHEMA).options(**_CSV_OPTIONS)
@@ -158,7 +210,8 @@ class Landing:
         its records go through the same join instead.
         """
         listing = with_file_name(self._stored_files().withColumnRenamed("file_path", "source_file_path"))
-        wanted = listing.join(files, files.columns, how).select("stored_at").take(self.max_named_files + 1)
+        matching = listing.join(files, files.columns, how).select("stored_at")
+        wanted = matching.orderBy("stored_at").take(self.max_named_files + 1)
         if len(wanted) > self.max_named_files:
             records = self.records()
             return records.join(files, files.columns, how).select(records.columns)

@@ -1,15 +1,17 @@
-"""A snapshot: the state of a lake just before a load, exported as six Parquet tables in one folder.
+"""A snapshot: everything that a lake holds, for reading only.
 
+It is read from the lake itself or from an export, a folder with the same content as six Parquet tables.
 Reports run on a snapshot directly. Jobs that write run on a scratch lake restored from it, so that they
-can be rehearsed on real data without touching the lake or the snapshot.
+can be rehearsed on real data without touching the lake or the export.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.operators.ingest import unprocessed, with_file_name
@@ -18,47 +20,41 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.storage import Location
 
+# The name and schema under which each part of a snapshot is exported.
+EXPORTED_TABLES = {
+    "listing": ("landing_files.parquet", schemas.LANDING_FILES),
+    "lines": ("landing_lines.parquet", schemas.LANDING_LINES),
+    "landed": ("landing_orders.parquet", schemas.LANDING_ORDERS),
+    "silver": ("silver_orders.parquet", schemas.SILVER),
+    "quarantine": ("quarantine_orders.parquet", schemas.QUARANTINE),
+    "ledger": ("processed_files.parquet", schemas.LEDGER),
+}
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake in the shared scratch folder, which lasts until the application ends."""
-    return Lake(spark, scratch_folder(spark, "lake").path)
+Reader = Callable[[], DataFrame]
 
 
+@dataclass(frozen=True)
 class Snapshot:
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = Location(spark, str(folder))
-
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((self.folder / f"{name}.parquet").literal_path)
-
-    def listing(self) -> DataFrame:
-        """The landing folder's listing."""
-        return self._read("landing_files", schemas.LANDING_FILES)
+    """The landing folder as its ``listing``, its raw ``lines`` and its ``landed`` records, and the loaded tables."""
 
-    def lines(self) -> DataFrame:
-        """The uploads that were exported as raw text, one row per line."""
-        return self._read("landing_lines", schemas.LANDING_LINES)
+    spark: SparkSession
+    listing: Reader
+    lines: Reader
+    landed: Reader
+    silver: Reader
+    quarantine: Reader
+    ledger: Reader
 
     def records(self) -> DataFrame:
-        """The uploads that were exported as unchecked records, each with its ``file_name``."""
-        return with_file_name(self._read("landing_orders", schemas.LANDING_ORDERS))
+        """The landed records, unchecked, each with its ``file_name``."""
+        return with_file_name(self.landed())
 
     def new_records(self) -> DataFrame:
         """Those of ``records`` whose file is not in the ledger."""
         return unprocessed(self.records(), self.ledger())
 
-    def silver(self) -> DataFrame:
-        return self._read("silver_orders", schemas.SILVER)
-
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine_orders", schemas.QUARANTINE)
-
-    def ledger(self) -> DataFrame:
-        return self._read("processed_files", schemas.LEDGER)
-
     def restore(self, *parts: str) -> Lake:
-        """A scratch lake with the named parts: ``landing`` (from the lines), ``silver``, ``quarantine``, ``ledger``."""
+        """A scratch lake that holds the named parts: ``landing``, ``silver``, ``quarantine`` or ``ledger``."""
         lake = scratch_lake(self.spark)
         copies = {
             "landing": (self.lines, lake.landing.upload),
@@ -68,3 +64,34 @@ class Snapshot:
         }
         concurrently(self.spark, [partial(write, read()) for read, write in (copies[part] for part in parts)])
         return lake
+
+    def export(self, folder: str) -> None:
+        """Write the six tables into ``folder``. One that is already there is an error."""
+        for part, (name, _) in EXPORTED_TABLES.items():
+            getattr(self, part)().write.parquet((Location(self.spark, folder) / name).path)
+
+
+def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
+    """The snapshot in ``folder``, which is the root of a lake or else an export."""
+    lake = Lake(spark, str(folder))
+    if lake.exists():
+        return Snapshot(
+            spark,
+            listing=lake.landing.listing,
+            lines=lake.landing.lines,
+            landed=lambda: lake.landing.records().drop("file_name"),
+            silver=lake.silver.read,
+            quarantine=lake.quarantine.read,
+            ledger=lake.ledger.read,
+        )
+
+    def exported(part: str) -> DataFrame:
+        name, schema = EXPORTED_TABLES[part]
+        return spark.read.schema(schema).parquet((lake.root / name).literal_path)
+
+    return Snapshot(spark, **{part: partial(exported, part) for part in EXPORTED_TABLES})
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the shared scratch folder, which lasts until the application ends."""
+    return Lake(spark, scratch_folder(spark, "lake").path)

@@ -12,6 +12,15 @@ from pyspark.sql import SparkSession
 
 from orderlake.session import session_defaults
 
+# A damaged table must fail the job, whatever the session says, and never pass for a smaller one.
+STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
+# Nearly every value in these columns differs, so a dictionary would cost time and save little space.
+PARQUET_ENCODING = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("order_id", "customer_id", "last_updated_at", "updated_at", "total_amount")
+}
+
 _MIN_LISTING_TASKS = 8
 
 

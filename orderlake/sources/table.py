@@ -6,14 +6,15 @@ import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.sources.storage import Location, batched_listing
+from orderlake.session import session_defaults
+from orderlake.sources.storage import PARQUET_ENCODING, STRICT_READ, Location, batched_listing
 
-# A damaged table must fail the job, whatever the session says, and never pass for a smaller one.
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# A few late rows can touch many dates, and each date costs a file. Such a write is still shared among tasks.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4kb"}
 
 _FILE_FIELDS = "path string, modificationTime timestamp_ltz, length long, content binary"
 
@@ -73,22 +74,23 @@ class Table:
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self.clustered(rows), "append").parquet(self.location.path)
+        self._write(self.clustered(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").parquet(self.location.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions in which ``rows`` lie, and those in ``emptied`` with no rows."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for value in emptied:
             nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet((self.location / f"{self.partition_by}={value}").path)
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.select(self.schema.names).write.options(**PARQUET_ENCODING, **options)
         # Writes share the work folder _temporary/0 by default, so a write would also publish the task
         # output that a killed application left there. An attempt number of its own keeps them apart.
-        attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = rows.select(self.schema.names).write.mode(mode).option("mapreduce.job.application.attempt.id", attempt)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
+        with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+            writer.parquet(self.location.path, mode, self.partition_by)

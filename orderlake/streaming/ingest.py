@@ -44,7 +44,7 @@ def start_load(
             unrecorded = lookup(entries, lake.ledger.read().select(*key), *key, how="left_anti")
             run.append(lake.ledger, unrecorded, stamp="processed_at")
 
-    return stream.start(records, stream.as_runs(load, on_step), interval)
+    return stream.start(records, stream.as_runs(load, on_step, lake.runs), interval)
 
 
 def start_distinct_records(lake: Lake, records: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -13,6 +13,7 @@ from orderlake.plans.runs import Run, StepListener, has_finished, open_run
 from orderlake.session import session_defaults
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.storage import PARQUET_ENCODING, Location
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -52,17 +53,23 @@ class LakeStream:
         with session_defaults(rows.sparkSession, _LARGE_STATE if large_state else {}):
             return writer.option("checkpointLocation", self._checkpoint.path).start()
 
-    def as_runs(self, work: Callable[[Run, DataFrame], None], on_step: StepListener | None = None) -> BatchWriter:
-        """Make each micro-batch a restartable run, so that one which Spark delivers again counts only once."""
-        job = f"stream-{self.name}"
+    def as_runs(
+        self, work: Callable[[Run, DataFrame], None], on_step: StepListener | None = None, runs: Location | None = None
+    ) -> BatchWriter:
+        """Make each micro-batch a restartable run, so that one which Spark delivers again counts only once.
+
+        A stream that writes a table of its own keeps its own runs, and so can run beside other jobs. One
+        that shares tables with other jobs must share their ``runs`` folder too.
+        """
+        job, runs = f"stream-{self.name}", runs or self.folder / "runs"
 
         def write(batch: DataFrame, number: int) -> None:
             # A new checkpoint counts from 0 again, so the key holds the checkpoint's id as well.
             key = f"{json.loads((self._checkpoint / 'metadata').read_text())['id']}-{number}"
-            if has_finished(self.lake.runs, job, key):
+            if has_finished(runs, job, key):
                 _drain(batch)
                 return
-            with open_run(self.lake.runs, job, key=key, on_step=on_step) as run:
+            with open_run(runs, job, key=key, on_step=on_step) as run:
                 if run.resumed:
                     _drain(batch)
                 work(run, batch)
@@ -85,11 +92,13 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], delive
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(waiting.path)
+    dealt.write.options(**PARQUET_ENCODING).partitionBy("delivery").parquet(waiting.path)
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(inbox.literal_path, recursiveFileLookup=True)
-    for number in range(deliveries):
-        delivery = waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(inbox / str(number))
-            start(stream).awaitTermination()
+    # The state of a replay never outgrows the cluster that it runs on, so it needs one partition per core.
+    with session_defaults(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+        for number in range(deliveries):
+            delivery = waiting / f"delivery={number}"
+            if delivery.exists():
+                delivery.move_to(inbox / str(number))
+                start(stream).awaitTermination()
