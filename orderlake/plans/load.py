@@ -54,7 +54,7 @@ def load_new_files(
     """
     with open_run(lake.runs, "load", run_time, on_step=on_step) as run:
         if not run.resumed:
-            records = lake.landing.new_records(recorded_files(lake))
+            records = lake.landing.new_records(recorded_files(lake.ledger.read()))
             if not records.select().take(1):
                 log.info("no new records in %s", lake.landing.location.path)
                 return []
@@ -65,10 +65,10 @@ def load_new_files(
     return [report, *load_new_files(lake, run_time, rules, merge_summaries, on_step)] if run.resumed else [report]
 
 
-def recorded_files(lake: Lake) -> DataFrame:
+def recorded_files(ledger: DataFrame) -> DataFrame:
     """The ledger's file names. An entry without one fails the job, which would otherwise load files twice."""
-    damaged = F.raise_error(F.lit(f"{lake.ledger.location.path} has an entry without file_name"))
-    return lake.ledger.read().select(F.coalesce("file_name", damaged).alias("file_name"))
+    damaged = F.raise_error(F.lit("the ledger has an entry without file_name"))
+    return ledger.select(F.coalesce("file_name", damaged).alias("file_name"))
 
 
 def publish_rows(run: Run, lake: Lake) -> LoadReport:

@@ -91,7 +91,7 @@ def repair_interrupted_runs(
         if not run.resumed:
             stored = file_tally(silver=lake.silver.read(), quarantine=lake.quarantine.read())
             counts = stored.select("file_name", "silver_rows", "quarantine_rows")
-            unrecorded = run.stage("unrecorded", ingest.unprocessed(counts, recorded_files(lake)))
+            unrecorded = run.stage("unrecorded", ingest.unprocessed(counts, recorded_files(lake.ledger.read())))
             found = _stage_reload(run, lake, _landed(lake, records, unrecorded.select("file_name")), rules)
             actions = found.withColumn("action", F.lit("reloaded"))
             run.keep_findings(unrecorded.join(actions, "file_name", "left").fillna("source_missing", "action"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from orderlake.operators import ingest
 from orderlake.operators.skew import lookup
 from orderlake.plans.load import CHECKED, publish_rows, recorded_files
 from orderlake.plans.runs import Run, StepListener
-from orderlake.schemas import RECORD_FIELDS
+from orderlake.schemas import RECORD_FIELDS, SIGNED_LEDGER
 from orderlake.sources.lake import Lake
 from orderlake.streaming.runner import LakeStream
 
@@ -27,22 +28,19 @@ def start_load(
 ) -> StreamingQuery:
     """Load a stream of landed records into quarantine, silver and the ledger, each record exactly once.
 
-    Files are skipped by the ledger as it stood when the stream first started. From then on the checkpoint
-    knows what has been read, so a file that arrives in pieces loads whole and is recorded once.
+    A file is skipped if any other job has recorded it. The stream's own entries do not count, since its
+    checkpoint knows what it has read, so a file that arrives in pieces loads whole and is recorded once.
     """
-    stream = LakeStream(lake, "load")
-    loaded_before = stream.folder / "loaded_before"
-    if not stream.has_started():
-        recorded_files(lake).write.mode("overwrite").parquet(loaded_before.path)
-    skipped = lake.spark.read.schema("file_name string").parquet(loaded_before.literal_path)
+    stream, ledger = LakeStream(lake, "load"), replace(lake.ledger, schema=SIGNED_LEDGER)
 
     def load(run: Run, batch: DataFrame) -> None:
         if not run.resumed:
+            skipped = recorded_files(ledger.read().where(~F.col("stream_id").eqNullSafe(stream.id)))
             run.stage(CHECKED, ingest.check(ingest.unprocessed(ingest.with_file_name(batch), skipped), rules))
         if publish_rows(run, lake).new_rows:
             entries, key = ingest.ledger_entries(run.staged(CHECKED), run.time), ("file_name", "batch_id")
-            unrecorded = lookup(entries, lake.ledger.read().select(*key), *key, how="left_anti")
-            run.append(lake.ledger, unrecorded, stamp="processed_at")
+            unrecorded = lookup(entries, ledger.read().select(*key), *key, how="left_anti")
+            run.append(ledger, unrecorded.withColumn("stream_id", F.lit(stream.id)), stamp="processed_at")
 
     return stream.start(records, stream.as_runs(load, on_step, lake.runs), interval)
 

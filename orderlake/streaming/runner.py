@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,10 @@ class LakeStream:
         self.folder = lake.root / "control/streams" / name
         self._checkpoint = self.folder / "checkpoint"
 
-    def has_started(self) -> bool:
-        return (self._checkpoint / "metadata").exists()
+    @cached_property
+    def id(self) -> str:
+        """The id that Spark gave the checkpoint when the stream first started. It outlasts restarts."""
+        return json.loads((self._checkpoint / "metadata").read_text())["id"]
 
     def start(
         self,
@@ -65,7 +68,7 @@ class LakeStream:
 
         def write(batch: DataFrame, number: int) -> None:
             # A new checkpoint counts from 0 again, so the key holds the checkpoint's id as well.
-            key = f"{json.loads((self._checkpoint / 'metadata').read_text())['id']}-{number}"
+            key = f"{self.id}-{number}"
             if has_finished(runs, job, key):
                 _drain(batch)
                 return
