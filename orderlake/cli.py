@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or an operator.
 
-The exit status is 0 on success, 1 if an audit found faults and 3 if an interrupted run has to be finished first.
+The exit status is 0 on success, 1 on failure, 2 for a wrong command line, 3 if another run is unfinished or
+overlapped with this one, and 4 if an audit found faults.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from orderlake.functions.dates import time_literal
 from orderlake.operators.ingest import reject_preview
 from orderlake.plans import audit, compaction, gold, repairs
 from orderlake.plans.load import load_new_files
-from orderlake.plans.runs import UnfinishedRunError, unfinished_run
+from orderlake.plans.runs import OverlappingRunError, UnfinishedRunError, unfinished_run
 from orderlake.queries import named_queries
 from orderlake.session import build_session
 from orderlake.sources.catalog import register_tables, register_views
@@ -27,11 +29,12 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.snapshot import open_snapshot
 from orderlake.streaming import aggregates, ingest
 
-OK, FAULTS_FOUND, RUN_UNFINISHED = 0, 1, 3
+OK, FAILED, OTHER_RUN, FAULTS_FOUND = 0, 1, 3, 4
 
 REPAIRS = {
     "interrupted-runs": repairs.repair_interrupted_runs,
     "replaced-files": repairs.reload_replaced_files,
+    "drifted-files": repairs.reload_drifted_files,
     "double-loads": repairs.remove_double_loads,
     "quarantine": repairs.replay_quarantine,
 }
@@ -56,9 +59,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderlake").setLevel(logging.INFO)
     try:
         return args.command(args) or OK
-    except UnfinishedRunError as error:
+    except (UnfinishedRunError, OverlappingRunError) as error:
         print(error, file=sys.stderr)
-        return RUN_UNFINISHED
+        return OTHER_RUN
+    except (FileNotFoundError, AnalysisException) as error:
+        print(error, file=sys.stderr)
+        return FAILED
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -68,7 +74,7 @@ def _load(args: argparse.Namespace) -> None:
     if not reports:
         print("nothing to load")
     for report in reports:
-        print(report)
+        print(f"run of {report.run_time}: {report.accepted_rows} rows accepted, {report.rejected_rows} rejected")
         if report.rejected_rows:
             rejects = lake.quarantine.read().where(F.col("etl_processed_at") == time_literal(report.run_time))
             reject_preview(rejects).show(truncate=False)
@@ -107,6 +113,11 @@ def _repair(args: argparse.Namespace) -> None:
     _output(REPAIRS[args.fault](_lake(args)), args)
 
 
+def _roll_back(args: argparse.Namespace) -> None:
+    """Withdraw the files loaded since a time, so that the next load takes them afresh."""
+    _output(repairs.roll_back_loads(_lake(args), args.since), args)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Merge the small files under each silver date."""
     _output(compaction.compact_silver(_lake(args), args.file_megabytes * 2**20).orderBy("order_date"), args)
@@ -123,7 +134,7 @@ def _status(args: argparse.Namespace) -> int:
     """Tell whether a run stopped half way."""
     run = unfinished_run(_lake(args).runs)
     print(f"run {run.run_id} of the job {run.job!r} is unfinished" if run else "no run is unfinished")
-    return RUN_UNFINISHED if run else OK
+    return OTHER_RUN if run else OK
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -192,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("register", _register, on_lake).add_argument("database", help="created if it does not exist")
     add("repair", _repair, with_result).add_argument("fault", choices=REPAIRS)
+    add("roll-back", _roll_back, with_result).add_argument(
+        "since", type=datetime.fromisoformat, help="UTC time of the first load to undo"
+    )
     add("compact", _compact, with_result).add_argument(
         "--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES // 2**20, help="default: %(default)s"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?\d+\z"
 _PRICE = r"\A(?: *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *|NaN|-?Inf)\z"
-# One field and its comma. Possessive repeats keep the match linear on long fields.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# One field and its separator. Possessive repeats keep the match linear on long fields.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^{separator}]*+){separator}'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def file_name_of(path: Column) -> Column:
@@ -28,6 +30,11 @@ def parse_price(field: Column) -> Column:
     return F.when(field.rlike(_PRICE), field).try_cast("double")
 
 
+def parsed_numbers() -> dict[str, Column]:
+    """The two number columns of a record, from text columns of the same names."""
+    return {"quantity": parse_quantity(F.col("quantity")), "unit_price": parse_price(F.col("unit_price"))}
+
+
 def without_line_ending(line: Column) -> Column:
     """The line less the carriage return that a CRLF file leaves at its end."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -38,15 +45,23 @@ def is_blank_line(line: Column) -> Column:
     return F.ltrim(line).isin("", "\r")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, split at commas outside enclosing double quotes. The quotes stay on."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """The line's fields, split at each ``separator`` outside enclosing double quotes. The quotes stay on."""
+    mark = re.escape(separator)
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(_FIELD.format(separator=mark)), 1)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, mark))
+
+
+def header_names(header: Column, separator: str = ",") -> Column:
+    """The names in a header line, in lower case and without a byte-order mark, quotes or surrounding spaces."""
+    names = F.split(ascii_lower(F.regexp_replace(header, _BYTE_ORDER_MARK, "")), re.escape(separator))
+    return F.transform(names, lambda name: F.btrim(name, F.lit(' "')))
 
 
 def unquote(field: Column) -> Column:
-    """The field less its enclosing double quotes."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")).otherwise(field)
+    """The field less its enclosing double quotes, inside which two quotes stand for one."""
+    inner = F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def ascii_lower(text: Column) -> Column:

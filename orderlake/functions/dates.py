@@ -14,21 +14,30 @@ ORDER_DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 UPDATE_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
 
 _ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_ISO_PARTS = {"y": "${y}", "M": "-${M}", "d": "-${d}", "H": " ${H}", "m": ":${m}", "s": ":${s}"}
+# What a field of one, two or four letters matches. The calendar has no year zero.
+_DIGITS = {1: r"\d\d?", 2: r"\d\d", 4: r"(?!0000)\d\d\d\d"}
 
 
 def _shape(date_format: str) -> str:
-    """A regular expression for a whole text in ``date_format``, with one named group per field."""
-    parts = []
-    for run, letter in re.findall(r"((.)\2*)", date_format):
-        if letter == "y":
-            # The calendar has no year zero.
-            parts.append(r"(?<y>(?!0000)\d{4})")
-        elif letter in _ISO_PARTS:
-            parts.append(rf"(?<{letter}>\d{{{len(run)},2}})")
-        else:
-            parts.append(re.escape(run))
-    return rf"\A{''.join(parts)}\z"
+    """A regular expression for a whole text in ``date_format``."""
+    fields = re.sub("[yMdHms]+", lambda field: _DIGITS[len(field.group())], re.escape(date_format))
+    return rf"\A{fields}\z"
+
+
+def _in_iso_order(text: Column, date_format: str) -> Column:
+    """A text in ``date_format`` respelt as year-month-day. A time of day after a space stays as it is."""
+    if _ISO_FORMAT.startswith(date_format):
+        return text
+    day_format, _, time_format = date_format.partition(" ")
+    if time_format:
+        day, time = (F.substring_index(text, " ", side) for side in (1, -1))
+        return F.concat_ws(" ", _in_iso_order(day, day_format), time)
+    separator = day_format.strip("yMd")[0]
+    fields = {
+        field[0]: F.substring_index(F.substring_index(text, separator, place), separator, -1)
+        for place, field in enumerate(day_format.split(separator), start=1)
+    }
+    return F.concat_ws("-", fields["y"], fields["M"], fields["d"])
 
 
 def parse_exactly(text: Column, formats: Sequence[str], data_type: str) -> Column:
@@ -37,12 +46,7 @@ def parse_exactly(text: Column, formats: Sequence[str], data_type: str) -> Colum
     A text of the right shape is respelt as ISO and cast. Unlike a chain of formatters this throws no
     exception per mismatch, and depends on neither ANSI mode, the parser policy nor the time zone.
     """
-    candidates = []
-    for date_format in formats:
-        shape = _shape(date_format)
-        iso_order = "".join(part for letter, part in _ISO_PARTS.items() if letter in date_format)
-        iso_text = text if _ISO_FORMAT.startswith(date_format) else F.regexp_replace(text, shape, iso_order)
-        candidates.append(F.when(text.rlike(shape), iso_text))
+    candidates = [F.when(text.rlike(_shape(spelling)), _in_iso_order(text, spelling)) for spelling in formats]
     return F.coalesce(*candidates).try_cast(data_type)
 
 

@@ -58,13 +58,12 @@ def fit_cancellation_model(silver: DataFrame) -> CancellationModel:
     cancelled, closed = (count or 0 for count in cells.agg(cancellations, F.sum(weight)).first())
     overall = (cancelled + 0.5) / (closed + 1)
     overall_odds = math.log(overall / (1 - overall))
+    if cancelled in (0, closed):
+        return CancellationModel({}, overall_odds, {})
 
     rate = (cancellations + PRIOR_ORDERS * overall) / (F.sum(weight) + PRIOR_ORDERS)
     odds = F.log(rate / (1 - rate)) - overall_odds
     group_odds = {name: cells.groupBy(name).agg(odds.alias(f"{name}_feature")) for name in GROUPS}
-    if cancelled in (0, closed):
-        return CancellationModel(group_odds, overall_odds, {})
-
     training = _with_group_odds(cells, group_odds).withColumn("features", array_to_vector(F.array(*FEATURES)))
     fitted = LogisticRegression(weightCol="orders", regParam=_REGULARIZATION, tol=1e-5).fit(training)
     return CancellationModel(group_odds, fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))

@@ -41,10 +41,10 @@ def customer_segments(silver: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     )
     (today,) = customers.agg(F.max("last_day")).first()
     customers = customers.withColumn("recency_days", (today or 0) - F.col("last_day")).select("customer_id", *MEASURES)
-    if today is None:
+    features = _standardized(customers)
+    if not features:
         return customers.withColumn("segment", F.lit(0))
 
-    features = _standardized(customers)
     distances = [
         sum((feature - value) * (feature - value) for feature, value in zip(features, center))
         for center in _centers(customers, features, segments)
@@ -56,13 +56,10 @@ def customer_segments(silver: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardized(customers: DataFrame) -> list[Column]:
-    """ln(1 + x) of each measure, scaled to mean 0 and variance 1, or 0 if it is constant."""
+    """ln(1 + x) of each measure, scaled to mean 0 and variance 1. Measures that do not vary are left out."""
     logs = [F.log1p(F.least(F.col(name), F.lit(sys.float_info.max))) for name in MEASURES]
     moments = customers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    return [
-        (log - mean) / deviation if deviation > _MIN_DEVIATION else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, moments)
-    ]
+    return [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if spread and spread > _MIN_DEVIATION]
 
 
 def _centers(customers: DataFrame, features: list[Column], segments: int) -> list[list[float]]:

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import file_name_of
 from orderlake.functions.dates import parse_order_date, time_literal
+from orderlake.functions.evaluation import computed_once
 from orderlake.functions.orders import order_amount
 from orderlake.functions.rules import ORDER_RULES, Rule, broken_rule_messages
+from orderlake.operators.skew import lookup
 from orderlake.schemas import QUARANTINE, SILVER
 
 # The ledger status of a file that a run has taken, even if it rejected every row.
 LOADED = "SUCCESS"
+# The status of a file that was read by its header instead of by position.
+REALIGNED = "REALIGNED"
 
 PREVIEW_ROWS = 20
 PREVIEW_COLUMNS = (
@@ -43,10 +47,11 @@ def seen_files(ledger: DataFrame) -> DataFrame:
 def unprocessed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is not in the ledger.
 
-    The ledger keeps growing, so Spark decides by its size whether to broadcast it. Its names are not made
-    distinct first: an aggregate right under the join would keep Spark from splitting a very large file.
+    The ledger keeps growing, so Spark decides by its size whether to broadcast it. If it does not, the
+    rows of a very large file are still shared among tasks.
     """
-    return rows.join(ledger.select("file_name"), "file_name", "left_anti")
+    new = lookup(rows, ledger.select("file_name"), "file_name", how="left_anti")
+    return new.select("file_name", *[name for name in rows.columns if name != "file_name"])
 
 
 def file_states(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -86,10 +91,12 @@ def is_accepted() -> Column:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(is_accepted())
+    """The checked rows that break no rule."""
+    return checked.withColumn("error_reason", computed_once(F.col("error_reason"))).where(is_accepted())
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The checked rows that break at least one rule."""
     return checked.where(~is_accepted())
 
 
@@ -105,9 +112,9 @@ def quarantine_rows(checked: DataFrame, run_time: datetime) -> DataFrame:
     return stamp(rejected(checked), run_time).select(QUARANTINE.names)
 
 
-def ledger_entries(records: DataFrame, run_time: datetime) -> DataFrame:
+def ledger_entries(records: DataFrame, run_time: datetime, status: str = LOADED) -> DataFrame:
     """One entry per file and batch among ``records``, valid or not. A null batch is a batch of its own."""
-    entry = {"processed_at": time_literal(run_time), "status": F.lit(LOADED)}
+    entry = {"processed_at": time_literal(run_time), "status": F.lit(status)}
     return records.select("file_name", "batch_id").distinct().withColumns(entry)
 
 

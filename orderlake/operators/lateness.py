@@ -33,3 +33,20 @@ def restated_days(silver: DataFrame, added: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("late_files"),
     )
     return published.join(late, "order_date").withColumn("sales_after", F.col("sales_before") + F.col("late_sales"))
+
+
+def sales_revisions(silver: DataFrame) -> DataFrame:
+    """What the daily summary said of each date after every day of loading that changed it.
+
+    ``share_of_orders`` is the part of the date's present orders that had arrived by then. The windows see
+    one row per date and day of loading.
+    """
+    whole_date = Window.partitionBy("order_date")
+    so_far = whole_date.orderBy("loaded_on")
+    return (
+        silver.groupBy("order_date", F.col("etl_processed_at").cast("date").alias("loaded_on"))
+        .agg(F.count("*").alias("added_orders"), F.sum("total_amount").alias("added_sales"))
+        .withColumn("total_orders", F.sum("added_orders").over(so_far))
+        .withColumn("total_sales", F.sum("added_sales").over(so_far))
+        .withColumn("share_of_orders", F.col("total_orders") / F.sum("added_orders").over(whole_date))
+    )

@@ -6,7 +6,7 @@ than a small one. Several audits start from ``batch_profile``; cache it to serve
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from orderlake.operators.ingest import seen_files
 
 BATCH = ("source_file", "batch_id")
 
+# Writes that follow one another within this time belong to one run.
+RUN_GAP = "10 minutes"
+
 # Batch numbers have at most 18 digits and so fit into 60 bits, which three levels of blocks cover.
 _MAX_BATCH_DIGITS = 18
 _BLOCK_SHIFTS = (20, 40, 60)
@@ -105,6 +108,10 @@ def files_missing_from_silver(silver: DataFrame, ledger: DataFrame) -> DataFrame
     return seen_files(ledger).join(stored, "file_name", "left_anti")
 
 
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def file_tally(silver: DataFrame, **others: DataFrame) -> DataFrame:
     """One row per ``file_name`` in silver or in any of the other tables, with ``<table>_rows`` for each.
 
@@ -120,7 +127,7 @@ def file_tally(silver: DataFrame, **others: DataFrame) -> DataFrame:
     ]
     counts = [F.coalesce(F.sum(f"{table}_rows"), F.lit(0)).alias(f"{table}_rows") for table in ("silver", *others)]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
+        _stacked(tallies)
         .groupBy("file_name")
         .agg(*counts, F.sum("total_sales").alias("total_sales"), F.bool_or("loaded_twice").alias("loaded_twice"))
     )
@@ -142,6 +149,30 @@ def file_reconciliation(records: DataFrame, silver: DataFrame, quarantine: DataF
     return tally.select("file_name", *counts, verdict.alias("verdict"))
 
 
+def run_history(silver: DataFrame, quarantine: DataFrame, ledger: DataFrame, gap: str = RUN_GAP) -> DataFrame:
+    """One row per past run with what it stored, oldest first. A run that recorded no file was ``interrupted``.
+
+    A loader may stamp each of its three writes with a time of its own, so runs are sessions of write times.
+    Each table is first reduced to one row per time.
+    """
+    counts = {
+        "accepted_rows": silver.groupBy("etl_processed_at").count(),
+        "rejected_rows": quarantine.groupBy("etl_processed_at").count(),
+        "recorded_files": ledger.groupBy("processed_at").agg(F.count_distinct("file_name")),
+    }
+    return (
+        _stacked([writes.toDF("written_at", name) for name, writes in counts.items()])
+        .groupBy(F.session_window("written_at", gap))
+        .agg(
+            F.min("written_at").alias("started_at"),
+            F.max("written_at").alias("finished_at"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+        )
+        .select("started_at", "finished_at", *counts, (F.col("recorded_files") == 0).alias("interrupted"))
+        .orderBy("started_at")
+    )
+
+
 def batch_sequence_gaps(ledger: DataFrame) -> DataFrame:
     """The runs of numbers missing between the least and greatest batch number of each sender.
 
@@ -167,7 +198,7 @@ def batch_sequence_gaps(ledger: DataFrame) -> DataFrame:
         )
         spans = spans.groupBy("batch_prefix", "block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return (
-        reduce(DataFrame.unionByName, gaps)
+        _stacked(gaps)
         .withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
         .where(F.col("missing_count") > 0)
     )

@@ -24,6 +24,15 @@ def latest(*tie_breakers: str) -> Column:
     return F.max(F.struct("updated_at", status_rank(F.col("order_status")).alias("status_rank"), *tie_breakers))
 
 
+def _latest_per_order(versions: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Each ``order_id`` with the fields of its ``latest`` version.
+
+    Spark sorts to aggregate a struct. Ids tend to begin alike, so a hash in front of them speeds that up.
+    """
+    orders = versions.groupBy(F.xxhash64("order_id"), "order_id")
+    return orders.agg(latest(*tie_breakers).alias("version")).select("order_id", "version.*")
+
+
 def order_versions(silver: DataFrame) -> DataFrame:
     """Silver rows in the shape of the current-orders table."""
     return with_update_time(silver).select(CURRENT_ORDERS.names)
@@ -31,9 +40,8 @@ def order_versions(silver: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One whole row of ``order_versions`` per order. The remaining columns settle ties, left to right."""
-    key, time, *details = CURRENT_ORDERS.names
-    chosen = versions.groupBy(key).agg(latest(*details).alias("version"))
-    return chosen.select(key, *[f"version.{name}" for name in (time, *details)])
+    details = [name for name in CURRENT_ORDERS.names if name not in ("order_id", "updated_at")]
+    return _latest_per_order(versions, *details).select(CURRENT_ORDERS.names)
 
 
 def net_daily_sales(silver: DataFrame) -> DataFrame:
@@ -48,10 +56,7 @@ def net_daily_sales(silver: DataFrame) -> DataFrame:
         "net_sales": F.sum(F.when(~cancelled, F.col("total_amount"))),
     }
     net = (
-        with_update_time(silver)
-        .groupBy("order_id")
-        .agg(latest("order_date", "total_amount").alias("version"))
-        .select("version.*")
+        _latest_per_order(with_update_time(silver), "order_date", "total_amount")
         .groupBy("order_date")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join ``facts``, which have one row per key, to ``rows``. A null key matches a null key.
+    """Join ``facts``, which have few rows per key, to ``rows``, which may have any number. Null matches null.
 
-    Spark broadcasts ``facts`` if they are under its size threshold. Otherwise adaptive execution splits a
-    hot key, which it can do only if both sides come straight from a shuffle. The null-safe condition
-    sees to that even when ``facts`` were just grouped by the same keys.
+    Spark broadcasts ``facts`` only if they are under its size threshold. Otherwise adaptive execution
+    splits a hot key among tasks, but it gives that up whenever the join shares a shuffle with an aggregate
+    before or after it. A null-safe join is partitioned differently from any aggregate, so it never does.
     """
     renamed = {key: f"{key}_of_fact" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions import csv_text
+from orderlake.functions.evaluation import computed_once
 from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators.ingest import with_derived_columns
 from orderlake.schemas import ORDER_RECORD, RECORD_FIELDS
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 
 def rows_breaking(records: DataFrame, rule: Rule) -> DataFrame:
     """The records that break ``rule``, whatever else they break, with the columns that they came with."""
@@ -47,8 +46,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     filled = lines.where(~csv_text.is_blank_line(F.col("line_text")))
     headers = filled.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    # Exploding a one-element array keeps the filter above the split, which it would otherwise repeat.
-    split = F.explode(F.array(csv_text.split_fields(csv_text.without_line_ending(F.col("line_text")))))
+    split = computed_once(csv_text.split_fields(csv_text.without_line_ending(F.col("line_text"))))
     faults = {
         "field_count": F.size(fields),
         "bad_quantity": unreadable("quantity", csv_text.parse_quantity),
@@ -70,8 +68,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.min_by("line_text", "line_no").alias("header"))
     )
-    bare = F.regexp_replace(csv_text.without_line_ending(F.col("header")), _BYTE_ORDER_MARK, "")
-    names = F.transform(F.split(csv_text.ascii_lower(bare), ","), lambda name: F.btrim(name, F.lit(' "')))
+    names = csv_text.header_names(csv_text.without_line_ending(F.col("header")))
     expected, missing = F.lit(list(RECORD_FIELDS)), F.col("missing_count")
     verdict = (
         F.when(F.col("names") == expected, "match")

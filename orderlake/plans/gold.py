@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.operators import summaries
 from orderlake.operators.order_versions import latest_versions, order_versions
-from orderlake.plans.rewrites import stage_upsert
+from orderlake.plans.rewrites import stage_merge
 from orderlake.plans.runs import Run, StepListener, has_finished, open_run
 from orderlake.session import cached, concurrently
 from orderlake.sources.lake import Lake
@@ -102,7 +102,7 @@ def merge_current_orders(lake: Lake, added: DataFrame, on_step: StepListener | N
     table = lake.current_orders
     with open_run(lake.runs, "merge-current-orders", on_step=on_step) as run:
         if not run.resumed:
-            stage_upsert(run, table, order_versions(added), latest_versions, moving_key="order_id")
+            stage_merge(run, table, order_versions(added), "order_id", latest_versions)
         run.rewrite(table, table.clustered)
     if run.resumed:
         merge_current_orders(lake, added, on_step)

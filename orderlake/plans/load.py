@@ -84,11 +84,11 @@ def publish_rows(run: Run, lake: Lake) -> LoadReport:
     return report
 
 
-def publish_load(run: Run, lake: Lake) -> LoadReport:
+def publish_load(run: Run, lake: Lake, status: str = ingest.LOADED) -> LoadReport:
     """Store the run's staged ``checked`` rows, update the summaries and, last, record the files."""
     report = publish_rows(run, lake)
     publish_summaries(run, lake)
-    run.append(lake.ledger, ingest.ledger_entries(run.staged(CHECKED), run.time), stamp="processed_at")
+    run.append(lake.ledger, ingest.ledger_entries(run.staged(CHECKED), run.time, status), stamp="processed_at")
     return report
 
 

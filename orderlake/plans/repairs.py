@@ -9,19 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import as_utc, time_literal
 from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators import ingest
 from orderlake.operators.duplicates import superseded_loads
+from orderlake.operators.layouts import drifted_layouts, file_layouts, records_by_layout
 from orderlake.operators.load_audits import file_tally
 from orderlake.operators.rejects import recheck, still_rejected
+from orderlake.operators.skew import lookup
 from orderlake.plans.gold import publish_summaries
 from orderlake.plans.load import CHECKED, publish_load, recorded_files
 from orderlake.plans.rewrites import stage_delete
 from orderlake.plans.runs import Run, StepListener, open_run
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
+from orderlake.sources.table import Table
 
 _RELOADED = "reloaded"
+# What the reports call the columns of a file tally.
+_FIGURES = {"silver_rows": "silver", "total_sales": "sales", "quarantine_rows": "quarantine", "ledger_rows": "ledger"}
 
 
 def replay_quarantine(
@@ -89,16 +95,14 @@ def repair_interrupted_runs(
     """
     with open_run(lake.runs, "repair-interrupted", run_time, on_step=on_step) as run:
         if not run.resumed:
-            stored = file_tally(silver=lake.silver.read(), quarantine=lake.quarantine.read())
-            counts = stored.select("file_name", "silver_rows", "quarantine_rows")
+            counts = _stored_per_file(lake).select("file_name", "silver_rows", "quarantine_rows")
             unrecorded = run.stage("unrecorded", ingest.unprocessed(counts, recorded_files(lake.ledger.read())))
             found = _stage_reload(run, lake, _landed(lake, records, unrecorded.select("file_name")), rules)
             actions = found.withColumn("action", F.lit("reloaded"))
             run.keep_findings(unrecorded.join(actions, "file_name", "left").fillna("source_missing", "action"))
         _publish_reload(run, lake)
 
-    after = file_tally(silver=lake.silver.read(), quarantine=lake.quarantine.read(), ledger=lake.ledger.read())
-    return _before_and_after(run.findings(), after).select(
+    return _before_and_after(run.findings(), _stored_per_file(lake, ledger=lake.ledger.read())).select(
         "file_name", "action", "silver_before", "quarantine_before", "silver_after", "quarantine_after", "ledger_after"
     )
 
@@ -120,44 +124,99 @@ def reload_replaced_files(
         if not run.resumed:
             states = ingest.file_states(lake.landing.listing() if listing is None else listing, lake.ledger.read())
             paths = states.where(F.col("state") == "replaced").select(F.col("file_path").alias("source_file_path"))
-            found = _stage_reload(run, lake, _landed(lake, records, run.stage("replaced", paths)), rules)
-            stored = file_tally(silver=lake.silver.read(), quarantine=lake.quarantine.read())
-            counts = stored.select("file_name", "silver_rows", "total_sales", "quarantine_rows")
-            run.keep_findings(found.join(counts, "file_name", "left"))
+            _stage_replacement(run, lake, _landed(lake, records, run.stage("replaced", paths)), rules)
         _publish_reload(run, lake)
+    return _replacement_report(run, lake)
 
-    after = file_tally(silver=lake.silver.read(), quarantine=lake.quarantine.read())
-    return _before_and_after(run.findings(), after).select(
-        "file_name",
-        *[f"{figure}_{moment}" for moment in ("before", "after") for figure in ("silver", "sales", "quarantine")],
-    )
+
+def reload_drifted_files(
+    lake: Lake,
+    run_time: datetime | None = None,
+    rules: Sequence[Rule] = ORDER_RULES,
+    on_step: StepListener | None = None,
+) -> DataFrame:
+    """Read the uploads with swapped columns, another separator or no header as their senders meant them.
+
+    Their records replace whatever a load has stored of them, and the ledger marks them as done. Returns one
+    row per file, with its counts and sales before and after.
+    """
+    with open_run(lake.runs, "reload-drifted", run_time, on_step=on_step) as run:
+        if not run.resumed:
+            latest = lake.ledger.read().groupBy("file_name").agg(F.max_by("status", "processed_at").alias("status"))
+            lines = lake.landing.lines()
+            waiting = ingest.unprocessed(file_layouts(lines), latest.where(F.col("status") == ingest.REALIGNED))
+            drifted = run.stage("drifted", drifted_layouts(run.stage("layouts", waiting)))
+            _stage_replacement(run, lake, records_by_layout(lines, drifted), rules)
+        _publish_reload(run, lake, ingest.REALIGNED)
+    return _replacement_report(run, lake)
+
+
+def roll_back_loads(lake: Lake, since: datetime, on_step: StepListener | None = None) -> DataFrame:
+    """Withdraw every file that the ledger recorded at or after ``since``, as if it had never been loaded.
+
+    All its rows and ledger entries go, so the next load takes it again if it is still in the landing folder.
+    Returns one row per file with what was removed.
+    """
+    with open_run(lake.runs, f"roll-back-to-{as_utc(since):%Y%m%dT%H%M%S.%f}", on_step=on_step) as run:
+        if not run.resumed:
+            ledger = lake.ledger.read()
+            recent = ledger.where(F.col("processed_at") >= time_literal(since))
+            files = run.keep_findings(_stored_per_file(lake, ledger=ledger).join(recent, "file_name", "left_semi"))
+            _stage_removal(run, lake, files.select("file_name"), lake.quarantine, lake.ledger)
+        if run.has_staged(lake.ledger.name):
+            run.rewrite(lake.silver)
+            run.rewrite(lake.quarantine)
+            publish_summaries(run, lake)
+            run.rewrite(lake.ledger)
+    return run.findings().drop("loaded_twice")
+
+
+def _stored_per_file(lake: Lake, **others: DataFrame) -> DataFrame:
+    return file_tally(lake.silver.read(), quarantine=lake.quarantine.read(), **others)
 
 
 def _landed(lake: Lake, records: DataFrame | None, files: DataFrame) -> DataFrame:
     """The landed records of ``files``, which are given by ``file_name`` or by ``source_file_path``."""
-    return lake.landing.records_of(files) if records is None else records.join(files, files.columns, "left_semi")
+    if records is None:
+        return lake.landing.records_of(files)
+    return lookup(records, files, *files.columns, how="left_semi")
+
+
+def _stage_removal(run: Run, lake: Lake, files: DataFrame, *other_tables: Table) -> None:
+    """Stage the removal of the named files' rows from silver and from ``other_tables``."""
+    deletes = [(lake.silver, files.toDF("source_file")), *[(table, files) for table in other_tables]]
+    concurrently(lake.spark, [partial(stage_delete, run, table, keys) for table, keys in deletes])
 
 
 def _stage_reload(run: Run, lake: Lake, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Stage ``records`` to take the place of all stored rows of their files, and return the file names."""
     checked = run.stage(CHECKED, ingest.check(records, rules))
     files = run.stage(_RELOADED, checked.select("file_name").distinct())
-    deletes = [(lake.silver, files.toDF("source_file")), (lake.quarantine, files)]
-    concurrently(lake.spark, [partial(stage_delete, run, table, keys) for table, keys in deletes])
+    _stage_removal(run, lake, files, lake.quarantine)
     return files
 
 
-def _publish_reload(run: Run, lake: Lake) -> None:
+def _stage_replacement(run: Run, lake: Lake, records: DataFrame, rules: Sequence[Rule]) -> None:
+    """Stage the reload, and keep what the files hold now for ``_replacement_report``."""
+    files = _stage_reload(run, lake, records, rules)
+    run.keep_findings(files.join(_stored_per_file(lake).drop("loaded_twice"), "file_name", "left"))
+
+
+def _publish_reload(run: Run, lake: Lake, status: str = ingest.LOADED) -> None:
     if not run.staged(_RELOADED).isEmpty():
         run.rewrite(lake.silver)
         run.rewrite(lake.quarantine)
-        publish_load(run, lake)
+        publish_load(run, lake, status)
+
+
+def _replacement_report(run: Run, lake: Lake) -> DataFrame:
+    figures = [f"{figure}_{moment}" for moment in ("before", "after") for figure in ("silver", "sales", "quarantine")]
+    return _before_and_after(run.findings(), _stored_per_file(lake)).select("file_name", *figures)
 
 
 def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Put two file tallies side by side, for the files of the first. A figure that is absent counts as 0."""
-    figures = {"silver_rows": "silver", "total_sales": "sales", "quarantine_rows": "quarantine", "ledger_rows": "ledger"}
-    old = {name: f"{figure}_before" for name, figure in figures.items() if name in before.columns}
-    new = {name: f"{figure}_after" for name, figure in figures.items() if name in after.columns}
+    old = {name: f"{figure}_before" for name, figure in _FIGURES.items() if name in before.columns}
+    new = {name: f"{figure}_after" for name, figure in _FIGURES.items() if name in after.columns}
     both = before.withColumnsRenamed(old).join(after.withColumnsRenamed(new), "file_name", "left")
     return both.withColumns({name: F.coalesce(name, F.lit(0)) for name in [*old.values(), *new.values()]})

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from orderlake.operators.skew import lookup
 from orderlake.plans.runs import Run
 from orderlake.sources.table import Table
 
@@ -17,30 +18,32 @@ def stage_delete(run: Run, table: Table, keys: DataFrame) -> None:
     are copied without a shuffle.
     """
     stored = table.read()
-    doomed = stored.join(keys, keys.columns, "left_semi")
+    survivors = lookup(stored, keys, *keys.columns, how="left_anti")
     if not table.partition_by:
-        if not doomed.isEmpty():
-            run.stage_rewrite(table, stored.join(keys, keys.columns, "left_anti"))
-    elif partitions := table.partitions_of(doomed):
-        run.stage_rewrite(table, table.within(stored, partitions).join(keys, keys.columns, "left_anti"), partitions)
-
-
-def stage_upsert(
-    run: Run,
-    table: Table,
-    changes: DataFrame,
-    choose: Callable[[DataFrame], DataFrame],
-    moving_key: str | None = None,
-) -> None:
-    """Stage the merge of ``changes`` into a partitioned table. ``choose`` keeps one row per key.
-
-    If a change can move a row to another partition, ``moving_key`` names the key column, which is then
-    searched for the partitions that the rows are leaving.
+        if not lookup(stored, keys, *keys.columns, how="left_semi").isEmpty():
+            run.stage_rewrite(table, survivors)
+        return
+    places = stored.select(table.partition_by, *keys.columns).distinct()
+    if partitions := table.partitions_of(places.join(keys, keys.columns, "left_semi")):
+        run.stage_rewrite(table, table.within(survivors, partitions), partitions)
+
+
+def stage_replace(run: Run, table: Table, changes: DataFrame, key: str) -> None:
+    """Stage ``changes`` to take the place of the stored rows with their ``key``, or else to be added.
+
+    A key must always lie in the same partition, since only the partitions of ``changes`` are read.
     """
     changes = run.stage("changes", changes)
-    stored = table.read()
-    touched = changes
-    if moving_key:
-        touched = changes.unionByName(stored.join(changes.select(moving_key), moving_key, "left_semi"))
-    if partitions := table.partitions_of(touched):
+    if partitions := table.partitions_of(changes):
+        unchanged = table.within(table.read(), partitions).join(changes, key, "left_anti")
+        run.stage_rewrite(table, unchanged.unionByName(changes), partitions)
+
+
+def stage_merge(run: Run, table: Table, changes: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]) -> None:
+    """Stage the merge of ``changes`` with the stored rows, of which ``choose`` keeps one per ``key``.
+
+    A change may move a row to another partition, so the key column is searched for those that rows leave.
+    """
+    changes, stored = run.stage("changes", changes), table.read()
+    if partitions := table.partitions_of(stored.join(changes, key, "left_semi").unionByName(changes)):
         run.stage_rewrite(table, choose(table.within(stored, partitions).unionByName(changes)), partitions)

@@ -6,7 +6,8 @@ itself as the lake's latest run and *publishes*, one step at a time, leaving a m
 same job starts again before the run has finished, it takes the run up at the first step without a marker,
 from the staged rows and with the original run time.
 
-A lake takes one writing job at a time. Readers can see a run that is half published.
+A lake takes one writing job at a time. There is no lock, which a crash would leave behind, but a run stops
+before its next step if another has begun to publish since it started. Readers can see a half-published run.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 StepListener = Callable[[str], None]
 
 _LATEST = "latest.json"
+_WRITER = "writer"
 _FINISHED = "finished"
 _FINDINGS = "findings"
 
@@ -42,6 +44,10 @@ class UnfinishedRunError(RuntimeError):
     """Another run stopped while it was publishing. Its job has to be started again first."""
 
 
+class OverlappingRunError(RuntimeError):
+    """Another job wrote to the lake during this run, so what this run has worked out may no longer hold."""
+
+
 @dataclass
 class RunRecord:
     """What a restart needs to know of a run."""
@@ -67,6 +73,8 @@ class Run:
         self._record = record
         self._on_step = on_step
         self._publishing = resumed
+        self._last_writer = _text_of(runs / _WRITER)
+        self._signature = uuid.uuid4().hex
         self._own_staging: list[ScratchFolder] = []
         self._frames: dict[str, DataFrame] = {}
 
@@ -102,6 +110,7 @@ class Run:
         done = self._folder / f"{name}.done"
         if self.resumed and done.exists():
             return
+        self._claim_lake()
         if not self._publishing:
             self._publishing = True
             (self._runs / _LATEST).write_text(json.dumps(asdict(self._record)))
@@ -143,6 +152,14 @@ class Run:
 
         self.step(f"rewrite_{table.name}", overwrite)
 
+    def _claim_lake(self) -> None:
+        writer = self._runs / _WRITER
+        if _text_of(writer) != self._last_writer:
+            raise OverlappingRunError(f"another job wrote to the lake during run {self._record.run_id}; start it again")
+        if self._last_writer != self._signature:
+            writer.write_text(self._signature)
+            self._last_writer = self._signature
+
     def _store(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
         if self._publishing:
             raise RuntimeError(f"{name} must be staged before the run's first step")
@@ -161,6 +178,10 @@ class Run:
             log.warning("finished an interrupted run; its staged rows in %s are no longer needed", self._folder.path)
 
 
+def _text_of(file: Location) -> str:
+    return file.read_text() if file.exists() else ""
+
+
 def _keyed_id(job: str, key: str) -> str:
     return f"{job}-{quote(key, safe='')}"
 
@@ -172,9 +193,8 @@ def has_finished(runs: Location, job: str, key: str) -> bool:
 
 def unfinished_run(runs: Location) -> RunRecord | None:
     """The run that has begun to publish and not finished, if there is one."""
-    latest = runs / _LATEST
     # The record is written before the first step, so an empty one belongs to a run that changed nothing.
-    text = latest.read_text() if latest.exists() else ""
+    text = _text_of(runs / _LATEST)
     record = RunRecord(**json.loads(text)) if text else None
     return record if record and not (runs / record.run_id / _FINISHED).exists() else None
 

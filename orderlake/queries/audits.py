@@ -137,6 +137,29 @@ def file_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_audits.file_reconciliation(*tables)
 
 
+RUN_HISTORY_SQL = """
+WITH writes AS (
+    SELECT etl_processed_at AS written_at, 'silver' AS origin, NULL AS file_name FROM silver_orders
+    UNION ALL SELECT etl_processed_at, 'quarantine', NULL FROM quarantine_orders
+    UNION ALL SELECT DISTINCT processed_at, 'ledger', file_name FROM processed_files
+),
+starts AS (
+    SELECT written_at AS started_at FROM (SELECT DISTINCT written_at FROM writes)
+    QUALIFY coalesce(written_at - lag(written_at) OVER (ORDER BY written_at) > INTERVAL 10 MINUTE, true)
+)
+SELECT started_at, max(written_at) AS finished_at, count(*) FILTER (origin = 'silver') AS accepted_rows,
+    count(*) FILTER (origin = 'quarantine') AS rejected_rows, count(file_name) AS recorded_files,
+    recorded_files = 0 AS interrupted
+FROM writes ASOF JOIN starts ON written_at >= started_at GROUP BY started_at
+"""
+
+
+def load_run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every past run with its accepted rows, rejected rows and recorded files, and whether it was interrupted."""
+    snapshot = open_snapshot(spark, sf_dir)
+    return load_audits.run_history(snapshot.silver(), snapshot.quarantine(), snapshot.ledger())
+
+
 BATCH_GAPS_SQL = r"""
 WITH batches AS (
     SELECT DISTINCT left(batch_id, length(batch_id) - length(digits)) AS batch_prefix, digits::BIGINT AS number
@@ -183,3 +206,18 @@ JOIN (
 def late_rows_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published days that the new records would change, and by how much."""
     return lateness.restated_days(open_snapshot(spark, sf_dir).silver(), silver_projection(spark, sf_dir))
+
+
+SALES_REVISIONS_SQL = """
+SELECT DISTINCT ON (order_date, loaded_on) order_date, loaded_on,
+    count(*) OVER that_day AS added_orders, sum(total_amount) OVER that_day AS added_sales,
+    count(*) OVER so_far AS total_orders, sum(total_amount) OVER so_far AS total_sales,
+    cume_dist() OVER so_far AS share_of_orders
+FROM (SELECT *, etl_processed_at::DATE AS loaded_on FROM silver_orders)
+WINDOW that_day AS (PARTITION BY order_date, loaded_on), so_far AS (PARTITION BY order_date ORDER BY loaded_on)
+"""
+
+
+def daily_sales_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each date's orders and sales as they stood after every day of loading, to explain a figure that has moved."""
+    return lateness.sales_revisions(open_snapshot(spark, sf_dir).silver())

@@ -29,11 +29,15 @@ END"""
 
 LANDED_SQL = "SELECT string_split(source_file_path, '/')[-1] AS file_name, * FROM landing_orders"
 
-RECORD_LINES_SQL = r"""
-SELECT *,
+FIELDS_AS_RECORD_SQL = r"""fields[1] AS order_id, fields[2] AS customer_id, fields[3] AS order_date,
+    fields[4] AS product_category, fields[5] AS region,
     CASE WHEN regexp_full_match(fields[6], '[+-]?\d+') THEN try_cast(fields[6] AS INTEGER) END AS quantity,
     CASE WHEN regexp_full_match(fields[7], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|Inf|-Inf')
-        THEN try_cast(fields[7] AS DOUBLE) END AS unit_price
+        THEN try_cast(fields[7] AS DOUBLE) END AS unit_price,
+    fields[8] AS order_status, fields[9] AS last_updated_at, fields[10] AS batch_id"""
+
+RECORD_LINES_SQL = rf"""
+SELECT *, {FIELDS_AS_RECORD_SQL}
 FROM (
     SELECT *, [
         nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
@@ -46,10 +50,7 @@ FROM (
 """
 
 LANDED_CSV_SQL = f"""
-SELECT fields[1] AS order_id, fields[2] AS customer_id, fields[3] AS order_date, fields[4] AS product_category,
-    fields[5] AS region, quantity, unit_price, fields[8] AS order_status, fields[9] AS last_updated_at,
-    fields[10] AS batch_id, string_split(file_path, '/')[-1] AS file_name, file_path
-FROM ({RECORD_LINES_SQL})
+SELECT {RECORD_FIELDS_SQL}, string_split(file_path, '/')[-1] AS file_name, file_path FROM ({RECORD_LINES_SQL})
 """
 
 CSV_RECORDS_SQL = f"SELECT * EXCLUDE (file_path) FROM ({LANDED_CSV_SQL})"

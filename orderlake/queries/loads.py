@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
 from orderlake.operators import ingest, load_audits
+from orderlake.operators.skew import lookup
 from orderlake.plans.audit import key_figures, run_audit
 from orderlake.plans.gold import SUMMARIES_STEP, read_summaries
 from orderlake.plans.load import append_if_any, load_new_files
@@ -117,7 +118,7 @@ def successive_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     in_time = [F.when(F.col("uploaded_at") < time_literal(time), run) for run, time in enumerate(WEEKLY_RUN_TIMES)]
     first_run = F.coalesce(*in_time, F.lit(len(WEEKLY_RUN_TIMES)))
     lines = snapshot.lines()
-    arrivals = lines.join(snapshot.listing(), "file_path", "left")
+    arrivals = lookup(lines, snapshot.listing(), "file_path", how="left")
     for run, run_time in enumerate(run_times):
         lake.landing.upload(arrivals.where(first_run == run).select(lines.columns))
         load_new_files(lake, run_time)

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import rejects, upload_quality
-from orderlake.queries.common import LANDED_SQL, RECORD_LINES_SQL, checked_sql
+from orderlake.operators import layouts, rejects, spellings, upload_quality
+from orderlake.operators.summaries import summarize
+from orderlake.queries.common import (
+    FIELDS_AS_RECORD_SQL,
+    LANDED_SQL,
+    RECORD_LINES_SQL,
+    SILVER_SUMMARIES_SQL,
+    checked_sql,
+)
 from orderlake.schemas import RECORD_FIELDS
+from orderlake.sources.scratch import materialize
 from orderlake.sources.snapshot import open_snapshot
 
 RULE_VIOLATIONS_SQL = f"""
@@ -66,6 +74,55 @@ def csv_header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upload_quality.header_drift(open_snapshot(spark, sf_dir).lines())
 
 
+REALIGNED_RECORDS_SQL = rf"""
+WITH filled AS (
+    SELECT file_path, line_no, regexp_replace(line_text, '\r$', '') AS line,
+        line_no = min(line_no) OVER (PARTITION BY file_path) AS is_first
+    FROM landing_lines WHERE NOT regexp_full_match(line_text, ' *\r?')
+),
+readings AS (
+    SELECT *, [list_position(names, field) FOR field IN {list(RECORD_FIELDS)}] AS places, list_count(places) AS known
+    FROM (
+        SELECT *, [lower(trim(name, ' "')) FOR name IN string_split(ltrim(line, chr(65279)), mark)] AS names
+        FROM filled, (VALUES (1, ','), (2, ';'), (3, chr(9)), (4, '|')) marks (preference, mark) WHERE is_first
+    ) QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY known DESC, preference) = 1
+),
+layouts AS (
+    SELECT file_path, string_split(file_path, '/')[-1] AS file_name, mark, if(known > 0, places, range(1, 11)) AS place,
+        known = 0 AND regexp_matches(line, '^(("[^"]*"|[^,]*),){{5}}"?[+-]?\d+"?(,|$)') AS headerless
+    FROM readings QUALIFY bool_or(mark <> ',' OR place <> range(1, 11) OR headerless) OVER (PARTITION BY file_name)
+),
+realigned AS (
+    SELECT file_path, file_name, [nullif(regexp_replace(texts[n], '^"(.*)"$', '\1'), '') FOR n IN place] AS fields
+    FROM (
+        SELECT *, regexp_extract_all(line || mark, replace('("[^"]*"|[^#]*)[#]', '#', mark), 1) AS texts
+        FROM filled JOIN layouts USING (file_path) WHERE headerless OR NOT is_first
+    )
+)
+SELECT {FIELDS_AS_RECORD_SQL}, file_path AS source_file_path, file_name FROM realigned
+"""
+
+
+def realigned_csv_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of uploads with swapped columns, another separator or no header, read as they were meant."""
+    lines = open_snapshot(spark, sf_dir).lines()
+    return layouts.records_by_layout(lines, layouts.drifted_layouts(materialize(layouts.file_layouts(lines))))
+
+
+SPELLING_VARIANTS_SQL = f"""
+SELECT summary, group_value, first(group_value) OVER (
+        PARTITION BY summary, nfc_normalize(lower(regexp_replace(trim(group_value, ' '), ' +', ' ', 'g')))
+        ORDER BY total_orders DESC, group_value
+    ) AS usual_spelling, total_orders, total_sales
+FROM ({SILVER_SUMMARIES_SQL}) QUALIFY group_value <> usual_spelling
+"""
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The regions and categories that are only another spelling of a larger one, and the sales that they split off."""
+    return spellings.spelling_variants(materialize(summarize(open_snapshot(spark, sf_dir).silver())))
+
+
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,

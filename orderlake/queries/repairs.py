@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.plans import repairs
-from orderlake.queries.common import LANDED_SQL, RECORD_FIELDS_SQL, RUN_TIME, checked_sql, silver_rows_sql
+from orderlake.plans.load import load_new_files
+from orderlake.queries.common import (
+    CSV_RECORDS_SQL,
+    LANDED_SQL,
+    RECORD_FIELDS_SQL,
+    RUN_TIME,
+    checked_sql,
+    silver_rows_sql,
+)
+from orderlake.queries.quality import REALIGNED_RECORDS_SQL
 from orderlake.queries.records import FILE_STATES_SQL
 from orderlake.sources.snapshot import open_snapshot
 
@@ -83,6 +95,38 @@ def replaced_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repairs.reload_replaced_files(lake, RUN_TIME, snapshot.listing(), snapshot.records())
 
 
+REALIGNED_FILES_SQL = f"""
+SELECT file_name, coalesce(loaded.silver_after, 0) AS silver_before, coalesce(loaded.sales_after, 0) AS sales_before,
+    coalesce(loaded.quarantine_after, 0) AS quarantine_before, meant.* EXCLUDE (file_name, ledger_after)
+FROM ({_reloaded_per_file_sql(REALIGNED_RECORDS_SQL)}) meant
+LEFT JOIN ({_reloaded_per_file_sql(CSV_RECORDS_SQL)}) loaded USING (file_name)
+"""
+
+
+def drifted_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the CSV uploads, then reload by their headers those that were misread, and report on each."""
+    lake = open_snapshot(spark, sf_dir).restore("landing")
+    load_new_files(lake, RUN_TIME)
+    return repairs.reload_drifted_files(lake, RUN_TIME + timedelta(days=1))
+
+
+LAST_LOADED_FILES_SQL = f"""
+SELECT file_name, coalesce(silver_before, 0) AS silver_rows, coalesce(quarantine_before, 0) AS quarantine_rows,
+    ledger_rows, if(silver_rows > 0, sales_before, NULL) AS total_sales
+FROM (
+    SELECT file_name, count(*) AS ledger_rows FROM processed_files GROUP BY file_name
+    HAVING max(processed_at) = (SELECT max(processed_at) FROM processed_files)
+) LEFT JOIN ({STORED_PER_FILE_SQL}) USING (file_name)
+"""
+
+
+def last_load_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Withdraw the files of the last recorded load from all tables, and report what each had contributed."""
+    lake = open_snapshot(spark, sf_dir).restore("silver", "quarantine", "ledger")
+    (last_load,) = lake.ledger.read().agg(F.max("processed_at")).first()
+    return repairs.roll_back_loads(lake, last_load or RUN_TIME)
+
+
 DOUBLE_LOADS_SQL = """
 SELECT source_file, count(DISTINCT etl_processed_at) AS load_count, kept_processed_at,
     count(*) FILTER (etl_processed_at = kept_processed_at) AS rows_kept, count(*) - rows_kept AS rows_removed,

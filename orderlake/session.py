@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_OPEN_BLOCKS: Counter[tuple[SparkSession, str]] = Counter()
+_DEFAULTS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session in UTC. Without ``master``, the one given to spark-submit applies."""
@@ -25,15 +30,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
-    """Apply settings inside the block only, and only those that the user has not set."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, str(defaults[key]))
+    """Apply settings inside the block only, and only those that the user has not set.
+
+    Blocks in several threads may overlap. A setting then lasts until the last of them ends.
+    """
+    with _DEFAULTS_LOCK:
+        held = [key for key in defaults if _OPEN_BLOCKS[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            spark.conf.set(key, str(defaults[key]))
+            _OPEN_BLOCKS[spark, key] += 1
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _DEFAULTS_LOCK:
+            for key in held:
+                _OPEN_BLOCKS[spark, key] -= 1
+                if not _OPEN_BLOCKS[spark, key]:
+                    del _OPEN_BLOCKS[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.csv_text import file_name_of, is_blank_line, parse_price, parse_quantity
+from orderlake.functions.csv_text import file_name_of, is_blank_line, parsed_numbers
 from orderlake.functions.dates import utc_time_of
 from orderlake.operators.ingest import with_file_name
+from orderlake.operators.skew import lookup
 from orderlake.schemas import LANDING_FILES, LANDING_LINES, LANDING_ORDERS, RECORD_FIELDS
 from orderlake.sources.scratch import materialize
-from orderlake.sources.storage import STRICT_READ, Location, batched_listing
+from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location, batched_listing
 from orderlake.sources.table import empty_frame
 
 HEADER = ",".join(RECORD_FIELDS)
@@ -34,26 +35,28 @@ _CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "recursiv
 
 
 def _escaped(path: Column) -> Column:
-    """A path as a folder name. Tildes stand for percent signs, so that nothing escapes it a second time."""
-    return F.translate(F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A")), "%", "~")
-
-
-def _upload_path() -> Column:
-    """The path of the upload that a scanned file belongs to."""
-    uri = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    name = F.substring_index(folder, "=", -1)
-    declared = F.coalesce(F.try_url_decode(F.replace(name, F.lit("~"), F.lit("%"))), name)
-    return F.when(folder.startswith(f"{_UPLOAD}="), declared).otherwise(uri)
+    """A path as a folder name that no later step escapes again: percent-encoded with ~ for %, and + for a slash."""
+    name = F.url_encode(path)
+    for old, new in (("*", "%2A"), ("+", "%20"), ("%2F", "+"), ("%", "~")):
+        name = F.replace(name, F.lit(old), F.lit(new))
+    return name
+
+
+def _with_upload_path(scan: DataFrame, name: str) -> DataFrame:
+    """Add the path of the upload that each scanned file belongs to. Few paths need the costly decoding."""
+    uri, folder, declared = F.col("_metadata.file_path"), F.col("folder"), F.col("declared")
+    escaped = F.when(folder.startswith(f"{_UPLOAD}="), F.substring_index(folder, "=", -1))
+    decoded = F.when(declared.contains("~"), F.try_url_decode(F.replace(declared, F.lit("~"), F.lit("%"))))
+    return (
+        scan.withColumn("folder", F.substring_index(F.substring_index(uri, "/", -2), "/", 1))
+        .withColumn("declared", F.replace(escaped, F.lit("+"), F.lit("/")))
+        .withColumn(name, F.coalesce(decoded, declared, uri))
+        .drop("folder", "declared")
+    )
 
 
 def _as_records(scan: DataFrame) -> DataFrame:
-    typed = {
-        "quantity": parse_quantity(F.col("quantity")),
-        "unit_price": parse_price(F.col("unit_price")),
-        "source_file_path": _upload_path(),
-    }
-    return with_file_name(scan.withColumns(typed))
+    return with_file_name(_with_upload_path(scan, "source_file_path").withColumns(parsed_numbers()))
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:
@@ -129,8 +132,8 @@ class Landing:
             text = reader.text(self.location.literal_path, lineSep="\n", recursiveFileLookup=True)
         # Positions depend on how files are packed into tasks, so they are stored before they are used twice.
         scanned = materialize(
-            text.where(self._is_upload()).select(
-                _upload_path().alias("file_path"),
+            _with_upload_path(text.where(self._is_upload()), "file_path").select(
+                "file_path",
                 F.col("_metadata.file_name").alias("part"),
                 F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("position"),
@@ -170,17 +173,15 @@ class Landing:
             .sortWithinPartitions(_UPLOAD, "line_no")
             .select(_UPLOAD, "line_text")
             .write.mode("append")
-            .option("maxRecordsPerFile", 0)
+            .options(maxRecordsPerFile=0, **WRITE_OPTIONS)
             .partitionBy(_UPLOAD)
             .text(self.location.path)
         )
 
     def _is_upload(self) -> Column:
         """Whether a scanned file is an upload or a part of one. Spark prunes the other files unopened."""
-        relative = F.substring_index(F.col("_metadata.file_path"), f"{self.location.uri_path()}/", -1)
-        return F.when(relative.startswith(f"{_UPLOAD}="), F.substring_index(relative, "/", 2) == relative).otherwise(
-            ~relative.contains("/")
-        )
+        uri, folder = F.col("_metadata.file_path"), f"{self.location.uri_path()}/"
+        return uri.contains(f"{folder}{_UPLOAD}=") | uri.endswith(F.concat(F.lit(folder), "_metadata.file_name"))
 
     def _stored_files(self) -> DataFrame:
         """The listing with one row per stored file or part, whose place is ``stored_at``."""
@@ -188,8 +189,8 @@ class Landing:
             return empty_frame(self.spark, LANDING_FILES).withColumn("stored_at", F.col("file_path"))
         with batched_listing(self.spark):
             files = self.spark.read.load(self.location.literal_path, "binaryFile", recursiveFileLookup=True)
-        return files.where(self._is_upload()).select(
-            _upload_path().alias("file_path"),
+        return _with_upload_path(files.where(self._is_upload()), "file_path").select(
+            "file_path",
             F.col("length").alias("size_bytes"),
             utc_time_of(F.col("modificationTime")).alias("uploaded_at"),
             F.col("path").alias("stored_at"),
@@ -213,6 +214,5 @@ class Landing:
         matching = listing.join(files, files.columns, how).select("stored_at")
         wanted = matching.orderBy("stored_at").take(self.max_named_files + 1)
         if len(wanted) > self.max_named_files:
-            records = self.records()
-            return records.join(files, files.columns, how).select(records.columns)
+            return lookup(self.records(), files, *files.columns, how=how)
         return self._read([Location(self.spark, row.stored_at) for row in wanted])

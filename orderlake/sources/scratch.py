@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.storage import PARQUET_ENCODING, STRICT_READ, Location
+from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,7 +52,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
 
 def write_and_read(frame: DataFrame, location: Location) -> DataFrame:
     """Write ``frame`` to a new Parquet folder and continue from there."""
-    frame.write.options(**PARQUET_ENCODING).parquet(location.path)
+    frame.write.options(**WRITE_OPTIONS).parquet(location.path)
     return location.spark.read.schema(frame.schema).options(**STRICT_READ).parquet(location.literal_path)
 
 

@@ -12,13 +12,22 @@ from pyspark.sql import SparkSession
 
 from orderlake.session import session_defaults
 
-# A damaged table must fail the job, whatever the session says, and never pass for a smaller one.
-STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# A damaged table must fail the job, whatever the session says, and never pass for a smaller or different one.
+STRICT_READ = {
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+    "parquet.page.verify-checksum.enabled": "true",
+}
 
 # Nearly every value in these columns differs, so a dictionary would cost time and save little space.
-PARQUET_ENCODING = {
-    f"parquet.enable.dictionary#{column}": "false"
-    for column in ("order_id", "customer_id", "last_updated_at", "updated_at", "total_amount")
+_PLAIN_COLUMNS = ("order_id", "customer_id", "last_updated_at", "updated_at", "total_amount")
+
+WRITE_OPTIONS = {
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _PLAIN_COLUMNS},
+    # On a mounted file system, write no .crc file beside each file. It would double the cost of small files and
+    # make an upload unreadable once an ordinary tool has corrected it. Parquet pages carry their own checksums.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 _MIN_LISTING_TASKS = 8

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.session import session_defaults
-from orderlake.sources.storage import PARQUET_ENCODING, STRICT_READ, Location, batched_listing
+from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location, batched_listing
 
 # A few late rows can touch many dates, and each date costs a file. Such a write is still shared among tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4kb"}
@@ -88,7 +88,7 @@ class Table:
             nothing.write.mode("overwrite").parquet((self.location / f"{self.partition_by}={value}").path)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.select(self.schema.names).write.options(**PARQUET_ENCODING, **options)
+        writer = rows.select(self.schema.names).write.options(**WRITE_OPTIONS, **options)
         # Writes share the work folder _temporary/0 by default, so a write would also publish the task
         # output that a killed application left there. An attempt number of its own keeps them apart.
         writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))

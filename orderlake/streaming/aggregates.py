@@ -10,7 +10,7 @@ from orderlake.functions.orders import CANCELLED, status_of_rank
 from orderlake.operators import ingest, rejects, summaries
 from orderlake.operators.order_versions import latest, with_update_time
 from orderlake.plans.gold import store_summaries
-from orderlake.plans.rewrites import stage_upsert
+from orderlake.plans.rewrites import stage_replace
 from orderlake.plans.runs import Run, StepListener
 from orderlake.session import cached
 from orderlake.sources.lake import Lake
@@ -96,13 +96,9 @@ def start_order_statuses(
         .select(table.schema.names)
     )
 
-    def newest_state(states: DataFrame) -> DataFrame:
-        state = F.struct(*[name for name in states.columns if name != "order_id"])
-        return states.groupBy("order_id").agg(F.max_by(state, "record_count").alias("state")).select("order_id", "state.*")
-
     def upsert(run: Run, changed: DataFrame) -> None:
         if not run.resumed:
-            stage_upsert(run, table, changed, newest_state)
+            stage_replace(run, table, changed, "order_id")
         run.rewrite(table, table.clustered)
 
     return stream.start(orders, stream.as_runs(upsert, on_step), interval, "update", large_state=True)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.fingerprints import FINGERPRINT, fingerprint
 from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators import ingest
 from orderlake.operators.skew import lookup
 from orderlake.plans.load import CHECKED, publish_rows, recorded_files
 from orderlake.plans.runs import Run, StepListener
-from orderlake.schemas import RECORD_FIELDS, SIGNED_LEDGER
+from orderlake.schemas import LANDING_ORDERS, RECORD_FIELDS, SIGNED_LEDGER
 from orderlake.sources.lake import Lake
 from orderlake.streaming.runner import LakeStream
 
@@ -48,19 +49,29 @@ def start_load(
 def start_distinct_records(lake: Lake, records: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each record to ``distinct_records`` when it is first seen, under whatever file name.
 
-    There is no watermark: a copy is dropped however late it comes. The records are grouped, where
-    ``dropDuplicates`` would send every copy of a record to one task; a group is new if the micro-batch
-    that touched it last is also the first that did.
+    There is no watermark: a copy is dropped however late it comes. So that the state stays small, it holds
+    only each record's fingerprint and the times of the first and last micro-batch that brought it. Where
+    these differ, the stream emits a marker beside the records, and the sink leaves out the marked ones.
+
+    Both steps are aggregates, which merge copies before the shuffle. ``dropDuplicates`` would send every
+    copy of a record to one task.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    sightings = (
-        records.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RECORD_FIELDS)
-        .agg(F.min("source_file_path").alias("source_file_path"), is_new.alias("is_new"))
+    arrivals = records.select(*fingerprint(*RECORD_FIELDS), F.struct(*LANDING_ORDERS.names).alias("record"))
+    markers = (
+        arrivals.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*FINGERPRINT)
+        .agg((F.min("batch_time") < F.max("batch_time")).alias("seen_before"))
+        .where("seen_before")
     )
 
     def append(batch: DataFrame, number: int) -> None:
+        first_sightings = (
+            batch.groupBy(*FINGERPRINT)
+            .agg(F.any_value("record", True).alias("record"), F.count("seen_before").alias("markers"))
+            .where(F.col("markers") == 0)
+        )
         # Each micro-batch owns a partition, so one that is delivered again replaces itself.
-        lake.distinct_records.overwrite_partitions(batch.where("is_new").withColumn("micro_batch", F.lit(number)))
+        lake.distinct_records.overwrite_partitions(first_sightings.select("record.*", F.lit(number).alias("micro_batch")))
 
-    return LakeStream(lake, "distinct-records").start(sightings, append, interval, "update", large_state=True)
+    marked = arrivals.unionByName(markers, allowMissingColumns=True)
+    return LakeStream(lake, "distinct-records").start(marked, append, interval, "update", large_state=True)

@@ -14,7 +14,7 @@ from orderlake.plans.runs import Run, StepListener, has_finished, open_run
 from orderlake.session import session_defaults
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
-from orderlake.sources.storage import PARQUET_ENCODING, Location
+from orderlake.sources.storage import WRITE_OPTIONS, Location
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -95,7 +95,7 @@ def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], delive
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.options(**PARQUET_ENCODING).partitionBy("delivery").parquet(waiting.path)
+    dealt.write.options(**WRITE_OPTIONS).partitionBy("delivery").parquet(waiting.path)
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(inbox.literal_path, recursiveFileLookup=True)
     # The state of a replay never outgrows the cluster that it runs on, so it needs one partition per core.
