@@ -72,6 +72,15 @@ def silver_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, schemas.SILVER, rows)
 
 
+def lines_frame(spark: SparkSession, texts: Mapping[str, list[str]]) -> DataFrame:
+    rows = [
+        {"file_path": path, "line_no": number, "line_text": text}
+        for path, content in texts.items()
+        for number, text in enumerate(content, start=1)
+    ]
+    return frame(spark, schemas.LANDING_LINES, rows)
+
+
 def upload(lake: Lake, name: str, *lines: str, header: str | None = HEADER, ending: str = "\n") -> Path:
     """Put a CSV file into the lake's landing folder."""
     path = Path(lake.landing.location.path) / name

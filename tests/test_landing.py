@@ -12,19 +12,10 @@ import pytest
 
 from orderlake import Lake, schemas
 from orderlake.sources.landing import HEADER
-from tests.builders import MONDAY, column, entry, frame, line, upload
+from tests.builders import MONDAY, column, entry, frame, line, lines_frame, upload
 from tests.compare import assert_same_rows, rows_of
 
 
-def lines_frame(spark, texts: dict[str, list[str]]):
-    rows = [
-        {"file_path": path, "line_no": number, "line_text": text}
-        for path, content in texts.items()
-        for number, text in enumerate(content, start=1)
-    ]
-    return frame(spark, schemas.LANDING_LINES, rows)
-
-
 def test_a_missing_folder_is_empty(lake):
     assert lake.landing.listing().isEmpty() and lake.landing.records().isEmpty() and lake.landing.lines().isEmpty()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import Lake, LoadReport, key_figures, load_new_files, refresh_summaries, run_audit, schemas
 from orderlake.operators import load_audits
 from orderlake.plans.gold import read_summaries
-from orderlake.plans.runs import UnfinishedRunError
+from orderlake.plans.runs import OverlappingRunError, Run, UnfinishedRunError
 from orderlake.session import concurrently
 from orderlake.sources.table import Table
 from tests.builders import (
@@ -201,6 +201,38 @@ def test_a_restart_finishes_the_old_run_from_its_own_rows_and_then_takes_new_fil
     assert_summaries_current(lake)
 
 
+def test_of_two_loads_that_overlap_only_one_stores_the_files(lake, cleanly_loaded, monkeypatch):
+    stage = Run.stage
+
+    def stage_and_be_overtaken(run: Run, name: str, rows):
+        monkeypatch.undo()
+        load_new_files(lake, MONDAY)
+        return stage(run, name, rows)
+
+    upload_mixed_files(lake)
+    monkeypatch.setattr(Run, "stage", stage_and_be_overtaken)
+    with pytest.raises(OverlappingRunError):
+        load_new_files(lake, TUESDAY)
+    assert_same_lakes(lake, cleanly_loaded)
+
+
+def test_a_load_stops_once_another_has_taken_its_run_over(lake, cleanly_loaded):
+    with pytest.raises(OverlappingRunError):
+        load_new_files(upload_mixed_files(lake), MONDAY, on_step=lambda _: load_new_files(lake, TUESDAY))
+    assert_same_lakes(lake, cleanly_loaded)
+
+
+def test_a_changed_byte_in_the_ledger_fails_the_load(spark, lake, configure):
+    configure({"spark.sql.parquet.compression.codec": "none"})
+    lake.ledger.append(frame(spark, schemas.LEDGER, [entry("a.csv")]))
+    [stored] = Path(lake.ledger.location.path).glob("*.parquet")
+    # Damaged on purpose, in a way that only a checksum can notice.
+    stored.write_bytes(stored.read_bytes().replace(b"a.csv", b"b.csv"))
+    upload(lake, "a.csv", line())
+    with pytest.raises(Exception, match=stored.name):
+        load_new_files(lake, MONDAY)
+
+
 def test_task_output_left_by_a_killed_application_is_not_published(spark, lake):
     lake.ledger.append(frame(spark, schemas.LEDGER, [entry("a.csv")]))
     folder = Path(lake.ledger.location.path)

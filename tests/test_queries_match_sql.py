@@ -6,7 +6,21 @@ from functools import partial
 
 import pytest
 
-from orderlake.queries import audits, common, gold, loads, orders, quality, records, repairs, sales, silver, streams
+from orderlake.queries import (
+    audits,
+    common,
+    estimates,
+    gold,
+    loads,
+    named_queries,
+    orders,
+    quality,
+    records,
+    repairs,
+    sales,
+    silver,
+    streams,
+)
 from orderlake.session import concurrently
 from tests.compare import assert_matches_sql
 
@@ -72,6 +86,8 @@ SQL_OF = {
     audits.batch_sequence_gaps: audits.BATCH_GAPS_SQL,
     audits.late_arrival_profile: audits.ARRIVAL_LAGS_SQL,
     audits.late_rows_restatement: audits.RESTATED_DAYS_SQL,
+    audits.daily_sales_revisions: audits.SALES_REVISIONS_SQL,
+    audits.load_run_history: audits.RUN_HISTORY_SQL,
     sales.daily_recomputed: sales.DAILY_SALES_SQL,
     sales.region_recomputed: sales.REGION_SALES_SQL,
     sales.category_recomputed: sales.CATEGORY_SALES_SQL,
@@ -85,6 +101,8 @@ SQL_OF = {
     quality.rule_violations_by_file: quality.RULE_VIOLATIONS_SQL,
     quality.malformed_csv_lines: quality.MALFORMED_LINES_SQL,
     quality.csv_header_drift: quality.HEADER_DRIFT_SQL,
+    quality.realigned_csv_records: quality.REALIGNED_RECORDS_SQL,
+    quality.spelling_variants: quality.SPELLING_VARIANTS_SQL,
     quality.landing_column_profile: quality.COLUMN_PROFILE_SQL,
     quality.quarantine_reason_trend: quality.REASON_TREND_SQL,
     quality.unresolved_rejects: quality.UNRESOLVED_REJECTS_SQL,
@@ -98,6 +116,8 @@ SQL_OF = {
     repairs.interrupted_run_repair: repairs.REPAIRED_FILES_SQL,
     repairs.replaced_file_reload: repairs.REPLACED_FILES_SQL,
     repairs.double_load_cleanup: repairs.DOUBLE_LOADS_SQL,
+    repairs.drifted_file_reload: repairs.REALIGNED_FILES_SQL,
+    repairs.last_load_rollback: repairs.LAST_LOADED_FILES_SQL,
     streams.stream_sales_summaries: common.SILVER_SUMMARIES_SQL,
     streams.stream_reject_monitor: streams.HOURLY_REJECTS_SQL,
     streams.stream_current_orders: streams.ORDER_STATUSES_SQL,
@@ -113,6 +133,10 @@ OPEN_COLUMN = {streams.stream_incremental_load: "etl_processed_at", streams.stre
 UNFRIENDLY_SETTINGS = {"spark.sql.session.timeZone": "America/Los_Angeles"}
 
 
+def test_only_estimates_have_no_sql():
+    assert {query.__module__ for query in named_queries().values() if query not in SQL_OF} == {estimates.__name__}
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, query, small_snapshot, awkward_snapshot, empty_snapshot):
     def check(snapshot: str, settings: dict) -> None:

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from orderlake import Lake, load_new_files, schemas
 from orderlake.plans import repairs
 from orderlake.plans.compaction import compact_silver
+from orderlake.sources.landing import HEADER
 from orderlake.sources.table import Table
 from tests.builders import (
     MONDAY,
     TUESDAY,
     WEDNESDAY,
     Crash,
+    assert_same_lakes,
     assert_summaries_current,
     entry,
     frame,
@@ -115,6 +117,36 @@ def test_a_corrected_upload_replaces_its_rows_under_every_date(lake):
     assert_changes_nothing(lake, job)
 
 
+def test_misread_uploads_are_reloaded_by_their_header_and_not_loaded_again(lake):
+    swapped = HEADER.replace("product_category,region", "region,product_category")
+    upload(lake, "swapped.csv", line(product_category="North", region="Tools"), header=swapped)
+    upload(lake, "semicolons.csv", line().replace(",", ";"), header=HEADER.replace(",", ";"))
+    upload(lake, "fine.csv", line())
+    load_new_files(lake, MONDAY)
+    upload(lake, "headerless.csv", line(), header=None)
+
+    job = partial(repairs.reload_drifted_files, lake, TUESDAY)
+    before = {"swapped.csv": (1, 20.0, 0), "semicolons.csv": (0, 0.0, 1), "headerless.csv": (0, 0.0, 0)}
+    assert_same_rows(crashing_after_every_step(job), [(name, *held, 1, 20.0, 0) for name, held in before.items()])
+    assert rows_of(lake.summaries["region"].read()) == [("North", 4, 80.0)]
+    assert_changes_nothing(lake, job)
+    assert load_new_files(lake) == []
+
+
+def test_a_rolled_back_load_leaves_the_lake_as_it_was_before(spark, lake, tmp_path):
+    earlier = Lake(spark, str(tmp_path / "earlier"))
+    for each in (lake, earlier):
+        upload(each, "good.csv", line(), line(quantity=0))
+        load_new_files(each, MONDAY)
+    upload(lake, "bad.csv", line(), line(order_date="1/2/2031"), line(batch_id=""))
+    load_new_files(lake, TUESDAY)
+
+    job = partial(repairs.roll_back_loads, lake, TUESDAY)
+    assert crashing_after_every_step(job) == [("bad.csv", 2, 1, 2, 40.0)]
+    assert_same_lakes(lake, earlier)
+    assert_changes_nothing(lake, job)
+
+
 @pytest.fixture
 def fragmented(spark, lake) -> DataFrame:
     """The rows of a silver table with three files under one date and one under another."""
