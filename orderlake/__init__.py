@@ -1,6 +1,6 @@
 """Incremental loading, auditing and analysis of retail orders on Apache Spark."""
 
-from orderlake.functions.rules import ORDER_RULES, Rule
+from orderlake.functions.rules import ORDER_RULES, Rule, must_hold, one_of, required
 from orderlake.plans.audit import key_figures, run_audit
 from orderlake.plans.gold import refresh_summaries
 from orderlake.plans.load import LoadReport, load_new_files
@@ -14,8 +14,11 @@ __all__ = [
     "Rule",
     "key_figures",
     "load_new_files",
+    "must_hold",
+    "one_of",
     "refresh_summaries",
     "register_tables",
     "register_views",
+    "required",
     "run_audit",
 ]

@@ -9,9 +9,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -50,6 +52,10 @@ SILVER_STREAMS = {
     "hourly-updates": aggregates.start_hourly_updates,
 }
 
+# A statement runs up to the next semicolon outside comments and quotes.
+_COMMENT = r"--.*|/\*[\s\S]*?\*/"
+_STATEMENT = re.compile(rf"""(?:{_COMMENT}|'(?:\\.|[^'\\])*'|"[^"]*"|`[^`]*`|[^;])+""")
+
 Command = Callable[[argparse.Namespace], int | None]
 
 
@@ -144,6 +150,16 @@ def _sql(args: argparse.Namespace) -> None:
     _output(lake.spark.sql(args.statement), args)
 
 
+def _script(args: argparse.Namespace) -> None:
+    """Run each statement of a SQL file over the same tables, and show its result."""
+    lake = _lake(args)
+    register_views(lake)
+    for statement in _STATEMENT.findall(args.file.read_text(encoding="utf-8-sig")):
+        if re.sub(_COMMENT, "", statement).strip():
+            print(statement.strip())
+            lake.spark.sql(statement).show(args.rows, truncate=False)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named report, or rehearse a named job, on a lake or an export. Neither is changed."""
     _output(named_queries()[args.name](build_session(args.master), args.root), args)
@@ -182,8 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("root", help="path or URI of the lake's root folder")
     on_lake.add_argument("--master", help="Spark master; by default that of spark-submit, or else this machine")
-    with_result = argparse.ArgumentParser(add_help=False, parents=[on_lake])
-    with_result.add_argument("--rows", type=int, default=20, help="rows of the result to show (default: %(default)s)")
+    with_rows = argparse.ArgumentParser(add_help=False, parents=[on_lake])
+    with_rows.add_argument("--rows", type=int, default=20, help="rows of a result to show (default: %(default)s)")
+    with_result = argparse.ArgumentParser(add_help=False, parents=[with_rows])
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
     def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -214,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, such as '1 minute'; by default, catch up and stop")
     add("status", _status, on_lake)
     add("sql", _sql, with_result).add_argument("statement")
+    add("script", _script, with_rows).add_argument("file", type=Path)
     add("query", _query, with_result).add_argument("name", choices=named_queries(), metavar="name")
     add("queries", _queries)
     add("export", _export, on_lake).add_argument("folder", help="where to write the tables")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import is_finite
 from orderlake.operators.skew import lookup
+from orderlake.operators.unions import union_all
 from orderlake.sources.scratch import materialize
 
 CLIP_DEVIATIONS = 3.0
@@ -60,7 +59,7 @@ def price_limits(silver: DataFrame, deviations: float = CLIP_DEVIATIONS) -> Data
         if unsettled.isEmpty():
             break
 
-    return reduce(DataFrame.unionByName, settled).select(
+    return union_all(settled).select(
         _CATEGORY,
         "kept_rows",
         (F.col("all_rows") - F.col("kept_rows")).alias("outlier_rows"),

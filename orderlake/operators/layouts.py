@@ -55,9 +55,14 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return layouts.withColumn("drifts", ~is_standard | F.col("header_line").isNull())
 
 
+def drifted_names(layouts: DataFrame) -> DataFrame:
+    """The ``file_name`` of each upload that a load reads wrongly."""
+    return layouts.where("drifts").select("file_name").distinct()
+
+
 def drifted_layouts(layouts: DataFrame) -> DataFrame:
     """The layouts that drift, and those of uploads with the same name, which the lake takes for the same file."""
-    return lookup(layouts, layouts.where("drifts").select("file_name").distinct(), "file_name", how="left_semi")
+    return lookup(layouts, drifted_names(layouts), "file_name", how="left_semi")
 
 
 def records_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ than a small one. Several audits start from ``batch_profile``; cache it to serve
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.ingest import seen_files
+from orderlake.operators.unions import union_all
 
 BATCH = ("source_file", "batch_id")
 
@@ -108,10 +107,6 @@ def files_missing_from_silver(silver: DataFrame, ledger: DataFrame) -> DataFrame
     return seen_files(ledger).join(stored, "file_name", "left_anti")
 
 
-def _stacked(frames: list[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
 def file_tally(silver: DataFrame, **others: DataFrame) -> DataFrame:
     """One row per ``file_name`` in silver or in any of the other tables, with ``<table>_rows`` for each.
 
@@ -127,7 +122,7 @@ def file_tally(silver: DataFrame, **others: DataFrame) -> DataFrame:
     ]
     counts = [F.coalesce(F.sum(f"{table}_rows"), F.lit(0)).alias(f"{table}_rows") for table in ("silver", *others)]
     return (
-        _stacked(tallies)
+        union_all(tallies)
         .groupBy("file_name")
         .agg(*counts, F.sum("total_sales").alias("total_sales"), F.bool_or("loaded_twice").alias("loaded_twice"))
     )
@@ -161,7 +156,7 @@ def run_history(silver: DataFrame, quarantine: DataFrame, ledger: DataFrame, gap
         "recorded_files": ledger.groupBy("processed_at").agg(F.count_distinct("file_name")),
     }
     return (
-        _stacked([writes.toDF("written_at", name) for name, writes in counts.items()])
+        union_all(writes.toDF("written_at", name) for name, writes in counts.items())
         .groupBy(F.session_window("written_at", gap))
         .agg(
             F.min("written_at").alias("started_at"),
@@ -193,12 +188,11 @@ def batch_sequence_gaps(ledger: DataFrame) -> DataFrame:
     for shift in _BLOCK_SHIFTS:
         spans = spans.withColumn("block", F.shiftright("low", shift))
         following = F.lead("low").over(Window.partitionBy("batch_prefix", "block").orderBy("low"))
-        gaps.append(
-            spans.select("batch_prefix", (F.col("high") + 1).alias("first_missing"), (following - 1).alias("last_missing"))
-        )
+        gap = {"first_missing": F.col("high") + 1, "last_missing": following - 1}
+        gaps.append(spans.withColumns(gap).select("batch_prefix", *gap))
         spans = spans.groupBy("batch_prefix", "block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return (
-        _stacked(gaps)
+        union_all(gaps)
         .withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
         .where(F.col("missing_count") > 0)
     )

@@ -10,12 +10,12 @@ The *stacked* form holds all three summaries in one frame, keyed by ``summary``
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import is_finite
+from orderlake.operators.unions import union_all
 from orderlake.schemas import SUMMARIES
 
 MEASURES = ("total_orders", "total_quantity", "total_sales")
@@ -72,8 +72,7 @@ def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
         table.withColumns({"summary": F.lit(name), "group_value": F.col(DIMENSIONS[name]).cast("string")})
         for name, table in tables.items()
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
-    return stacked.select(*STACKED_KEY, *MEASURES)
+    return union_all(labelled).select(*STACKED_KEY, *MEASURES)
 
 
 def unstack(stacked: DataFrame, name: str) -> DataFrame:
@@ -111,8 +110,7 @@ def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
         .otherwise("match")
     )
     return (
-        side(stored, "stored")
-        .unionByName(side(recomputed, "silver"), allowMissingColumns=True)
+        union_all([side(stored, "stored"), side(recomputed, "silver")])
         .groupBy(*STACKED_KEY)
         .agg(*[F.sum(name).alias(name) for name in figures])
         .withColumn("verdict", verdict)

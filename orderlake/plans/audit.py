@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators import load_audits, sales_reports, silver_checks, summaries
+from orderlake.operators.unions import union_all
 from orderlake.session import concurrently
 from orderlake.sources.catalog import register_views
 from orderlake.sources.lake import Lake
@@ -50,7 +51,7 @@ def key_figures(reports: dict[str, DataFrame]) -> DataFrame:
         "summary_groups_differing": reports["gold_silver_reconcile"].agg(F.count_if(differing)),
     }
     rows = [figure.select(F.lit(name), "*").toDF("check_name", "check_value") for name, figure in figures.items()]
-    return reduce(DataFrame.unionByName, rows)
+    return union_all(rows)
 
 
 def _deliver(lake: Lake, name: str, report: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 def file_counts(lake: Lake) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per silver date, from the listing alone."""
-    return lake.silver.data_files().groupBy("order_date").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    dates = lake.silver.data_files().groupBy("order_date")
+    return dates.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact_silver(

@@ -13,7 +13,7 @@ from orderlake.functions.dates import as_utc, time_literal
 from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators import ingest
 from orderlake.operators.duplicates import superseded_loads
-from orderlake.operators.layouts import drifted_layouts, file_layouts, records_by_layout
+from orderlake.operators.layouts import drifted_names, file_layouts, records_by_layout
 from orderlake.operators.load_audits import file_tally
 from orderlake.operators.rejects import recheck, still_rejected
 from orderlake.operators.skew import lookup
@@ -143,10 +143,9 @@ def reload_drifted_files(
     with open_run(lake.runs, "reload-drifted", run_time, on_step=on_step) as run:
         if not run.resumed:
             latest = lake.ledger.read().groupBy("file_name").agg(F.max_by("status", "processed_at").alias("status"))
-            lines = lake.landing.lines()
-            waiting = ingest.unprocessed(file_layouts(lines), latest.where(F.col("status") == ingest.REALIGNED))
-            drifted = run.stage("drifted", drifted_layouts(run.stage("layouts", waiting)))
-            _stage_replacement(run, lake, records_by_layout(lines, drifted), rules)
+            drifted = drifted_names(file_layouts(lake.landing.first_lines()))
+            lines = lake.landing.lines(ingest.unprocessed(drifted, latest.where(F.col("status") == ingest.REALIGNED)))
+            _stage_replacement(run, lake, records_by_layout(lines, file_layouts(lines)), rules)
         _publish_reload(run, lake, ingest.REALIGNED)
     return _replacement_report(run, lake)
 

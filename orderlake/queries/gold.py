@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.sales_reports import summary_report
 from orderlake.operators.summaries import summarize
+from orderlake.operators.unions import union_all
 from orderlake.plans import gold
 from orderlake.queries.common import NEW_SILVER_ROWS_SQL, RUN_TIME, summaries_sql
 from orderlake.queries.records import silver_projection
@@ -66,10 +65,10 @@ def catalog_register(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def as_seen(name: str) -> DataFrame:
         table = spark.table(name)
-        columns = F.lit(",".join(sorted(table.columns)))
-        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), columns.alias("column_names"))
+        columns = F.lit(",".join(sorted(table.columns))).alias("column_names")
+        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), columns)
 
-    return reduce(DataFrame.unionByName, map(as_seen, register_views(lake)))
+    return union_all(map(as_seen, register_views(lake)))
 
 
 def _stored_report(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import time_literal
 from orderlake.operators import ingest, load_audits
 from orderlake.operators.skew import lookup
+from orderlake.operators.unions import union_all
 from orderlake.plans.audit import key_figures, run_audit
 from orderlake.plans.gold import SUMMARIES_STEP, read_summaries
 from orderlake.plans.load import append_if_any, load_new_files
@@ -144,8 +145,8 @@ def noop_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     before = materialize(_table_states(lake)).toDF("table_name", "rows_before", "files_before")
     load_new_files(lake, RUN_TIME + timedelta(days=1))
     after = _table_states(lake).toDF("table_name", "rows_after", "files_after")
-    rewritten = ~F.col("files_before").eqNullSafe(F.col("files_after"))
-    return before.join(after, "table_name").select("table_name", "rows_before", "rows_after", rewritten.alias("rewritten"))
+    rewritten = (~F.col("files_before").eqNullSafe(F.col("files_after"))).alias("rewritten")
+    return before.join(after, "table_name").select("table_name", "rows_before", "rows_after", rewritten)
 
 
 def _table_states(lake: Lake) -> DataFrame:
@@ -156,7 +157,7 @@ def _table_states(lake: Lake) -> DataFrame:
         files = table.data_files().agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"))
         return rows.unionByName(files, allowMissingColumns=True).withColumn("table_name", F.lit(table.name))
 
-    states = reduce(DataFrame.unionByName, concurrently(lake.spark, [partial(state, t) for t in lake.loaded_tables]))
+    states = union_all(concurrently(lake.spark, [partial(state, table) for table in lake.loaded_tables]))
     return states.groupBy("table_name").agg(F.max("row_count").alias("row_count"), F.max("files").alias("files"))
 
 
@@ -242,8 +243,8 @@ def silver_partitioned_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     if not added.isEmpty():
         lake.silver.append(added)
 
-    rows = F.count("*")
-    after = lake.silver.read().groupBy("order_date").agg(rows.alias("rows_after"), F.sum("total_amount").alias("sales_after"))
+    rows, sales = F.count("*"), F.sum("total_amount")
+    after = lake.silver.read().groupBy("order_date").agg(rows.alias("rows_after"), sales.alias("sales_after"))
     return (
         after.join(snapshot.silver().groupBy("order_date").agg(rows.alias("rows_before")), "order_date", "left")
         .join(added.groupBy("order_date").agg(rows.alias("rows_added")), "order_date", "left")

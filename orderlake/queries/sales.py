@@ -91,7 +91,8 @@ SELECT today.region, today.order_date, any_value(today.total_sales) AS total_sal
     sum(past.total_sales) FILTER (today.order_date - past.order_date < 7) AS sales_7d,
     sum(past.total_sales) AS sales_to_date,
     sum(past.total_sales) FILTER (today.order_date - past.order_date = 7) AS week_ago_sales
-FROM daily today JOIN daily past ON past.region IS NOT DISTINCT FROM today.region AND past.order_date <= today.order_date
+FROM daily today
+JOIN daily past ON past.region IS NOT DISTINCT FROM today.region AND past.order_date <= today.order_date
 GROUP BY today.region, today.order_date
 """
 

@@ -1,88 +1,39 @@
-"""The landing folder: listing uploads, reading their records, and writing uploads from lines of text.
+"""The landing folder: listing uploads, and reading them as records or as lines of text.
 
-An upload is a CSV file directly in the folder. One that is too large for a single writer may instead be
-a folder ``upload=<escaped path>`` of parts that each start with a header; it counts as one file with
-that path. Other subfolders are ignored.
+An upload is a CSV file directly in the folder, or a folder of parts as described in ``uploads``. Other
+subfolders are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.csv_text import file_name_of, is_blank_line, parsed_numbers
+from orderlake.functions.csv_text import is_blank_line, parsed_numbers
 from orderlake.functions.dates import utc_time_of
 from orderlake.operators.ingest import with_file_name
 from orderlake.operators.skew import lookup
-from orderlake.schemas import LANDING_FILES, LANDING_LINES, LANDING_ORDERS, RECORD_FIELDS
+from orderlake.schemas import RECORD_FIELDS
 from orderlake.sources.scratch import materialize
-from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location, batched_listing
-from orderlake.sources.table import empty_frame
+from orderlake.sources.storage import STRICT_READ, Location, batched_listing
+from orderlake.sources.uploads import FOLDER_PREFIX, LINES_PER_PART, with_upload_path, write_uploads
 
 HEADER = ",".join(RECORD_FIELDS)
-LINES_PER_PART = 200_000
 MAX_NAMED_FILES = 100_000
 
-_UPLOAD = "upload"
 # Numbers are read as text and converted afterwards, as the CSV reader would accept Java literals.
 _CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RECORD_FIELDS])
 # Fields bind by position, whatever the header says. A backslash is ordinary text, as in RFC 4180.
-_CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "recursiveFileLookup": "true", **STRICT_READ}
+_AS_CSV = {"format": "csv", "schema": _CSV_SCHEMA, "header": "true", "mode": "PERMISSIVE", "escape": '"'}
+_AS_TEXT = {"format": "text", "lineSep": "\n"}
+_READ_OPTIONS = {"recursiveFileLookup": "true", **STRICT_READ}
 
-
-def _escaped(path: Column) -> Column:
-    """A path as a folder name that no later step escapes again: percent-encoded with ~ for %, and + for a slash."""
-    name = F.url_encode(path)
-    for old, new in (("*", "%2A"), ("+", "%20"), ("%2F", "+"), ("%", "~")):
-        name = F.replace(name, F.lit(old), F.lit(new))
-    return name
-
-
-def _with_upload_path(scan: DataFrame, name: str) -> DataFrame:
-    """Add the path of the upload that each scanned file belongs to. Few paths need the costly decoding."""
-    uri, folder, declared = F.col("_metadata.file_path"), F.col("folder"), F.col("declared")
-    escaped = F.when(folder.startswith(f"{_UPLOAD}="), F.substring_index(folder, "=", -1))
-    decoded = F.when(declared.contains("~"), F.try_url_decode(F.replace(declared, F.lit("~"), F.lit("%"))))
-    return (
-        scan.withColumn("folder", F.substring_index(F.substring_index(uri, "/", -2), "/", 1))
-        .withColumn("declared", F.replace(escaped, F.lit("+"), F.lit("/")))
-        .withColumn(name, F.coalesce(decoded, declared, uri))
-        .drop("folder", "declared")
-    )
-
-
-def _as_records(scan: DataFrame) -> DataFrame:
-    return with_file_name(_with_upload_path(scan, "source_file_path").withColumns(parsed_numbers()))
-
-
-def _numbered(scanned: DataFrame) -> DataFrame:
-    """Turn each line's ``position`` in the scan into its ``line_no`` in the upload."""
-    position, block = F.col("position"), ["file_path", "part", "block"]
-    so_far = Window.partitionBy("file_path").orderBy("part", "block")
-    part_so_far = Window.partitionBy("file_path", "part").orderBy("block")
-    header = F.first("first_filled", ignorenulls=True)
-    blocks = (
-        scanned.groupBy(block)
-        .agg(
-            F.count("*").alias("lines"),
-            F.max(position).alias("last"),
-            F.min(F.when(~is_blank_line(F.col("line_text")), position)).alias("first_filled"),
-        )
-        .select(
-            *block,
-            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
-            F.nullif(header.over(part_so_far), header.over(so_far)).alias("repeated_header"),
-        )
-    )
-    return (
-        scanned.join(blocks, block)
-        .where(~position.eqNullSafe(F.col("repeated_header")))
-        .select("file_path", (position + F.col("shift")).alias("line_no"), "line_text")
-    )
+# Some of the folder's stored files, or None for all of them.
+_Files = Sequence[Location] | None
 
 
 @dataclass(frozen=True)
@@ -98,8 +49,8 @@ class Landing:
 
     def listing(self) -> DataFrame:
         """One row per upload that is not empty: ``file_path``, ``size_bytes`` and ``uploaded_at``."""
-        totals = [F.sum("size_bytes").alias("size_bytes"), F.max("uploaded_at").alias("uploaded_at")]
-        return self._stored_files().groupBy("file_path").agg(*totals)
+        totals = [F.sum("length").alias("size_bytes"), utc_time_of(F.max("modificationTime")).alias("uploaded_at")]
+        return self._stored_files().groupBy(F.col("source_file_path").alias("file_path")).agg(*totals)
 
     def records(self) -> DataFrame:
         """Every record of every upload, with its ``source_file_path`` and ``file_name``.
@@ -107,112 +58,117 @@ class Landing:
         The read is lenient: blank lines are skipped, short records are padded with nulls, extra fields
         are dropped, and a number that cannot be read becomes null.
         """
-        if not self.location.exists():
-            return self._read([])
-        return _as_records(self._scan([self.location]).where(self._is_upload()))
+        return self._records(None)
 
     def new_records(self, ledger: DataFrame) -> DataFrame:
         """The records of the uploads whose name is not in ``ledger``. Loaded files are not opened."""
-        return self._records_after_join(ledger.select("file_name"), "left_anti")
-
-    def records_of(self, files: DataFrame) -> DataFrame:
-        """The records of the uploads that ``files`` names by ``file_name`` or ``source_file_path``."""
-        return self._records_after_join(files, "left_semi")
+        return self._read_matching(self._records, ledger.select("file_name"), "left_anti")
 
-    def lines(self) -> DataFrame:
-        """The raw text of every upload as ``file_path``, ``line_no`` and ``line_text``, carriage returns kept.
-
-        Lines are numbered inside the block of a file that one task reads, and only the blocks' lengths are
-        added up per file, so a long file is never sorted. The headers of an upload's later parts are left out.
-        """
-        if not self.location.exists():
-            return empty_frame(self.spark, LANDING_LINES)
-        with batched_listing(self.spark):
-            reader = self.spark.read.options(**STRICT_READ)
-            text = reader.text(self.location.literal_path, lineSep="\n", recursiveFileLookup=True)
-        # Positions depend on how files are packed into tasks, so they are stored before they are used twice.
-        scanned = materialize(
-            _with_upload_path(text.where(self._is_upload()), "file_path").select(
-                "file_path",
-                F.col("_metadata.file_name").alias("part"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("position"),
-                F.col("value").alias("line_text"),
-            )
-        )
-        return _numbered(scanned)
+    def records_of(self, uploads: DataFrame) -> DataFrame:
+        """The records of the ``uploads``, which are named by ``file_name`` or ``source_file_path``."""
+        return self._read_matching(self._records, uploads, "left_semi")
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The records as a stream that follows new uploads."""
-        reader = self.spark.readStream.schema(_CSV_SCHEMA).options(**_CSV_OPTIONS)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return _as_records(reader.csv(self.location.literal_path).where(self._is_upload()))
+        pace = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+        scan = self.spark.readStream.load(self.location.literal_path, **_AS_CSV, **_READ_OPTIONS, **pace)
+        return _with_lineage(scan.where(self._is_upload())).withColumns(parsed_numbers())
 
-    def upload(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
-        """Write the uploads whose text is in ``lines`` (``file_path``, ``line_no``, ``line_text``).
+    def lines(self, uploads: DataFrame | None = None) -> DataFrame:
+        """The raw text of the ``uploads``, by default all, as ``file_path``, ``line_no`` and ``line_text``.
 
-        A long file is dealt out to several tasks in stretches of ``lines_per_part`` lines. Each task
-        writes one part, and every part but the one that holds the file's own header is given a header.
+        Carriage returns are kept. The headers of an upload's later parts are left out.
         """
-        tasks = max(self.spark.sparkContext.defaultParallelism, 2)
-        stretch = F.floor(F.col("line_no") / lines_per_part)
-        dealt = lines.withColumn("part", F.pmod(F.hash("file_path") + stretch, F.lit(tasks)).cast("int"))
-        headers = (
-            dealt.where(~is_blank_line(F.col("line_text")))
-            .groupBy("file_path", "part")
-            .agg(F.min("line_no").alias("first_line"))
-            .withColumn("header_line", F.min("first_line").over(Window.partitionBy("file_path")))
-            .where(F.col("first_line") > F.col("header_line"))
-            .select("file_path", "part", (F.col("first_line") - 1).alias("line_no"), F.lit(HEADER).alias("line_text"))
-        )
-        (
-            dealt.unionByName(headers)
-            .repartitionById(tasks, "part")
-            .withColumn(_UPLOAD, _escaped(F.col("file_path")))
-            .sortWithinPartitions(_UPLOAD, "line_no")
-            .select(_UPLOAD, "line_text")
-            .write.mode("append")
-            .options(maxRecordsPerFile=0, **WRITE_OPTIONS)
-            .partitionBy(_UPLOAD)
-            .text(self.location.path)
+        text = self._text(None) if uploads is None else self._read_matching(self._text, uploads, "left_semi")
+        # Positions depend on how files are packed into tasks, so they are stored before they are used twice.
+        return _numbered(materialize(text.withColumnRenamed("source_file_path", "file_path").drop("file_name")))
+
+    def first_lines(self) -> DataFrame:
+        """Each upload's first line that is not blank, as its line 1. Unlike ``lines`` this stores nothing."""
+        first = F.min_by("line_text", F.struct("part", "block", "position"))
+        return (
+            self._text(None)
+            .where(~is_blank_line(F.col("line_text")))
+            .groupBy(F.col("source_file_path").alias("file_path"))
+            .agg(F.lit(1).cast("long").alias("line_no"), first.alias("line_text"))
         )
 
+    def upload(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> None:
+        """Add the uploads whose text is in ``lines``."""
+        write_uploads(lines, self.location, lines_per_part)
+
     def _is_upload(self) -> Column:
         """Whether a scanned file is an upload or a part of one. Spark prunes the other files unopened."""
         uri, folder = F.col("_metadata.file_path"), f"{self.location.uri_path()}/"
-        return uri.contains(f"{folder}{_UPLOAD}=") | uri.endswith(F.concat(F.lit(folder), "_metadata.file_name"))
-
-    def _stored_files(self) -> DataFrame:
-        """The listing with one row per stored file or part, whose place is ``stored_at``."""
-        if not self.location.exists():
-            return empty_frame(self.spark, LANDING_FILES).withColumn("stored_at", F.col("file_path"))
-        with batched_listing(self.spark):
-            files = self.spark.read.load(self.location.literal_path, "binaryFile", recursiveFileLookup=True)
-        return _with_upload_path(files.where(self._is_upload()), "file_path").select(
-            "file_path",
-            F.col("length").alias("size_bytes"),
-            utc_time_of(F.col("modificationTime")).alias("uploaded_at"),
-            F.col("path").alias("stored_at"),
-        )
+        return uri.contains(folder + FOLDER_PREFIX) | uri.endswith(F.concat(F.lit(folder), "_metadata.file_name"))
 
-    def _scan(self, locations: Sequence[Location]) -> DataFrame:
+    def _scan(self, files: _Files, **source: object) -> DataFrame:
+        whole_folder = files is None
+        if whole_folder:
+            files = [self.location] if self.location.exists() else []
         with batched_listing(self.spark):
-            reader = self.spark.read.schema(_CSV_SCHEMA).options(**_CSV_OPTIONS)
-            return reader.csv([location.literal_path for location in locations])
+            scan = self.spark.read.load([file.literal_path for file in files], **source, **_READ_OPTIONS)
+        return _with_lineage(scan.where(self._is_upload()) if whole_folder else scan)
 
-    def _read(self, files: Sequence[Location]) -> DataFrame:
-        return _as_records(self._scan(files)) if files else with_file_name(empty_frame(self.spark, LANDING_ORDERS))
+    def _stored_files(self) -> DataFrame:
+        """One row per stored file or part. No file is opened."""
+        return self._scan(None, format="binaryFile").drop("content")
+
+    def _records(self, files: _Files) -> DataFrame:
+        return self._scan(files, **_AS_CSV).withColumns(parsed_numbers())
+
+    def _text(self, files: _Files) -> DataFrame:
+        return self._scan(files, **_AS_TEXT).select(
+            "source_file_path",
+            "file_name",
+            F.col("_metadata.file_name").alias("part"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
 
-    def _records_after_join(self, files: DataFrame, how: str) -> DataFrame:
-        """Filter the listing by a join with ``files``, and read only what is left.
+    def _read_matching(self, read: Callable[[_Files], DataFrame], uploads: DataFrame, how: str) -> DataFrame:
+        """Filter the listing by a join with ``uploads``, and ``read`` only what is left.
 
         If that is more than ``max_named_files``, too many to name one by one, the whole folder is read and
-        its records go through the same join instead.
+        its rows go through the same join instead.
         """
-        listing = with_file_name(self._stored_files().withColumnRenamed("file_path", "source_file_path"))
-        matching = listing.join(files, files.columns, how).select("stored_at")
-        wanted = matching.orderBy("stored_at").take(self.max_named_files + 1)
+        matching = self._stored_files().join(uploads, uploads.columns, how).select("path")
+        wanted = matching.orderBy("path").take(self.max_named_files + 1)
         if len(wanted) > self.max_named_files:
-            return lookup(self.records(), files, *files.columns, how=how)
-        return self._read([Location(self.spark, row.stored_at) for row in wanted])
+            return lookup(read(None), uploads, *uploads.columns, how=how)
+        return read([Location(self.spark, row.path) for row in wanted])
+
+
+def _with_lineage(scan: DataFrame) -> DataFrame:
+    return with_file_name(with_upload_path(scan, "source_file_path"))
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Turn each line's ``position`` in the scan into its ``line_no`` in the upload.
+
+    Positions run on inside the block of a file that one task reads. Only the blocks' lengths are added up
+    per file, so a long file is never sorted.
+    """
+    position, block = F.col("position"), ["file_path", "part", "block"]
+    so_far = Window.partitionBy("file_path").orderBy("part", "block")
+    part_so_far = Window.partitionBy("file_path", "part").orderBy("block")
+    header = F.first("first_filled", ignorenulls=True)
+    blocks = (
+        scanned.groupBy(block)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max(position).alias("last"),
+            F.min(F.when(~is_blank_line(F.col("line_text")), position)).alias("first_filled"),
+        )
+        .select(
+            *block,
+            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
+            F.nullif(header.over(part_so_far), header.over(so_far)).alias("repeated_header"),
+        )
+    )
+    return (
+        scanned.join(blocks, block)
+        .where(~position.eqNullSafe(F.col("repeated_header")))
+        .select("file_path", (position + F.col("shift")).alias("line_no"), "line_text")
+    )

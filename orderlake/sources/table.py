@@ -16,7 +16,7 @@ from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location, batc
 # A few late rows can touch many dates, and each date costs a file. Such a write is still shared among tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4kb"}
 
-_FILE_FIELDS = "path string, modificationTime timestamp_ltz, length long, content binary"
+_FILE_FIELDS = "path string, modificationTime timestamp_ltz, length long"
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -56,9 +56,9 @@ class Table:
         if self.partition_by:
             fields.add(self.schema[self.partition_by])
         if not self.exists():
-            return empty_frame(self.spark, fields).drop("content")
+            return empty_frame(self.spark, fields)
         with batched_listing(self.spark):
-            return self.spark.read.load(self.location.literal_path, "binaryFile", fields).drop("content")
+            return self.spark.read.load(self.location.literal_path, "binaryFile").to(fields)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values among ``rows``, as text. They are dates, so the calendar bounds the list."""

@@ -69,9 +69,10 @@ def start_distinct_records(lake: Lake, records: DataFrame, interval: str | None
             batch.groupBy(*FINGERPRINT)
             .agg(F.any_value("record", True).alias("record"), F.count("seen_before").alias("markers"))
             .where(F.col("markers") == 0)
+            .select("record.*", F.lit(number).alias("micro_batch"))
         )
         # Each micro-batch owns a partition, so one that is delivered again replaces itself.
-        lake.distinct_records.overwrite_partitions(first_sightings.select("record.*", F.lit(number).alias("micro_batch")))
+        lake.distinct_records.overwrite_partitions(first_sightings)
 
     marked = arrivals.unionByName(markers, allowMissingColumns=True)
     return LakeStream(lake, "distinct-records").start(marked, append, interval, "update", large_state=True)

@@ -94,11 +94,13 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
         row |= {key: value for key, value in fill.items() if row[key] is None}
         amount = mostly([row["quantity"] * row["unit_price"]], [0.0, math.nextafter(5.0, 6)])
         order_date = mostly([date(2025, 11, day) for day in (2, 3, 9, 10, 16)], [date(2000, 1, 1), date(2026, 6, 1)])
-        return row | {"order_date": order_date, "total_amount": amount, "source_file": name, "etl_processed_at": loaded_at}
+        lineage = {"source_file": name, "etl_processed_at": loaded_at}
+        return row | {"order_date": order_date, "total_amount": amount} | lineage
 
     def csv_line() -> str:
         odd = [
-            *(line(quantity=pick(QUANTITY_TEXTS)), line(unit_price=pick(PRICE_TEXTS)), line(unit_price=pick(PRICE_TEXTS))),
+            line(quantity=pick(QUANTITY_TEXTS)),
+            *(line(unit_price=pick(PRICE_TEXTS)), line(unit_price=pick(PRICE_TEXTS))),
             line(product_category=pick(['"a, b"', '"back\\\\slash\\"', "c:\\x", " padded ", '""', "#hash", "null"])),
             line(order_id=pick(["", " ", "#1"]), order_date=pick(BAD_DATES[1:] + DATES), batch_id=pick(["", "B-2"])),
             pick(["", "   ", HEADER, ",,,,,,,,,", "A1,K1", line() + ",extra", line()[:-4], line().replace(",", ";")]),
@@ -126,12 +128,14 @@ def write_awkward_snapshot(folder: Path, seed: int = 1) -> str:
         for name in chance.choices(old, k=150)
     ]
     ledger = [
-        entry(name, batch_id=pick([None, *BATCHES]), processed_at=times[name] + timedelta(pick([0, 0, 1])), status=status)
+        entry(name, batch_id=pick([None, *BATCHES]), processed_at=times[name] + timedelta(pick([0, 0, 1])))
+        | {"status": status}
         for name in [*old[:8], old[11]]
         for status in chance.choices(["SUCCESS", "SUCCESS", "FAILED"], k=chance.randint(1, 5))
     ]
 
-    paths = ["/in/new.csv", "/other/new.csv", "/in/NEW.csv", "bare.csv", "/in/", *(f"/in/{old[n]}" for n in (1, 4, 9, 11))]
+    paths = ["/in/new.csv", "/other/new.csv", "/in/NEW.csv", "bare.csv", "/in/"]
+    paths += [f"/in/{old[n]}" for n in (1, 4, 9, 11)]
     records = [landed(pick([*paths, "/unlisted/old_4.csv"])) for _ in range(400)]
     records += [row | {"source_file_path": pick(paths)} for row in chance.choices(records, k=60)]
 

@@ -50,7 +50,8 @@ def test_an_unfinished_run_blocks_other_jobs_until_it_is_finished(lake, run):
     upload(lake, "a.csv", line())
     with pytest.raises(Crash):
         load_new_files(lake, on_step=crash_after("append_silver"))
-    assert [run(command)[0] for command in ("status", "compact", "load", "status")] == [*[cli.OTHER_RUN] * 2, *[cli.OK] * 2]
+    assert run("status")[0] == run("compact")[0] == cli.OTHER_RUN
+    assert run("load")[0] == run("status")[0] == cli.OK
 
 
 def test_a_mistyped_root_or_statement_fails_with_a_message(lake, run):
@@ -61,6 +62,14 @@ def test_a_mistyped_root_or_statement_fails_with_a_message(lake, run):
     assert status == cli.FAILED and "bronze" in output
 
 
+def test_a_script_is_split_only_at_semicolons_that_end_a_statement(lake, run, tmp_path):
+    upload(lake, "a.csv", line())
+    script = tmp_path / "checks.sql"
+    script.write_text("-- it's; a note\nSELECT 'a;b' AS text;\n/* ; */ SELECT count(*) AS n FROM silver;\n-- the end")
+    status, output = run("script", script)
+    assert status == cli.OK and "|a;b |" in output and "|0  |" in output
+
+
 def test_rehearsing_a_job_leaves_the_lake_as_it_is(spark, lake, run, tmp_path):
     upload(lake, "a.csv", line(), line())
     before = stored_files(lake.root.path)

@@ -63,7 +63,8 @@ def write_hot_snapshot(spark: SparkSession, folder: Path) -> None:
 
     def varied(values: int, *hot_thirds: int) -> Column:
         """One of so many values, but 0 throughout the given thirds of the rows."""
-        return F.when((number % 3).isin(*hot_thirds), 0).otherwise(1 + F.pmod(F.hash(number, F.lit(values)), F.lit(values)))
+        value = 1 + F.pmod(F.hash(number, F.lit(values)), F.lit(values))
+        return F.when((number % 3).isin(*hot_thirds), 0).otherwise(value)
 
     # The first third are copies of one record, and the second are different versions of one order in one file.
     landed = spark.range(ROWS, numPartitions=8).select(
@@ -82,9 +83,10 @@ def write_hot_snapshot(spark: SparkSession, folder: Path) -> None:
     )
     checked, path = ingest.check(ingest.with_file_name(landed)), F.col("source_file_path").alias("file_path")
     listed = {"size_bytes": F.lit(1).cast("long"), "uploaded_at": time_literal(WEDNESDAY)}
+    too_long = F.concat_ws(",", *schemas.RECORD_FIELDS, F.lit("extra"))
     tables = {
         "listing": landed.select(path).distinct().withColumns(listed),
-        "lines": landed.select(path, "line_no", F.concat_ws(",", *schemas.RECORD_FIELDS, F.lit("x")).alias("line_text")),
+        "lines": landed.select(path, "line_no", too_long.alias("line_text")),
         "landed": landed.drop("line_no"),
         "silver": ingest.silver_rows(checked, MONDAY),
         "quarantine": ingest.quarantine_rows(checked.withColumn("error_reason", F.lit("made up")), TUESDAY),

@@ -86,4 +86,5 @@ def test_a_long_upload_is_written_in_parts_and_read_as_one_file(spark, lake, lea
     assert len(records.inputFiles()) > 1
     assert_same_rows(records.select("file_name", "order_id"), [("long%20one.csv", str(n)) for n in range(200)])
     assert column(lake.landing.listing(), "file_path") == ["/in/long%20one.csv"]
-    assert lake.landing.lines().count() == len(content)
+    assert sorted(column(lake.landing.lines(), "line_text")) == sorted(content)
+    assert column(lake.landing.first_lines(), "line_text") == ["any header"]

@@ -41,10 +41,10 @@ STEPS = ["append_quarantine", "append_silver", "summaries", "append_processed_fi
 
 # Four days of orders as category, region, quantity, price and status, under the date as its sender wrote it.
 DAYS = {
-    "7/1/2026": ["Electronics Midwest 2 500 Shipped", "Furniture South 1 300 Pending", "Clothing West 3 40 Shipped"],
-    "2026-07-02": ["Electronics Midwest 1 700 Shipped", "Clothing East 5 30 Cancelled", "Furniture South 2 250 Shipped"],
-    "2026-07-03": ["Electronics West 1 900 Shipped", "Clothing Midwest 2 60 Pending", "Furniture South 1 400 Shipped"],
-    "2026-07-04": ["Electronics East 2 650 Shipped", "Clothing South 4 45 Pending", "Furniture Midwest 1 550 Shipped"],
+    "7/1/2026": "Electronics Midwest 2 500 Shipped, Furniture South 1 300 Pending, Clothing West 3 40 Shipped",
+    "2026-07-02": "Electronics Midwest 1 700 Shipped, Clothing East 5 30 Cancelled, Furniture South 2 250 Shipped",
+    "2026-07-03": "Electronics West 1 900 Shipped, Clothing Midwest 2 60 Pending, Furniture South 1 400 Shipped",
+    "2026-07-04": "Electronics East 2 650 Shipped, Clothing South 4 45 Pending, Furniture Midwest 1 550 Shipped",
 }
 
 
@@ -66,7 +66,8 @@ def cleanly_loaded(spark, tmp_path_factory) -> Lake:
 def test_four_daily_loads_give_the_totals_worked_out_by_hand(lake):
     fields = ("product_category", "region", "quantity", "unit_price", "order_status")
     for number, (day, orders) in enumerate(DAYS.items(), start=1):
-        lines = [line(order_date=day, batch_id=f"B-{number}", **dict(zip(fields, order.split()))) for order in orders]
+        details = [dict(zip(fields, order.split())) for order in orders.split(", ")]
+        lines = [line(order_date=day, batch_id=f"B-{number}", **order) for order in details]
         upload(lake, f"day_{number}.csv", *lines, ending="\r\n" if number == 1 else "\n")
         run_time = MONDAY + timedelta(days=number)
         assert load_new_files(lake, run_time) == [LoadReport(run_time, 3, 0)]

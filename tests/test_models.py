@@ -87,8 +87,8 @@ def test_the_forecast_beats_the_four_week_mean_on_held_out_days(spark, large_sna
     days = estimates.daily_sales_forecast(spark, large_snapshot).toPandas()
     days = days.merge(run_sql(means, large_snapshot).to_pandas(), how="left")
     for figure in ("orders", "sales"):
-        forecast, mean = ((days[f"{by}_{figure}"].fillna(0) - days[f"actual_{figure}"]).abs() for by in ("forecast", "mean"))
-        assert forecast.sum() < mean.sum()
+        actual, forecast, mean = (days[f"{kind}_{figure}"] for kind in ("actual", "forecast", "mean"))
+        assert (forecast - actual).abs().sum(skipna=False) < (mean.fillna(0) - actual).abs().sum()
 
 
 def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
@@ -103,7 +103,8 @@ def test_cancellation_risk_ranks_held_out_orders_as_well_as_category_rates(spark
     rates = was_cancelled.groupby(closed.product_category, dropna=False).mean()
 
     scored = estimates.cancellation_risk(spark, snapshot).where("order_status IN ('Shipped', 'Cancelled')").toPandas()
-    baseline, cancelled = scored.product_category.map(rates).fillna(was_cancelled.mean()), scored.order_status == "Cancelled"
+    baseline = scored.product_category.map(rates).fillna(was_cancelled.mean())
+    cancelled = scored.order_status == "Cancelled"
     assert area_under_curve(scored.cancel_risk, cancelled) >= area_under_curve(baseline, cancelled) - 0.01
     assert scored.cancel_risk.mean() == pytest.approx(baseline.mean(), abs=0.05)
 
@@ -111,7 +112,8 @@ def test_cancellation_risk_ranks_held_out_orders_as_well_as_category_rates(spark
 def test_cancellation_risk_learns_from_closed_orders_and_scores_any_order(spark):
     outcomes = {"Risky": ["Cancelled"] * 60 + ["Shipped"] * 40, None: ["Cancelled"] * 5 + ["Shipped"] * 95}
     closed = [sale(product_category=name, order_status=status) for name in outcomes for status in outcomes[name]]
-    model = fit_cancellation_model(silver_frame(spark, closed + [sale(product_category="Risky", order_status="Pending")] * 99))
+    pending = [sale(product_category="Risky", order_status="Pending")] * 99
+    model = fit_cancellation_model(silver_frame(spark, closed + pending))
 
     orders = [sale(product_category=name) for name in ("Risky", None, "Unseen")]
     orders += [sale(region=None, quantity=2**31 - 1, unit_price=price) for price in (math.nan, -math.inf, 0.0)]
@@ -154,6 +156,11 @@ def test_equal_customers_share_one_segment(spark):
     assert column(customer_segments(silver), "segment") == [0, 0, 0]
 
 
+def alerts_for(spark, history: list[dict], uploads: list[dict]):
+    no_rejects = frame(spark, schemas.QUARANTINE, [])
+    return file_alerts(silver_frame(spark, history), no_rejects, records_frame(spark, uploads))
+
+
 def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
     chance = random.Random(5)
 
@@ -163,7 +170,8 @@ def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
     def new_file(name: str, rows: int = 100, **changes: object) -> list[dict]:
         return [record(source_file_path=f"/in/{name}", unit_price=price) | changes for price in prices(rows)]
 
-    history = [sale(source_file=f"{n}.csv", unit_price=price) for n in range(30) for price in prices(chance.randint(80, 120))]
+    past_files = {f"{number}.csv": prices(chance.randint(80, 120)) for number in range(30)}
+    history = [sale(source_file=name, unit_price=price) for name in past_files for price in past_files[name]]
     uploads = [
         *new_file("normal", 99) + new_file("normal", 1, quantity=None, unit_price=math.nan, product_category=None),
         *new_file("huge", 3000),
@@ -171,7 +179,7 @@ def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
         *new_file("no_quantities", quantity=0),
         *new_file("misdated", order_date="2000-01-01"),
     ]
-    alerts = file_alerts(silver_frame(spark, history), frame(spark, schemas.QUARANTINE, []), records_frame(spark, uploads))
+    alerts = alerts_for(spark, history, uploads)
     assert_same_rows(
         alerts.select("file_name", "alert", "unusual"),
         [
@@ -185,7 +193,7 @@ def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
 
 
 def test_without_history_no_upload_is_unusual(spark):
-    alerts = file_alerts(silver_frame(spark, []), frame(spark, schemas.QUARANTINE, []), records_frame(spark, [record()]))
+    alerts = alerts_for(spark, [], [record()])
     assert rows_of(alerts.select("anomaly_score", "alert")) == [(0.0, False)]
 
 
@@ -199,7 +207,7 @@ def test_without_history_no_upload_is_unusual(spark):
         (estimates.unusual_file_alerts, "anomaly_score"),
     ],
 )
-def test_awkward_rows_get_usable_estimates_and_no_rows_get_none(spark, query, estimate, awkward_snapshot, empty_snapshot):
+def test_estimates_are_usable_on_awkward_and_empty_tables(spark, query, estimate, awkward_snapshot, empty_snapshot):
     values = column(query(spark, awkward_snapshot), estimate)
     assert values and all(0 <= value < math.inf for value in values)
     assert query(spark, empty_snapshot).isEmpty()

@@ -45,7 +45,8 @@ def test_status_periods_join_up_across_days(spark):
         times = sorted(MONDAY + timedelta(hours=hour) for hour in chance.sample(range(120), chance.randint(1, 40)))
         versions = list(zip(times, chance.choices(ORDER_STATUSES, [6, 2, 1], k=len(times))))
         rows += [sale(order_id=order_id, last_updated_at=str(time), order_status=status) for time, status in versions]
-        starts = [(None, None), *(next(run) for _, run in groupby(versions, key=lambda version: version[1])), (None, None)]
+        changes = [next(run) for _, run in groupby(versions, key=lambda version: version[1])]
+        starts = [(None, None), *changes, (None, None)]
         expected += [
             (order_id, start, end, status, previous)
             for (_, previous), (start, status), (end, _) in zip(starts, starts[1:], starts[2:])
@@ -67,7 +68,8 @@ def test_writes_minutes_apart_are_one_run(spark):
     quarantine = frame(spark, schemas.QUARANTINE, [{"etl_processed_at": at(0)}])
     silver = silver_frame(spark, [sale(etl_processed_at=at(minutes)) for minutes in (9, 9, 40)])
     ledger = frame(spark, schemas.LEDGER, [entry("a.csv", batch_id=batch, processed_at=at(18)) for batch in "12"])
-    assert rows_of(run_history(silver, quarantine, ledger)) == [(at(0), at(18), 2, 1, 1, False), (at(40), at(40), 1, 0, 0, True)]
+    runs = rows_of(run_history(silver, quarantine, ledger))
+    assert runs == [(at(0), at(18), 2, 1, 1, False), (at(40), at(40), 1, 0, 0, True)]
 
 
 def test_spellings_differ_by_case_spaces_and_unicode_form_but_not_by_accents(spark):

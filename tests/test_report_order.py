@@ -55,6 +55,7 @@ def test_rows_come_in_the_stated_order(spark, configure, awkward_snapshot, query
 
 def test_totals_that_are_equal_in_cents_go_to_the_earliest_day_and_never_to_null(spark):
     first, second = date(2031, 3, 1), date(2031, 3, 2)
-    facts = sales_facts(silver_frame(spark, [sale(order_date=second, region=None, unit_price=10.001), sale(order_date=first)]))
+    rows = [sale(order_date=second, region=None, unit_price=10.001), sale(order_date=first)]
+    facts = sales_facts(silver_frame(spark, rows))
     assert column(top_group(summary(facts, "daily")), "order_date") == [first]
     assert column(top_group(summary(facts, "region")), "region") == ["North"]

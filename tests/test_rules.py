@@ -21,7 +21,8 @@ from tests.compare import rows_of
 
 TEXTS = T.StructType([T.StructField("text", T.StringType())])
 
-BAD_DATES = ["", "junk", "2/30/2031", "13/5/2031", "2031-3-5", "3/5/31", "2031-03-05 10:00:00", " 3/5/2031", "3/5/2031 "]
+BAD_DATES = ["", "junk", "2/30/2031", "13/5/2031", "2031-3-5", "3/5/31"]
+BAD_DATES += ["2031-03-05 10:00:00", " 3/5/2031", "3/5/2031 "]
 REASON_OF_LINE = {
     **{line(order_id=text): "order_id is null" for text in ["", '""']},
     line(order_id=" "): "",

@@ -20,7 +20,8 @@ def snapshot(request) -> str:
 
 def test_distinct_customers_are_close_for_every_period(spark, snapshot):
     customers = defaultdict(list)
-    for day, region, customer in rows_of(run_sql("SELECT order_date, region, customer_id FROM silver_orders", snapshot)):
+    sql = "SELECT order_date, region, customer_id FROM silver_orders"
+    for day, region, customer in rows_of(run_sql(sql, snapshot)):
         for period in [("day", day), ("week", day - timedelta(day.weekday())), ("all", None)]:
             customers[*period, region].append(customer)
 
