@@ -125,8 +125,12 @@ def _roll_back(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Merge the small files under each silver date."""
-    _output(compaction.compact_silver(_lake(args), args.file_megabytes * 2**20).orderBy("order_date"), args)
+    """Merge the small files under each silver date, or those of quarantine and the ledger."""
+    lake, file_bytes = _lake(args), args.file_megabytes * 2**20
+    if args.side_tables:
+        compaction.compact_side_tables(lake, file_bytes)
+    else:
+        _output(compaction.compact_silver(lake, file_bytes).orderBy("order_date"), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -223,7 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-back", _roll_back, with_result).add_argument(
         "since", type=datetime.fromisoformat, help="UTC time of the first load to undo"
     )
-    add("compact", _compact, with_result).add_argument(
+    compact = add("compact", _compact, with_result)
+    compact.add_argument("--side-tables", action="store_true", help="compact quarantine and the ledger instead")
+    compact.add_argument(
         "--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES // 2**20, help="default: %(default)s"
     )
     stream = add("stream", _stream, on_lake)

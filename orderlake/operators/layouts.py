@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_text
+from orderlake.functions.evaluation import computed_once
 from orderlake.operators.skew import lookup
 from orderlake.schemas import RECORD_FIELDS
 
@@ -27,12 +28,12 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """
     line, positions = F.col("first_text"), F.col("reading.positions")
 
-    def reading(separator: str) -> Column:
-        names = csv_text.header_names(line, separator)
-        places = F.transform(F.lit(list(RECORD_FIELDS)), lambda field: F.array_position(names, field).cast("int"))
-        preference = F.array(F.size(F.array_remove(places, 0)), F.lit(-SEPARATORS.index(separator)))
-        return F.struct(preference.alias("preference"), F.lit(separator).alias("separator"), places.alias("positions"))
+    def reading(names: Column, choice: Column) -> Column:
+        fields = F.lit(list(RECORD_FIELDS))
+        places = F.transform(fields, lambda field: F.array_position(names, field).cast("int"))
+        return F.struct(F.size(F.array_except(fields, names)), choice.alias("choice"), places.alias("positions"))
 
+    readings = F.transform(F.array(*[csv_text.header_names(line, mark) for mark in SEPARATORS]), reading)
     names_fields = F.array_max(positions) > 0
     quantity = csv_text.unquote(F.get(csv_text.split_fields(line), RECORD_FIELDS.index("quantity")))
     layouts = (
@@ -42,11 +43,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             F.min("line_no").alias("first_line"),
             csv_text.without_line_ending(F.min_by("line_text", "line_no")).alias("first_text"),
         )
-        .withColumn("reading", F.greatest(*map(reading, SEPARATORS)))
+        .withColumn("reading", computed_once(F.array_min(readings)))
         .select(
             "file_path",
             csv_text.file_name_of(F.col("file_path")).alias("file_name"),
-            "reading.separator",
+            F.get(F.lit(list(SEPARATORS)), "reading.choice").alias("separator"),
             F.when(names_fields, positions).otherwise(F.lit(_STANDARD_POSITIONS)).alias("positions"),
             F.when(names_fields | csv_text.parse_quantity(quantity).isNull(), F.col("first_line")).alias("header_line"),
         )

@@ -13,7 +13,7 @@ from orderlake.session import concurrently
 from orderlake.sources.catalog import register_views
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import ScratchFolder, write_and_read
-from orderlake.sources.storage import batched_listing
+from orderlake.sources.storage import batched_listing, small_file_packing
 from orderlake.sources.table import Table
 
 # The figures of ``key_figures`` that are 0 in a healthy lake. A fully rejected file is not a fault of the lake.
@@ -37,7 +37,8 @@ def run_audit(lake: Lake, listings: bool = True) -> dict[str, DataFrame]:
     parts = [partial(_deliver_reports, lake, silver, ledger, stored)]
     if listings:
         parts.append(partial(_deliver_listings, lake, silver))
-    return {name: report for delivered in concurrently(spark, parts) for name, report in delivered.items()}
+    with small_file_packing(spark):
+        return {name: report for delivered in concurrently(spark, parts) for name, report in delivered.items()}
 
 
 def key_figures(reports: dict[str, DataFrame]) -> DataFrame:

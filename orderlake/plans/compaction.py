@@ -1,20 +1,26 @@
-"""Merge the small files that repeated loads leave under each silver date."""
+"""Merge the small files that repeated loads leave under each silver date, in quarantine and in the ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.plans.runs import StepListener, open_run
 from orderlake.sources.lake import Lake
+from orderlake.sources.table import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-def file_counts(lake: Lake) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` per silver date, from the listing alone."""
-    dates = lake.silver.data_files().groupBy("order_date")
-    return dates.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+def file_counts(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per partition: its data ``files``, their ``bytes``, and the ``files_wanted`` for that size. No file is opened."""
+    partitions = table.data_files().groupBy([table.partition_by] if table.partition_by else [])
+    wanted = F.greatest(F.ceil(F.sum("length") / target_file_bytes), F.lit(1))
+    return partitions.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), wanted.alias("files_wanted"))
+
+
+def _is_fragmented() -> Column:
+    return F.col("files") >= 2 * F.col("files_wanted")
 
 
 def compact_silver(
@@ -26,12 +32,9 @@ def compact_silver(
     Returns ``files_before`` and ``files_after`` for every date.
     """
     silver = lake.silver
-    wanted = F.greatest(F.ceil(F.col("bytes") / target_file_bytes), F.lit(1))
-    is_fragmented = F.col("files") >= 2 * F.col("files_wanted")
-
     with open_run(lake.runs, "compact", on_step=on_step) as run:
         if not run.resumed:
-            fragmented = run.keep_findings(file_counts(lake).withColumn("files_wanted", wanted)).where(is_fragmented)
+            fragmented = run.keep_findings(file_counts(silver, target_file_bytes)).where(_is_fragmented())
             if dates := silver.partitions_of(fragmented):
                 # A row's place in its old file picks its new one: even for copies, and the same on a retry.
                 place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
@@ -44,11 +47,24 @@ def compact_silver(
                 run.stage_rewrite(silver, rows, dates)
 
         def gather_files(rows: DataFrame) -> DataFrame:
-            (size,) = run.findings().where(is_fragmented).agg(F.sum("bytes")).first()
+            (size,) = run.findings().where(_is_fragmented()).agg(F.sum("bytes")).first()
             tasks = max(size // target_file_bytes, lake.spark.sparkContext.defaultParallelism)
             return rows.repartition(tasks, "order_date", "new_file")
 
         run.rewrite(silver, gather_files)
 
     before = run.findings().select("order_date", F.col("files").alias("files_before"))
-    return before.join(file_counts(lake).select("order_date", F.col("files").alias("files_after")), "order_date")
+    return before.join(file_counts(silver).select("order_date", F.col("files").alias("files_after")), "order_date")
+
+
+def compact_side_tables(
+    lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, on_step: StepListener | None = None
+) -> None:
+    """Do the same for quarantine and the ledger, which every load reads and every micro-batch adds a file to."""
+    tables = (lake.quarantine, lake.signed_ledger)
+    with open_run(lake.runs, "compact-side-tables", on_step=on_step) as run:
+        for table in [] if run.resumed else tables:
+            if fragmented := file_counts(table, target_file_bytes).where(_is_fragmented()).first():
+                run.stage_rewrite(table, table.read().repartition(fragmented.files_wanted))
+        for table in tables:
+            run.rewrite(table, lambda rows: rows.coalesce(len(rows.inputFiles())))

@@ -161,12 +161,12 @@ def roll_back_loads(lake: Lake, since: datetime, on_step: StepListener | None =
             ledger = lake.ledger.read()
             recent = ledger.where(F.col("processed_at") >= time_literal(since))
             files = run.keep_findings(_stored_per_file(lake, ledger=ledger).join(recent, "file_name", "left_semi"))
-            _stage_removal(run, lake, files.select("file_name"), lake.quarantine, lake.ledger)
+            _stage_removal(run, lake, files.select("file_name"), lake.quarantine, lake.signed_ledger)
         if run.has_staged(lake.ledger.name):
             run.rewrite(lake.silver)
             run.rewrite(lake.quarantine)
             publish_summaries(run, lake)
-            run.rewrite(lake.ledger)
+            run.rewrite(lake.signed_ledger)
     return run.findings().drop("loaded_twice")
 
 

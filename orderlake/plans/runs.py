@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_utc, time_literal
 from orderlake.sources.scratch import ScratchFolder, write_and_read
-from orderlake.sources.storage import STRICT_READ, Location
+from orderlake.sources.storage import STRICT_READ, Location, small_file_packing
 from orderlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -145,10 +145,12 @@ class Run:
 
         def overwrite() -> None:
             rows, partitions = self.staged(table.name), self._record.rewrites[table.name]
+            _edition_file(self._runs, table).write_text(f"during-{self._record.run_id}")
             if partitions is None:
                 table.overwrite(arrange(rows))
             else:
                 table.overwrite_partitions(arrange(rows), set(partitions) - set(table.partitions_of(rows)))
+            _edition_file(self._runs, table).write_text(f"after-{self._record.run_id}")
 
         self.step(f"rewrite_{table.name}", overwrite)
 
@@ -182,6 +184,15 @@ def _text_of(file: Location) -> str:
     return file.read_text() if file.exists() else ""
 
 
+def _edition_file(runs: Location, table: Table) -> Location:
+    return runs / f"{table.name}.edition"
+
+
+def edition_of(runs: Location, table: Table) -> str:
+    """A name that stays the same while the table is only appended to, and changes when a run rewrites it."""
+    return _text_of(_edition_file(runs, table)) or "first"
+
+
 def _keyed_id(job: str, key: str) -> str:
     return f"{job}-{quote(key, safe='')}"
 
@@ -224,7 +235,8 @@ def open_run(
     run = Run(runs, record, resumed, on_step)
     succeeded = False
     try:
-        yield run
+        with small_file_packing(runs.spark):
+            yield run
         succeeded = True
     finally:
         run._close(succeeded)

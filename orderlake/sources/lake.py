@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,7 @@ class Lake:
         self.silver = Table("silver", self.root / "silver/orders", schemas.SILVER, "order_date")
         self.quarantine = Table("quarantine", self.root / "quarantine/orders", schemas.QUARANTINE)
         self.ledger = Table("processed_files", self.root / "control/processed_files", schemas.LEDGER)
+        self.signed_ledger = replace(self.ledger, schema=schemas.SIGNED_LEDGER)
         self.summaries = {
             name: self._table("gold", f"{name}_sales_summary", schema) for name, schema in schemas.SUMMARIES.items()
         }

@@ -100,3 +100,12 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, list folders with one task per core instead of one task per folder."""
     tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def small_file_packing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, share small files among tasks by their size.
+
+    Spark counts 4 MB extra for each file, which dwarfs an upload. It would share them by number, and give
+    one task all the largest.
+    """
+    return session_defaults(spark, {"spark.sql.files.openCostInBytes": "64kb"})

@@ -14,7 +14,7 @@ from orderlake.plans.rewrites import stage_replace
 from orderlake.plans.runs import Run, StepListener
 from orderlake.session import cached
 from orderlake.sources.lake import Lake
-from orderlake.streaming.runner import LakeStream
+from orderlake.streaming.runner import LakeStream, follow_silver
 
 
 def start_sales_summaries(lake: Lake, silver: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -23,10 +23,10 @@ def start_sales_summaries(lake: Lake, silver: DataFrame, interval: str | None =
     The state is one row per date, region and category, however many orders there are.
     """
 
-    def store(totals: DataFrame, _: int) -> None:
+    def store(totals: DataFrame) -> None:
         store_summaries(lake, summaries.roll_up(totals))
 
-    return LakeStream(lake, "sales-summaries").start(summaries.finest_totals(silver), store, interval, "complete")
+    return follow_silver(lake, "sales-summaries", summaries.finest_totals(silver), store, interval)
 
 
 def start_hourly_updates(lake: Lake, silver: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -45,11 +45,11 @@ def start_hourly_updates(lake: Lake, silver: DataFrame, interval: str | None = N
         .withColumn("window_start", F.col("window.start"))
     )
 
-    def store(all_windows: DataFrame, _: int) -> None:
+    def store(all_windows: DataFrame) -> None:
         with cached(all_windows):
             lake.hourly_updates.overwrite(all_windows)
 
-    return LakeStream(lake, "hourly-updates").start(windows, store, interval, "complete")
+    return follow_silver(lake, "hourly-updates", windows, store, interval)
 
 
 def start_reject_monitor(

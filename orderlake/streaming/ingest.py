@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from orderlake.operators import ingest
 from orderlake.operators.skew import lookup
 from orderlake.plans.load import CHECKED, publish_rows, recorded_files
 from orderlake.plans.runs import Run, StepListener
-from orderlake.schemas import LANDING_ORDERS, RECORD_FIELDS, SIGNED_LEDGER
+from orderlake.schemas import LANDING_ORDERS, RECORD_FIELDS
 from orderlake.sources.lake import Lake
 from orderlake.streaming.runner import LakeStream
 
@@ -32,7 +31,7 @@ def start_load(
     A file is skipped if any other job has recorded it. The stream's own entries do not count, since its
     checkpoint knows what it has read, so a file that arrives in pieces loads whole and is recorded once.
     """
-    stream, ledger = LakeStream(lake, "load"), replace(lake.ledger, schema=SIGNED_LEDGER)
+    stream, ledger = LakeStream(lake, "load"), lake.signed_ledger
 
     def load(run: Run, batch: DataFrame) -> None:
         if not run.resumed:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.runs import Run, StepListener, has_finished, open_run
+from orderlake.plans.runs import Run, StepListener, edition_of, has_finished, open_run
 from orderlake.session import session_defaults
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
@@ -28,11 +28,14 @@ _LARGE_STATE = {
 }
 
 
+class SilverRewrittenError(RuntimeError):
+    """Silver was compacted or repaired under a stream that follows it. Starting the stream again mends that."""
+
+
 class LakeStream:
     """A named stream into a lake. Its checkpoint lies under ``control/streams``, so a restart resumes it."""
 
     def __init__(self, lake: Lake, name: str) -> None:
-        self.lake = lake
         self.name = name
         self.folder = lake.root / "control/streams" / name
         self._checkpoint = self.folder / "checkpoint"
@@ -80,6 +83,24 @@ class LakeStream:
         return write
 
 
+def follow_silver(
+    lake: Lake, name: str, totals: DataFrame, store: Callable[[DataFrame], None], interval: str | None
+) -> StreamingQuery:
+    """Start a stream that hands all of ``totals``, an aggregate of silver, to ``store`` after each micro-batch.
+
+    Spark would count the rows of a rewritten file again. Each edition of silver therefore has a checkpoint of
+    its own: a running stream stops when the edition changes, and the next start adds everything up afresh.
+    """
+    edition = edition_of(lake.runs, lake.silver)
+
+    def write(batch: DataFrame, _: int) -> None:
+        if edition_of(lake.runs, lake.silver) != edition:
+            raise SilverRewrittenError(f"silver was rewritten; start the stream {name!r} again")
+        store(batch)
+
+    return LakeStream(lake, f"{name}/{edition}").start(totals, write, interval, "complete")
+
+
 def _drain(batch: DataFrame) -> None:
     """Compute a micro-batch whose rows are not needed, since Spark commits its state only as it is computed."""
     batch.write.format("noop").mode("append").save()

@@ -20,6 +20,18 @@ from tests.compare import assert_same_rows, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2031, 3, day, 6) for day in (10, 11, 12))
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "3g",
+    "spark.sql.shuffle.partitions": "8",
+    # Tests run thousands of tiny jobs, so quick compilation and reuse of generated code count most.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def record(**changes: object) -> dict:
     """A landed record that breaks no rule unless ``changes`` make it."""

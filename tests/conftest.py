@@ -9,20 +9,14 @@ from pyspark.sql import SparkSession
 
 from orderlake import Lake
 from orderlake.session import build_session
+from tests.builders import SESSION_SETTINGS
 from tests.snapshots import write_awkward_snapshot, write_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    session = build_session("local[*]", settings)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", SESSION_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -27,15 +27,12 @@ from orderlake.queries import named_queries
 from orderlake.queries.estimates import HOLDOUT_START
 from orderlake.session import build_session, concurrently
 from orderlake.sources.snapshot import EXPORTED_TABLES, open_snapshot
-from tests.builders import MONDAY, TUESDAY, WEDNESDAY
+from tests.builders import MONDAY, SESSION_SETTINGS, TUESDAY, WEDNESDAY
 
 ROWS = 90_000
 MOST_ROWS_PER_TASK = ROWS // 5
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "3g",
+SETTINGS = SESSION_SETTINGS | {
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",
     "spark.eventLog.rolling.enabled": "false",
@@ -54,7 +51,8 @@ QUERIES = """
 silver_all_records unprocessed_rows silver_partitioned_append late_rows_restatement silver_ledger_compare
 file_reconciliation sales_cube top_customers_by_region landing_column_profile malformed_csv_lines realigned_csv_records
 unresolved_rejects repeated_order_ids redelivered_files overlapping_file_groups current_orders_upsert
-order_status_history net_daily_sales replaced_file_reload cancellation_risk unusual_file_alerts
+order_status_history net_daily_sales replaced_file_reload cancellation_risk customer_segments unusual_file_alerts
+stream_drop_redelivered stream_current_orders
 """.split()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from orderlake import Lake, load_new_files, schemas
 from orderlake.plans import repairs
-from orderlake.plans.compaction import compact_silver
+from orderlake.plans.compaction import compact_side_tables, compact_silver
 from orderlake.sources.landing import HEADER
 from orderlake.sources.table import Table
 from tests.builders import (
@@ -22,6 +22,7 @@ from tests.builders import (
     Crash,
     assert_same_lakes,
     assert_summaries_current,
+    crash_after,
     entry,
     frame,
     line,
@@ -186,3 +187,16 @@ def test_a_large_date_is_compacted_into_several_files_even_if_all_rows_are_copie
     [(_, files_before, files_after)] = rows_of(compact_silver(lake, target_file_bytes=size // 4 + 1))
     assert files_before == 12 and 1 < files_after <= 4
     assert lake.silver.read().count() == 1200
+
+
+def test_the_ledger_is_compacted_with_its_repeats_and_signatures(spark, lake):
+    entries = [entry("a.csv"), entry("a.csv"), entry("b.csv", stream_id="made up")]
+    for row in entries:
+        lake.signed_ledger.append(frame(spark, schemas.SIGNED_LEDGER, [row]))
+    with pytest.raises(Crash):
+        compact_side_tables(lake, on_step=crash_after("rewrite_processed_files"))
+    compact_side_tables(lake)
+
+    assert lake.ledger.data_files().count() == 1 and not lake.quarantine.exists()
+    assert_same_rows(lake.signed_ledger.read(), frame(spark, schemas.SIGNED_LEDGER, entries))
+    assert_changes_nothing(lake, partial(compact_side_tables, lake))

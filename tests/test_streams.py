@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import load_new_files, schemas
+from orderlake.plans.compaction import compact_silver
 from orderlake.session import concurrently
 from orderlake.sources.table import Table
 from orderlake.streaming import aggregates, ingest
@@ -80,6 +81,20 @@ def test_summaries_follow_silver_and_count_a_repeated_micro_batch_once(spark, la
     assert_summaries_current(lake)
 
 
+def test_summaries_do_not_count_compacted_rows_again(spark, lake):
+    for _ in range(2):
+        lake.silver.append(silver_frame(spark, [sale()]))
+    running = aggregates.start_sales_summaries(lake, lake.silver.stream(), interval="100 milliseconds")
+    running.processAllAvailable()
+    compact_silver(lake)
+    with pytest.raises(StreamingQueryException, match="silver was rewritten"):
+        running.awaitTermination(60)
+
+    lake.silver.append(silver_frame(spark, [sale()]))
+    aggregates.start_sales_summaries(lake, lake.silver.stream()).awaitTermination()
+    assert rows_of(lake.summaries["region"].read()) == [("North", 3, 60.0)]
+
+
 def test_streams_with_tables_of_their_own_run_and_recover_side_by_side(spark, lake):
     def version(status: str, hour: int, **changes: object) -> str:
         return line(order_status=status, last_updated_at=f"3/5/2031 {hour}:00", **changes)
