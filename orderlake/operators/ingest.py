@@ -50,7 +50,7 @@ def unprocessed(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     The ledger keeps growing, so Spark decides by its size whether to broadcast it. If it does not, the
     rows of a very large file are still shared among tasks.
     """
-    new = lookup(rows, ledger.select("file_name"), "file_name", how="left_anti")
+    new = lookup(rows, seen_files(ledger), "file_name", how="left_anti")
     return new.select("file_name", *[name for name in rows.columns if name != "file_name"])
 
 
@@ -62,11 +62,8 @@ def file_states(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("uploaded_at") > F.col("last_processed_at"), "replaced")
         .otherwise("loaded")
     )
-    return (
-        listing.withColumn("file_name", file_name_of(F.col("file_path")))
-        .join(loads, "file_name", "left")
-        .select("file_path", "file_name", "size_bytes", "last_processed_at", state.alias("state"))
-    )
+    files = lookup(listing.withColumn("file_name", file_name_of(F.col("file_path"))), loads, "file_name", how="left")
+    return files.select("file_path", "file_name", "size_bytes", "last_processed_at", state.alias("state"))
 
 
 def with_derived_columns(records: DataFrame) -> DataFrame:

@@ -17,9 +17,8 @@ BATCH = ("source_file", "batch_id")
 # Writes that follow one another within this time belong to one run.
 RUN_GAP = "10 minutes"
 
-# Batch numbers have at most 18 digits and so fit into 60 bits, which three levels of blocks cover.
-_MAX_BATCH_DIGITS = 18
-_BLOCK_SHIFTS = (20, 40, 60)
+# Batch numbers have at most 18 digits and so fit into 60 bits.
+_MAX_BATCH_DIGITS, _BATCH_BITS = 18, 60
 
 
 def batch_profile(silver: DataFrame) -> DataFrame:
@@ -168,12 +167,12 @@ def run_history(silver: DataFrame, quarantine: DataFrame, ledger: DataFrame, gap
     )
 
 
-def batch_sequence_gaps(ledger: DataFrame) -> DataFrame:
+def batch_sequence_gaps(ledger: DataFrame, block_bits: int = 20) -> DataFrame:
     """The runs of numbers missing between the least and greatest batch number of each sender.
 
     A batch id is a prefix and a trailing number. One sender may own most batches, so its numbers are not
-    sorted in one task: gaps are found inside blocks of 2**20 numbers, then between the blocks of a larger
-    block, and so on. No window ever holds more than 2**20 rows.
+    sorted in one task: gaps are found inside blocks of numbers, then between the blocks of a larger block,
+    and so on. No window ever holds more than 2 ** ``block_bits`` rows.
     """
     batch_id = F.col("batch_id")
     prefix = F.rtrim(batch_id, F.lit("0123456789"))
@@ -185,7 +184,7 @@ def batch_sequence_gaps(ledger: DataFrame) -> DataFrame:
         .withColumn("high", F.col("low"))
     )
     gaps = []
-    for shift in _BLOCK_SHIFTS:
+    for shift in [*range(block_bits, _BATCH_BITS, block_bits), _BATCH_BITS]:
         spans = spans.withColumn("block", F.shiftright("low", shift))
         following = F.lead("low").over(Window.partitionBy("batch_prefix", "block").orderBy("low"))
         gap = {"first_missing": F.col("high") + 1, "last_missing": following - 1}

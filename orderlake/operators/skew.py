@@ -1,4 +1,4 @@
-"""A join and a sort that stay spread over the cluster when one key holds a large share of the rows."""
+"""A join, a sort and a difference that stay spread over the cluster when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -22,3 +22,24 @@ def sort_evenly(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Put all rows in one overall order. Ties are broken by input partition, so many tasks share a long tie."""
     tagged = rows.withColumn("input_partition", F.spark_partition_id())
     return tagged.orderBy(*order, "input_partition").drop("input_partition")
+
+
+def subtract_evenly(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` less ``others``, copy for copy.
+
+    ``exceptAll`` would make all remaining copies of a row in one task. Here *n* copies are first dealt out in
+    bundles, whose number and size are both about the square root of *n*.
+    """
+    copies, bundle = F.col("copies"), F.col("bundle")
+    bundle_size = F.ceil(F.sqrt(copies))
+    return (
+        rows.withColumn("copies", F.lit(1))
+        .unionByName(others.withColumn("copies", F.lit(-1)))
+        .groupBy(rows.columns)
+        .agg(F.sum(copies).alias("copies"))
+        .where(copies > 0)
+        .withColumn("bundle", F.explode(F.sequence(F.lit(0), copies - 1, bundle_size)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, bundle)
+        .withColumn("copy", F.explode(F.sequence(bundle + 1, F.least(bundle + bundle_size, copies))))
+        .select(rows.columns)
+    )

@@ -159,7 +159,7 @@ def roll_back_loads(lake: Lake, since: datetime, on_step: StepListener | None =
     with open_run(lake.runs, f"roll-back-to-{as_utc(since):%Y%m%dT%H%M%S.%f}", on_step=on_step) as run:
         if not run.resumed:
             ledger = lake.ledger.read()
-            recent = ledger.where(F.col("processed_at") >= time_literal(since))
+            recent = ingest.seen_files(ledger.where(F.col("processed_at") >= time_literal(since)))
             files = run.keep_findings(_stored_per_file(lake, ledger=ledger).join(recent, "file_name", "left_semi"))
             _stage_removal(run, lake, files.select("file_name"), lake.quarantine, lake.signed_ledger)
         if run.has_staged(lake.ledger.name):

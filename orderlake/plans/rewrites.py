@@ -44,6 +44,6 @@ def stage_merge(run: Run, table: Table, changes: DataFrame, key: str, choose: Ca
 
     A change may move a row to another partition, so the key column is searched for those that rows leave.
     """
-    changes, stored = run.stage("changes", changes), table.read()
+    changes, stored = run.stage("changes", choose(changes)), table.read()
     if partitions := table.partitions_of(stored.join(changes, key, "left_semi").unionByName(changes)):
         run.stage_rewrite(table, choose(table.within(stored, partitions).unionByName(changes)), partitions)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_utc, time_literal
+from orderlake.operators.skew import subtract_evenly
 from orderlake.sources.scratch import ScratchFolder, write_and_read
 from orderlake.sources.storage import STRICT_READ, Location, small_file_packing
 from orderlake.sources.table import Table
@@ -132,7 +133,8 @@ class Run:
             begun = self._folder / f"{name}.begun"
             missing = rows.select(table.schema.names)
             if self.resumed and begun.exists():
-                missing = missing.exceptAll(table.read().where(F.col(stamp) == time_literal(self.time)))
+                stored = table.read().where(F.col(stamp) == time_literal(self.time))
+                missing = missing if stored.isEmpty() else subtract_evenly(missing, stored)
             begun.write_text()
             table.append(missing)
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.csv_text import is_blank_line, parsed_numbers
 from orderlake.functions.dates import utc_time_of
-from orderlake.operators.ingest import with_file_name
+from orderlake.operators.ingest import seen_files, with_file_name
 from orderlake.operators.skew import lookup
 from orderlake.schemas import RECORD_FIELDS
 from orderlake.sources.scratch import materialize
@@ -62,7 +62,7 @@ class Landing:
 
     def new_records(self, ledger: DataFrame) -> DataFrame:
         """The records of the uploads whose name is not in ``ledger``. Loaded files are not opened."""
-        return self._read_matching(self._records, ledger.select("file_name"), "left_anti")
+        return self._read_matching(self._records, seen_files(ledger), "left_anti")
 
     def records_of(self, uploads: DataFrame) -> DataFrame:
         """The records of the ``uploads``, which are named by ``file_name`` or ``source_file_path``."""

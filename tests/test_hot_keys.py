@@ -23,6 +23,8 @@ from orderlake import schemas
 from orderlake.functions.dates import time_literal
 from orderlake.functions.orders import ORDER_STATUSES
 from orderlake.operators import ingest
+from orderlake.operators.load_audits import batch_sequence_gaps
+from orderlake.operators.skew import subtract_evenly
 from orderlake.queries import named_queries
 from orderlake.queries.estimates import HOLDOUT_START
 from orderlake.session import build_session, concurrently
@@ -52,8 +54,14 @@ silver_all_records unprocessed_rows silver_partitioned_append late_rows_restatem
 file_reconciliation sales_cube top_customers_by_region landing_column_profile malformed_csv_lines realigned_csv_records
 unresolved_rejects repeated_order_ids redelivered_files overlapping_file_groups current_orders_upsert
 order_status_history net_daily_sales replaced_file_reload cancellation_risk customer_segments unusual_file_alerts
-stream_drop_redelivered stream_current_orders
+new_file_discovery last_load_rollback stream_drop_redelivered stream_current_orders
 """.split()
+OPERATORS = {
+    # The operator's blocks of a million numbers are scaled down like Spark's thresholds.
+    "batch_sequence_gaps": lambda tables: batch_sequence_gaps(tables.ledger(), block_bits=10),
+    "subtract_evenly": lambda tables: subtract_evenly(tables.silver(), tables.silver().where("quantity = 2")),
+    "gather_by_order": lambda tables: tables.silver().repartition("order_id"),
+}
 
 
 def write_hot_snapshot(spark: SparkSession, folder: Path) -> None:
@@ -85,10 +93,10 @@ def write_hot_snapshot(spark: SparkSession, folder: Path) -> None:
     tables = {
         "listing": landed.select(path).distinct().withColumns(listed),
         "lines": landed.select(path, "line_no", too_long.alias("line_text")),
-        "landed": landed.drop("line_no"),
+        "landed": landed.union(landed.withColumn("source_file_path", F.concat(path, F.lit("-new")))).drop("line_no"),
         "silver": ingest.silver_rows(checked, MONDAY),
         "quarantine": ingest.quarantine_rows(checked.withColumn("error_reason", F.lit("made up")), TUESDAY),
-        "ledger": ingest.ledger_entries(checked, TUESDAY),
+        "ledger": ingest.ledger_entries(checked.withColumn("batch_id", F.concat(F.lit("B-"), "line_no")), TUESDAY),
     }
     for part, rows in tables.items():
         rows.write.parquet(str(folder / EXPORTED_TABLES[part][0]))
@@ -100,7 +108,7 @@ def run_with_event_log(folder: Path) -> None:
     spark.sparkContext.setLogLevel("OFF")
     write_hot_snapshot(spark, folder)
     jobs = {name: partial(named_queries()[name], spark, str(folder)) for name in QUERIES}
-    jobs["gathered by order"] = lambda: open_snapshot(spark, str(folder)).silver().repartition("order_id")
+    jobs |= {name: partial(operator, open_snapshot(spark, str(folder))) for name, operator in OPERATORS.items()}
 
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty("tested", name)
@@ -129,9 +137,9 @@ def busiest_task(tmp_path_factory) -> Counter[str]:
 
 
 def test_a_plain_shuffle_by_key_would_be_noticed(busiest_task):
-    assert busiest_task["gathered by order"] >= ROWS // 3 > MOST_ROWS_PER_TASK
+    assert busiest_task["gather_by_order"] >= ROWS // 3 > MOST_ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*QUERIES, "batch_sequence_gaps", "subtract_evenly"])
 def test_no_task_gets_a_hot_key_whole(busiest_task, query):
     assert 0 < busiest_task[query] <= MOST_ROWS_PER_TASK

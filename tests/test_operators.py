@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas
@@ -16,6 +17,7 @@ from orderlake.operators import layouts
 from orderlake.operators.components import component_roots
 from orderlake.operators.load_audits import batch_sequence_gaps, run_history
 from orderlake.operators.order_versions import status_history
+from orderlake.operators.skew import subtract_evenly
 from orderlake.operators.spellings import spelling_variants
 from orderlake.operators.summaries import summarize
 from orderlake.sources.landing import HEADER
@@ -39,6 +41,14 @@ def test_fingerprints_agree_exactly_where_grouping_does(spark):
     assert rows.select(fingerprint("a", "b", "x")).distinct().count() == rows.distinct().count() == 5 * 5 * 4
 
 
+def test_subtracting_takes_away_copy_for_copy_and_spreads_what_is_left(spark):
+    hot, odd, gone = sale(), sale(region=None, unit_price=math.nan), sale(order_id="A2")
+    rows = silver_frame(spark, [hot] * 1000 + [odd] * 3 + [gone])
+    left = subtract_evenly(rows, silver_frame(spark, [hot] * 7 + [odd, gone, gone, sale(order_id="A3")]))
+    assert_same_rows(left, silver_frame(spark, [hot] * 993 + [odd] * 2))
+    assert left.select(F.spark_partition_id()).distinct().count() >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_status_periods_join_up_across_days(spark):
     chance, rows, expected = random.Random(4), [], []
     for order_id in map(str, range(40)):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from orderlake.queries import (
+    Query,
     audits,
     common,
     estimates,
@@ -21,7 +24,6 @@ from orderlake.queries import (
     silver,
     streams,
 )
-from orderlake.session import concurrently
 from tests.compare import assert_matches_sql
 
 SQL_OF = {
@@ -137,17 +139,28 @@ def test_only_estimates_have_no_sql():
     assert {query.__module__ for query in named_queries().values() if query not in SQL_OF} == {estimates.__name__}
 
 
-@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, small_snapshot, awkward_snapshot, empty_snapshot):
-    def check(snapshot: str, settings: dict) -> None:
-        session = spark.newSession()
-        for key, value in settings.items():
-            session.conf.set(key, value)
-        result = query(session, snapshot)
-        if open_column := OPEN_COLUMN.get(query):
-            assert result.where(result[open_column].isNull()).isEmpty()
-            result = result.drop(open_column)
-        assert_matches_sql(result, SQL_OF[query], snapshot)
+def compare(spark: SparkSession, query: Query, snapshot: str, settings: dict) -> None:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = query(session, snapshot)
+    if open_column := OPEN_COLUMN.get(query):
+        assert result.where(result[open_column].isNull()).isEmpty()
+        result = result.drop(open_column)
+    assert_matches_sql(result, SQL_OF[query], snapshot)
+
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_snapshot, awkward_snapshot, empty_snapshot) -> Iterator[dict]:
+    """The selected queries' comparisons, started side by side, since each alone would leave most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(small_snapshot, {}), (awkward_snapshot, UNFRIENDLY_SETTINGS), (empty_snapshot, {})]
-    concurrently(spark, [partial(check, *case) for case in cases])
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {query: [pool.submit(compare, spark, query, *case) for case in cases] for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()
