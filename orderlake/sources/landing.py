@@ -6,7 +6,7 @@ subfolders are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +17,10 @@ from orderlake.functions.csv_text import is_blank_line, parsed_numbers
 from orderlake.functions.dates import utc_time_of
 from orderlake.operators.ingest import seen_files, with_file_name
 from orderlake.operators.skew import lookup
-from orderlake.schemas import RECORD_FIELDS
+from orderlake.schemas import LANDING_ORDERS, RECORD_FIELDS
 from orderlake.sources.scratch import materialize
 from orderlake.sources.storage import STRICT_READ, Location, batched_listing
+from orderlake.sources.table import empty_frame
 from orderlake.sources.uploads import FOLDER_PREFIX, LINES_PER_PART, with_upload_path, write_uploads
 
 HEADER = ",".join(RECORD_FIELDS)
@@ -33,7 +34,7 @@ _AS_TEXT = {"format": "text", "lineSep": "\n"}
 _READ_OPTIONS = {"recursiveFileLookup": "true", **STRICT_READ}
 
 # Some of the folder's stored files, or None for all of them.
-_Files = Sequence[Location] | None
+_Files = list[Location] | None
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,8 @@ class Landing:
         return self._scan(None, format="binaryFile").drop("content")
 
     def _records(self, files: _Files) -> DataFrame:
+        if files == []:
+            return with_file_name(empty_frame(self.spark, LANDING_ORDERS))
         return self._scan(files, **_AS_CSV).withColumns(parsed_numbers())
 
     def _text(self, files: _Files) -> DataFrame:

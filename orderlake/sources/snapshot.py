@@ -84,6 +84,8 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
             quarantine=lake.quarantine.read,
             ledger=lake.ledger.read,
         )
+    if not lake.root.exists():
+        raise FileNotFoundError(f"{folder} is neither a lake nor an export")
 
     def exported(part: str) -> DataFrame:
         name, schema = EXPORTED_TABLES[part]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.operators.unions import union_all
 from orderlake.session import session_defaults
 from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location, batched_listing
 
@@ -58,7 +59,10 @@ class Table:
         if not self.exists():
             return empty_frame(self.spark, fields)
         with batched_listing(self.spark):
-            return self.spark.read.load(self.location.literal_path, "binaryFile").to(fields)
+            files = self.spark.read.load(self.location.literal_path, "binaryFile")
+        # Without files there is no partition column to discover.
+        files = union_all([files, empty_frame(self.spark, fields)])
+        return files.select([F.col(field.name).cast(field.dataType) for field in fields])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values among ``rows``, as text. They are dates, so the calendar bounds the list."""

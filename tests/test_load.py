@@ -102,6 +102,15 @@ def test_silver_is_partitioned_by_date_and_every_batch_is_recorded(cleanly_loade
     assert not list(Path(cleanly_loaded.runs.path).rglob("*.parquet"))
 
 
+def test_a_lake_can_lie_on_another_hadoop_file_system(spark, tmp_path, cleanly_loaded):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    upload_mixed_files(Lake(spark, str(tmp_path / "lake")))
+    lake = Lake(spark, "viewfs://shop/data/lake")
+    load_new_files(lake, MONDAY)
+    assert load_new_files(lake, TUESDAY) == []
+    assert_same_lakes(lake, cleanly_loaded)
+
+
 def test_nothing_is_written_for_replaced_empty_or_header_only_files(lake):
     upload(lake, "a.csv", line())
     load_new_files(lake, MONDAY)

@@ -166,6 +166,11 @@ def test_compaction_merges_only_fragmented_dates(lake, fragmented):
     assert_changes_nothing(lake, partial(compact_silver, lake))
 
 
+def test_a_silver_table_without_files_has_nothing_to_compact(spark, lake):
+    lake.silver.append(silver_frame(spark, []))
+    assert compact_silver(lake).isEmpty()
+
+
 def test_compaction_restores_a_date_whose_old_files_were_gone_when_it_died(lake, fragmented, monkeypatch):
     overwrite = Table.overwrite_partitions
 
