@@ -67,3 +67,20 @@ def price_limits(silver: DataFrame, deviations: float = CLIP_DEVIATIONS) -> Data
         high,
         F.exp(center).alias("typical_price"),
     )
+
+
+def price_outliers(silver: DataFrame, limits: DataFrame) -> DataFrame:
+    """The rows whose price lies outside their category's ``limits``.
+
+    If moving the decimal point toward the typical price brings it within them, that gives the ``likely_price``
+    and the ``overstated_sales``, which are negative for a price that was too low. Otherwise both are null.
+    """
+    price, low, high = F.col("unit_price"), F.col("low_price"), F.col("high_price")
+    shifted = price * F.pow(10, F.round(F.log10("typical_price") - F.log10(price)))
+    return (
+        lookup(silver.where((price > 0) & is_finite(price)), limits, _CATEGORY)
+        .where(~price.between(low, high))
+        .withColumn("likely_price", F.when(shifted.between(low, high), shifted))
+        .select("order_id", "source_file", _CATEGORY, "quantity", price, "likely_price")
+        .withColumn("overstated_sales", F.col("quantity") * (price - F.col("likely_price")))
+    )

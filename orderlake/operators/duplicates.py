@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.fingerprints import FINGERPRINT, fingerprint
 from orderlake.operators.components import component_roots
+from orderlake.operators.order_versions import with_update_time
 from orderlake.operators.skew import lookup
 from orderlake.schemas import RECORD_FIELDS
 from orderlake.sources.scratch import materialize
@@ -38,6 +39,23 @@ def repeated_orders(silver: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_versions(silver: DataFrame) -> DataFrame:
+    """The times at which an order has several different versions, so that only a tie-break says which holds."""
+    content = [name for name in VERSION_FIELDS if name != "last_updated_at"]
+    return (
+        with_update_time(silver)
+        .groupBy("order_id", "updated_at", *fingerprint(*content))
+        .agg(F.min("total_amount").alias("least"), F.max("total_amount").alias("greatest"))
+        .groupBy("order_id", "updated_at")
+        .agg(
+            F.count("updated_at").alias("version_count"),
+            F.min("least").alias("least_amount"),
+            F.max("greatest").alias("greatest_amount"),
+        )
+        .where(F.col("version_count") > 1)
+    )
+
+
 def superseded_loads(silver: DataFrame) -> DataFrame:
     """Every load of a file but its latest, with its rows, its sales and the latest's ``kept_processed_at``.
 

@@ -1,10 +1,17 @@
-"""How late records arrive, and what they do to days that were already published."""
+"""How late records arrive, what they do to days that were already published, and where they seem to be missing."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A day is compared with the same weekday in this many weeks before it.
+COMPARED_WEEKS = 4
+# Below this many orders on a usual day, chance alone often halves the count.
+LEAST_USUAL_ORDERS = 20
+
 
 def late_arrival_profile(silver: DataFrame) -> DataFrame:
     """Rows, sales and the cumulative share of rows per number of days from order date to load.
@@ -50,3 +57,28 @@ def sales_revisions(silver: DataFrame) -> DataFrame:
         .withColumn("total_sales", F.sum("added_sales").over(so_far))
         .withColumn("share_of_orders", F.col("total_orders") / F.sum("added_orders").over(whole_date))
     )
+
+
+def last_load_day(silver: DataFrame) -> date | None:
+    """The day on which silver was last written, or None if it is empty."""
+    return silver.agg(F.max("etl_processed_at").cast("date")).first()[0]
+
+
+def thin_days(silver: DataFrame, until: date | None, least_usual: int = LEAST_USUAL_ORDERS) -> DataFrame:
+    """The days up to ``until`` on which a region has under half its ``usual_orders``: a sign of a lost delivery.
+
+    The usual count is the median of the same weekday in the weeks before. Each day's count is passed forward
+    to the days that it is compared with, so a day without any row is found too.
+    """
+    weeks, orders, usual = F.col("weeks_later"), F.col("count"), F.col("usual_orders")
+    counts = [F.sum(F.when(weeks == week, orders).otherwise(0)) for week in range(COMPARED_WEEKS + 1)]
+    earlier = F.sort_array(F.array(*counts[1:]))
+    median = (earlier[(COMPARED_WEEKS - 1) // 2] + earlier[COMPARED_WEEKS // 2]) / 2
+    return (
+        silver.groupBy("region", "order_date")
+        .count()
+        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS))))
+        .groupBy("region", F.date_add("order_date", 7 * weeks).alias("order_date"))
+        .agg(counts[0].alias("total_orders"), median.alias("usual_orders"))
+        .where((F.col("order_date") <= F.lit(until)) & (usual >= least_usual) & (2 * F.col("total_orders") < usual))
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_update_time
-from orderlake.functions.orders import CANCELLED, ORDER_STATUSES, status_of_rank, status_rank
+from orderlake.functions.orders import CANCELLED, ORDER_STATUSES, PENDING, status_of_rank, status_rank
 from orderlake.schemas import CURRENT_ORDERS
 
 
@@ -63,6 +65,18 @@ def net_daily_sales(silver: DataFrame) -> DataFrame:
     return gross.join(net, "order_date", "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in figures})
 
 
+def open_backlog(current: DataFrame, today: date | None) -> DataFrame:
+    """Per region and whole weeks since the order date, the ``latest_versions`` that are still pending.
+
+    Old ones usually mean that the update which closed them was rejected or never sent.
+    """
+    return (
+        current.where(F.col("order_status") == PENDING)
+        .groupBy("region", F.floor(F.datediff(F.lit(today), "order_date") / 7).alias("weeks_open"))
+        .agg(F.count("*").alias("open_orders"), F.sum("total_amount").alias("open_sales"))
+    )
+
+
 def status_history(silver: DataFrame) -> DataFrame:
     """The periods during which each order held one status, with the status that it held before.
 

@@ -221,3 +221,22 @@ WINDOW that_day AS (PARTITION BY order_date, loaded_on), so_far AS (PARTITION BY
 def daily_sales_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each date's orders and sales as they stood after every day of loading, to explain a figure that has moved."""
     return lateness.sales_revisions(open_snapshot(spark, sf_dir).silver())
+
+
+THIN_DAYS_SQL = """
+WITH days AS (SELECT region, order_date, count(*) AS orders FROM silver_orders GROUP BY ALL),
+compared AS (SELECT DISTINCT region, order_date + 7 * week::INTEGER AS order_date FROM days, range(1, 5) weeks (week))
+SELECT compared.region, compared.order_date, coalesce(max(orders) FILTER (week = 0), 0) AS total_orders,
+    median(coalesce(orders, 0)) FILTER (week > 0) AS usual_orders
+FROM compared JOIN range(5) weeks (week) ON true
+LEFT JOIN days ON days.region IS NOT DISTINCT FROM compared.region
+    AND days.order_date = compared.order_date - 7 * week::INTEGER
+WHERE compared.order_date <= (SELECT max(etl_processed_at)::DATE FROM silver_orders)
+GROUP BY ALL HAVING usual_orders >= 20 AND total_orders < usual_orders / 2
+"""
+
+
+def thin_sales_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days on which a region has far fewer orders than usual, or none, so that a delivery may be missing."""
+    silver = open_snapshot(spark, sf_dir).silver()
+    return lateness.thin_days(silver, lateness.last_load_day(silver))

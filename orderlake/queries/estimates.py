@@ -35,6 +35,12 @@ def price_outlier_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return price_limits.price_limits(open_snapshot(spark, sf_dir).silver())
 
 
+def price_outlier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows outside their category's price range, with the price that was probably meant."""
+    silver = open_snapshot(spark, sf_dir).silver()
+    return price_limits.price_outliers(silver, price_limits.price_limits(silver))
+
+
 def daily_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two weeks of forecast orders and sales per region, beside what happened."""
     return forecast.daily_forecast(open_snapshot(spark, sf_dir).silver(), HOLDOUT_START)

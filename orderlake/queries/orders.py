@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import duplicates, order_versions
+from orderlake.operators import duplicates, lateness, order_versions
 from orderlake.plans.gold import build_current_orders, merge_current_orders
 from orderlake.queries.common import NEW_SILVER_ROWS_SQL, RECORD_FIELDS_SQL, STATUS_RANK_SQL, UPDATE_TIME_SQL
 from orderlake.queries.records import silver_projection
@@ -59,10 +59,11 @@ def overlapping_file_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicates.overlapping_file_groups(open_snapshot(spark, sf_dir).silver())
 
 
-CURRENT_ORDERS_SQL = f"""
+def _latest_versions_sql(silver: str) -> str:
+    return f"""
 SELECT order_id, {UPDATE_TIME_SQL} AS updated_at, order_status, customer_id, order_date, product_category, region,
     quantity, unit_price, total_amount
-FROM (FROM silver_orders UNION ALL FROM ({NEW_SILVER_ROWS_SQL}))
+FROM ({silver})
 QUALIFY 1 = row_number() OVER (
     PARTITION BY order_id ORDER BY updated_at DESC, {STATUS_RANK_SQL} DESC, order_status DESC, customer_id DESC,
         order_date DESC, product_category DESC, region DESC, quantity DESC, unit_price DESC, total_amount DESC
@@ -70,6 +71,9 @@ QUALIFY 1 = row_number() OVER (
 """
 
 
+CURRENT_ORDERS_SQL = _latest_versions_sql(f"FROM silver_orders UNION ALL FROM ({NEW_SILVER_ROWS_SQL})")
+
+
 def current_orders_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store one current row per order in silver, merge the accepted new records in, and return the table."""
     lake = scratch_lake(spark)
@@ -116,3 +120,31 @@ FROM (
 def net_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily summary beside sales that count each order once, in its latest state, without cancellations."""
     return order_versions.net_daily_sales(open_snapshot(spark, sf_dir).silver())
+
+
+OPEN_BACKLOG_SQL = f"""
+SELECT region, floor(((SELECT max(etl_processed_at)::DATE FROM silver_orders) - order_date) / 7)::BIGINT AS weeks_open,
+    count(*) AS open_orders, sum(total_amount) AS open_sales
+FROM ({_latest_versions_sql("FROM silver_orders")}) WHERE order_status = 'Pending' GROUP BY region, weeks_open
+"""
+
+
+def open_order_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders that were still pending at the last load, by region and age in weeks."""
+    silver = open_snapshot(spark, sf_dir).silver()
+    current = order_versions.latest_versions(order_versions.order_versions(silver))
+    return order_versions.open_backlog(current, lateness.last_load_day(silver))
+
+
+CONFLICTING_VERSIONS_SQL = f"""
+SELECT order_id, {UPDATE_TIME_SQL} AS updated_at,
+    count(DISTINCT (customer_id, order_date, product_category, region, quantity, unit_price, order_status))
+        AS version_count,
+    min(total_amount) AS least_amount, max(total_amount) AS greatest_amount
+FROM silver_orders WHERE updated_at IS NOT NULL GROUP BY ALL HAVING version_count > 1
+"""
+
+
+def conflicting_order_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders that were sent with different content for one and the same update time."""
+    return duplicates.conflicting_versions(open_snapshot(spark, sf_dir).silver())

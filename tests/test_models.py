@@ -16,7 +16,7 @@ from orderlake import schemas
 from orderlake.models.cancellation import fit_cancellation_model
 from orderlake.models.file_anomalies import file_alerts
 from orderlake.models.forecast import daily_forecast
-from orderlake.models.price_limits import price_limits
+from orderlake.models.price_limits import price_limits, price_outliers
 from orderlake.models.segments import MEASURES, customer_segments
 from orderlake.queries import estimates
 from tests.builders import column, frame, record, records_frame, sale, silver_frame
@@ -60,6 +60,13 @@ def test_price_limits_equal_brute_force_on_a_large_table(spark, large_snapshot):
     assert_same_rows(estimates.price_outlier_limits(spark, large_snapshot), clipped_by_brute_force(priced))
 
 
+def test_a_slipped_decimal_point_is_told_from_other_outliers(spark):
+    prices = [*[18.0, 20.0, 22.0] * 30, 2000.0, 2000.0, 0.19, 50.0, 0.0, math.nan]
+    silver = silver_frame(spark, [sale(product_category=None, unit_price=price) for price in prices])
+    outliers = price_outliers(silver, price_limits(silver)).select("unit_price", "likely_price", "overstated_sales")
+    assert_same_rows(outliers, [*[(2000.0, 20.0, 3960.0)] * 2, (0.19, 19.0, -37.62), (50.0, None, None)])
+
+
 def test_the_forecast_follows_the_week_and_ignores_spikes_and_the_future(spark):
     def usual_orders(day: date) -> int:
         return 6 if day.weekday() >= 5 else 2

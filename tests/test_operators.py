@@ -15,6 +15,7 @@ from orderlake.functions.fingerprints import fingerprint
 from orderlake.functions.orders import ORDER_STATUSES
 from orderlake.operators import layouts
 from orderlake.operators.components import component_roots
+from orderlake.operators.lateness import thin_days
 from orderlake.operators.load_audits import batch_sequence_gaps, run_history
 from orderlake.operators.order_versions import status_history
 from orderlake.operators.skew import subtract_evenly
@@ -82,6 +83,19 @@ def test_writes_minutes_apart_are_one_run(spark):
     assert runs == [(at(0), at(18), 2, 1, 1, False), (at(40), at(40), 1, 0, 0, True)]
 
 
+def test_thin_and_missing_days_are_found_and_a_promotion_does_not_make_the_next_week_thin(spark):
+    mondays = [MONDAY.date() + timedelta(weeks=week) for week in range(9)]
+    orders = {None: [30, 30, 30, 300, 30, 0, 30, 14, 15], "Small": [5, 5, 5, 5, 0, 5, 5, 5, 5]}
+    rows = [
+        sale(region=region, order_date=day)
+        for region, counts in orders.items()
+        for day, count in zip(mondays, counts)
+        for _ in range(count)
+    ]
+    thin = thin_days(silver_frame(spark, rows), until=mondays[-1])
+    assert_same_rows(thin, [(None, mondays[5], 0, 30.0), (None, mondays[7], 14, 30.0)])
+
+
 def test_spellings_differ_by_case_spaces_and_unicode_form_but_not_by_accents(spark):
     usual = "Caf\xe9 Bar"
     variants = ["CAF\xc9 BAR", " Caf\xe9  Bar ", "Cafe\N{COMBINING ACUTE ACCENT} Bar"]

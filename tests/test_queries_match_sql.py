@@ -89,6 +89,7 @@ SQL_OF = {
     audits.late_arrival_profile: audits.ARRIVAL_LAGS_SQL,
     audits.late_rows_restatement: audits.RESTATED_DAYS_SQL,
     audits.daily_sales_revisions: audits.SALES_REVISIONS_SQL,
+    audits.thin_sales_days: audits.THIN_DAYS_SQL,
     audits.load_run_history: audits.RUN_HISTORY_SQL,
     sales.daily_recomputed: sales.DAILY_SALES_SQL,
     sales.region_recomputed: sales.REGION_SALES_SQL,
@@ -114,6 +115,8 @@ SQL_OF = {
     orders.current_orders_upsert: orders.CURRENT_ORDERS_SQL,
     orders.order_status_history: orders.STATUS_HISTORY_SQL,
     orders.net_daily_sales: orders.NET_DAILY_SALES_SQL,
+    orders.open_order_backlog: orders.OPEN_BACKLOG_SQL,
+    orders.conflicting_order_versions: orders.CONFLICTING_VERSIONS_SQL,
     repairs.quarantine_replay: repairs.RECOVERED_ROWS_SQL,
     repairs.interrupted_run_repair: repairs.REPAIRED_FILES_SQL,
     repairs.replaced_file_reload: repairs.REPLACED_FILES_SQL,
