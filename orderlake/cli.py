@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import time_literal
 from orderlake.operators.ingest import reject_preview
 from orderlake.plans import audit, compaction, gold, repairs
+from orderlake.plans.lease import OverlappingRunError
 from orderlake.plans.load import load_new_files
-from orderlake.plans.runs import OverlappingRunError, UnfinishedRunError, unfinished_run
+from orderlake.plans.runs import UnfinishedRunError, unfinished_run
 from orderlake.queries import named_queries
 from orderlake.session import build_session
 from orderlake.sources.catalog import register_tables, register_views
@@ -60,6 +61,7 @@ Command = Callable[[argparse.Namespace], int | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderlake").setLevel(logging.INFO)

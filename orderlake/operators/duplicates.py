@@ -56,14 +56,16 @@ def conflicting_versions(silver: DataFrame) -> DataFrame:
     )
 
 
-def superseded_loads(silver: DataFrame) -> DataFrame:
+def superseded_loads(silver: DataFrame, replays: DataFrame) -> DataFrame:
     """Every load of a file but its latest, with its rows, its sales and the latest's ``kept_processed_at``.
 
-    The window sees one row for each run that stored the file.
+    Rows stamped with an ``etl_processed_at`` in ``replays`` only add to an earlier load, and are left out. The
+    window sees one row for each run that stored the file.
     """
     return (
         silver.groupBy("source_file", "etl_processed_at")
         .agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("total_sales"))
+        .transform(lookup, replays, "etl_processed_at", how="left_anti")
         .withColumn("kept_processed_at", F.max("etl_processed_at").over(Window.partitionBy("source_file")))
         .where(F.col("etl_processed_at") < F.col("kept_processed_at"))
     )

@@ -73,6 +73,7 @@ def ledger_history(ledger: DataFrame) -> DataFrame:
 
 
 def processed_file_count(ledger: DataFrame) -> DataFrame:
+    """The number of recorded files. One with several entries counts once."""
     return ledger.agg(F.count_distinct("file_name").alias("total_processed_files"))
 
 

@@ -24,6 +24,7 @@ def detail(silver: DataFrame) -> DataFrame:
 
 
 def record_count(silver: DataFrame) -> DataFrame:
+    """The number of rows, repeats included."""
     return silver.agg(F.count("*").alias("total_silver_records"))
 
 

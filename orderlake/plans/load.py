@@ -50,7 +50,7 @@ def load_new_files(
     ones are not opened. The ledger is written last.
 
     The summaries are rebuilt from all of silver. With ``merge_summaries`` the new rows are added to the
-    stored summaries instead, which saves that scan but trusts them to be current.
+    stored summaries instead, if there are any. That saves the scan but trusts them to be current.
     """
     with open_run(lake.runs, "load", run_time, on_step=on_step) as run:
         if not run.resumed:
@@ -59,7 +59,7 @@ def load_new_files(
                 log.info("no new records in %s", lake.landing.location.path)
                 return []
             checked = run.stage(CHECKED, ingest.check(records, rules))
-            if merge_summaries:
+            if merge_summaries and all(table.exists() for table in lake.summaries.values()):
                 stage_summary_merge(run, lake, ingest.silver_rows(checked, run.time))
         report = publish_load(run, lake)
     return [report, *load_new_files(lake, run_time, rules, merge_summaries, on_step)] if run.resumed else [report]

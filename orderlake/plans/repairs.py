@@ -46,6 +46,7 @@ def replay_quarantine(
             if not run.keep_findings(ingest.silver_rows(rechecked, run.time)).isEmpty():
                 run.stage_rewrite(lake.quarantine, still_rejected(rechecked))
         if run.has_staged(lake.quarantine.name):
+            run.append(lake.replays, run.findings().select("etl_processed_at").distinct())
             run.append(lake.silver, run.findings())
             run.rewrite(lake.quarantine)
             publish_summaries(run, lake)
@@ -55,11 +56,13 @@ def replay_quarantine(
 def remove_double_loads(lake: Lake, on_step: StepListener | None = None) -> DataFrame:
     """Keep only the latest load of each file that reached silver more than once.
 
+    Rows that ``replay_quarantine`` added later are not a load, and stay.
+
     Returns one row per such file, with what was removed and what silver holds of it now.
     """
     with open_run(lake.runs, "remove-double-loads", on_step=on_step) as run:
         if not run.resumed:
-            loads = run.keep_findings(superseded_loads(lake.silver.read()))
+            loads = run.keep_findings(superseded_loads(lake.silver.read(), lake.replays.read()))
             stage_delete(run, lake.silver, loads.select("source_file", "etl_processed_at"))
         if run.has_staged(lake.silver.name):
             run.rewrite(lake.silver)

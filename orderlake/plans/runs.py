@@ -6,8 +6,7 @@ itself as the lake's latest run and *publishes*, one step at a time, leaving a m
 same job starts again before the run has finished, it takes the run up at the first step without a marker,
 from the staged rows and with the original run time.
 
-A lake takes one writing job at a time. There is no lock, which a crash would leave behind, but a run stops
-before its next step if another has begun to publish since it started. Readers can see a half-published run.
+A lake takes one writing job at a time; see ``lease``. Readers can see a run that is half published.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_utc, time_literal
 from orderlake.operators.skew import subtract_evenly
+from orderlake.plans.lease import Lease
 from orderlake.sources.scratch import ScratchFolder, write_and_read
 from orderlake.sources.storage import STRICT_READ, Location, small_file_packing
 from orderlake.sources.table import Table
@@ -36,7 +36,6 @@ log = logging.getLogger(__name__)
 StepListener = Callable[[str], None]
 
 _LATEST = "latest.json"
-_WRITER = "writer"
 _FINISHED = "finished"
 _FINDINGS = "findings"
 
@@ -45,10 +44,6 @@ class UnfinishedRunError(RuntimeError):
     """Another run stopped while it was publishing. Its job has to be started again first."""
 
 
-class OverlappingRunError(RuntimeError):
-    """Another job wrote to the lake during this run, so what this run has worked out may no longer hold."""
-
-
 @dataclass
 class RunRecord:
     """What a restart needs to know of a run."""
@@ -66,7 +61,9 @@ class RunRecord:
 class Run:
     """One execution of a job. Get one from ``open_run``."""
 
-    def __init__(self, runs: Location, record: RunRecord, resumed: bool, on_step: StepListener | None) -> None:
+    def __init__(
+        self, runs: Location, record: RunRecord, resumed: bool, lease: Lease, on_step: StepListener | None
+    ) -> None:
         self.time = datetime.fromisoformat(record.run_time)
         self.resumed = resumed
         self._runs = runs
@@ -74,8 +71,7 @@ class Run:
         self._record = record
         self._on_step = on_step
         self._publishing = resumed
-        self._last_writer = _text_of(runs / _WRITER)
-        self._signature = uuid.uuid4().hex
+        self._lease = lease
         self._own_staging: list[ScratchFolder] = []
         self._frames: dict[str, DataFrame] = {}
 
@@ -111,7 +107,7 @@ class Run:
         done = self._folder / f"{name}.done"
         if self.resumed and done.exists():
             return
-        self._claim_lake()
+        self._lease.claim()
         if not self._publishing:
             self._publishing = True
             (self._runs / _LATEST).write_text(json.dumps(asdict(self._record)))
@@ -156,14 +152,6 @@ class Run:
 
         self.step(f"rewrite_{table.name}", overwrite)
 
-    def _claim_lake(self) -> None:
-        writer = self._runs / _WRITER
-        if _text_of(writer) != self._last_writer:
-            raise OverlappingRunError(f"another job wrote to the lake during run {self._record.run_id}; start it again")
-        if self._last_writer != self._signature:
-            writer.write_text(self._signature)
-            self._last_writer = self._signature
-
     def _store(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
         if self._publishing:
             raise RuntimeError(f"{name} must be staged before the run's first step")
@@ -182,17 +170,13 @@ class Run:
             log.warning("finished an interrupted run; its staged rows in %s are no longer needed", self._folder.path)
 
 
-def _text_of(file: Location) -> str:
-    return file.read_text() if file.exists() else ""
-
-
 def _edition_file(runs: Location, table: Table) -> Location:
     return runs / f"{table.name}.edition"
 
 
 def edition_of(runs: Location, table: Table) -> str:
     """A name that stays the same while the table is only appended to, and changes when a run rewrites it."""
-    return _text_of(_edition_file(runs, table)) or "first"
+    return _edition_file(runs, table).text_or_empty() or "first"
 
 
 def _keyed_id(job: str, key: str) -> str:
@@ -207,7 +191,7 @@ def has_finished(runs: Location, job: str, key: str) -> bool:
 def unfinished_run(runs: Location) -> RunRecord | None:
     """The run that has begun to publish and not finished, if there is one."""
     # The record is written before the first step, so an empty one belongs to a run that changed nothing.
-    text = _text_of(runs / _LATEST)
+    text = (runs / _LATEST).text_or_empty()
     record = RunRecord(**json.loads(text)) if text else None
     return record if record and not (runs / record.run_id / _FINISHED).exists() else None
 
@@ -225,7 +209,7 @@ def open_run(
     ``key`` names the input of a run that must be applied at most once; see ``has_finished``. A run that
     stages and publishes nothing leaves no trace.
     """
-    record = unfinished_run(runs)
+    lease, record = Lease(runs), unfinished_run(runs)
     resumed = record is not None
     if record is None:
         moment = as_utc(run_time or datetime.now(UTC))
@@ -233,12 +217,14 @@ def open_run(
         record = RunRecord(job, key, run_id, moment.isoformat())
     elif (record.job, record.key) != (job, key):
         raise UnfinishedRunError(f"run {record.run_id} is unfinished; start the job {record.job!r} again first")
+    else:
+        lease.make_sure_writer_is_gone()
 
-    run = Run(runs, record, resumed, on_step)
+    run = Run(runs, record, resumed, lease, on_step)
     succeeded = False
-    try:
-        with small_file_packing(runs.spark):
+    with closing(lease), small_file_packing(runs.spark):
+        try:
             yield run
-        succeeded = True
-    finally:
-        run._close(succeeded)
+            succeeded = True
+        finally:
+            run._close(succeeded)

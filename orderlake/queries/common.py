@@ -57,10 +57,12 @@ CSV_RECORDS_SQL = f"SELECT * EXCLUDE (file_path) FROM ({LANDED_CSV_SQL})"
 
 
 def unrecorded_sql(records: str) -> str:
+    """SQL for those of ``records`` whose file is not in the ledger."""
     return f"SELECT * FROM ({records}) WHERE file_name NOT IN (SELECT file_name FROM processed_files)"
 
 
 def checked_sql(records: str) -> str:
+    """SQL for ``records`` with their derived columns and ``error_reason``."""
     return f"""
 SELECT *, concat_ws('; ',
     if(coalesce(order_id, '') = '', 'order_id is null', NULL),
@@ -75,6 +77,7 @@ FROM (SELECT *, {ORDER_DATE_SQL} AS order_date_clean, quantity * unit_price AS t
 
 
 def silver_rows_sql(records: str) -> str:
+    """SQL for the silver rows that a load makes of ``records``."""
     return f"""
 SELECT order_id, customer_id, order_date_clean AS order_date, product_category, region, quantity, unit_price,
     total_amount, order_status, last_updated_at, batch_id, file_name AS source_file,
@@ -84,6 +87,7 @@ FROM ({checked_sql(records)}) WHERE error_reason = ''
 
 
 def summaries_sql(silver: str) -> str:
+    """SQL for the three summaries of ``silver``, stacked."""
     return f"""
 WITH sold AS ({silver})
 SELECT 'daily' AS summary, strftime(order_date, '%Y-%m-%d') AS group_value, count(*) AS total_orders,

@@ -63,6 +63,7 @@ QUARANTINE = T.StructType(
 LEDGER = _schema(file_name=_TEXT, batch_id=_TEXT, processed_at=_TIME, status=_TEXT)
 # A streaming load also signs its entries. Other writers leave the column out, and other readers do not see it.
 SIGNED_LEDGER = T.StructType([*LEDGER, *_schema(stream_id=_TEXT)])
+REPLAYS = _schema(etl_processed_at=_TIME)
 
 DAILY_SUMMARY = _schema(order_date=_DATE, total_orders=_LONG, total_quantity=_LONG, total_sales=_MONEY)
 REGION_SUMMARY = _schema(region=_TEXT, total_orders=_LONG, total_sales=_MONEY)

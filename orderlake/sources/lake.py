@@ -31,6 +31,7 @@ class Lake:
         }
 
         # Optional tables, which exist once the job that keeps them has run.
+        self.replays = self._table("control", "quarantine_replays", schemas.REPLAYS)
         self.current_orders = self._table("gold", "current_orders", schemas.CURRENT_ORDERS, "order_date")
         self.distinct_records = self._table("live", "distinct_records", schemas.DISTINCT_RECORDS, "micro_batch")
         self.order_statuses = self._table("live", "order_statuses", schemas.LIVE_STATUSES, "first_seen_on")

@@ -82,6 +82,14 @@ class Location:
         finally:
             stream.close()
 
+    def text_or_empty(self) -> str:
+        return self.read_text() if self.exists() else ""
+
+    def modified_at(self) -> int | None:
+        """Milliseconds since 1970 by the file system's clock, or None if there is no such file."""
+        files, path = self._resolve()
+        return files.getFileStatus(path).getModificationTime() if files.exists(path) else None
+
     def write_text(self, text: str = "") -> None:
         files, path = self._resolve()
         stream = files.create(path, True)

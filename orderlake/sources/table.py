@@ -27,6 +27,8 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
+    """A folder of Parquet files. ``name`` is what SQL and run records call it."""
+
     name: str
     location: Location
     schema: T.StructType

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from orderlake import Lake, LoadReport, key_figures, load_new_files, refresh_summaries, run_audit, schemas
 from orderlake.operators import load_audits
+from orderlake.plans import lease
 from orderlake.plans.gold import read_summaries
-from orderlake.plans.runs import OverlappingRunError, Run, UnfinishedRunError
+from orderlake.plans.lease import OverlappingRunError
+from orderlake.plans.runs import Run, UnfinishedRunError
 from orderlake.session import concurrently
 from orderlake.sources.table import Table
 from tests.builders import (
@@ -146,6 +148,13 @@ def test_any_split_of_files_into_runs_gives_the_same_summaries(spark, tmp_path_f
     assert_same_rows(lake.summaries["region"].read(), [("North", 2, 40.0), (None, 1, 20.0)])
 
 
+def test_summaries_that_do_not_exist_yet_are_built_and_not_merged_into(spark, lake):
+    lake.silver.append(silver_frame(spark, [sale(source_file="old.csv")]))
+    upload(lake, "a.csv", line())
+    load_new_files(lake, TUESDAY, merge_summaries=True)
+    assert_summaries_current(lake)
+
+
 def test_an_unreadable_ledger_fails_the_load_before_any_write(lake, configure):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     upload(lake, "a.csv", line())
@@ -226,8 +235,24 @@ def test_of_two_loads_that_overlap_only_one_stores_the_files(lake, cleanly_loade
     assert_same_lakes(lake, cleanly_loaded)
 
 
-def test_a_load_stops_once_another_has_taken_its_run_over(lake, cleanly_loaded):
-    with pytest.raises(OverlappingRunError):
+def test_a_load_does_not_take_over_a_run_that_is_still_writing(lake, cleanly_loaded, monkeypatch):
+    append = Table.append
+
+    def append_while_another_starts(table: Table, rows) -> None:
+        monkeypatch.setattr(Table, "append", append)
+        with pytest.raises(OverlappingRunError, match="still"):
+            load_new_files(lake, TUESDAY)
+        append(table, rows)
+
+    monkeypatch.setattr(lease, "HEARTBEAT_SECONDS", 0.1)
+    monkeypatch.setattr(Table, "append", append_while_another_starts)
+    load_new_files(upload_mixed_files(lake), MONDAY)
+    assert_same_lakes(lake, cleanly_loaded)
+
+
+def test_a_load_that_was_taken_for_dead_stops_when_it_wakes(lake, cleanly_loaded, monkeypatch):
+    monkeypatch.setattr(lease, "SILENCE_SECONDS", 0)
+    with pytest.raises(OverlappingRunError, match="while this one ran"):
         load_new_files(upload_mixed_files(lake), MONDAY, on_step=lambda _: load_new_files(lake, TUESDAY))
     assert_same_lakes(lake, cleanly_loaded)
 

@@ -86,6 +86,14 @@ def test_only_the_latest_load_of_a_file_stays_with_its_repeats(spark, lake):
     assert_changes_nothing(lake, job)
 
 
+def test_rows_recovered_from_quarantine_are_not_taken_for_a_second_load(lake):
+    upload(lake, "a.csv", line(), line(order_status="SHIPPED"))
+    load_new_files(lake, MONDAY)
+    repairs.replay_quarantine(lake, TUESDAY)
+    assert repairs.remove_double_loads(lake).isEmpty()
+    assert_same_rows(lake.silver.read().select("etl_processed_at"), [(MONDAY,), (TUESDAY,)])
+
+
 def test_unrecorded_files_are_reloaded_if_they_are_still_there(spark, lake):
     stored = [sale(source_file=name) for name in ("half.csv", "gone.csv", "fine.csv")]
     lake.silver.append(silver_frame(spark, stored))
