@@ -12,7 +12,7 @@ import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
+from orderlake.models.cancellation import cancellation_risks
+from orderlake.models.forecast import daily_forecast
 from orderlake.operators.ingest import reject_preview
 from orderlake.plans import audit, compaction, gold, repairs
 from orderlake.plans.lease import OverlappingRunError
@@ -41,6 +43,7 @@ REPAIRS = {
     "double-loads": repairs.remove_double_loads,
     "quarantine": repairs.replay_quarantine,
 }
+PREDICTIONS = {"sales": daily_forecast, "cancellations": cancellation_risks}
 # Streams over the records that arrive in the landing folder, and over the rows that are appended to silver.
 LANDING_STREAMS = {
     "load": ingest.start_load,
@@ -171,6 +174,11 @@ def _query(args: argparse.Namespace) -> None:
     _output(named_queries()[args.name](build_session(args.master), args.root), args)
 
 
+def _predict(args: argparse.Namespace) -> None:
+    """Forecast sales, or score cancellation risks, from a day on."""
+    _output(PREDICTIONS[args.subject](_lake(args).silver.read(), args.first_day), args)
+
+
 def _queries(args: argparse.Namespace) -> None:
     """List the names that the query command takes."""
     for name, query in named_queries().items():
@@ -242,5 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     add("script", _script, with_rows).add_argument("file", type=Path)
     add("query", _query, with_result).add_argument("name", choices=named_queries(), metavar="name")
     add("queries", _queries)
+    predict = add("predict", _predict, with_result)
+    predict.add_argument("subject", choices=PREDICTIONS)
+    predict.add_argument("first_day", type=date.fromisoformat, help="only orders before this day are learnt from")
     add("export", _export, on_lake).add_argument("folder", help="where to write the tables")
     return parser

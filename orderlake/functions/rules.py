@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,6 +60,11 @@ ORDER_RULES = (
 )
 
 
+def rules_from_json(text: str) -> list[Rule]:
+    """Rules from a JSON list of objects with a ``name``, a ``condition`` that must hold and a ``message``."""
+    return [must_hold(**rule) for rule in json.loads(text)]
+
+
 def rule_named(name: str, rules: Sequence[Rule] = ORDER_RULES) -> Rule:
     """Look a rule up by name; raises ``KeyError`` for an unknown one."""
     return {rule.name: rule for rule in rules}[name]

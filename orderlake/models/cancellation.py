@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -69,6 +70,13 @@ def fit_cancellation_model(silver: DataFrame) -> CancellationModel:
     return CancellationModel(group_odds, fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
 
+def cancellation_risks(silver: DataFrame, first_day: date) -> DataFrame:
+    """Score the rows dated from ``first_day`` on with a model of those before it."""
+    is_recent = F.col("order_date") >= first_day
+    recent = silver.where(is_recent).select("order_id", "order_date", *GROUPS, *MAX_DOUBLINGS, "order_status")
+    return fit_cancellation_model(silver.where(~is_recent)).score(recent)
+
+
 def _size_features() -> dict[str, Column]:
     features = {}
     for name, limit in MAX_DOUBLINGS.items():

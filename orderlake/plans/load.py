@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators import ingest
 from orderlake.plans.gold import publish_summaries, stage_summary_merge
 from orderlake.plans.runs import Run, StepListener, open_run
@@ -37,11 +35,7 @@ class LoadReport:
 
 
 def load_new_files(
-    lake: Lake,
-    run_time: datetime | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
-    merge_summaries: bool = False,
-    on_step: StepListener | None = None,
+    lake: Lake, run_time: datetime | None = None, merge_summaries: bool = False, on_step: StepListener | None = None
 ) -> list[LoadReport]:
     """Load the uploads whose name is not in the ledger, and return a report for each run that this took.
 
@@ -58,11 +52,11 @@ def load_new_files(
             if not records.select().take(1):
                 log.info("no new records in %s", lake.landing.location.path)
                 return []
-            checked = run.stage(CHECKED, ingest.check(records, rules))
+            checked = run.stage(CHECKED, ingest.check(records, lake.rules))
             if merge_summaries and all(table.exists() for table in lake.summaries.values()):
                 stage_summary_merge(run, lake, ingest.silver_rows(checked, run.time))
         report = publish_load(run, lake)
-    return [report, *load_new_files(lake, run_time, rules, merge_summaries, on_step)] if run.resumed else [report]
+    return [report, *load_new_files(lake, run_time, merge_summaries, on_step)] if run.resumed else [report]
 
 
 def recorded_files(ledger: DataFrame) -> DataFrame:

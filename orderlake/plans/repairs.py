@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_utc, time_literal
-from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators import ingest
 from orderlake.operators.duplicates import superseded_loads
 from orderlake.operators.layouts import drifted_names, file_layouts, records_by_layout
@@ -30,19 +28,14 @@ _RELOADED = "reloaded"
 _FIGURES = {"silver_rows": "silver", "total_sales": "sales", "quarantine_rows": "quarantine", "ledger_rows": "ledger"}
 
 
-def replay_quarantine(
-    lake: Lake,
-    run_time: datetime | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
-    on_step: StepListener | None = None,
-) -> DataFrame:
+def replay_quarantine(lake: Lake, run_time: datetime | None = None, on_step: StepListener | None = None) -> DataFrame:
     """Move the quarantined records that pass once their date and status are respelt into silver.
 
     The other records stay in quarantine exactly as they were. Returns the rows added to silver.
     """
     with open_run(lake.runs, "replay-quarantine", run_time, on_step=on_step) as run:
         if not run.resumed:
-            rechecked = recheck(lake.quarantine.read(), rules)
+            rechecked = recheck(lake.quarantine.read(), lake.rules)
             if not run.keep_findings(ingest.silver_rows(rechecked, run.time)).isEmpty():
                 run.stage_rewrite(lake.quarantine, still_rejected(rechecked))
         if run.has_staged(lake.quarantine.name):
@@ -84,11 +77,7 @@ def remove_double_loads(lake: Lake, on_step: StepListener | None = None) -> Data
 
 
 def repair_interrupted_runs(
-    lake: Lake,
-    run_time: datetime | None = None,
-    records: DataFrame | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
-    on_step: StepListener | None = None,
+    lake: Lake, run_time: datetime | None = None, records: DataFrame | None = None, on_step: StepListener | None = None
 ) -> DataFrame:
     """Roll back the files that have stored rows but no ledger entry, and load them once.
 
@@ -100,7 +89,7 @@ def repair_interrupted_runs(
         if not run.resumed:
             counts = _stored_per_file(lake).select("file_name", "silver_rows", "quarantine_rows")
             unrecorded = run.stage("unrecorded", ingest.unprocessed(counts, recorded_files(lake.ledger.read())))
-            found = _stage_reload(run, lake, _landed(lake, records, unrecorded.select("file_name")), rules)
+            found = _stage_reload(run, lake, _landed(lake, records, unrecorded.select("file_name")))
             actions = found.withColumn("action", F.lit("reloaded"))
             run.keep_findings(unrecorded.join(actions, "file_name", "left").fillna("source_missing", "action"))
         _publish_reload(run, lake)
@@ -115,7 +104,6 @@ def reload_replaced_files(
     run_time: datetime | None = None,
     listing: DataFrame | None = None,
     records: DataFrame | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
     on_step: StepListener | None = None,
 ) -> DataFrame:
     """Replace the stored rows of each file that was uploaded again, under its old name, after it was loaded.
@@ -127,16 +115,13 @@ def reload_replaced_files(
         if not run.resumed:
             states = ingest.file_states(lake.landing.listing() if listing is None else listing, lake.ledger.read())
             paths = states.where(F.col("state") == "replaced").select(F.col("file_path").alias("source_file_path"))
-            _stage_replacement(run, lake, _landed(lake, records, run.stage("replaced", paths)), rules)
+            _stage_replacement(run, lake, _landed(lake, records, run.stage("replaced", paths)))
         _publish_reload(run, lake)
     return _replacement_report(run, lake)
 
 
 def reload_drifted_files(
-    lake: Lake,
-    run_time: datetime | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
-    on_step: StepListener | None = None,
+    lake: Lake, run_time: datetime | None = None, on_step: StepListener | None = None
 ) -> DataFrame:
     """Read the uploads with swapped columns, another separator or no header as their senders meant them.
 
@@ -148,7 +133,7 @@ def reload_drifted_files(
             latest = lake.ledger.read().groupBy("file_name").agg(F.max_by("status", "processed_at").alias("status"))
             drifted = drifted_names(file_layouts(lake.landing.first_lines()))
             lines = lake.landing.lines(ingest.unprocessed(drifted, latest.where(F.col("status") == ingest.REALIGNED)))
-            _stage_replacement(run, lake, records_by_layout(lines, file_layouts(lines)), rules)
+            _stage_replacement(run, lake, records_by_layout(lines, file_layouts(lines)))
         _publish_reload(run, lake, ingest.REALIGNED)
     return _replacement_report(run, lake)
 
@@ -190,17 +175,17 @@ def _stage_removal(run: Run, lake: Lake, files: DataFrame, *other_tables: Table)
     concurrently(lake.spark, [partial(stage_delete, run, table, keys) for table, keys in deletes])
 
 
-def _stage_reload(run: Run, lake: Lake, records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _stage_reload(run: Run, lake: Lake, records: DataFrame) -> DataFrame:
     """Stage ``records`` to take the place of all stored rows of their files, and return the file names."""
-    checked = run.stage(CHECKED, ingest.check(records, rules))
+    checked = run.stage(CHECKED, ingest.check(records, lake.rules))
     files = run.stage(_RELOADED, checked.select("file_name").distinct())
     _stage_removal(run, lake, files, lake.quarantine)
     return files
 
 
-def _stage_replacement(run: Run, lake: Lake, records: DataFrame, rules: Sequence[Rule]) -> None:
+def _stage_replacement(run: Run, lake: Lake, records: DataFrame) -> None:
     """Stage the reload, and keep what the files hold now for ``_replacement_report``."""
-    files = _stage_reload(run, lake, records, rules)
+    files = _stage_reload(run, lake, records)
     run.keep_findings(files.join(_stored_per_file(lake).drop("loaded_twice"), "file_name", "left"))
 
 

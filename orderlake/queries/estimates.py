@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.models import cancellation, file_anomalies, forecast, price_limits, segments
 from orderlake.operators import sketches
@@ -48,11 +47,7 @@ def daily_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability that each recent order is cancelled, learnt from the closed orders before them."""
-    silver, is_recent = open_snapshot(spark, sf_dir).silver(), F.col("order_date") >= HOLDOUT_START
-    recent = silver.where(is_recent).select(
-        "order_id", "order_date", "product_category", "region", "quantity", "unit_price", "order_status"
-    )
-    return cancellation.fit_cancellation_model(silver.where(~is_recent)).score(recent)
+    return cancellation.cancellation_risks(open_snapshot(spark, sf_dir).silver(), HOLDOUT_START)
 
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,4 +58,4 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unusual_file_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new upload scored against past files by its size, reject mix, dates and prices."""
     snapshot = open_snapshot(spark, sf_dir)
-    return file_anomalies.file_alerts(snapshot.silver(), snapshot.quarantine(), snapshot.new_records())
+    return file_anomalies.file_alerts(snapshot.silver(), snapshot.quarantine(), snapshot.new_records(), snapshot.rules)

@@ -31,7 +31,7 @@ from orderlake.queries.common import (
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
-from orderlake.sources.snapshot import open_snapshot, scratch_lake
+from orderlake.sources.snapshot import open_snapshot
 from orderlake.sources.table import Table
 
 WHOLE_LAKE = ("landing", "silver", "quarantine", "ledger")
@@ -114,8 +114,8 @@ def successive_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Loaded files stay in the folder. Returns what each file and batch put into silver, and when.
     """
-    snapshot, lake = open_snapshot(spark, sf_dir), scratch_lake(spark)
-    run_times = (*WEEKLY_RUN_TIMES, RUN_TIME)
+    snapshot = open_snapshot(spark, sf_dir)
+    lake, run_times = snapshot.restore(), (*WEEKLY_RUN_TIMES, RUN_TIME)
     in_time = [F.when(F.col("uploaded_at") < time_literal(time), run) for run, time in enumerate(WEEKLY_RUN_TIMES)]
     first_run = F.coalesce(*in_time, F.lit(len(WEEKLY_RUN_TIMES)))
     lines = snapshot.lines()

@@ -33,7 +33,8 @@ FROM ({checked_sql(LANDED_SQL)}) GROUP BY file_name
 
 def rule_violations_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed file scored against each rule, to show senders what to fix."""
-    return upload_quality.rule_violations_by_file(open_snapshot(spark, sf_dir).records())
+    snapshot = open_snapshot(spark, sf_dir)
+    return upload_quality.rule_violations_by_file(snapshot.records(), snapshot.rules)
 
 
 MALFORMED_LINES_SQL = f"""

@@ -84,7 +84,8 @@ def processing_stamp(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def checked_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new records in full, with their derived columns and ``error_reason``."""
-    return ingest.check(unprocessed_rows(spark, sf_dir))
+    snapshot = open_snapshot(spark, sf_dir)
+    return ingest.check(snapshot.new_records(), snapshot.rules)
 
 
 ROW_VERDICTS_SQL = f"""
@@ -140,7 +141,7 @@ FROM ({NEW_CHECKED_SQL})
 def run_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records lie in landing, and how many of them are new, accepted and rejected."""
     snapshot = open_snapshot(spark, sf_dir)
-    return ingest.row_counts(ingest.check(snapshot.records()), snapshot.ledger())
+    return ingest.row_counts(ingest.check(snapshot.records(), snapshot.rules), snapshot.ledger())
 
 
 REJECT_PREVIEW_SQL = f"""

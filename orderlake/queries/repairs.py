@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import repairs
-from orderlake.plans.load import load_new_files
-from orderlake.queries.common import (
-    CSV_RECORDS_SQL,
-    LANDED_SQL,
-    RECORD_FIELDS_SQL,
-    RUN_TIME,
-    checked_sql,
-    silver_rows_sql,
-)
+from orderlake.queries.common import LANDED_SQL, RECORD_FIELDS_SQL, RUN_TIME, checked_sql, silver_rows_sql
 from orderlake.queries.quality import REALIGNED_RECORDS_SQL
 from orderlake.queries.records import FILE_STATES_SQL
 from orderlake.sources.snapshot import open_snapshot
@@ -81,13 +71,18 @@ REPLACING_RECORDS_SQL = f"""
 FROM ({LANDED_SQL}) WHERE source_file_path IN (SELECT file_path FROM ({FILE_STATES_SQL}) WHERE state = 'replaced')
 """
 
-REPLACED_FILES_SQL = f"""
+
+def _replaced_files_sql(records: str) -> str:
+    return f"""
 SELECT file_name, coalesce(silver_before, 0) AS silver_before, coalesce(sales_before, 0) AS sales_before,
     coalesce(quarantine_before, 0) AS quarantine_before, silver_after, sales_after, quarantine_after
-FROM ({_reloaded_per_file_sql(REPLACING_RECORDS_SQL)}) LEFT JOIN ({STORED_PER_FILE_SQL}) USING (file_name)
+FROM ({_reloaded_per_file_sql(records)}) LEFT JOIN ({STORED_PER_FILE_SQL}) USING (file_name)
 """
 
 
+REPLACED_FILES_SQL = _replaced_files_sql(REPLACING_RECORDS_SQL)
+
+
 def replaced_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take in the files that were corrected under an already loaded name, and report on each."""
     snapshot = open_snapshot(spark, sf_dir)
@@ -95,19 +90,17 @@ def replaced_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repairs.reload_replaced_files(lake, RUN_TIME, snapshot.listing(), snapshot.records())
 
 
-REALIGNED_FILES_SQL = f"""
-SELECT file_name, coalesce(loaded.silver_after, 0) AS silver_before, coalesce(loaded.sales_after, 0) AS sales_before,
-    coalesce(loaded.quarantine_after, 0) AS quarantine_before, meant.* EXCLUDE (file_name, ledger_after)
-FROM ({_reloaded_per_file_sql(REALIGNED_RECORDS_SQL)}) meant
-LEFT JOIN ({_reloaded_per_file_sql(CSV_RECORDS_SQL)}) loaded USING (file_name)
-"""
+REALIGNED_FILES_SQL = _replaced_files_sql(f"""
+FROM ({REALIGNED_RECORDS_SQL}) WHERE file_name NOT IN (
+    SELECT file_name FROM processed_files GROUP BY file_name HAVING arg_max(status, processed_at) = 'REALIGNED'
+)
+""")
 
 
 def drifted_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the CSV uploads, then reload by their headers those that were misread, and report on each."""
-    lake = open_snapshot(spark, sf_dir).restore("landing")
-    load_new_files(lake, RUN_TIME)
-    return repairs.reload_drifted_files(lake, RUN_TIME + timedelta(days=1))
+    """Load by their headers the uploads that a load misreads, in place of their stored rows, and report on each."""
+    lake = open_snapshot(spark, sf_dir).restore("landing", "silver", "quarantine", "ledger")
+    return repairs.reload_drifted_files(lake, RUN_TIME)
 
 
 LAST_LOADED_FILES_SQL = f"""

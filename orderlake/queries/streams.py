@@ -21,7 +21,7 @@ from orderlake.streaming.runner import replay
 
 
 def _landed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return open_snapshot(spark, sf_dir).records().drop("file_name")
+    return open_snapshot(spark, sf_dir).landed()
 
 
 # The processing time is that of the micro-batch, so the SQL leaves it out.
@@ -65,7 +65,8 @@ FROM ({checked_sql(LANDED_SQL)}) LEFT JOIN landing_files ON file_path = source_f
 
 def stream_reject_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the reject rate of arriving records by upload hour, and return the final counts and alerts."""
-    lake, listing = scratch_lake(spark), open_snapshot(spark, sf_dir).listing()
+    snapshot = open_snapshot(spark, sf_dir)
+    lake, listing = snapshot.restore(), snapshot.listing()
     replay(_landed(spark, sf_dir), partial(aggregates.start_reject_monitor, lake, listing=listing))
     return lake.hourly_rejects.read()
 
@@ -79,7 +80,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, {STAT
 
 def stream_current_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track each order's latest status while its versions arrive out of order, and return the final table."""
-    lake = scratch_lake(spark)
+    lake = open_snapshot(spark, sf_dir).restore()
     replay(_landed(spark, sf_dir), partial(aggregates.start_order_statuses, lake))
     return lake.order_statuses.read().drop("first_seen_on")
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
+from orderlake.functions.rules import ORDER_RULES, Rule, rules_from_json
 from orderlake.sources.landing import Landing
 from orderlake.sources.storage import Location
 from orderlake.sources.table import Table
@@ -16,8 +19,9 @@ from orderlake.sources.table import Table
 class Lake:
     """Names the folders under ``root``. Creating one touches no storage."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, rules: Sequence[Rule] | None = None) -> None:
         self.spark = spark
+        self._given_rules = rules
         self.root = Location(spark, root)
         self.landing = Landing(self.root / "landing/orders")
         self.runs = self.root / "control/runs"
@@ -41,6 +45,14 @@ class Lake:
     def _table(self, layer: str, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         return Table(name, self.root / layer / name, schema, partition_by)
 
+    @cached_property
+    def rules(self) -> Sequence[Rule]:
+        """The rules that every job applies: those given, or else the standard ones and ``control/rules.json``."""
+        if self._given_rules is not None:
+            return self._given_rules
+        own = self.root / "control/rules.json"
+        return (*ORDER_RULES, *rules_from_json(own.read_text())) if own.exists() else ORDER_RULES
+
     def exists(self) -> bool:
         """Whether anything has been uploaded to this lake or loaded into it."""
         return self.landing.location.exists() or self.silver.exists()

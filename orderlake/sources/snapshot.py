@@ -7,13 +7,14 @@ can be rehearsed on real data without touching the lake or the export.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
+from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators.ingest import unprocessed, with_file_name
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
@@ -44,6 +45,7 @@ class Snapshot:
     silver: Reader
     quarantine: Reader
     ledger: Reader
+    rules: Sequence[Rule] = ORDER_RULES
 
     def records(self) -> DataFrame:
         """The landed records, unchecked, each with its ``file_name``."""
@@ -54,8 +56,8 @@ class Snapshot:
         return unprocessed(self.records(), self.ledger())
 
     def restore(self, *parts: str) -> Lake:
-        """A scratch lake that holds the named parts: ``landing``, ``silver``, ``quarantine`` or ``ledger``."""
-        lake = scratch_lake(self.spark)
+        """A scratch lake with the same rules and any of ``landing``, ``silver``, ``quarantine`` and ``ledger``."""
+        lake = scratch_lake(self.spark, self.rules)
         copies = {
             "landing": (self.lines, lake.landing.upload),
             "silver": (self.silver, lake.silver.append),
@@ -83,6 +85,7 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
             silver=lake.silver.read,
             quarantine=lake.quarantine.read,
             ledger=lake.ledger.read,
+            rules=lake.rules,
         )
     if not lake.root.exists():
         raise FileNotFoundError(f"{folder} is neither a lake nor an export")
@@ -94,6 +97,6 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(spark, **{part: partial(exported, part) for part in EXPORTED_TABLES})
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
+def scratch_lake(spark: SparkSession, rules: Sequence[Rule] = ORDER_RULES) -> Lake:
     """An empty lake in the shared scratch folder, which lasts until the application ends."""
-    return Lake(spark, scratch_folder(spark, "lake").path)
+    return Lake(spark, scratch_folder(spark, "lake").path, rules)

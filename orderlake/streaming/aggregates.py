@@ -73,7 +73,7 @@ def start_reject_monitor(
             run.stage_rewrite(table, rejects.hourly_reject_rates(counts.unionByName(earlier)))
         run.rewrite(table)
 
-    checked = ingest.check(records).select("source_file_path", "error_reason")
+    checked = ingest.check(records, lake.rules).select("source_file_path", "error_reason")
     return stream.start(checked, stream.as_runs(add_counts, on_step), interval)
 
 
@@ -87,7 +87,7 @@ def start_order_statuses(
     """
     stream, table = LakeStream(lake, "order-statuses"), lake.order_statuses
     orders = (
-        with_update_time(ingest.accepted(ingest.check(records)))
+        with_update_time(ingest.accepted(ingest.check(records, lake.rules)))
         .withColumn("seen_on", F.current_date())
         .groupBy("order_id")
         .agg(latest().alias("latest"), F.count("*").alias("record_count"), F.min("seen_on").alias("first_seen_on"))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.fingerprints import FINGERPRINT, fingerprint
-from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators import ingest
 from orderlake.operators.skew import lookup
 from orderlake.plans.load import CHECKED, publish_rows, recorded_files
@@ -20,11 +17,7 @@ from orderlake.streaming.runner import LakeStream
 
 
 def start_load(
-    lake: Lake,
-    records: DataFrame,
-    interval: str | None = None,
-    rules: Sequence[Rule] = ORDER_RULES,
-    on_step: StepListener | None = None,
+    lake: Lake, records: DataFrame, interval: str | None = None, on_step: StepListener | None = None
 ) -> StreamingQuery:
     """Load a stream of landed records into quarantine, silver and the ledger, each record exactly once.
 
@@ -36,7 +29,7 @@ def start_load(
     def load(run: Run, batch: DataFrame) -> None:
         if not run.resumed:
             skipped = recorded_files(ledger.read().where(~F.col("stream_id").eqNullSafe(stream.id)))
-            run.stage(CHECKED, ingest.check(ingest.unprocessed(ingest.with_file_name(batch), skipped), rules))
+            run.stage(CHECKED, ingest.check(ingest.unprocessed(ingest.with_file_name(batch), skipped), lake.rules))
         if publish_rows(run, lake).new_rows:
             entries, key = ingest.ledger_entries(run.staged(CHECKED), run.time), ("file_name", "batch_id")
             unrecorded = lookup(entries, ledger.read().select(*key), *key, how="left_anti")

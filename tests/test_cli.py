@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pytest
@@ -36,6 +37,22 @@ def test_a_load_shows_its_counts_and_rejects_and_can_be_rolled_back(lake, run):
     assert column(lake.silver.read(), "etl_processed_at") == [TUESDAY]
 
 
+def test_a_rule_in_the_lake_binds_loads_repairs_and_reports(lake, run):
+    rule = {"name": "amount", "condition": "total_amount < 100", "message": "too dear"}
+    (lake.root / "control/rules.json").write_text(json.dumps([rule]))
+    upload(lake, "a.csv", line(), line(quantity=50))
+    assert "too dear" in run("query", "reject_preview")[1]
+    assert "too dear" in run("load")[1]
+    run("repair", "quarantine")
+    assert column(lake.silver.read(), "quantity") == [2]
+
+
+def test_predictions_start_on_the_given_day(spark, lake, run):
+    lake.silver.append(silver_frame(spark, [sale(), sale(order_id="later", order_date=MONDAY.date())]))
+    assert "|North |2031-03-12|0 " in run("predict", "sales", "2031-03-06")[1]
+    assert "|later " in run("predict", "cancellations", "2031-03-06")[1]
+
+
 def test_the_audit_fails_for_a_lake_with_faults(spark, lake, run):
     upload(lake, "a.csv", line())
     run("stream", "load")
