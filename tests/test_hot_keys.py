@@ -16,10 +16,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake import schemas
+from orderlake import load_new_files, schemas
 from orderlake.functions.dates import time_literal
 from orderlake.functions.orders import ORDER_STATUSES
 from orderlake.operators import ingest
@@ -28,7 +28,7 @@ from orderlake.operators.skew import subtract_evenly
 from orderlake.queries import named_queries
 from orderlake.queries.estimates import HOLDOUT_START
 from orderlake.session import build_session, concurrently
-from orderlake.sources.snapshot import EXPORTED_TABLES, open_snapshot
+from orderlake.sources.snapshot import EXPORTED_TABLES, Snapshot, open_snapshot
 from tests.builders import MONDAY, SESSION_SETTINGS, TUESDAY, WEDNESDAY
 
 ROWS = 90_000
@@ -54,13 +54,23 @@ silver_all_records unprocessed_rows silver_partitioned_append late_rows_restatem
 file_reconciliation sales_cube top_customers_by_region landing_column_profile malformed_csv_lines realigned_csv_records
 unresolved_rejects repeated_order_ids redelivered_files overlapping_file_groups current_orders_upsert
 order_status_history net_daily_sales replaced_file_reload cancellation_risk customer_segments unusual_file_alerts
-new_file_discovery last_load_rollback stream_drop_redelivered stream_current_orders
+new_file_discovery last_load_rollback conflicting_order_versions price_outlier_rows
+stream_incremental_load stream_drop_redelivered stream_current_orders
 """.split()
+
+
+def upload_and_load(tables: Snapshot) -> DataFrame:
+    lake = tables.restore()
+    lake.landing.upload(tables.lines(), lines_per_part=1000)
+    load_new_files(lake)
+    return lake.silver.read()
+
+
+# The sizes of an upload's parts and of the blocks of batch numbers are scaled down like Spark's thresholds.
 OPERATORS = {
-    # The operator's blocks of a million numbers are scaled down like Spark's thresholds.
+    "upload_and_load": upload_and_load,
     "batch_sequence_gaps": lambda tables: batch_sequence_gaps(tables.ledger(), block_bits=10),
     "subtract_evenly": lambda tables: subtract_evenly(tables.silver(), tables.silver().where("quantity = 2")),
-    "gather_by_order": lambda tables: tables.silver().repartition("order_id"),
 }
 
 
@@ -109,6 +119,7 @@ def run_with_event_log(folder: Path) -> None:
     write_hot_snapshot(spark, folder)
     jobs = {name: partial(named_queries()[name], spark, str(folder)) for name in QUERIES}
     jobs |= {name: partial(operator, open_snapshot(spark, str(folder))) for name, operator in OPERATORS.items()}
+    jobs["gather_by_order"] = lambda: open_snapshot(spark, str(folder)).silver().repartition("order_id")
 
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty("tested", name)
@@ -140,6 +151,6 @@ def test_a_plain_shuffle_by_key_would_be_noticed(busiest_task):
     assert busiest_task["gather_by_order"] >= ROWS // 3 > MOST_ROWS_PER_TASK
 
 
-@pytest.mark.parametrize("query", [*QUERIES, "batch_sequence_gaps", "subtract_evenly"])
+@pytest.mark.parametrize("query", [*QUERIES, *OPERATORS])
 def test_no_task_gets_a_hot_key_whole(busiest_task, query):
     assert 0 < busiest_task[query] <= MOST_ROWS_PER_TASK
