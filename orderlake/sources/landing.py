@@ -19,7 +19,7 @@ from orderlake.operators.ingest import seen_files, with_file_name
 from orderlake.operators.skew import lookup
 from orderlake.schemas import LANDING_ORDERS, RECORD_FIELDS
 from orderlake.sources.scratch import materialize
-from orderlake.sources.storage import STRICT_READ, Location, batched_listing
+from orderlake.sources.storage import STRICT_READ, STRICT_STREAM, Location, batched_listing
 from orderlake.sources.table import empty_frame
 from orderlake.sources.uploads import FOLDER_PREFIX, LINES_PER_PART, with_upload_path, write_uploads
 
@@ -31,7 +31,6 @@ _CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RECO
 # Fields bind by position, whatever the header says. A backslash is ordinary text, as in RFC 4180.
 _AS_CSV = {"format": "csv", "schema": _CSV_SCHEMA, "header": "true", "mode": "PERMISSIVE", "escape": '"'}
 _AS_TEXT = {"format": "text", "lineSep": "\n"}
-_READ_OPTIONS = {"recursiveFileLookup": "true", **STRICT_READ}
 
 # Some of the folder's stored files, or None for all of them.
 _Files = list[Location] | None
@@ -72,7 +71,8 @@ class Landing:
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The records as a stream that follows new uploads."""
         pace = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
-        scan = self.spark.readStream.load(self.location.literal_path, **_AS_CSV, **_READ_OPTIONS, **pace)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **STRICT_STREAM, **pace)
+        scan = reader.load(self.location.literal_path, **_AS_CSV)
         return _with_lineage(scan.where(self._is_upload())).withColumns(parsed_numbers())
 
     def lines(self, uploads: DataFrame | None = None) -> DataFrame:
@@ -108,7 +108,8 @@ class Landing:
         if whole_folder:
             files = [self.location] if self.location.exists() else []
         with batched_listing(self.spark):
-            scan = self.spark.read.load([file.literal_path for file in files], **source, **_READ_OPTIONS)
+            reader = self.spark.read.options(recursiveFileLookup=True, **STRICT_READ)
+            scan = reader.load([file.literal_path for file in files], **source)
         return _with_lineage(scan.where(self._is_upload()) if whole_folder else scan)
 
     def _stored_files(self) -> DataFrame:

@@ -19,6 +19,9 @@ STRICT_READ = {
     "parquet.page.verify-checksum.enabled": "true",
 }
 
+# By default a stream ignores a file that is over a week older than the newest one, such as a restored copy.
+STRICT_STREAM = {**STRICT_READ, "maxFileAge": "36500d"}
+
 # Nearly every value in these columns differs, so a dictionary would cost time and save little space.
 _PLAIN_COLUMNS = ("order_id", "customer_id", "last_updated_at", "updated_at", "total_amount")
 

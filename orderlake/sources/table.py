@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from orderlake.operators.unions import union_all
 from orderlake.session import session_defaults
-from orderlake.sources.storage import STRICT_READ, WRITE_OPTIONS, Location, batched_listing
+from orderlake.sources.storage import STRICT_READ, STRICT_STREAM, WRITE_OPTIONS, Location, batched_listing
 
 # A few late rows can touch many dates, and each date costs a file. Such a write is still shared among tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4kb"}
@@ -51,7 +51,8 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The rows as a stream that follows appended files. It would take rewritten files for new rows."""
-        return self.spark.readStream.schema(self.schema).parquet(self.location.literal_path).select(self.schema.names)
+        reader = self.spark.readStream.schema(self.schema).options(**STRICT_STREAM)
+        return reader.parquet(self.location.literal_path).select(self.schema.names)
 
     def data_files(self) -> DataFrame:
         """Path, length, modification time and partition value of each data file. No file is opened."""

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import is_blank_line
+from orderlake.functions.csv_text import file_name_of, is_blank_line
 from orderlake.sources.storage import WRITE_OPTIONS, Location
 
 LINES_PER_PART = 200_000
 
 _UPLOAD = "upload"
 FOLDER_PREFIX = f"{_UPLOAD}="
+_MAX_NAME_BYTES = 255
 
 
 def write_uploads(lines: DataFrame, folder: Location, lines_per_part: int = LINES_PER_PART) -> None:
@@ -31,7 +32,7 @@ def write_uploads(lines: DataFrame, folder: Location, lines_per_part: int = LINE
         dealt = dealt.unionByName(_repeated_headers(dealt))
     (
         dealt.repartitionById(tasks, "part")
-        .withColumn(_UPLOAD, _escaped(F.col("file_path")))
+        .transform(_with_folder_name)
         .sortWithinPartitions(_UPLOAD, "line_no")
         .select(_UPLOAD, "line_text")
         .write.mode("append")
@@ -54,8 +55,16 @@ def with_upload_path(scan: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _with_folder_name(lines: DataFrame) -> DataFrame:
+    """Add the escaped path. If that is too long for a file system, a hash stands for all but the file's name."""
+    path, escaped = F.col("file_path"), F.col(_UPLOAD)
+    fits = F.octet_length(escaped) <= _MAX_NAME_BYTES - len(FOLDER_PREFIX)
+    shortened = _escaped(F.concat_ws("/", F.md5(path), file_name_of(path)))
+    return lines.withColumn(_UPLOAD, _escaped(path)).withColumn(_UPLOAD, F.when(fits, escaped).otherwise(shortened))
+
+
 def _escaped(path: Column) -> Column:
-    """A path as a folder name that no later step escapes again: percent-encoded with ~ for %, and + for a slash."""
+    """A path in a form that no later step escapes again: percent-encoded with ~ for %, and + for a slash."""
     name = F.url_encode(path)
     for old, new in (("*", "%2A"), ("+", "%20"), ("%2F", "+"), ("%", "~")):
         name = F.replace(name, F.lit(old), F.lit(new))

@@ -88,3 +88,8 @@ def test_a_long_upload_is_written_in_parts_and_read_as_one_file(spark, lake, lea
     assert column(lake.landing.listing(), "file_path") == ["/in/long%20one.csv"]
     assert sorted(column(lake.landing.lines(), "line_text")) == sorted(content)
     assert column(lake.landing.first_lines(), "line_text") == ["any header"]
+
+
+def test_uploads_with_very_long_paths_keep_their_names_and_stay_apart(spark, lake):
+    lake.landing.upload(lines_frame(spark, {f"/{folder * 400}/a.csv": [HEADER, line()] for folder in "xy"}))
+    assert column(lake.landing.records(), "file_name") == ["a.csv", "a.csv"]

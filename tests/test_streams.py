@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -62,6 +63,15 @@ def test_the_streaming_load_skips_what_a_batch_load_took_while_it_was_stopped(la
     assert_same_rows(lake.silver.read().select("source_file"), [("a.csv",), ("b.csv",)])
 
 
+def test_the_streaming_load_takes_an_upload_that_kept_its_old_modification_time(lake):
+    upload(lake, "a.csv", line())
+    start = partial(ingest.start_load, lake, lake.landing.stream())
+    start().awaitTermination()
+    os.utime(upload(lake, "restored.csv", line()), (0, datetime(2001, 1, 1).timestamp()))
+    start().awaitTermination()
+    assert_same_rows(lake.silver.read().select("source_file"), [("a.csv",), ("restored.csv",)])
+
+
 def test_a_record_is_passed_on_once_however_late_its_copy_comes(lake, monkeypatch):
     upload(lake, "a.csv", line(), line(), line(unit_price="NaN", region=""))
     start = partial(ingest.start_distinct_records, lake, lake.landing.stream())
