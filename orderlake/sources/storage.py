@@ -94,10 +94,13 @@ class Location:
         return files.getFileStatus(path).getModificationTime() if files.exists(path) else None
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         files, path = self._resolve()
         stream = files.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
