@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.orders import is_finite
@@ -12,59 +12,83 @@ from orderlake.operators.skew import lookup
 from orderlake.sources.scratch import materialize
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 56
-LEVEL_DAYS = 28
+HALF_LIFE_DAYS = 21.0
 
+# Keeps the weight of very old days from vanishing altogether.
+_LEAST_WEIGHT = 1e-12
 
-def daily_forecast(silver: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast ``days`` days from ``first_day`` on, from the rows before it, beside what really happened.
 
-    Orders are the region's recent level times a weekday factor that all regions share. Sales are orders
-    times the region's usual sales per order. Each of the three is a median over days, so a promotion or
-    a mistyped price does not move it. Rows without a finite amount are ignored throughout.
+def daily_forecast(
+    silver: DataFrame, first_day: date, days: int = HORIZON_DAYS, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Forecast ``days`` days from ``first_day`` on, from all rows before it, beside what really happened.
 
-    Silver is read once; the model sees one row per region and day of a fixed calendar.
+    Orders are the region's level times a weekday factor that all regions share. Sales are orders times the
+    region's usual sales per order. Each of the three is a mean over all days, in which a day's weight halves
+    with every ``half_life_days`` of its age. Rows without a finite amount are ignored throughout.
+
+    Silver is read once; the model sees one row per region and day.
     """
     day, orders, sales, factor = map(F.col, ("order_date", "actual_orders", "actual_sales", "factor"))
-    days_back = F.datediff(F.lit(first_day), day)
     last_day = first_day + timedelta(days - 1)
-
     totals = materialize(
         silver.where(is_finite(F.col("total_amount")) & (day <= last_day))
         .groupBy("region", day)
         .agg(F.count("*").alias("actual_orders"), F.sum("total_amount").alias("actual_sales"))
     )
-    calendar = F.sequence(F.lit(first_day - timedelta(HISTORY_DAYS)), F.lit(last_day))
-    region_days = totals.where(days_back > 0).select("region").distinct().withColumn("order_date", F.explode(calendar))
-    series = (
-        lookup(region_days, totals, "region", "order_date", how="left")
-        .withColumn("weekday", F.weekday(day))
-        .join(_weekday_factors(totals, first_day), "weekday", "left")
-        .fillna(0, ["actual_orders", "actual_sales", "factor"])
-    )
+    history = totals.where(day < first_day)
+    calendar = materialize(_known_days(history, half_life_days))
+    ratio = F.col("orders") / F.avg("orders").over(Window.partitionBy("week"))
+    factors = _usual(calendar, "weekday", factor=ratio)
 
-    region = Window.partitionBy("region")
-    # Days before the history begins are unknown, not days without orders.
-    is_history = days_back.between(1, F.col("known_days"))
-    level = F.median(F.when(is_history & (days_back <= LEVEL_DAYS), F.try_divide(orders, factor))).over(region)
-    per_order = F.median(F.when(is_history, F.try_divide(sales, orders))).over(region)
+    def with_totals(region_days: DataFrame) -> DataFrame:
+        found = lookup(region_days, totals, "region", "order_date", how="left").join(factors, "weekday", "left")
+        return found.fillna(0, ["actual_orders", "actual_sales", "factor"])
+
+    regions = history.select("region").distinct()
+    past = with_totals(regions.withColumn("weekday", F.explode(F.lit(list(range(7))))).join(calendar, "weekday"))
+    levels = _usual(past, "region", level=F.try_divide(orders, factor), per_order=F.try_divide(sales, orders))
+    coming = regions.withColumn("order_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     return (
-        series.withColumns({"forecast_orders": F.coalesce(level, F.lit(0.0)) * factor, "per_order": per_order})
+        lookup(with_totals(coming.withColumn("weekday", F.weekday(day))), levels, "region")
+        .withColumn("forecast_orders", F.coalesce("level", F.lit(0.0)) * factor)
         .withColumn("forecast_sales", F.col("forecast_orders") * F.greatest("per_order", F.lit(0.0)))
-        .where(days_back <= 0)
         .select("region", day, orders, sales, "forecast_orders", "forecast_sales")
     )
 
 
-def _weekday_factors(totals: DataFrame, first_day: date) -> DataFrame:
-    """Per weekday with orders: its median ratio to an average day of its week, and how far back it is known."""
-    days_back = F.datediff(F.lit(first_day), "order_date")
-    week = Window.partitionBy(F.ceil(days_back / 7))
+def _known_days(history: DataFrame, half_life_days: float) -> DataFrame:
+    """Every day of each week with orders, with its ``week``, ``weekday``, ``weight`` and all regions' ``orders``.
+
+    Ages count from the last day with orders. Days outside the history, and whole weeks without an order, are
+    unknown and not days without orders.
+    """
+    first, last = (F.lit(day).cast("date") for day in history.agg(F.min("order_date"), F.max("order_date")).first())
+    age = F.datediff(last, "order_date")
+    days = history.groupBy("order_date").agg(F.sum("actual_orders").alias("orders"))
+    week_end = F.date_sub(last, 7 * F.col("week"))
     return (
-        totals.where(days_back.between(1, HISTORY_DAYS))
-        .groupBy("order_date")
-        .agg(F.sum("actual_orders").alias("orders"))
-        .withColumn("ratio", F.col("orders") / F.avg("orders").over(week))
-        .groupBy(F.weekday("order_date").alias("weekday"))
-        .agg(F.median("ratio").alias("factor"), F.max(days_back).alias("known_days"))
+        days.select(F.floor(age / 7).cast("int").alias("week"))
+        .distinct()
+        .withColumn("order_date", F.explode(F.sequence(F.greatest(F.date_sub(week_end, 6), first), week_end)))
+        .join(days, "order_date", "left")
+        .fillna(0, "orders")
+        .withColumn("weekday", F.weekday("order_date"))
+        .withColumn("weight", F.greatest(F.pow(0.5, age / half_life_days), F.lit(_LEAST_WEIGHT)))
     )
+
+
+def _usual(days: DataFrame, key: str, **values: Column) -> DataFrame:
+    """Weighted means per ``key``. Values are first clipped to their quartiles, so a promotion counts as a good day."""
+    group, weight = Window.partitionBy(key), F.col("weight")
+    is_relevant = weight > _LEAST_WEIGHT
+
+    def clipped(value: Column) -> Column:
+        low, high = (F.percentile(F.when(is_relevant, value), share).over(group) for share in (0.25, 0.75))
+        return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
+
+    tamed = days.withColumns(values).withColumns({name: clipped(F.col(name)) for name in values})
+    return tamed.groupBy(key).agg(*[mean(F.col(name)).alias(name) for name in values])
