@@ -64,6 +64,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def field_at(fields: Column, place: int | Column) -> Column:
+    """One of the ``split_fields`` without its quotes; null if it is missing or empty."""
+    return F.nullif(unquote(F.get(fields, place)), F.lit(""))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower A to Z only. ``lower`` would also fold look-alikes such as the Kelvin sign into ASCII."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

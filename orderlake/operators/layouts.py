@@ -71,7 +71,7 @@ def records_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     line = csv_text.without_line_ending(F.col("line_text"))
     fields = F.coalesce(*[F.when(F.col("separator") == mark, csv_text.split_fields(line, mark)) for mark in SEPARATORS])
     texts = [
-        F.nullif(csv_text.unquote(F.get("fields", F.col("positions")[index] - 1)), F.lit("")).alias(name)
+        csv_text.field_at(F.col("fields"), F.col("positions")[index] - 1).alias(name)
         for index, name in enumerate(RECORD_FIELDS)
     ]
     return (

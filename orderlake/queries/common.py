@@ -36,21 +36,36 @@ FIELDS_AS_RECORD_SQL = r"""fields[1] AS order_id, fields[2] AS customer_id, fiel
         THEN try_cast(fields[7] AS DOUBLE) END AS unit_price,
     fields[8] AS order_status, fields[9] AS last_updated_at, fields[10] AS batch_id"""
 
-RECORD_LINES_SQL = rf"""
+
+def _record_lines_sql(lines: str) -> str:
+    """SQL for the fields of all ``lines`` but each file's first."""
+    return rf"""
 SELECT *, {FIELDS_AS_RECORD_SQL}
 FROM (
     SELECT *, [
         nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
         FOR field IN regexp_extract_all(regexp_replace(line_text, '\r$', '') || ',', '("[^"]*"|[^,]*),', 1)
     ] AS fields
-    FROM landing_lines
-    WHERE NOT regexp_full_match(line_text, ' *\r?')
+    FROM ({lines})
     QUALIFY line_no > min(line_no) OVER (PARTITION BY file_path)
 )
 """
 
+
+RECORD_LINES_SQL = _record_lines_sql(r"FROM landing_lines WHERE NOT regexp_full_match(line_text, ' *\r?')")
+
+# The lines as a load sees them, for which every carriage return ends one.
+LOADED_LINES_SQL = r"""
+SELECT file_path, [line_no, piece] AS line_no, line_text
+FROM (
+    SELECT file_path, line_no, generate_subscripts(pieces, 1) AS piece, unnest(pieces) AS line_text
+    FROM (SELECT file_path, line_no, string_split(line_text, chr(13)) AS pieces FROM landing_lines)
+) WHERE regexp_matches(line_text, '[^\x00-\x20]')
+"""
+
 LANDED_CSV_SQL = f"""
-SELECT {RECORD_FIELDS_SQL}, string_split(file_path, '/')[-1] AS file_name, file_path FROM ({RECORD_LINES_SQL})
+SELECT {RECORD_FIELDS_SQL}, string_split(file_path, '/')[-1] AS file_name, file_path
+FROM ({_record_lines_sql(LOADED_LINES_SQL)})
 """
 
 CSV_RECORDS_SQL = f"SELECT * EXCLUDE (file_path) FROM ({LANDED_CSV_SQL})"

@@ -6,17 +6,16 @@ subfolders are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlake.functions.csv_text import is_blank_line, parsed_numbers
+from orderlake.functions.csv_text import field_at, is_blank_line, parsed_numbers, split_fields
 from orderlake.functions.dates import utc_time_of
 from orderlake.operators.ingest import seen_files, with_file_name
-from orderlake.operators.skew import lookup
 from orderlake.schemas import LANDING_ORDERS, RECORD_FIELDS
 from orderlake.sources.scratch import materialize
 from orderlake.sources.storage import STRICT_READ, STRICT_STREAM, Location, batched_listing
@@ -24,12 +23,11 @@ from orderlake.sources.table import empty_frame
 from orderlake.sources.uploads import FOLDER_PREFIX, LINES_PER_PART, with_upload_path, write_uploads
 
 HEADER = ",".join(RECORD_FIELDS)
-MAX_NAMED_FILES = 100_000
+FILES_PER_CHUNK = 100_000
 
-# Numbers are read as text and converted afterwards, as the CSV reader would accept Java literals.
-_CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in RECORD_FIELDS])
-# Fields bind by position, whatever the header says. A backslash is ordinary text, as in RFC 4180.
-_AS_CSV = {"format": "csv", "schema": _CSV_SCHEMA, "header": "true", "mode": "PERMISSIVE", "escape": '"'}
+# The CSV reader only drops each file's header and blank lines. No line holds a carriage return, so each comes whole.
+# Left to split them, it would fail on one with too many fields, and take Java literals for numbers.
+_AS_RECORD_LINES = {"format": "csv", "schema": "line string", "header": "true", "sep": "\r\r", "quote": "\r"}
 _AS_TEXT = {"format": "text", "lineSep": "\n"}
 
 # Some of the folder's stored files, or None for all of them.
@@ -38,10 +36,10 @@ _Files = list[Location] | None
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder. A read names up to ``max_named_files`` files one by one, and beyond that scans them all."""
+    """A landing folder. Chosen uploads are read by name, in chunks of ``files_per_chunk`` files."""
 
     location: Location
-    max_named_files: int = MAX_NAMED_FILES
+    files_per_chunk: int = FILES_PER_CHUNK
 
     @property
     def spark(self) -> SparkSession:
@@ -55,34 +53,34 @@ class Landing:
     def records(self) -> DataFrame:
         """Every record of every upload, with its ``source_file_path`` and ``file_name``.
 
-        The read is lenient: blank lines are skipped, short records are padded with nulls, extra fields
-        are dropped, and a number that cannot be read becomes null.
+        A carriage return ends a line, and a line with no character above the space is skipped. The read is lenient:
+        short records are padded with nulls, extra fields are dropped, and a number that cannot be read becomes null.
         """
         return self._records(None)
 
-    def new_records(self, ledger: DataFrame) -> DataFrame:
-        """The records of the uploads whose name is not in ``ledger``. Loaded files are not opened."""
-        return self._read_matching(self._records, seen_files(ledger), "left_anti")
+    def new_records(self, ledger: DataFrame) -> Iterator[DataFrame]:
+        """The records of the uploads whose name is not in ``ledger``, chunk by chunk. Loaded files are not opened."""
+        return map(self._records, self._chunks(seen_files(ledger), "left_anti"))
 
     def records_of(self, uploads: DataFrame) -> DataFrame:
         """The records of the ``uploads``, which are named by ``file_name`` or ``source_file_path``."""
-        return self._read_matching(self._records, uploads, "left_semi")
+        return self._read_and_store(self._records, uploads)
 
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The records as a stream that follows new uploads."""
         pace = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
         reader = self.spark.readStream.options(recursiveFileLookup=True, **STRICT_STREAM, **pace)
-        scan = reader.load(self.location.literal_path, **_AS_CSV)
-        return _with_lineage(scan.where(self._is_upload())).withColumns(parsed_numbers())
+        scan = reader.load(self.location.literal_path, **_AS_RECORD_LINES)
+        return _parsed(self._with_lineage(scan.where(self._is_upload())))
 
     def lines(self, uploads: DataFrame | None = None) -> DataFrame:
         """The raw text of the ``uploads``, by default all, as ``file_path``, ``line_no`` and ``line_text``.
 
         Carriage returns are kept. The headers of an upload's later parts are left out.
         """
-        text = self._text(None) if uploads is None else self._read_matching(self._text, uploads, "left_semi")
         # Positions depend on how files are packed into tasks, so they are stored before they are used twice.
-        return _numbered(materialize(text.withColumnRenamed("source_file_path", "file_path").drop("file_name")))
+        text = materialize(self._text(None)) if uploads is None else self._read_and_store(self._text, uploads)
+        return _numbered(text.withColumnRenamed("source_file_path", "file_path"))
 
     def first_lines(self) -> DataFrame:
         """Each upload's first line that is not blank, as its line 1. Unlike ``lines`` this stores nothing."""
@@ -110,7 +108,10 @@ class Landing:
         with batched_listing(self.spark):
             reader = self.spark.read.options(recursiveFileLookup=True, **STRICT_READ)
             scan = reader.load([file.literal_path for file in files], **source)
-        return _with_lineage(scan.where(self._is_upload()) if whole_folder else scan)
+        return self._with_lineage(scan.where(self._is_upload()) if whole_folder else scan)
+
+    def _with_lineage(self, scan: DataFrame) -> DataFrame:
+        return with_file_name(with_upload_path(scan, self.location, "source_file_path"))
 
     def _stored_files(self) -> DataFrame:
         """One row per stored file or part. No file is opened."""
@@ -119,33 +120,33 @@ class Landing:
     def _records(self, files: _Files) -> DataFrame:
         if files == []:
             return with_file_name(empty_frame(self.spark, LANDING_ORDERS))
-        return self._scan(files, **_AS_CSV).withColumns(parsed_numbers())
+        return _parsed(self._scan(files, **_AS_RECORD_LINES))
 
     def _text(self, files: _Files) -> DataFrame:
         return self._scan(files, **_AS_TEXT).select(
             "source_file_path",
-            "file_name",
             F.col("_metadata.file_name").alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
 
-    def _read_matching(self, read: Callable[[_Files], DataFrame], uploads: DataFrame, how: str) -> DataFrame:
-        """Filter the listing by a join with ``uploads``, and ``read`` only what is left.
+    def _chunks(self, uploads: DataFrame, how: str) -> Iterator[list[Location]]:
+        """The stored files that a join with ``uploads`` leaves. Their paths are fetched as the chunks are asked for."""
+        matching = self._stored_files().join(uploads, uploads.columns, how).select("path").hint("rebalance", "path")
+        for chunk in batched(matching.toLocalIterator(), self.files_per_chunk):
+            yield [Location(self.spark, path) for (path,) in chunk]
 
-        If that is more than ``max_named_files``, too many to name one by one, the whole folder is read and
-        its rows go through the same join instead.
-        """
-        matching = self._stored_files().join(uploads, uploads.columns, how).select("path")
-        wanted = matching.orderBy("path").take(self.max_named_files + 1)
-        if len(wanted) > self.max_named_files:
-            return lookup(read(None), uploads, *uploads.columns, how=how)
-        return read([Location(self.spark, row.path) for row in wanted])
+    def _read_and_store(self, read: Callable[[_Files], DataFrame], uploads: DataFrame) -> DataFrame:
+        chunks = self._chunks(uploads, "left_semi")
+        return materialize(read(next(chunks, [])), map(read, chunks))
 
 
-def _with_lineage(scan: DataFrame) -> DataFrame:
-    return with_file_name(with_upload_path(scan, "source_file_path"))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Fields bind by position, whatever the header says. A backslash is ordinary text, as in RFC 4180."""
+    fields = [field_at(F.col("fields"), place).alias(name) for place, name in enumerate(RECORD_FIELDS)]
+    split = lines.withColumn("fields", split_fields(F.col("line")))
+    return split.select(*fields, "source_file_path", "file_name").withColumns(parsed_numbers())
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:

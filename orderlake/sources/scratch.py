@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,12 @@ class ScratchFolder(Location):
         super().__init__(parent.spark, (parent / self.name).path)
         self.make_folder()
 
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         files, path = self._resolve()
         files.delete(path, True)
@@ -50,15 +57,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     return folder
 
 
-def write_and_read(frame: DataFrame, location: Location) -> DataFrame:
-    """Write ``frame`` to a new Parquet folder and continue from there."""
+def write_and_read(frame: DataFrame, location: Location, more: Iterable[DataFrame] = ()) -> DataFrame:
+    """Write ``frame``, and then each of ``more`` in turn, to a new Parquet folder and continue from there."""
     frame.write.options(**WRITE_OPTIONS).parquet(location.path)
+    for chunk in more:
+        chunk.write.options(**WRITE_OPTIONS).parquet(location.path, "append")
     return location.spark.read.schema(frame.schema).options(**STRICT_READ).parquet(location.literal_path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, more: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute ``frame`` once into the shared folder, cutting its lineage in a way that outlives executors.
 
     Spark then knows the real size of the result, and broadcasts it only if it is under the threshold.
     """
-    return write_and_read(frame, scratch_folder(frame.sparkSession, "table") / "rows")
+    return write_and_read(frame, scratch_folder(frame.sparkSession, "table") / "rows", more)

@@ -6,6 +6,7 @@ Only markers and run records pass through here. Rows are always read and written
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
@@ -72,6 +73,11 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
+    def matching(self, pattern: str) -> Iterator[Location]:
+        """What lies below this folder at the paths that fit a glob ``pattern``."""
+        files, path = Location(self.spark, f"{self.literal_path}/{pattern}")._resolve()
+        return (Location(self.spark, found.getPath().toString()) for found in files.globStatus(path) or [])
+
     def make_folder(self) -> None:
         files, path = self._resolve()
         if not files.mkdirs(path):

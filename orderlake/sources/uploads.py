@@ -1,7 +1,8 @@
 """Uploads in parts, which let many tasks write one CSV file.
 
-Such an upload is a folder ``upload=<escaped path>``. Each file in it starts with the upload's header, and
-together they count as one file with that path.
+Such an upload is a folder ``upload=<escaped path>``. A path that is too long for one name goes on in nested folders
+``more1=-<...>``, ``more2=-<...>`` and so on. Each file inside starts with the upload's header, and together they
+count as one file with that path.
 """
 
 from __future__ import annotations
@@ -9,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import file_name_of, is_blank_line
 from orderlake.sources.storage import WRITE_OPTIONS, Location
 
 LINES_PER_PART = 200_000
 
-_UPLOAD = "upload"
+_UPLOAD, _MORE = "upload", "more"
 FOLDER_PREFIX = f"{_UPLOAD}="
-_MAX_NAME_BYTES = 255
+_PATH_BYTES_PER_NAME = 240
+# What a load takes for a header: the first text between carriage returns that has a character above the space.
+_HEADER = r"(?<![^\r])[\x00-\x20&&[^\r]]*+[^\x00-\x20][^\r]*"
 
 
 def write_uploads(lines: DataFrame, folder: Location, lines_per_part: int = LINES_PER_PART) -> None:
@@ -25,44 +27,46 @@ def write_uploads(lines: DataFrame, folder: Location, lines_per_part: int = LINE
     A long file is dealt out to several tasks in stretches of ``lines_per_part`` lines, and each task writes
     one part of it.
     """
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 2)
+    files = lines.groupBy("file_path").agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
+    escaped = _escaped(F.col("file_path"))
+    extremes = F.sum("lines"), F.max("last"), F.max(F.length(escaped))
+    line_count, last_line, longest_path = files.agg(*map(F.zeroifnull, extremes)).first()
+
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 2, line_count // lines_per_part)
     stretch = F.greatest(F.floor(F.col("line_no") / lines_per_part), F.lit(0))
     dealt = lines.withColumn("part", F.pmod(F.hash("file_path") + stretch, F.lit(tasks)).cast("int"))
-    if not lines.where(F.col("line_no") >= lines_per_part).isEmpty():
+    if last_line >= lines_per_part:
         dealt = dealt.unionByName(_repeated_headers(dealt))
+    names = {_UPLOAD: escaped.substr(1, _PATH_BYTES_PER_NAME)}
+    for level, start in enumerate(range(_PATH_BYTES_PER_NAME, longest_path, _PATH_BYTES_PER_NAME), start=1):
+        names[f"{_MORE}{level}"] = F.concat(F.lit("-"), escaped.substr(start + 1, _PATH_BYTES_PER_NAME))
     (
         dealt.repartitionById(tasks, "part")
-        .transform(_with_folder_name)
-        .sortWithinPartitions(_UPLOAD, "line_no")
-        .select(_UPLOAD, "line_text")
+        .withColumns(names)
+        .sortWithinPartitions(*names, "line_no")
+        .select(*names, "line_text")
         .write.mode("append")
         .options(maxRecordsPerFile=0, **WRITE_OPTIONS)
-        .partitionBy(_UPLOAD)
+        .partitionBy(*names)
         .text(folder.path)
     )
 
 
-def with_upload_path(scan: DataFrame, name: str) -> DataFrame:
+def with_upload_path(scan: DataFrame, folder: Location, name: str) -> DataFrame:
     """Add the path of the upload that each scanned file is, or is a part of. Few paths need the costly decoding."""
-    uri, folder, declared = F.col("_metadata.file_path"), F.col("folder"), F.col("declared")
-    escaped = F.when(folder.startswith(FOLDER_PREFIX), F.substring_index(folder, "=", -1))
+    uri, below, declared = F.col("_metadata.file_path"), F.col("below"), F.col("declared")
+    prefix = f"{folder.uri_path()}/{FOLDER_PREFIX}"
+    nested = F.when(below.contains(f"/{_MORE}1="), F.regexp_replace(below, rf"/{_MORE}\d+=-|/[^/]*$", ""))
+    escaped = nested.when(below.contains("/"), F.substring_index(below, "/", 1))
     decoded = F.when(declared.contains("~"), F.try_url_decode(F.replace(declared, F.lit("~"), F.lit("%"))))
     return (
-        scan.withColumn("folder", F.substring_index(F.substring_index(uri, "/", -2), "/", 1))
+        scan.withColumn("below", F.when(uri.contains(prefix), F.substring_index(uri, prefix, -1)))
         .withColumn("declared", F.replace(escaped, F.lit("+"), F.lit("/")))
         .withColumn(name, F.coalesce(decoded, declared, uri))
-        .drop("folder", "declared")
+        .drop("below", "declared")
     )
 
 
-def _with_folder_name(lines: DataFrame) -> DataFrame:
-    """Add the escaped path. If that is too long for a file system, a hash stands for all but the file's name."""
-    path, escaped = F.col("file_path"), F.col(_UPLOAD)
-    fits = F.octet_length(escaped) <= _MAX_NAME_BYTES - len(FOLDER_PREFIX)
-    shortened = _escaped(F.concat_ws("/", F.md5(path), file_name_of(path)))
-    return lines.withColumn(_UPLOAD, _escaped(path)).withColumn(_UPLOAD, F.when(fits, escaped).otherwise(shortened))
-
-
 def _escaped(path: Column) -> Column:
     """A path in a form that no later step escapes again: percent-encoded with ~ for %, and + for a slash."""
     name = F.url_encode(path)
@@ -75,7 +79,8 @@ def _repeated_headers(dealt: DataFrame) -> DataFrame:
     """A copy of its file's header for each part but the one that holds it. The window sees one row per part."""
     first, header = F.col("first"), F.col("header")
     return (
-        dealt.where(~is_blank_line(F.col("line_text")))
+        dealt.withColumn("line_text", F.regexp_extract("line_text", _HEADER, 0))
+        .where(F.col("line_text") != "")
         .groupBy("file_path", "part")
         .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
         .withColumn("header", F.min(first).over(Window.partitionBy("file_path")))

@@ -7,10 +7,11 @@ import os
 from dataclasses import replace
 from datetime import UTC
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 
-from orderlake import Lake, schemas
+from orderlake import Lake, LoadReport, load_new_files, schemas
 from orderlake.sources.landing import HEADER
 from tests.builders import MONDAY, column, entry, frame, line, lines_frame, upload
 from tests.compare import assert_same_rows, rows_of
@@ -25,7 +26,8 @@ def test_files_are_named_as_in_a_uri_and_never_taken_for_patterns(spark, tmp_pat
     for name in ("a (1).csv", "b[1].csv", "b1.csv", "c*.csv", "100%.csv"):
         upload(lake, name, line())
     ledger = frame(spark, schemas.LEDGER, [entry("b1.csv")])
-    names = sorted(column(lake.landing.new_records(ledger), "file_name"))
+    [records] = lake.landing.new_records(ledger)
+    names = sorted(column(records, "file_name"))
     assert names == ["100%25.csv", "a%20(1).csv", "b%5B1%5D.csv", "c*.csv"]
 
 
@@ -55,18 +57,40 @@ def test_loaded_files_are_not_opened(spark, lake):
     # Not really compressed, so opening it would fail.
     upload(lake, "old.csv.gz", line())
     upload(lake, "new.csv", line())
-    records = lake.landing.new_records(frame(spark, schemas.LEDGER, [entry("old.csv.gz", status="FAILED")]))
+    [records] = lake.landing.new_records(frame(spark, schemas.LEDGER, [entry("old.csv.gz", status="FAILED")]))
     assert [Path(path).name for path in records.inputFiles()] == ["new.csv"]
     assert records.count() == 1
 
 
-def test_too_many_files_to_name_are_all_read_through_a_join(spark, lake):
-    for name in "abcd":
+def test_any_number_of_new_files_is_read_in_chunks_and_a_loaded_one_is_never_opened(spark, lake):
+    # Not really compressed, so opening it would fail.
+    upload(lake, "old.csv.gz", line())
+    lake.ledger.append(frame(spark, schemas.LEDGER, [entry("old.csv.gz")] * 2))
+    for name in "abcde":
         upload(lake, f"{name}.csv", line(), line())
-    ledger = frame(spark, schemas.LEDGER, [entry("a.csv"), entry("a.csv")])
-    joined = replace(lake.landing, max_named_files=2).new_records(ledger)
-    assert joined.count() == 6
-    assert_same_rows(joined, lake.landing.new_records(ledger))
+    lake.landing = replace(lake.landing, files_per_chunk=2)
+    assert [len(chunk.inputFiles()) for chunk in lake.landing.new_records(lake.ledger.read())] == [2, 2, 1]
+    assert load_new_files(lake, MONDAY) == [LoadReport(MONDAY, 10, 0)]
+
+    names = lake.silver.read().select("source_file").toDF("file_name")
+    assert (lake.landing.records_of(names).count(), lake.landing.lines(names).count()) == (10, 15)
+
+
+@pytest.mark.parametrize("lines_per_part", [2, 100])
+def test_control_characters_carriage_returns_and_very_many_fields(spark, lake, lines_per_part):
+    content = [
+        "\t",
+        f" \r{HEADER}\r{line(order_id='after the header')}",
+        "\t\x0b \x01",
+        'broken,"in\rtwo",K2',
+        line(order_id="wide") + ",x" * 21_000,
+        line(order_id='"wide, ""quoted"""') + ',"x"' * 21_000,
+        "\x00nul,\tK3 ",
+    ]
+    lake.landing.upload(lines_frame(spark, {"/in/a.csv": content}), lines_per_part)
+    whole = [(order_id, "K1", "B-1") for order_id in ("after the header", "wide", 'wide, "quoted"')]
+    short = [("broken", '"in', None), ('two"', "K2", None), ("\x00nul", "\tK3 ", None)]
+    assert_same_rows(lake.landing.records().select("order_id", "customer_id", "batch_id"), whole + short)
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_long_file(lake, configure):
@@ -90,6 +114,8 @@ def test_a_long_upload_is_written_in_parts_and_read_as_one_file(spark, lake, lea
     assert column(lake.landing.first_lines(), "line_text") == ["any header"]
 
 
-def test_uploads_with_very_long_paths_keep_their_names_and_stay_apart(spark, lake):
-    lake.landing.upload(lines_frame(spark, {f"/{folder * 400}/a.csv": [HEADER, line()] for folder in "xy"}))
-    assert column(lake.landing.records(), "file_name") == ["a.csv", "a.csv"]
+def test_very_long_paths_reach_quarantine_unchanged(spark, lake):
+    paths = [f"/{'x' * 400}/a.csv", f"/{'x' * 399}y/a.csv", f"/in/{quote('заказы_' * 6)}.csv", "/more1=-/upload=b.csv"]
+    lake.landing.upload(lines_frame(spark, dict.fromkeys(paths, [HEADER, line(quantity=0)])))
+    load_new_files(lake)
+    assert sorted(column(lake.quarantine.read(), "source_file_path")) == sorted(paths)
