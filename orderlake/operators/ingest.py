@@ -77,9 +77,9 @@ def check(records: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
     return with_derived_columns(records).withColumn("error_reason", broken_rule_messages(rules))
 
 
-def stamp(rows: DataFrame, run_time: datetime) -> DataFrame:
+def stamp(rows: DataFrame, run_time: datetime | Column) -> DataFrame:
     """Mark rows with the time of the run that stores them."""
-    return rows.withColumn("etl_processed_at", time_literal(run_time))
+    return rows.withColumn("etl_processed_at", time_literal(run_time) if isinstance(run_time, datetime) else run_time)
 
 
 def is_accepted() -> Column:
@@ -97,14 +97,14 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~is_accepted())
 
 
-def silver_rows(checked: DataFrame, run_time: datetime) -> DataFrame:
+def silver_rows(checked: DataFrame, run_time: datetime | Column) -> DataFrame:
     """The accepted rows in silver's shape: the parsed date replaces the raw one and the name the path."""
     origin = {"order_date": "order_date_clean", "source_file": "file_name"}
     columns = [F.col(origin.get(name, name)).alias(name) for name in SILVER.names]
     return stamp(accepted(checked), run_time).select(columns)
 
 
-def quarantine_rows(checked: DataFrame, run_time: datetime) -> DataFrame:
+def quarantine_rows(checked: DataFrame, run_time: datetime | Column) -> DataFrame:
     """The rejected rows in quarantine's shape: raw values, lineage, derived columns and reasons."""
     return stamp(rejected(checked), run_time).select(QUARANTINE.names)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.plans.runs import StepListener, open_run
+from orderlake.plans.runs import StepListener, lake_run
 from orderlake.sources.lake import Lake
 from orderlake.sources.table import Table
 
@@ -32,7 +32,7 @@ def compact_silver(
     Returns ``files_before`` and ``files_after`` for every date.
     """
     silver = lake.silver
-    with open_run(lake.runs, "compact", on_step=on_step) as run:
+    with lake_run(lake, "compact", on_step=on_step) as run:
         if not run.resumed:
             fragmented = run.keep_findings(file_counts(silver, target_file_bytes)).where(_is_fragmented())
             if dates := silver.partitions_of(fragmented):
@@ -62,7 +62,7 @@ def compact_side_tables(
 ) -> None:
     """Do the same for quarantine and the ledger, which every load reads and every micro-batch adds a file to."""
     tables = (lake.quarantine, lake.signed_ledger)
-    with open_run(lake.runs, "compact-side-tables", on_step=on_step) as run:
+    with lake_run(lake, "compact-side-tables", on_step=on_step) as run:
         for table in [] if run.resumed else tables:
             if fragmented := file_counts(table, target_file_bytes).where(_is_fragmented()).first():
                 run.stage_rewrite(table, table.read().repartition(fragmented.files_wanted))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators import ingest
 from orderlake.plans.gold import publish_summaries, stage_summary_merge
-from orderlake.plans.runs import Run, StepListener, open_run
+from orderlake.plans.runs import Run, StepListener, lake_run
 from orderlake.session import cached
 from orderlake.sources.lake import Lake
 from orderlake.sources.table import Table
@@ -23,11 +23,12 @@ CHECKED = "checked"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one run stored."""
+    """What one run stored. ``landing_rows`` includes the loaded files, and is counted only on request."""
 
     run_time: datetime
     accepted_rows: int
     rejected_rows: int
+    landing_rows: int | None = None
 
     @property
     def new_rows(self) -> int:
@@ -35,28 +36,45 @@ class LoadReport:
 
 
 def load_new_files(
-    lake: Lake, run_time: datetime | None = None, merge_summaries: bool = False, on_step: StepListener | None = None
+    lake: Lake,
+    run_time: datetime | None = None,
+    merge_summaries: bool = False,
+    on_step: StepListener | None = None,
+    count_landing: bool = False,
 ) -> list[LoadReport]:
     """Load the uploads whose name is not in the ledger, and return a report for each run that this took.
 
     That is normally one run; none if there is no new record, in which case nothing at all is written;
     and one more if an interrupted load had to be finished first. New files are parsed once, and loaded
-    ones are not opened. The ledger is written last.
+    ones are not opened. The ledger is written last, and then the tables of a registered lake show the new rows.
 
     The summaries are rebuilt from all of silver. With ``merge_summaries`` the new rows are added to the
     stored summaries instead, if there are any. That saves the scan but trusts them to be current.
+
+    ``count_landing`` also reads the loaded files, to count all landed records. There is then always a report.
     """
-    with open_run(lake.runs, "load", run_time, on_step=on_step) as run:
-        if not run.resumed:
-            records = lake.landing.new_records(recorded_files(lake.ledger.read()))
-            if not records.select().take(1):
-                log.info("no new records in %s", lake.landing.location.path)
-                return []
-            checked = run.stage(CHECKED, ingest.check(records, lake.rules))
-            if merge_summaries and all(table.exists() for table in lake.summaries.values()):
-                stage_summary_merge(run, lake, ingest.silver_rows(checked, run.time))
-        report = publish_load(run, lake)
-    return [report, *load_new_files(lake, run_time, merge_summaries, on_step)] if run.resumed else [report]
+    with lake_run(lake, "load", run_time, on_step=on_step) as run:
+        has_rows = run.resumed or _stage_new_records(run, lake, merge_summaries)
+        reports = [publish_load(run, lake)] if has_rows else []
+    if run.resumed:
+        reports += load_new_files(lake, run_time, merge_summaries, on_step)
+    if not count_landing:
+        return reports
+    landing_rows = lake.landing.records().count()
+    return [replace(report, landing_rows=landing_rows) for report in reports or [LoadReport(run.time, 0, 0)]]
+
+
+def _stage_new_records(run: Run, lake: Lake, merge_summaries: bool) -> bool:
+    """Check and stage the new records chunk by chunk, and tell whether there are any."""
+    chunks = lake.landing.new_records(recorded_files(lake.ledger.read()))
+    checked = (ingest.check(records, lake.rules) for records in chunks if records.select().take(1))
+    if (first := next(checked, None)) is None:
+        log.info("no new records in %s", lake.landing.location.path)
+        return False
+    staged = run.stage(CHECKED, first, checked)
+    if merge_summaries and all(table.exists() for table in lake.summaries.values()):
+        stage_summary_merge(run, lake, ingest.silver_rows(staged, run.time))
+    return True
 
 
 def recorded_files(ledger: DataFrame) -> DataFrame:
@@ -65,16 +83,19 @@ def recorded_files(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.coalesce("file_name", damaged).alias("file_name"))
 
 
-def publish_rows(run: Run, lake: Lake) -> LoadReport:
-    """Append the run's staged ``checked`` rows to quarantine and silver. An empty side is not written."""
-    checked = run.staged(CHECKED)
+def publish_rows(run: Run, lake: Lake, loaded_at: Column | None = None) -> LoadReport:
+    """Append the run's staged ``checked`` rows to quarantine and silver. An empty side is not written.
+
+    The rows are stamped with ``loaded_at``, by default the run time.
+    """
+    checked, loaded_at = run.staged(CHECKED), run.time if loaded_at is None else loaded_at
     total, rejects = ingest.verdict_counts(checked).first()
     report = LoadReport(run.time, total - rejects, rejects)
     log.info("%d new rows: %d accepted, %d rejected", report.new_rows, report.accepted_rows, report.rejected_rows)
     if report.rejected_rows:
-        run.append(lake.quarantine, ingest.quarantine_rows(checked, run.time))
+        run.append(lake.quarantine, ingest.quarantine_rows(checked, loaded_at))
     if report.accepted_rows:
-        run.append(lake.silver, ingest.silver_rows(checked, run.time))
+        run.append(lake.silver, ingest.silver_rows(checked, loaded_at))
     return report
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import as_utc, time_literal
 from orderlake.operators.skew import subtract_evenly
 from orderlake.plans.lease import Lease
+from orderlake.sources.catalog import refresh_tables, registered_databases
+from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import ScratchFolder, write_and_read
 from orderlake.sources.storage import STRICT_READ, Location, small_file_packing
 from orderlake.sources.table import Table
@@ -39,6 +42,9 @@ _LATEST = "latest.json"
 _FINISHED = "finished"
 _FINDINGS = "findings"
 
+# What this application staged for runs that then failed, by run. If it finishes such a run, it removes them.
+_LEFT_STAGED: dict[str, list[ScratchFolder]] = {}
+
 
 class UnfinishedRunError(RuntimeError):
     """Another run stopped while it was publishing. Its job has to be started again first."""
@@ -56,6 +62,8 @@ class RunRecord:
     staged: dict[str, str] = field(default_factory=dict)
     # Per table, the partitions that its staged rows replace; None if they replace the whole table.
     rewrites: dict[str, list[str] | None] = field(default_factory=dict)
+    # Whatever else the job wants to find again after a restart.
+    notes: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Run:
@@ -66,20 +74,21 @@ class Run:
     ) -> None:
         self.time = datetime.fromisoformat(record.run_time)
         self.resumed = resumed
+        self.notes = record.notes
         self._runs = runs
         self._folder = runs / record.run_id
         self._record = record
         self._on_step = on_step
         self._publishing = resumed
         self._lease = lease
-        self._own_staging: list[ScratchFolder] = []
+        self._own_staging = _LEFT_STAGED.pop(self._folder.path, [])
         self._frames: dict[str, DataFrame] = {}
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` until the run finishes, and continue from the stored copy."""
+    def stage(self, name: str, rows: DataFrame, more: Iterable[DataFrame] = ()) -> DataFrame:
+        """Store ``rows`` and any ``more`` until the run finishes, and continue from the stored copy."""
         folder = ScratchFolder(self._folder, f"staged-{name}")
         self._own_staging.append(folder)
-        return self._store(name, rows, f"{folder.name}/rows")
+        return self._store(name, rows, f"{folder.name}/rows", more)
 
     def keep_findings(self, rows: DataFrame) -> DataFrame:
         """Store what the job found to act on. Unlike staged rows, findings stay as a record of the run."""
@@ -90,6 +99,10 @@ class Run:
         self.stage(table.name, rows)
         self._record.rewrites[table.name] = partitions
 
+    def stage_file_list(self, table: Table) -> None:
+        """Note the table's files, so that ``append`` can be restarted for rows that do not hold the run time."""
+        self.stage(f"files-of-{table.name}", table.data_files().select("path"))
+
     def has_staged(self, name: str) -> bool:
         return name in self._record.staged
 
@@ -118,19 +131,23 @@ class Run:
             self._on_step(name)
 
     def append(self, table: Table, rows: DataFrame, stamp: str = "etl_processed_at") -> None:
-        """The step ``append_<table>``, for rows that hold the run time in their ``stamp`` column.
+        """The step ``append_<table>``, for rows with the run time as their ``stamp``, or after ``stage_file_list``.
 
         If an earlier start died inside this step, some of its files may be in the table. Only the rows
         that are still missing are then added, copy for copy.
         """
-        name = f"append_{table.name}"
+        name, file_list = f"append_{table.name}", f"files-of-{table.name}"
+
+        def appended() -> DataFrame:
+            if self.has_staged(file_list):
+                return table.read_outside(self.staged(file_list))
+            return table.read().where(F.col(stamp) == time_literal(self.time))
 
         def append_missing() -> None:
             begun = self._folder / f"{name}.begun"
             missing = rows.select(table.schema.names)
-            if self.resumed and begun.exists():
-                stored = table.read().where(F.col(stamp) == time_literal(self.time))
-                missing = missing if stored.isEmpty() else subtract_evenly(missing, stored)
+            if self.resumed and begun.exists() and not (stored := appended()).isEmpty():
+                missing = subtract_evenly(missing, stored)
             begun.write_text()
             table.append(missing)
 
@@ -152,21 +169,27 @@ class Run:
 
         self.step(f"rewrite_{table.name}", overwrite)
 
-    def _store(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
+    def announce(self, lake: Lake) -> None:
+        """The step ``catalog``, if the run wrote anything and the lake is registered: let SQL see the writes."""
+        if self._publishing and registered_databases(lake):
+            self.step("catalog", partial(refresh_tables, lake))
+
+    def _store(self, name: str, rows: DataFrame, folder: str, more: Iterable[DataFrame] = ()) -> DataFrame:
         if self._publishing:
             raise RuntimeError(f"{name} must be staged before the run's first step")
-        self._frames[name] = write_and_read(rows, self._folder / folder)
+        self._frames[name] = write_and_read(rows, self._folder / folder, more)
         self._record.staged[name] = folder
         return self._frames[name]
 
     def _close(self, succeeded: bool) -> None:
         if self._publishing and not succeeded:
+            _LEFT_STAGED[self._folder.path] = self._own_staging
             return
         if self._publishing:
             (self._folder / _FINISHED).write_text()
         for folder in self._own_staging:
             folder.remove()
-        if self.resumed:
+        if self.resumed and not self._own_staging:
             log.warning("finished an interrupted run; its staged rows in %s are no longer needed", self._folder.path)
 
 
@@ -228,3 +251,13 @@ def open_run(
             succeeded = True
         finally:
             run._close(succeeded)
+
+
+@contextmanager
+def lake_run(
+    lake: Lake, job: str, run_time: datetime | None = None, key: str | None = None, on_step: StepListener | None = None
+) -> Iterator[Run]:
+    """``open_run`` for a job on the lake's main tables. It ends by showing its writes in the metastore."""
+    with open_run(lake.runs, job, run_time, key, on_step) as run:
+        yield run
+        run.announce(lake)

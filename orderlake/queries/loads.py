@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
@@ -14,7 +16,7 @@ from orderlake.operators import ingest, load_audits
 from orderlake.operators.skew import lookup
 from orderlake.operators.unions import union_all
 from orderlake.plans.audit import key_figures, run_audit
-from orderlake.plans.gold import SUMMARIES_STEP, read_summaries
+from orderlake.plans.gold import SUMMARIES_STEP, ensure_summaries, read_summaries
 from orderlake.plans.load import append_if_any, load_new_files
 from orderlake.queries import records
 from orderlake.queries.common import (
@@ -29,6 +31,7 @@ from orderlake.queries.common import (
     unrecorded_sql,
 )
 from orderlake.session import concurrently
+from orderlake.sources.catalog import register_tables
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import materialize
 from orderlake.sources.snapshot import open_snapshot
@@ -53,9 +56,11 @@ gold AS ({summaries_sql("FROM silver")})
 """
 
 
-def _loaded_lake(spark: SparkSession, sf_dir: str) -> Lake:
-    lake = open_snapshot(spark, sf_dir).restore(*WHOLE_LAKE)
+def _loaded_lake(spark: SparkSession, sf_dir: str, parts: Sequence[str] = WHOLE_LAKE) -> Lake:
+    """A snapshot holds no summaries, so they are built even if the load finds nothing new."""
+    lake = open_snapshot(spark, sf_dir).restore(*parts)
     load_new_files(lake, RUN_TIME)
+    ensure_summaries(lake)
     return lake
 
 
@@ -88,9 +93,7 @@ FIRST_SUMMARIES_SQL = summaries_sql(silver_rows_sql(CSV_RECORDS_SQL))
 
 def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a lake from nothing but its landing folder, and return the three stored summaries."""
-    lake = open_snapshot(spark, sf_dir).restore("landing")
-    load_new_files(lake, RUN_TIME)
-    return read_summaries(lake)
+    return read_summaries(_loaded_lake(spark, sf_dir, ["landing"]))
 
 
 WEEKLY_LOADS_SQL = f"""
@@ -213,6 +216,49 @@ def load_and_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return key_figures(run_audit(_loaded_lake(spark, sf_dir)))
 
 
+PUBLISHED_DATES_SQL = f"""
+WITH report AS ({LOAD_COUNTS_SQL})
+SELECT order_date, coalesce(any_value(earlier), 0) AS rows_before, count(*) AS rows_after, count(*) AS summary_orders,
+    (SELECT count(*) FROM ({CSV_RECORDS_SQL})) AS landing_rows, (SELECT new_rows FROM report) AS unprocessed_rows,
+    (SELECT accepted_rows FROM report) AS valid_rows, (SELECT rejected_rows FROM report) AS invalid_rows
+FROM ({LOADED_SILVER_SQL})
+LEFT JOIN (SELECT order_date, count(*) AS earlier FROM silver_orders GROUP BY ALL) USING (order_date)
+GROUP BY order_date
+"""
+
+
+def load_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load into a registered lake, and show each date as SQL saw it before and after, beside the load's counts."""
+    lake, database = open_snapshot(spark, sf_dir).restore(*WHOLE_LAKE), f"rehearsal_{uuid.uuid4().hex}"
+    ensure_summaries(lake)
+    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", args={"folder": (lake.root / database).qualified()})
+
+    def seen_rows(name: str) -> DataFrame:
+        return spark.sql(f"SELECT order_date, count(*) AS {name} FROM {database}.silver GROUP BY order_date")
+
+    try:
+        register_tables(lake, database)
+        before = materialize(seen_rows("rows_before"))
+        (report,) = load_new_files(lake, RUN_TIME, count_landing=True)
+        summary = spark.sql(f"SELECT order_date, total_orders AS summary_orders FROM {database}.daily_sales_summary")
+        after = materialize(seen_rows("rows_after").join(summary, "order_date", "left"))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    counts = {
+        "landing_rows": report.landing_rows,
+        "unprocessed_rows": report.new_rows,
+        "valid_rows": report.accepted_rows,
+        "invalid_rows": report.rejected_rows,
+    }
+    return after.join(before, "order_date", "left").select(
+        "order_date",
+        F.zeroifnull("rows_before").alias("rows_before"),
+        "rows_after",
+        "summary_orders",
+        *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
+    )
+
+
 APPENDED_QUARANTINE_SQL = f"""
 FROM quarantine_orders
 UNION ALL BY NAME SELECT *, {RUN_TIME_SQL} AS etl_processed_at FROM ({records.INVALID_ROWS_SQL})

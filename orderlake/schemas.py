@@ -33,6 +33,7 @@ ORDER_RECORD = _schema(
 RECORD_FIELDS = tuple(ORDER_RECORD.names)
 
 LANDING_ORDERS = T.StructType([*ORDER_RECORD, *_schema(source_file_path=_TEXT)])
+INCOMING_ORDERS = T.StructType([*_schema(upload_id=_LONG, uploaded_at=_TIME), *ORDER_RECORD])
 LANDING_FILES = _schema(file_path=_TEXT, size_bytes=_LONG, uploaded_at=_TIME)
 LANDING_LINES = _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT)
 
@@ -87,9 +88,7 @@ CURRENT_ORDERS = _schema(
 
 # Tables that the streaming jobs keep.
 DISTINCT_RECORDS = T.StructType([*LANDING_ORDERS, *_schema(micro_batch=_LONG)])
-LIVE_STATUSES = _schema(
-    order_id=_TEXT, order_status=_TEXT, updated_at=_TIME, record_count=_LONG, first_seen_on=_DATE
-)
+STATUS_CHANGES = _schema(order_id=_TEXT, order_status=_TEXT, updated_at=_TIME, record_count=_LONG, micro_batch=_LONG)
 HOURLY_REJECTS = _schema(
     upload_hour=_TIME, total_rows=_LONG, rejected_rows=_LONG, reject_rate=T.DoubleType(), alert=T.BooleanType()
 )

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
+from itertools import product
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
-from orderlake.sources.storage import Location, batched_listing
+from orderlake.sources.storage import STRICT_READ, Location, batched_listing
 from orderlake.sources.table import Table
 
-_NO_DATA_YET = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+_DATABASES = "control/databases.json"
 
 
 def _identifier(name: str) -> str:
@@ -23,8 +24,8 @@ def _identifier(name: str) -> str:
 def register_views(lake: Lake) -> list[str]:
     """Name the published tables for this session, and return the names.
 
-    A view lists its folder anew for each query, so it shows dates and summaries written after it was
-    registered. Only a table that has no data file yet must be registered again once it has one.
+    A view lists its folder anew for each query, so it shows whatever was written after it was registered, even
+    if the table was empty then. It takes its schema from the one that is declared in the folder.
     """
     with batched_listing(lake.spark):
         concurrently(lake.spark, [partial(_register_view, table) for table in lake.published_tables])
@@ -32,26 +33,36 @@ def register_views(lake: Lake) -> list[str]:
 
 
 def _register_view(table: Table) -> None:
-    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
-    folder = _identifier(table.location.literal_path)
-    try:
-        table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS SELECT {columns} FROM parquet.{folder}")
-    except AnalysisException as error:
-        if error.getCondition() not in _NO_DATA_YET:
-            raise
-        table.read().createOrReplaceTempView(table.name)
+    table.declare_schema()
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in STRICT_READ.items())
+    source = f"parquet.{_identifier(table.location.literal_path)} WITH ({options})"
+    columns = ", ".join(table.schema.names)
+    table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS SELECT {columns} FROM {source}")
 
 
 def register_tables(lake: Lake, database: str) -> list[str]:
     """Enter the published tables in the metastore as external tables, and return their full names.
 
-    The metastore then knows silver's dates, so a query for some dates lists only their folders. Call this
-    after each load: it adds the new dates and changes nothing else. A table of the same name that points
-    at another folder is an error and is left alone.
+    The metastore then knows silver's dates, so a query for some dates lists only their folders. The lake
+    remembers the database, and each later job brings it up to date itself. A table of the same name that
+    points at another folder is an error and is left alone.
     """
-    spark = lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
-    return [_register_table(table, f"{_identifier(database)}.{table.name}") for table in lake.published_tables]
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
+    names = [_register_table(table, f"{_identifier(database)}.{table.name}") for table in lake.published_tables]
+    if database not in (known := registered_databases(lake)):
+        (lake.root / _DATABASES).write_text(json.dumps([*known, database]))
+    return names
+
+
+def registered_databases(lake: Lake) -> list[str]:
+    return json.loads((lake.root / _DATABASES).text_or_empty() or "[]")
+
+
+def refresh_tables(lake: Lake) -> None:
+    """Show new dates and files in the lake's registered tables, as far as this session's metastore has them."""
+    for database, table in product(registered_databases(lake), lake.published_tables):
+        if lake.spark.catalog.tableExists(name := f"{_identifier(database)}.{table.name}"):
+            _refresh_table(table, name)
 
 
 def _register_table(table: Table, name: str) -> str:
@@ -67,7 +78,11 @@ def _register_table(table: Table, name: str) -> str:
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {layout} LOCATION :folder",
             args={"folder": folder},
         )
-    if table.partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    _refresh_table(table, name)
     return name
+
+
+def _refresh_table(table: Table, name: str) -> None:
+    if table.partition_by:
+        table.spark.catalog.recoverPartitions(name)
+    table.spark.catalog.refreshTable(name)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
@@ -25,6 +25,7 @@ class Lake:
         self.root = Location(spark, root)
         self.landing = Landing(self.root / "landing/orders")
         self.runs = self.root / "control/runs"
+        self.reports = self.root / "reports"
 
         self.silver = Table("silver", self.root / "silver/orders", schemas.SILVER, "order_date")
         self.quarantine = Table("quarantine", self.root / "quarantine/orders", schemas.QUARANTINE)
@@ -35,10 +36,11 @@ class Lake:
         }
 
         # Optional tables, which exist once the job that keeps them has run.
+        self.archive = Table("archive", self.root / "archive/orders", schemas.SILVER, "order_date")
         self.replays = self._table("control", "quarantine_replays", schemas.REPLAYS)
         self.current_orders = self._table("gold", "current_orders", schemas.CURRENT_ORDERS, "order_date")
         self.distinct_records = self._table("live", "distinct_records", schemas.DISTINCT_RECORDS, "micro_batch")
-        self.order_statuses = self._table("live", "order_statuses", schemas.LIVE_STATUSES, "first_seen_on")
+        self.status_changes = self._table("live", "status_changes", schemas.STATUS_CHANGES, "micro_batch")
         self.hourly_rejects = self._table("live", "hourly_rejects", schemas.HOURLY_REJECTS)
         self.hourly_updates = self._table("live", "hourly_updates", schemas.HOURLY_UPDATES)
 
@@ -57,6 +59,10 @@ class Lake:
         """Whether anything has been uploaded to this lake or loaded into it."""
         return self.landing.location.exists() or self.silver.exists()
 
+    def history(self) -> DataFrame:
+        """Every accepted row, whether it is still in silver or has been archived. The summaries cover them all."""
+        return self.silver.read().unionByName(self.archive.read()) if self.archive.exists() else self.silver.read()
+
     @property
     def loaded_tables(self) -> list[Table]:
         """The tables that a load writes."""

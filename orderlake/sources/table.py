@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlake.operators.unions import union_all
-from orderlake.session import session_defaults
+from orderlake.session import concurrently, session_defaults
 from orderlake.sources.storage import STRICT_READ, STRICT_STREAM, WRITE_OPTIONS, Location, batched_listing
 
 # A few late rows can touch many dates, and each date costs a file. Such a write is still shared among tasks.
@@ -39,7 +43,15 @@ class Table:
         return self.location.spark
 
     def exists(self) -> bool:
-        return self.location.exists()
+        """Whether the table was ever written. An empty folder, or one with just a declared schema, does not count."""
+        return (self.location / "_SUCCESS").exists() or any(self.location.matching("[!_.]*"))
+
+    def declare_schema(self) -> None:
+        """Put the schema in the folder as Parquet's summary file, which readers prefer to the data files."""
+        footer, summary = io.BytesIO(), self.location / "_common_metadata"
+        if not summary.exists():
+            pq.write_metadata(to_arrow_schema(self.schema), footer)
+            summary.write_bytes(footer.getvalue())
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty; any other failure to read it is an error."""
@@ -49,6 +61,20 @@ class Table:
             stored = self.spark.read.schema(self.schema).options(**STRICT_READ).parquet(self.location.literal_path)
         return stored.select(self.schema.names)
 
+    def read_in_order(self) -> DataFrame:
+        """All rows in the order in which the last ``overwrite`` was given them."""
+        name = F.col("_metadata.file_name")
+        task = F.split_part(name, F.lit("-"), F.lit(2)).cast("int")
+        return self.read().orderBy(task, F.length(name), name, "_metadata.row_index")
+
+    def read_outside(self, files: DataFrame) -> DataFrame:
+        """The rows that were written since ``data_files`` gave ``files``."""
+        if not self.exists():
+            return self.read()
+        rows = self.read().withColumn("data_file", F.col("_metadata.file_name"))
+        known = files.select(F.substring_index("path", "/", -1).alias("data_file"))
+        return rows.join(known, "data_file", "left_anti").select(self.schema.names)
+
     def stream(self) -> DataFrame:
         """The rows as a stream that follows appended files. It would take rewritten files for new rows."""
         reader = self.spark.readStream.schema(self.schema).options(**STRICT_STREAM)
@@ -90,9 +116,9 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions in which ``rows`` lie, and those in ``emptied`` with no rows."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for value in emptied:
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet((self.location / f"{self.partition_by}={value}").path)
+        nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
+        folders = [(self.location / f"{self.partition_by}={value}").path for value in emptied]
+        concurrently(self.spark, [partial(nothing.write.parquet, folder, "overwrite") for folder in folders])
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.select(self.schema.names).write.options(**WRITE_OPTIONS, **options)
