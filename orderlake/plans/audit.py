@@ -24,8 +24,8 @@ def run_audit(lake: Lake, listings: bool = True) -> dict[str, DataFrame]:
     """Register the lake's tables, write each standard report to ``reports/<name>``, and return them as stored.
 
     Nearly all reports are drawn from two aggregates of silver, one per file and batch and one per date,
-    region, category and status. The two listings of silver's rows share one sorted copy of the table; on a
-    large lake, ``listings=False`` saves that copy.
+    region, category and status. The two listings of silver's rows are sorted copies of the table; on a
+    large lake, ``listings=False`` saves them.
     """
     spark = lake.spark
     with batched_listing(spark):
@@ -56,14 +56,14 @@ def key_figures(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def _deliver(lake: Lake, name: str, report: DataFrame) -> DataFrame:
-    table = Table(name, lake.root / "reports" / name, report.schema)
+    table = Table(name, lake.reports / name, report.schema)
     table.overwrite(report)
-    return table.read()
+    return table.read_in_order()
 
 
 def _deliver_listings(lake: Lake, silver: DataFrame) -> dict[str, DataFrame]:
-    listing = _deliver(lake, "silver_all_records", silver_checks.all_records(silver))
-    return {"silver_all_records": listing, "silver_detail": listing.select(*silver_checks.DETAIL_COLUMNS)}
+    listings = {"silver_all_records": silver_checks.all_records, "silver_detail": silver_checks.detail}
+    return {name: _deliver(lake, name, listing(silver)) for name, listing in listings.items()}
 
 
 def _deliver_reports(
@@ -73,15 +73,14 @@ def _deliver_reports(
         "profile": load_audits.batch_profile(silver),
         "facts": summaries.totals_by(summaries.sales_facts(silver), *summaries.DIMENSIONS.values(), "order_status"),
     }
-    work = ScratchFolder(lake.runs, "audit")
-    try:
+    with ScratchFolder(lake.runs, "audit") as work:
         writes = [partial(write_and_read, rows, work / name) for name, rows in aggregates.items()]
         profile, facts = concurrently(lake.spark, writes)
         reports = _silver_checks(silver, profile, facts) | _load_audits(profile, ledger) | _sales_reports(stored, facts)
+        history = summaries.add_up(summaries.roll_up(facts), summaries.summarize(lake.archive.read()))
+        reports["gold_silver_reconcile"] = summaries.reconcile(summaries.stack(stored), history)
         deliveries = [partial(_deliver, lake, name, report) for name, report in reports.items()]
         return dict(zip(reports, concurrently(lake.spark, deliveries)))
-    finally:
-        work.remove()
 
 
 def _silver_checks(silver: DataFrame, profile: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
@@ -120,5 +119,4 @@ def _sales_reports(stored: dict[str, DataFrame], facts: DataFrame) -> dict[str,
         "top_sales_day": sales_reports.top_group(stored["daily"]),
         "top_sales_region": sales_reports.top_group(stored["region"]),
         "top_sales_category": sales_reports.top_group(stored["category"]),
-        "gold_silver_reconcile": summaries.reconcile(summaries.stack(stored), summaries.roll_up(facts)),
     }

@@ -18,6 +18,7 @@ from orderlake.plans import lease
 from orderlake.plans.gold import read_summaries
 from orderlake.plans.lease import OverlappingRunError
 from orderlake.plans.runs import Run, UnfinishedRunError
+from orderlake.queries import loads
 from orderlake.session import concurrently
 from orderlake.sources.table import Table
 from tests.builders import (
@@ -38,6 +39,7 @@ from tests.builders import (
     upload,
 )
 from tests.compare import assert_same_rows, rows_of
+from tests.snapshots import write_snapshot
 
 STEPS = ["append_quarantine", "append_silver", "summaries", "append_processed_files"]
 
@@ -182,6 +184,7 @@ def test_a_load_that_stops_after_any_step_ends_like_an_unbroken_one(spark, tmp_p
         assert lake.ledger.exists() == (step == STEPS[-1])
         assert load_new_files(Lake(spark, lake.root.path), TUESDAY) == [LoadReport(MONDAY, 4, 3)]
         assert_same_lakes(lake, cleanly_loaded)
+        assert not list(Path(lake.runs.path).rglob("*.parquet"))
 
     concurrently(spark, [partial(stop_and_restart, step) for step in STEPS])
 
@@ -215,18 +218,18 @@ def test_a_restart_finishes_the_old_run_from_its_own_rows_and_then_takes_new_fil
     old.write_text("")
     upload(lake, "new.csv", line())
     assert load_new_files(lake, TUESDAY) == [LoadReport(MONDAY, 1, 1), LoadReport(TUESDAY, 1, 0)]
-    loads = lake.silver.read().select("source_file", "etl_processed_at")
-    assert_same_rows(loads, [("old.csv", MONDAY), ("new.csv", TUESDAY)])
+    stored = lake.silver.read().select("source_file", "etl_processed_at")
+    assert_same_rows(stored, [("old.csv", MONDAY), ("new.csv", TUESDAY)])
     assert_summaries_current(lake)
 
 
 def test_of_two_loads_that_overlap_only_one_stores_the_files(lake, cleanly_loaded, monkeypatch):
     stage = Run.stage
 
-    def stage_and_be_overtaken(run: Run, name: str, rows):
+    def stage_and_be_overtaken(run: Run, name: str, *rows):
         monkeypatch.undo()
         load_new_files(lake, MONDAY)
-        return stage(run, name, rows)
+        return stage(run, name, *rows)
 
     upload_mixed_files(lake)
     monkeypatch.setattr(Run, "stage", stage_and_be_overtaken)
@@ -290,3 +293,22 @@ def test_a_lake_written_by_a_plain_spark_job_with_zoned_times_is_taken_over(spar
     reports = run_audit(lake, listings=False)
     assert column(reports["batch_processing_times"], "first_processed_time") == [MONDAY, WEDNESDAY]
     assert column(reports["ledger_history"], "processed_at") == [MONDAY, WEDNESDAY]
+
+
+def test_a_snapshot_whose_ledger_holds_every_file_still_gets_its_summaries(spark, tmp_path):
+    lines = [{"file_path": "/in/a.csv", "line_no": number, "line_text": line()} for number in (1, 2)]
+    snapshot = write_snapshot(tmp_path, landing_lines=lines, silver_orders=[sale()], processed_files=[entry("a.csv")])
+    assert dict(rows_of(loads.load_and_audit(spark, snapshot)))["summary_groups_differing"] == 0
+    assert ("region_sales_summary", 1, 1, False) in rows_of(loads.noop_rerun(spark, snapshot))
+
+
+def test_audit_reports_keep_their_order_across_several_files(spark, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = [date(2031, 3, day) for day in range(1, 7)]
+    rows = [(day, f"A{number:02}") for day in days for number in range(day.day**2)]
+    lake.silver.append(silver_frame(spark, [sale(order_date=day, order_id=order_id) for day, order_id in rows]))
+    reports = run_audit(lake)
+    assert column(reports["sales_by_date"], "order_date") == days
+    for name in ("silver_all_records", "silver_detail"):
+        assert len(list(Path(lake.reports.path, name).glob("*.parquet"))) > 1
+        assert rows_of(reports[name].select("order_date", "order_id")) == rows
