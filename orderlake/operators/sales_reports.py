@@ -29,6 +29,18 @@ def top_group(summary: DataFrame) -> DataFrame:
     return summary.orderBy(_best_first(summary.columns[0])).limit(1)
 
 
+def numbered_report(summary: DataFrame) -> DataFrame:
+    """A summary with each group's ``position`` from 1: days by date, regions and categories best first."""
+    group = summary.columns[0]
+    order = [F.asc_nulls_last(group)] if group == DIMENSIONS["daily"] else _best_first(group)
+    return summary.withColumn("position", F.row_number().over(Window.orderBy(order)))
+
+
+def numbered_top(summary: DataFrame) -> DataFrame:
+    """The ``top_group`` at ``position`` 1."""
+    return top_group(summary).withColumn("position", F.lit(1))
+
+
 def region_category_sales(facts: DataFrame) -> DataFrame:
     """Totals of the sales facts per region and category: by region, null last, and then best first."""
     order = [F.asc_nulls_last("region"), F.desc("total_sales"), F.asc_nulls_last("product_category")]

@@ -66,13 +66,15 @@ def summarize(silver: DataFrame) -> DataFrame:
     return roll_up(finest_totals(silver))
 
 
-def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack summaries that have the columns of their stored tables."""
+def stack(tables: Mapping[str, DataFrame], *carried: str) -> DataFrame:
+    """Stack summaries that have the columns of their stored tables, and perhaps others to be ``carried`` along."""
     labelled = [
         table.withColumns({"summary": F.lit(name), "group_value": F.col(DIMENSIONS[name]).cast("string")})
         for name, table in tables.items()
     ]
-    return union_all(labelled).select(*STACKED_KEY, *MEASURES)
+    stacked = union_all(labelled)
+    absent = {measure: F.lit(None).cast("long") for measure in MEASURES if measure not in stacked.columns}
+    return stacked.withColumns(absent).select(*STACKED_KEY, *MEASURES, *carried)
 
 
 def unstack(stacked: DataFrame, name: str) -> DataFrame:

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.operators import summaries
+from orderlake.operators import sales_reports, summaries
 from orderlake.operators.order_versions import latest_versions, order_versions
+from orderlake.plans.lease import Lease
 from orderlake.plans.rewrites import stage_merge
-from orderlake.plans.runs import Run, StepListener, has_finished, open_run
+from orderlake.plans.runs import Run, StepListener, has_finished, lake_run
 from orderlake.session import cached, concurrently
 from orderlake.sources.lake import Lake
 
 SUMMARIES_STEP = "summaries"
 
+STORED_REPORTS = {
+    "daily": ("daily", sales_reports.numbered_report),
+    "region": ("region", sales_reports.numbered_report),
+    "category": ("category", sales_reports.numbered_report),
+    "top_day": ("daily", sales_reports.numbered_top),
+    "top_region": ("region", sales_reports.numbered_top),
+    "top_category": ("category", sales_reports.numbered_top),
+}
+
 
 def read_summaries(lake: Lake) -> DataFrame:
     """The three stored summaries, stacked."""
@@ -33,8 +45,11 @@ def store_summaries(lake: Lake, stacked: DataFrame) -> None:
 
 
 def _overwrite_summaries(lake: Lake, stacked: DataFrame) -> None:
+    """The summaries have a lease of their own, since their stream runs beside the jobs that write silver."""
     writes = [partial(table.overwrite, summaries.unstack(stacked, name)) for name, table in lake.summaries.items()]
-    concurrently(lake.spark, writes)
+    with closing(Lease(lake.root / "control/summaries")) as lease:
+        lease.wait_for_turn()
+        concurrently(lake.spark, writes)
 
 
 def store_summary(lake: Lake, name: str, silver: DataFrame) -> None:
@@ -49,13 +64,13 @@ def stage_summary_merge(run: Run, lake: Lake, added: DataFrame) -> None:
 
 
 def publish_summaries(run: Run, lake: Lake) -> None:
-    """The step ``summaries``: store the staged summaries, or else rebuild them from all of silver."""
+    """The step ``summaries``: store the staged summaries, or else rebuild them from the whole history."""
 
     def store() -> None:
         if run.has_staged(SUMMARIES_STEP):
             _overwrite_summaries(lake, run.staged(SUMMARIES_STEP))
         else:
-            store_summaries(lake, summaries.summarize(lake.silver.read()))
+            store_summaries(lake, summaries.summarize(lake.history()))
 
     run.step(SUMMARIES_STEP, store)
 
@@ -65,14 +80,27 @@ def refresh_summaries(lake: Lake) -> None:
 
     If silver is missing or unreadable the job fails and the stored summaries stay as they are.
     """
-    with open_run(lake.runs, "refresh") as run:
+    with lake_run(lake, "refresh") as run:
         if not run.resumed:
             if not lake.silver.exists():
                 raise FileNotFoundError(f"there is no silver table in {lake.silver.location.path}")
-            run.stage(SUMMARIES_STEP, summaries.summarize(lake.silver.read()))
+            run.stage(SUMMARIES_STEP, summaries.summarize(lake.history()))
         publish_summaries(run, lake)
 
 
+def ensure_summaries(lake: Lake) -> None:
+    """Build the summaries if they were never stored, as in a lake that was taken over and has had nothing to load."""
+    if not all(table.exists() for table in lake.summaries.values()):
+        store_summaries(lake, summaries.summarize(lake.history()))
+
+
+def stored_report(lake: Lake, report: str) -> DataFrame:
+    """One of the ``STORED_REPORTS``, with each group's ``position``. It reads just its summary and writes nothing."""
+    name, rank = STORED_REPORTS[report]
+    ranked = summaries.stack({name: rank(lake.summaries[name].read())}, "position")
+    return ranked.select(F.lit(report).alias("report"), "position", "group_value", *summaries.MEASURES)
+
+
 def merge_into_summaries(lake: Lake, added: DataFrame, run_key: str, on_step: StepListener | None = None) -> bool:
     """Add a run's new silver rows to the stored summaries without reading history.
 
@@ -81,7 +109,7 @@ def merge_into_summaries(lake: Lake, added: DataFrame, run_key: str, on_step: St
     job = "merge-summaries"
     if has_finished(lake.runs, job, run_key):
         return False
-    with open_run(lake.runs, job, key=run_key, on_step=on_step) as run:
+    with lake_run(lake, job, key=run_key, on_step=on_step) as run:
         if not run.resumed:
             stage_summary_merge(run, lake, added)
         publish_summaries(run, lake)
@@ -89,9 +117,13 @@ def merge_into_summaries(lake: Lake, added: DataFrame, run_key: str, on_step: St
 
 
 def build_current_orders(lake: Lake, silver: DataFrame) -> None:
-    """Store the latest version of every order in ``silver`` as the current-orders table."""
+    """Store the latest version of every order in ``silver`` as the current-orders table.
+
+    A build that dies stays unfinished, so nothing is merged into its half-written table before it is repeated.
+    """
     table = lake.current_orders
-    table.overwrite(table.clustered(latest_versions(order_versions(silver))))
+    with lake_run(lake, "build-current-orders") as run:
+        run.step("build", partial(table.overwrite, table.clustered(latest_versions(order_versions(silver)))))
 
 
 def merge_current_orders(lake: Lake, added: DataFrame, on_step: StepListener | None = None) -> None:
@@ -100,7 +132,7 @@ def merge_current_orders(lake: Lake, added: DataFrame, on_step: StepListener | N
     The latest version wins whenever it arrives, so merging the same rows again changes nothing.
     """
     table = lake.current_orders
-    with open_run(lake.runs, "merge-current-orders", on_step=on_step) as run:
+    with lake_run(lake, "merge-current-orders", on_step=on_step) as run:
         if not run.resumed:
             stage_merge(run, table, order_versions(added), "order_id", latest_versions)
         run.rewrite(table, table.clustered)

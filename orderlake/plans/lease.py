@@ -48,6 +48,18 @@ class Lease:
             if self._heartbeat.modified_at() != last_beat or self._writer.text_or_empty() != self._expected:
                 raise OverlappingRunError("another job is still writing to the lake")
 
+    def wait_for_turn(self) -> None:
+        """Wait until the last writer has signed off or proved silent, and then take over from it."""
+        last_beat, deadline = self._heartbeat.modified_at(), time.monotonic() + SILENCE_SECONDS
+        while (writer := self._writer.text_or_empty()) and not writer.endswith(_SIGNED_OFF):
+            if (beat := self._heartbeat.modified_at()) != last_beat:
+                last_beat, deadline = beat, time.monotonic() + SILENCE_SECONDS
+            if time.monotonic() >= deadline:
+                break
+            time.sleep(HEARTBEAT_SECONDS / 20)
+        self._expected = self._last_writer()
+        self.claim()
+
     def claim(self) -> None:
         """Call before each write. Fails if another job has signed since this one started."""
         if self._last_writer() != self._expected:

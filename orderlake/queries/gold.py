@@ -9,7 +9,7 @@ from orderlake.operators.sales_reports import summary_report
 from orderlake.operators.summaries import summarize
 from orderlake.operators.unions import union_all
 from orderlake.plans import gold
-from orderlake.queries.common import NEW_SILVER_ROWS_SQL, RUN_TIME, summaries_sql
+from orderlake.queries.common import NEW_SILVER_ROWS_SQL, RUN_TIME, SILVER_SUMMARIES_SQL, summaries_sql
 from orderlake.queries.records import silver_projection
 from orderlake.sources.catalog import register_views
 from orderlake.sources.lake import Lake
@@ -90,3 +90,38 @@ def region_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def category_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store orders and sales per product category, and list the stored summary best first."""
     return _stored_report(spark, sf_dir, "category")
+
+
+def gold_daily_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily summary as the lake stores it, by date. Silver is read only if there is none."""
+    return summary_report(open_snapshot(spark, sf_dir).summary("daily"))
+
+
+def gold_region_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The region summary as the lake stores it, best first. Silver is read only if there is none."""
+    return summary_report(open_snapshot(spark, sf_dir).summary("region"))
+
+
+def gold_category_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The category summary as the lake stores it, best first. Silver is read only if there is none."""
+    return summary_report(open_snapshot(spark, sf_dir).summary("category"))
+
+
+STORED_REPORTS_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY summary ORDER BY group_value) AS by_name,
+        row_number() OVER (PARTITION BY summary ORDER BY round(total_sales, 2) DESC, group_value NULLS LAST) AS by_sales
+    FROM ({SILVER_SUMMARIES_SQL})
+)
+SELECT summary AS report, if(summary = 'daily', by_name, by_sales)::INTEGER AS position, group_value, total_orders,
+    total_quantity, total_sales
+FROM ranked
+UNION ALL SELECT 'top_' || replace(summary, 'daily', 'day'), 1, group_value, total_orders, total_quantity, total_sales
+FROM ranked WHERE by_sales = 1
+"""
+
+
+def stored_summary_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the three summaries, and answer their listings and the best day, region and category from them alone."""
+    lake = _summarized_lake(spark, sf_dir)
+    return union_all(gold.stored_report(lake, report) for report in gold.STORED_REPORTS)

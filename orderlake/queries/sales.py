@@ -1,4 +1,4 @@
-"""Sales reports computed from a snapshot's silver table."""
+"""Sales reports from a snapshot's silver table. On a lake, the three winners come from its stored summaries."""
 
 from __future__ import annotations
 
@@ -51,17 +51,17 @@ TOP_CATEGORY_SQL = _best_sql(CATEGORY_SALES_SQL)
 
 def top_sales_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The day with the highest sales; of equal days, the earliest."""
-    return sales_reports.top_group(_summary(spark, sf_dir, "daily"))
+    return sales_reports.top_group(open_snapshot(spark, sf_dir).summary("daily"))
 
 
 def top_sales_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The region with the highest sales."""
-    return sales_reports.top_group(_summary(spark, sf_dir, "region"))
+    return sales_reports.top_group(open_snapshot(spark, sf_dir).summary("region"))
 
 
 def top_sales_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product category with the highest sales."""
-    return sales_reports.top_group(_summary(spark, sf_dir, "category"))
+    return sales_reports.top_group(open_snapshot(spark, sf_dir).summary("category"))
 
 
 REGION_CATEGORY_SALES_SQL = _totals_sql("region, product_category")

@@ -7,8 +7,8 @@ can be rehearsed on real data without touching the lake or the export.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import schemas
 from orderlake.functions.rules import ORDER_RULES, Rule
 from orderlake.operators.ingest import unprocessed, with_file_name
+from orderlake.operators.summaries import sales_facts, summary
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.storage import Location
+from orderlake.sources.table import Table, empty_frame
 
 # The name and schema under which each part of a snapshot is exported.
 EXPORTED_TABLES = {
@@ -46,6 +48,12 @@ class Snapshot:
     quarantine: Reader
     ledger: Reader
     rules: Sequence[Rule] = ORDER_RULES
+    summaries: Mapping[str, Table] = field(default_factory=dict)
+
+    def summary(self, name: str) -> DataFrame:
+        """A sales summary as the lake stores it. Only where none is stored, as in an export, is silver read for it."""
+        stored = self.summaries.get(name)
+        return stored.read() if stored and stored.exists() else summary(sales_facts(self.silver()), name)
 
     def records(self) -> DataFrame:
         """The landed records, unchecked, each with its ``file_name``."""
@@ -86,6 +94,7 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
             quarantine=lake.quarantine.read,
             ledger=lake.ledger.read,
             rules=lake.rules,
+            summaries=lake.summaries,
         )
     if not lake.root.exists():
         raise FileNotFoundError(f"{folder} is neither a lake nor an export")
@@ -97,6 +106,14 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(spark, **{part: partial(exported, part) for part in EXPORTED_TABLES})
 
 
+def incoming_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the uploads that wait to be screened, from the folder's optional ``incoming_orders.parquet``."""
+    table = Location(spark, str(folder)) / "incoming_orders.parquet"
+    if not table.exists():
+        return empty_frame(spark, schemas.INCOMING_ORDERS)
+    return spark.read.schema(schemas.INCOMING_ORDERS).parquet(table.literal_path)
+
+
 def scratch_lake(spark: SparkSession, rules: Sequence[Rule] = ORDER_RULES) -> Lake:
     """An empty lake in the shared scratch folder, which lasts until the application ends."""
     return Lake(spark, scratch_folder(spark, "lake").path, rules)

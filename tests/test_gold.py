@@ -2,14 +2,35 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import closing
 from datetime import date
 
 import pytest
 
-from orderlake import Lake, refresh_summaries, register_tables, register_views, schemas
+from orderlake import Lake, LoadReport, load_new_files, refresh_summaries, register_tables, register_views, schemas
 from orderlake.operators.summaries import summarize
 from orderlake.plans import gold
-from tests.builders import Crash, assert_summaries_current, crash_after, entry, frame, sale, silver_frame, stored_files
+from orderlake.plans.lease import Lease
+from orderlake.plans.repairs import roll_back_loads
+from orderlake.plans.runs import UnfinishedRunError
+from orderlake.queries import named_queries
+from orderlake.sources.table import Table
+from tests.builders import (
+    MONDAY,
+    TUESDAY,
+    Crash,
+    assert_summaries_current,
+    crash_after,
+    entry,
+    frame,
+    line,
+    sale,
+    silver_frame,
+    stored_files,
+    upload,
+)
 from tests.compare import assert_same_rows, rows_of
 
 JANUARY, MARCH, JUNE = date(2031, 1, 2), date(2031, 3, 5), date(2031, 6, 7)
@@ -87,6 +108,79 @@ def test_views_show_dates_and_summaries_written_after_they_were_registered(spark
     assert counts == [2, 2, 0]
 
 
+def test_a_view_that_was_registered_before_the_first_row_shows_it_and_hides_no_damage(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    lake = Lake(session, str(tmp_path))
+    register_views(lake)
+    assert session.table("silver").isEmpty() and not any(table.exists() for table in lake.published_tables)
+
+    upload(lake, "a.csv", line())
+    load_new_files(lake)
+    for table in lake.published_tables:
+        assert session.table(table.name).dtypes == table.read().dtypes
+        assert rows_of(session.table(table.name)) == rows_of(table.read()) != []
+    (lake.silver.location / "order_date=2031-03-06/part-0.parquet").write_text("damaged on purpose for the test")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        session.table("silver").collect()
+
+
+def test_loads_and_rollbacks_show_in_a_registered_lake_and_landing_is_counted_on_request(spark, lake):
+    def counts() -> list[int]:
+        return [spark.table(name).count() for name in names]
+
+    names = register_tables(lake, "published")
+    assert counts() == [0] * 5
+    upload(lake, "a.csv", line(), line(quantity=0))
+    load_new_files(lake, MONDAY)
+    upload(lake, "b.csv", line(order_date="6/7/2031"))
+    assert load_new_files(lake, TUESDAY, count_landing=True) == [LoadReport(TUESDAY, 1, 0, landing_rows=3)]
+    assert load_new_files(lake, TUESDAY, count_landing=True) == [LoadReport(TUESDAY, 0, 0, landing_rows=3)]
+    assert counts() == [2, 2, 2, 1, 1]
+    roll_back_loads(lake, TUESDAY)
+    assert counts() == [1] * 5
+
+
+def test_reports_on_a_lake_come_from_its_summaries_even_if_silver_is_unreadable(spark, lake):
+    rows = [sale(region=None), sale(region="South", unit_price=10.001), sale(order_date=JUNE)]
+    gold.store_summaries(lake, summarize(silver_frame(spark, rows)))
+    (lake.silver.location / "order_date=2031-03-06/part-0.parquet").write_text("damaged on purpose for the test")
+    before = stored_files(lake.root.path)
+    ranked = {name: gold.stored_report(lake, name).select("position", "group_value") for name in ("region", "top_day")}
+    assert_same_rows(ranked["region"], [(1, "North"), (2, "South"), (3, None)])
+    assert rows_of(ranked["top_day"]) == [(1, "2031-03-05")]
+    for name, query in named_queries().items():
+        if re.fullmatch("gold_.*_report|top_sales_.*", name):
+            report = query(spark, lake.root.path)
+            assert rows_of(report) and all("/gold/" in path for path in report.inputFiles())
+    assert stored_files(lake.root.path) == before
+
+
+def test_nothing_is_merged_into_current_orders_whose_build_died(spark, lake, monkeypatch):
+    def die(*_: object) -> None:
+        raise Crash
+
+    silver = silver_frame(spark, [sale()])
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "overwrite", die)
+        gold.build_current_orders(lake, silver)
+    with pytest.raises(UnfinishedRunError):
+        gold.merge_current_orders(lake, silver)
+    gold.build_current_orders(lake, silver)
+    assert lake.current_orders.read().count() == 1
+
+
+def test_a_writer_of_the_summaries_waits_for_the_one_before_it(spark, lake):
+    other = Lease(lake.root / "control/summaries")
+    other.claim()
+    with ThreadPoolExecutor(1) as pool:
+        with closing(other):
+            waiting = pool.submit(gold.store_summaries, lake, summarize(silver_frame(spark, [sale()])))
+            assert not wait([waiting], timeout=3).done and not (lake.root / "gold").exists()
+        waiting.result()
+    assert gold.read_summaries(lake).count() == 3
+
+
 def test_registering_again_adds_new_dates_to_the_metastore(spark, lake, tmp_path):
     lake.silver.append(silver_frame(spark, [sale()]))
     register_tables(lake, "shop")
