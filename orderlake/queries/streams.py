@@ -82,7 +82,7 @@ def stream_current_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Track each order's latest status while its versions arrive out of order, and return the final table."""
     lake = open_snapshot(spark, sf_dir).restore()
     replay(_landed(spark, sf_dir), partial(aggregates.start_order_statuses, lake))
-    return lake.order_statuses.read().drop("first_seen_on")
+    return aggregates.order_statuses(lake)
 
 
 HOURLY_UPDATES_SQL = f"""

@@ -9,22 +9,33 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.orders import CANCELLED, status_of_rank
 from orderlake.operators import ingest, rejects, summaries
 from orderlake.operators.order_versions import latest, with_update_time
+from orderlake.operators.unions import union_all
 from orderlake.plans.gold import store_summaries
-from orderlake.plans.rewrites import stage_replace
-from orderlake.plans.runs import Run, StepListener
+from orderlake.plans.runs import Run, StepListener, has_finished, open_run
 from orderlake.session import cached
+from orderlake.sources.catalog import refresh_tables
 from orderlake.sources.lake import Lake
+from orderlake.sources.scratch import materialize
+from orderlake.sources.table import Table
 from orderlake.streaming.runner import LakeStream, follow_silver
 
+# Changes are not folded into the base more often than once in so many micro-batches.
+FOLD_INTERVAL = 16
+# Opening one micro-batch's files costs a reader about as much as this many bytes.
+_BYTES_PER_OPENING = 4 * 2**20
+
 
 def start_sales_summaries(lake: Lake, silver: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the three stored summaries equal to those of all the rows that the ``silver`` stream has brought.
 
-    The state is one row per date, region and category, however many orders there are.
+    The state is one row per date, region and category, however many orders there are. The archive is added up
+    once at the start, since moving rows into it stops the stream.
     """
+    archived = [materialize(summaries.finest_totals(lake.archive.read()))] if lake.archive.exists() else []
 
     def store(totals: DataFrame) -> None:
-        store_summaries(lake, summaries.roll_up(totals))
+        store_summaries(lake, summaries.roll_up(union_all([totals, *archived])))
+        refresh_tables(lake)
 
     return follow_silver(lake, "sales-summaries", summaries.finest_totals(silver), store, interval)
 
@@ -80,25 +91,43 @@ def start_reject_monitor(
 def start_order_statuses(
     lake: Lake, records: DataFrame, interval: str | None = None, on_step: StepListener | None = None
 ) -> StreamingQuery:
-    """Keep ``order_statuses``: each order's latest status and number of accepted records.
+    """Keep each order's latest status and number of accepted records, which ``order_statuses`` reads.
 
-    The table is partitioned by the day on which the stream first saw the order. That never changes, so an
-    upsert rewrites only the days whose orders are still moving and does not search the others.
+    A micro-batch writes only the orders that it changed, as a partition of ``status_changes``. Once the changes
+    cost more to read than the oldest partition, all are folded into one, so writing stays in proportion to them.
     """
-    stream, table = LakeStream(lake, "order-statuses"), lake.order_statuses
+    stream, table = LakeStream(lake, "status-changes"), lake.status_changes
     orders = (
         with_update_time(ingest.accepted(ingest.check(records, lake.rules)))
-        .withColumn("seen_on", F.current_date())
         .groupBy("order_id")
-        .agg(latest().alias("latest"), F.count("*").alias("record_count"), F.min("seen_on").alias("first_seen_on"))
-        .select("*", "latest.*")
-        .withColumn("order_status", status_of_rank(F.col("status_rank")))
-        .select(table.schema.names)
+        .agg(latest().alias("latest"), F.count("*").alias("record_count"))
+        .withColumn("order_status", status_of_rank(F.col("latest.status_rank")))
+        .select("order_id", "order_status", "latest.updated_at", "record_count")
     )
 
-    def upsert(run: Run, changed: DataFrame) -> None:
-        if not run.resumed:
-            stage_replace(run, table, changed, "order_id")
-        run.rewrite(table, table.clustered)
+    def fold(run: Run, number: int) -> None:
+        if not run.resumed and _changes_outweigh_base(table):
+            run.stage_rewrite(table, order_statuses(lake).withColumn("micro_batch", F.lit(number - 1).cast("long")))
+        run.rewrite(table)
+
+    def upsert(changed: DataFrame, number: int) -> None:
+        # A fold that was cut short is taken up here, since Spark delivers the same micro-batch again.
+        runs, key = stream.folder / "runs", f"{stream.id}-{number}"
+        if number and number % FOLD_INTERVAL == 0 and not has_finished(runs, "fold", key):
+            with open_run(runs, "fold", key=key, on_step=on_step) as run:
+                fold(run, number)
+        table.overwrite_partitions(changed.withColumn("micro_batch", F.lit(number)))
+
+    return stream.start(orders, upsert, interval, "update", large_state=True)
+
+
+def order_statuses(lake: Lake) -> DataFrame:
+    """One row per order that ``start_order_statuses`` has seen. Its newest change has the most records."""
+    newest = F.max(F.struct("record_count", "order_status", "updated_at")).alias("newest")
+    orders = lake.status_changes.read().groupBy("order_id").agg(newest)
+    return orders.select("order_id", "newest.order_status", "newest.updated_at", "newest.record_count")
+
 
-    return stream.start(orders, stream.as_runs(upsert, on_step), interval, "update", large_state=True)
+def _changes_outweigh_base(table: Table) -> bool:
+    costs = table.data_files().groupBy("micro_batch").agg((F.sum("length") + _BYTES_PER_OPENING).alias("cost"))
+    return bool(costs.agg(F.sum("cost") > 2 * F.min_by("cost", "micro_batch")).first()[0])

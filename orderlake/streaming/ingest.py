@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.dates import time_literal
 from orderlake.functions.fingerprints import FINGERPRINT, fingerprint
 from orderlake.operators import ingest
 from orderlake.operators.skew import lookup
@@ -23,17 +24,25 @@ def start_load(
 
     A file is skipped if any other job has recorded it. The stream's own entries do not count, since its
     checkpoint knows what it has read, so a file that arrives in pieces loads whole and is recorded once.
+    All its pieces get the time of the first, so that they count as one load of the file.
     """
     stream, ledger = LakeStream(lake, "load"), lake.signed_ledger
 
     def load(run: Run, batch: DataFrame) -> None:
         if not run.resumed:
             skipped = recorded_files(ledger.read().where(~F.col("stream_id").eqNullSafe(stream.id)))
-            run.stage(CHECKED, ingest.check(ingest.unprocessed(ingest.with_file_name(batch), skipped), lake.rules))
-        if publish_rows(run, lake).new_rows:
+            checked = ingest.check(ingest.unprocessed(ingest.with_file_name(batch), skipped), lake.rules)
+            own_entries = ledger.read().where(F.col("stream_id") == stream.id)
+            begun = own_entries.groupBy("file_name").agg(F.min("processed_at").alias("begun_at"))
+            staged = run.stage(CHECKED, lookup(checked, begun, "file_name", how="left"))
+            if not staged.where(F.col("begun_at").isNotNull()).isEmpty():
+                run.stage_file_list(lake.silver)
+                run.stage_file_list(lake.quarantine)
+        if publish_rows(run, lake, F.coalesce("begun_at", time_literal(run.time))).new_rows:
             entries, key = ingest.ledger_entries(run.staged(CHECKED), run.time), ("file_name", "batch_id")
             unrecorded = lookup(entries, ledger.read().select(*key), *key, how="left_anti")
             run.append(ledger, unrecorded.withColumn("stream_id", F.lit(stream.id)), stamp="processed_at")
+            run.announce(lake)
 
     return stream.start(records, stream.as_runs(load, on_step, lake.runs), interval)
 

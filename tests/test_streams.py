@@ -10,11 +10,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import load_new_files, schemas
+from orderlake.operators.ingest import with_file_name
+from orderlake.operators.load_audits import file_reconciliation
 from orderlake.plans.compaction import compact_silver
+from orderlake.plans.repairs import remove_double_loads
 from orderlake.session import concurrently
 from orderlake.sources.table import Table
 from orderlake.streaming import aggregates, ingest
-from tests.builders import Crash, assert_summaries_current, crash_after, entry, frame, line, sale, silver_frame, upload
+from tests.builders import (
+    Crash,
+    assert_summaries_current,
+    crash_after,
+    entry,
+    frame,
+    line,
+    record,
+    sale,
+    silver_frame,
+    stored_files,
+    upload,
+)
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -72,6 +87,55 @@ def test_the_streaming_load_takes_an_upload_that_kept_its_old_modification_time(
     assert_same_rows(lake.silver.read().select("source_file"), [("a.csv",), ("restored.csv",)])
 
 
+def test_a_file_that_arrives_in_pieces_is_one_load_even_across_a_crash_inside_an_append(spark, lake, monkeypatch):
+    inbox = Table("inbox", lake.root / "inbox", schemas.LANDING_ORDERS)
+    piece = frame(spark, schemas.LANDING_ORDERS, [record(), record(), record(quantity=0)])
+    inbox.append(piece)
+    start = partial(ingest.start_load, lake, inbox.stream())
+    start().awaitTermination()
+    inbox.append(piece)
+    append, crashed = Table.append, set()
+
+    def append_one_row_and_die(table: Table, rows) -> None:
+        if table.name in crashed:
+            return append(table, rows)
+        crashed.add(table.name)
+        append(table, rows.limit(1))
+        raise Crash
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "append", append_one_row_and_die)
+        for _ in (lake.quarantine, lake.silver):
+            with pytest.raises(StreamingQueryException, match="Crash"):
+                start().awaitTermination()
+    start().awaitTermination()
+
+    tables = with_file_name(inbox.read()), lake.silver.read(), lake.quarantine.read(), lake.ledger.read()
+    assert rows_of(file_reconciliation(*tables)) == [("a.csv", 6, 4, 2, 1, "ok")]
+    assert remove_double_loads(lake).isEmpty() and lake.silver.read().count() == 4
+
+
+def test_an_update_leaves_the_backfill_untouched_until_changes_are_folded_into_it(lake, monkeypatch):
+    monkeypatch.setattr(aggregates, "FOLD_INTERVAL", 3)
+    upload(lake, "backfill.csv", *(line(order_id=f"A{number}", order_status="Pending") for number in range(500)))
+    start, backfill = partial(aggregates.start_order_statuses, lake, lake.landing.stream()), "micro_batch=0"
+    start().awaitTermination()
+    before = stored_files((lake.status_changes.location / backfill).path)
+
+    upload(lake, "1.csv", line(order_id="A1"))
+    die_after_the_write(monkeypatch, "overwrite_partitions", start)
+    upload(lake, "2.csv", line(order_id="A2"))
+    start().awaitTermination()
+    assert stored_files((lake.status_changes.location / backfill).path) == before
+    assert lake.status_changes.read().count() == 502
+
+    upload(lake, "3.csv", line(order_id="A2", order_status="Cancelled"))
+    crash_and_resume(start, "rewrite_status_changes")
+    statuses = aggregates.order_statuses(lake).groupBy("order_status", "record_count").count()
+    assert_same_rows(statuses, [("Pending", 1, 498), ("Shipped", 2, 1), ("Cancelled", 3, 1)])
+    assert lake.status_changes.read().count() == 501
+
+
 def test_a_record_is_passed_on_once_however_late_its_copy_comes(lake, monkeypatch):
     upload(lake, "a.csv", line(), line(), line(unit_price="NaN", region=""))
     start = partial(ingest.start_distinct_records, lake, lake.landing.stream())
@@ -105,21 +169,24 @@ def test_summaries_do_not_count_compacted_rows_again(spark, lake):
     assert rows_of(lake.summaries["region"].read()) == [("North", 3, 60.0)]
 
 
-def test_streams_with_tables_of_their_own_run_and_recover_side_by_side(spark, lake):
+def test_streams_with_tables_of_their_own_run_and_recover_side_by_side(spark, lake, monkeypatch):
     def version(status: str, hour: int, **changes: object) -> str:
         return line(order_status=status, last_updated_at=f"3/5/2031 {hour}:00", **changes)
 
     upload(lake, "a.csv", version("Shipped", 10), version("Pending", 9, order_id="A2"), line(quantity=0))
-    starts = {
-        "rewrite_order_statuses": partial(aggregates.start_order_statuses, lake, lake.landing.stream()),
-        "rewrite_hourly_rejects": partial(aggregates.start_reject_monitor, lake, lake.landing.stream()),
-    }
-    for query in [start() for start in starts.values()]:
+    track = partial(aggregates.start_order_statuses, lake, lake.landing.stream())
+    monitor = partial(aggregates.start_reject_monitor, lake, lake.landing.stream())
+    for query in [track(), monitor()]:
         query.awaitTermination()
     upload(lake, "b.csv", version("Pending", 8), version("Cancelled", 11, order_id="A2"))
-    concurrently(spark, [partial(crash_and_resume, start, step) for step, start in starts.items()])
+    crashes = [
+        partial(die_after_the_write, monkeypatch, "overwrite_partitions", track),
+        partial(crash_and_resume, monitor, "rewrite_hourly_rejects"),
+    ]
+    concurrently(spark, crashes)
+    track().awaitTermination()
 
     statuses = [("A1", "Shipped", datetime(2031, 3, 5, 10), 2), ("A2", "Cancelled", datetime(2031, 3, 5, 11), 2)]
-    assert_same_rows(lake.order_statuses.read().drop("first_seen_on"), statuses)
+    assert_same_rows(aggregates.order_statuses(lake), statuses)
     hours = lake.hourly_rejects.read().where("upload_hour IS NOT NULL")
     assert rows_of(hours.groupBy().sum("total_rows", "rejected_rows")) == [(5, 1)]
