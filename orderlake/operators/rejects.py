@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.csv_text import ascii_lower
 from orderlake.functions.dates import parse_order_date, start_of_hour, time_literal
 from orderlake.functions.orders import ORDER_STATUSES
-from orderlake.functions.rules import ORDER_RULES, Rule, split_reasons
+from orderlake.functions.rules import ORDER_RULES, Rule, broken_rule_messages, split_reasons
 from orderlake.operators import ingest
+from orderlake.operators.skew import lookup
 
 # Date spellings that a load rejects but that can only mean one day.
 REPAIRABLE_DATE_FORMATS = ("dd.MM.yyyy", "yyyy/MM/dd")
@@ -52,7 +53,8 @@ def unresolved(quarantine: DataFrame, silver: DataFrame) -> DataFrame:
             F.min(F.struct(age.alias("age"), "error_reason"))["error_reason"].alias("last_error_reason"),
         )
     )
-    acceptances = silver.groupBy("order_id").agg(F.max("etl_processed_at").alias("last_accepted_at"))
+    once_rejected = lookup(silver, quarantine.select("order_id").distinct(), "order_id", how="left_semi")
+    acceptances = once_rejected.groupBy("order_id").agg(F.max("etl_processed_at").alias("last_accepted_at"))
     accepted_at = F.col("last_accepted_at")
     return rejections.join(acceptances, "order_id", "left").where(
         accepted_at.isNull() | (accepted_at < F.col("last_rejected_at"))
@@ -72,6 +74,17 @@ def recheck(quarantine: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataF
     return ingest.check(repaired, rules)
 
 
+def revalidate(silver: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Check stored rows as if they had just landed. They keep their amount, and their file's name is its path."""
+    as_landed = {
+        "file_name": F.col("source_file"),
+        "source_file_path": F.col("source_file"),
+        "order_date_clean": F.col("order_date"),
+        "order_date": F.col("order_date").cast("string"),
+    }
+    return silver.withColumns(as_landed).withColumn("error_reason", broken_rule_messages(rules))
+
+
 def still_rejected(rechecked: DataFrame) -> DataFrame:
     """The stored form of the rechecked records that repair did not save."""
     return ingest.rejected(rechecked).select("as_stored.*")

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import as_utc, time_literal
+from orderlake.functions.rules import Rule
 from orderlake.operators import ingest
 from orderlake.operators.duplicates import superseded_loads
 from orderlake.operators.layouts import drifted_names, file_layouts, records_by_layout
 from orderlake.operators.load_audits import file_tally
-from orderlake.operators.rejects import recheck, still_rejected
+from orderlake.operators.rejects import recheck, revalidate, still_rejected
 from orderlake.operators.skew import lookup
 from orderlake.plans.gold import publish_summaries
 from orderlake.plans.load import CHECKED, publish_load, recorded_files
-from orderlake.plans.rewrites import stage_delete
-from orderlake.plans.runs import Run, StepListener, open_run
+from orderlake.plans.rewrites import stage_delete, stage_edit
+from orderlake.plans.runs import Run, StepListener, lake_run
 from orderlake.session import concurrently
 from orderlake.sources.lake import Lake
 from orderlake.sources.table import Table
 
-_RELOADED = "reloaded"
+_RELOADED, _FAILING = "reloaded", "failing"
 # What the reports call the columns of a file tally.
 _FIGURES = {"silver_rows": "silver", "total_sales": "sales", "quarantine_rows": "quarantine", "ledger_rows": "ledger"}
 
@@ -33,7 +35,7 @@ def replay_quarantine(lake: Lake, run_time: datetime | None = None, on_step: Ste
 
     The other records stay in quarantine exactly as they were. Returns the rows added to silver.
     """
-    with open_run(lake.runs, "replay-quarantine", run_time, on_step=on_step) as run:
+    with lake_run(lake, "replay-quarantine", run_time, on_step=on_step) as run:
         if not run.resumed:
             rechecked = recheck(lake.quarantine.read(), lake.rules)
             if not run.keep_findings(ingest.silver_rows(rechecked, run.time)).isEmpty():
@@ -46,6 +48,32 @@ def replay_quarantine(lake: Lake, run_time: datetime | None = None, on_step: Ste
     return run.findings()
 
 
+def revalidate_silver(
+    lake: Lake,
+    rules: Sequence[Rule] | None = None,
+    run_time: datetime | None = None,
+    on_step: StepListener | None = None,
+) -> DataFrame:
+    """Move the silver rows that break one of ``rules``, by default the lake's present ones, into quarantine.
+
+    All other rows stay as they are, even other versions of the same order. Returns the moved rows per reason.
+    """
+    with lake_run(lake, "revalidate", run_time, on_step=on_step) as run:
+        if not run.resumed:
+            checked = revalidate(lake.silver.read(), lake.rules if rules is None else rules)
+            failing = run.stage(_FAILING, ingest.quarantine_rows(checked, run.time))
+            run.keep_findings(failing.groupBy("error_reason").agg(F.count("*").alias("moved_rows")))
+            dates = failing.select(F.col("order_date_clean").alias("order_date"))
+            passing = checked.where(ingest.is_accepted()).withColumn("order_date", F.col("order_date_clean"))
+            stage_edit(run, lake.silver, dates, passing.select(lake.silver.schema.names))
+            run.stage_file_list(lake.quarantine)
+        if run.has_staged(lake.silver.name):
+            run.append(lake.quarantine, run.staged(_FAILING))
+            run.rewrite(lake.silver)
+            publish_summaries(run, lake)
+    return run.findings()
+
+
 def remove_double_loads(lake: Lake, on_step: StepListener | None = None) -> DataFrame:
     """Keep only the latest load of each file that reached silver more than once.
 
@@ -53,12 +81,12 @@ def remove_double_loads(lake: Lake, on_step: StepListener | None = None) -> Data
 
     Returns one row per such file, with what was removed and what silver holds of it now.
     """
-    with open_run(lake.runs, "remove-double-loads", on_step=on_step) as run:
+    with lake_run(lake, "remove-double-loads", on_step=on_step) as run:
         if not run.resumed:
-            loads = run.keep_findings(superseded_loads(lake.silver.read(), lake.replays.read()))
-            stage_delete(run, lake.silver, loads.select("source_file", "etl_processed_at"))
-        if run.has_staged(lake.silver.name):
-            run.rewrite(lake.silver)
+            loads = run.keep_findings(superseded_loads(lake.history(), lake.replays.read()))
+            _stage_removal(run, lake, loads.select(F.col("source_file").alias("file_name"), "etl_processed_at"))
+        if run.has_staged(lake.silver.name) or run.has_staged(lake.archive.name):
+            _publish_removal(run, lake)
             publish_summaries(run, lake)
 
     removed = (
@@ -70,7 +98,7 @@ def remove_double_loads(lake: Lake, on_step: StepListener | None = None) -> Data
             F.sum("total_sales").alias("sales_removed"),
         )
     )
-    kept = lake.silver.read().groupBy("source_file").agg(F.count("*").alias("rows_kept"))
+    kept = lake.history().groupBy("source_file").agg(F.count("*").alias("rows_kept"))
     return removed.join(kept, "source_file").select(
         "source_file", "load_count", "kept_processed_at", "rows_kept", "rows_removed", "sales_removed"
     )
@@ -85,7 +113,7 @@ def repair_interrupted_runs(
     again. They are read from ``records``, by default the landing folder. A file that is no longer there
     keeps its rows. Returns one row per file, with the ``action`` taken and its counts before and after.
     """
-    with open_run(lake.runs, "repair-interrupted", run_time, on_step=on_step) as run:
+    with lake_run(lake, "repair-interrupted", run_time, on_step=on_step) as run:
         if not run.resumed:
             counts = _stored_per_file(lake).select("file_name", "silver_rows", "quarantine_rows")
             unrecorded = run.stage("unrecorded", ingest.unprocessed(counts, recorded_files(lake.ledger.read())))
@@ -111,7 +139,7 @@ def reload_replaced_files(
     A load skips such a file. ``listing`` and ``records`` default to the landing folder; an upload without
     records replaces nothing. Returns one row per file, with its counts and sales before and after.
     """
-    with open_run(lake.runs, "reload-replaced", run_time, on_step=on_step) as run:
+    with lake_run(lake, "reload-replaced", run_time, on_step=on_step) as run:
         if not run.resumed:
             states = ingest.file_states(lake.landing.listing() if listing is None else listing, lake.ledger.read())
             paths = states.where(F.col("state") == "replaced").select(F.col("file_path").alias("source_file_path"))
@@ -128,7 +156,7 @@ def reload_drifted_files(
     Their records replace whatever a load has stored of them, and the ledger marks them as done. Returns one
     row per file, with its counts and sales before and after.
     """
-    with open_run(lake.runs, "reload-drifted", run_time, on_step=on_step) as run:
+    with lake_run(lake, "reload-drifted", run_time, on_step=on_step) as run:
         if not run.resumed:
             latest = lake.ledger.read().groupBy("file_name").agg(F.max_by("status", "processed_at").alias("status"))
             drifted = drifted_names(file_layouts(lake.landing.first_lines()))
@@ -139,27 +167,41 @@ def reload_drifted_files(
 
 
 def roll_back_loads(lake: Lake, since: datetime, on_step: StepListener | None = None) -> DataFrame:
-    """Withdraw every file that the ledger recorded at or after ``since``, as if it had never been loaded.
+    """Withdraw every load that the ledger recorded at or after ``since``, as if it had never happened.
 
-    All its rows and ledger entries go, so the next load takes it again if it is still in the landing folder.
-    Returns one row per file with what was removed.
+    Its rows and ledger entries go, so the next load takes its files again if they are still in the landing folder.
+    A file that was also recorded before keeps that earlier load. Returns one row per file with what was removed.
     """
-    with open_run(lake.runs, f"roll-back-to-{as_utc(since):%Y%m%dT%H%M%S.%f}", on_step=on_step) as run:
+    with lake_run(lake, f"roll-back-to-{as_utc(since):%Y%m%dT%H%M%S.%f}", on_step=on_step) as run:
         if not run.resumed:
-            ledger = lake.ledger.read()
-            recent = ingest.seen_files(ledger.where(F.col("processed_at") >= time_literal(since)))
-            files = run.keep_findings(_stored_per_file(lake, ledger=ledger).join(recent, "file_name", "left_semi"))
-            _stage_removal(run, lake, files.select("file_name"), lake.quarantine, lake.signed_ledger)
+            _stage_rollback(run, lake, F.col("processed_at") >= time_literal(since))
         if run.has_staged(lake.ledger.name):
-            run.rewrite(lake.silver)
-            run.rewrite(lake.quarantine)
+            _publish_removal(run, lake)
             publish_summaries(run, lake)
             run.rewrite(lake.signed_ledger)
     return run.findings().drop("loaded_twice")
 
 
+def _stage_rollback(run: Run, lake: Lake, is_withdrawn: Column) -> None:
+    """A loader may stamp its rows before its ledger entry, so a file loses what came after its last kept entry."""
+    ledger, load = lake.ledger.read(), ("file_name", "etl_processed_at")
+    kept_until = F.max(F.when(~is_withdrawn, F.col("processed_at"))).alias("kept_until")
+    files = ledger.groupBy("file_name").agg(kept_until, F.bool_or(is_withdrawn).alias("withdrawn")).where("withdrawn")
+    silver, quarantine = lake.history().withColumn("file_name", F.col("source_file")), lake.quarantine.read()
+    writes = silver.select(*load).union(quarantine.select(*load)).distinct().join(files, "file_name")
+    # A replay only moved rows of an earlier load, and stays with it.
+    later = writes.where(F.col("etl_processed_at") > F.col("kept_until"))
+    reloads = lookup(later, lake.replays.read(), "etl_processed_at", how="left_anti")
+    loads = run.stage("withdrawn", writes.where(F.col("kept_until").isNull()).union(reloads).select(*load))
+
+    silver, quarantine = (lookup(rows, loads, *load, how="left_semi") for rows in (silver, quarantine))
+    run.keep_findings(file_tally(silver, quarantine=quarantine, ledger=ledger.where(is_withdrawn)))
+    _stage_removal(run, lake, loads, lake.quarantine)
+    stage_edit(run, lake.signed_ledger, run.findings(), lake.signed_ledger.read().where(~is_withdrawn))
+
+
 def _stored_per_file(lake: Lake, **others: DataFrame) -> DataFrame:
-    return file_tally(lake.silver.read(), quarantine=lake.quarantine.read(), **others)
+    return file_tally(lake.history(), quarantine=lake.quarantine.read(), **others)
 
 
 def _landed(lake: Lake, records: DataFrame | None, files: DataFrame) -> DataFrame:
@@ -170,11 +212,17 @@ def _landed(lake: Lake, records: DataFrame | None, files: DataFrame) -> DataFram
 
 
 def _stage_removal(run: Run, lake: Lake, files: DataFrame, *other_tables: Table) -> None:
-    """Stage the removal of the named files' rows from silver and from ``other_tables``."""
-    deletes = [(lake.silver, files.toDF("source_file")), *[(table, files) for table in other_tables]]
+    """Stage the removal of the rows that match ``files`` from silver, the archive and ``other_tables``."""
+    sources = files.withColumnRenamed("file_name", "source_file")
+    deletes = [(lake.silver, sources), (lake.archive, sources), *[(table, files) for table in other_tables]]
     concurrently(lake.spark, [partial(stage_delete, run, table, keys) for table, keys in deletes])
 
 
+def _publish_removal(run: Run, lake: Lake) -> None:
+    for table in (lake.silver, lake.archive, lake.quarantine):
+        run.rewrite(table)
+
+
 def _stage_reload(run: Run, lake: Lake, records: DataFrame) -> DataFrame:
     """Stage ``records`` to take the place of all stored rows of their files, and return the file names."""
     checked = run.stage(CHECKED, ingest.check(records, lake.rules))
@@ -191,8 +239,7 @@ def _stage_replacement(run: Run, lake: Lake, records: DataFrame) -> None:
 
 def _publish_reload(run: Run, lake: Lake, status: str = ingest.LOADED) -> None:
     if not run.staged(_RELOADED).isEmpty():
-        run.rewrite(lake.silver)
-        run.rewrite(lake.quarantine)
+        _publish_removal(run, lake)
         publish_load(run, lake, status)
 
 

@@ -11,32 +11,26 @@ from orderlake.plans.runs import Run
 from orderlake.sources.table import Table
 
 
+def stage_edit(run: Run, table: Table, touched: DataFrame, edited: DataFrame) -> None:
+    """Stage ``edited``, the table's future rows, for the partitions of the ``touched`` rows, if there are any."""
+    if not table.partition_by:
+        if not touched.isEmpty():
+            run.stage_rewrite(table, edited)
+    elif partitions := table.partitions_of(touched):
+        run.stage_rewrite(table, table.within(edited, partitions), partitions)
+
+
 def stage_delete(run: Run, table: Table, keys: DataFrame) -> None:
     """Stage the removal of the rows that equal a row of ``keys`` in all its columns, if there are any.
 
     ``keys`` should be a staged frame: Spark then knows its size, and if it is small the surviving rows
     are copied without a shuffle.
     """
-    stored = table.read()
-    survivors = lookup(stored, keys, *keys.columns, how="left_anti")
-    if not table.partition_by:
-        if not lookup(stored, keys, *keys.columns, how="left_semi").isEmpty():
-            run.stage_rewrite(table, survivors)
-        return
-    places = stored.select(table.partition_by, *keys.columns).distinct()
-    if partitions := table.partitions_of(places.join(keys, keys.columns, "left_semi")):
-        run.stage_rewrite(table, table.within(survivors, partitions), partitions)
-
-
-def stage_replace(run: Run, table: Table, changes: DataFrame, key: str) -> None:
-    """Stage ``changes`` to take the place of the stored rows with their ``key``, or else to be added.
-
-    A key must always lie in the same partition, since only the partitions of ``changes`` are read.
-    """
-    changes = run.stage("changes", changes)
-    if partitions := table.partitions_of(changes):
-        unchanged = table.within(table.read(), partitions).join(changes, key, "left_anti")
-        run.stage_rewrite(table, unchanged.unionByName(changes), partitions)
+    if table.exists():
+        stored = table.read()
+        places = stored.select(*filter(None, [table.partition_by]), *keys.columns).distinct()
+        touched = lookup(places, keys, *keys.columns, how="left_semi")
+        stage_edit(run, table, touched, lookup(stored, keys, *keys.columns, how="left_anti"))
 
 
 def stage_merge(run: Run, table: Table, changes: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]) -> None:

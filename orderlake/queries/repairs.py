@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.orders import ORDER_STATUSES
+from orderlake.functions.rules import one_of
 from orderlake.plans import repairs
-from orderlake.queries.common import LANDED_SQL, RECORD_FIELDS_SQL, RUN_TIME, checked_sql, silver_rows_sql
+from orderlake.plans.gold import ensure_summaries
+from orderlake.queries.common import LANDED_SQL, RECORD_FIELDS_SQL, RUN_TIME, RUN_TIME_SQL, checked_sql, silver_rows_sql
 from orderlake.queries.quality import REALIGNED_RECORDS_SQL
 from orderlake.queries.records import FILE_STATES_SQL
 from orderlake.sources.snapshot import open_snapshot
@@ -103,18 +106,23 @@ def drifted_file_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repairs.reload_drifted_files(lake, RUN_TIME)
 
 
-LAST_LOADED_FILES_SQL = f"""
-SELECT file_name, coalesce(silver_before, 0) AS silver_rows, coalesce(quarantine_before, 0) AS quarantine_rows,
-    ledger_rows, if(silver_rows > 0, sales_before, NULL) AS total_sales
+LAST_LOADED_FILES_SQL = """
+SELECT file_name, count(total_amount) AS silver_rows, count(etl_processed_at) - silver_rows AS quarantine_rows,
+    any_value(entries) AS ledger_rows, sum(total_amount) AS total_sales
 FROM (
-    SELECT file_name, count(*) AS ledger_rows FROM processed_files GROUP BY file_name
-    HAVING max(processed_at) = (SELECT max(processed_at) FROM processed_files)
-) LEFT JOIN ({STORED_PER_FILE_SQL}) USING (file_name)
+    SELECT file_name, count(*) FILTER (is_last) AS entries, max(processed_at) FILTER (NOT is_last) AS kept_until
+    FROM (SELECT *, processed_at = max(processed_at) OVER () AS is_last FROM processed_files)
+    GROUP BY file_name HAVING entries > 0
+) LEFT JOIN (
+    SELECT source_file, etl_processed_at, total_amount FROM silver_orders
+    UNION ALL SELECT file_name, etl_processed_at, NULL FROM quarantine_orders
+) ON source_file = file_name AND etl_processed_at > coalesce(kept_until, '-infinity')
+GROUP BY file_name
 """
 
 
 def last_load_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Withdraw the files of the last recorded load from all tables, and report what each had contributed."""
+    """Withdraw the last recorded load from all tables, and report what each of its files had contributed."""
     lake = open_snapshot(spark, sf_dir).restore("silver", "quarantine", "ledger")
     (last_load,) = lake.ledger.read().agg(F.max("processed_at")).first()
     return repairs.roll_back_loads(lake, last_load or RUN_TIME)
@@ -132,3 +140,31 @@ GROUP BY source_file, kept_processed_at HAVING load_count > 1
 def double_load_cleanup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete all but the latest load of each file that silver holds more than once, and report on each."""
     return repairs.remove_double_loads(open_snapshot(spark, sf_dir).restore("silver"))
+
+
+# For the check, a stored date is replaced by one that passes and a missing status by one that fails.
+SILVER_AS_RECORDS_SQL = """
+SELECT * EXCLUDE (total_amount) REPLACE ('2000-01-01' AS order_date, coalesce(order_status, '') AS order_status),
+    order_date AS day, total_amount AS amount, order_status AS status
+FROM silver_orders
+"""
+
+REVALIDATED_QUARANTINE_SQL = f"""
+FROM quarantine_orders
+UNION ALL
+SELECT source_file, order_id, customer_id, day::VARCHAR, product_category, region, quantity, unit_price, status,
+    last_updated_at, batch_id, source_file, day, amount, {RUN_TIME_SQL}, error_reason
+FROM ({checked_sql(SILVER_AS_RECORDS_SQL)}) WHERE error_reason <> ''
+"""
+
+
+def silver_revalidation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stop accepting orders without a status, move the stored ones out of silver, and return quarantine as stored."""
+    lake = open_snapshot(spark, sf_dir).restore("silver", "quarantine")
+    rules = [
+        one_of(rule.name, ORDER_STATUSES, rule.message, allow_null=False) if rule.name == "order_status" else rule
+        for rule in lake.rules
+    ]
+    repairs.revalidate_silver(lake, rules, RUN_TIME)
+    ensure_summaries(lake)
+    return lake.quarantine.read()

@@ -130,3 +130,27 @@ def crash_after(last_step: str) -> Callable[[str], None]:
             raise Crash(step)
 
     return listener
+
+
+def crashing_after_every_step(job: Callable[..., DataFrame]) -> list[tuple]:
+    """Start the job again and again, letting it do one step each time, and return its final report."""
+    done = []
+
+    def crash(step: str) -> None:
+        assert step not in done
+        done.append(step)
+        raise Crash
+
+    while True:
+        try:
+            report = rows_of(job(on_step=crash))
+        except Crash:
+            continue
+        assert done
+        return report
+
+
+def assert_changes_nothing(lake: Lake, job: Callable[[], DataFrame]) -> None:
+    before = [stored_files(table.location.path) for table in lake.loaded_tables]
+    job()
+    assert [stored_files(table.location.path) for table in lake.loaded_tables] == before

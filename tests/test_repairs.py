@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from datetime import UTC, date
+from datetime import UTC, date, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 
-from orderlake import Lake, load_new_files, schemas
+from orderlake import ORDER_RULES, Lake, load_new_files, must_hold, schemas
 from orderlake.plans import repairs
 from orderlake.plans.compaction import compact_side_tables, compact_silver
 from orderlake.sources.landing import HEADER
@@ -20,9 +19,11 @@ from tests.builders import (
     TUESDAY,
     WEDNESDAY,
     Crash,
+    assert_changes_nothing,
     assert_same_lakes,
     assert_summaries_current,
     crash_after,
+    crashing_after_every_step,
     entry,
     frame,
     line,
@@ -36,30 +37,6 @@ from tests.compare import assert_same_rows, rows_of
 JANUARY, MARCH = date(2031, 1, 2), date(2031, 3, 5)
 
 
-def crashing_after_every_step(job: Callable[..., DataFrame]) -> list[tuple]:
-    """Start the job again and again, letting it do one step each time, and return its final report."""
-    done = []
-
-    def crash(step: str) -> None:
-        assert step not in done
-        done.append(step)
-        raise Crash
-
-    while True:
-        try:
-            report = rows_of(job(on_step=crash))
-        except Crash:
-            continue
-        assert done
-        return report
-
-
-def assert_changes_nothing(lake: Lake, job: Callable[[], DataFrame]) -> None:
-    before = [stored_files(table.location.path) for table in lake.loaded_tables]
-    job()
-    assert [stored_files(table.location.path) for table in lake.loaded_tables] == before
-
-
 def test_replay_moves_misspelt_records_and_leaves_the_rest_as_they_were(lake):
     misspelt = line(order_date=" 02.01.2031", order_status="SHIPPED ")
     upload(lake, "a.csv", line(), misspelt, misspelt, line(order_date="2031/01/02", quantity=0))
@@ -156,6 +133,32 @@ def test_a_rolled_back_load_leaves_the_lake_as_it_was_before(spark, lake, tmp_pa
     assert_changes_nothing(lake, job)
 
 
+def test_a_rollback_keeps_an_earlier_load_of_the_same_file(spark, lake):
+    # As another loader would write them, each ledger entry comes a little after its rows.
+    loads = [sale(etl_processed_at=time - timedelta(minutes=1)) for time in (MONDAY, TUESDAY)]
+    entries = [entry("a.csv", processed_at=time) for time in (MONDAY, TUESDAY)]
+    lake.silver.append(silver_frame(spark, loads))
+    lake.ledger.append(frame(spark, schemas.LEDGER, entries))
+    assert rows_of(repairs.roll_back_loads(lake, TUESDAY)) == [("a.csv", 1, 0, 1, 20.0)]
+    assert_same_rows(lake.silver.read(), silver_frame(spark, loads[:1]))
+    assert_same_rows(lake.ledger.read(), frame(spark, schemas.LEDGER, entries[:1]))
+
+
+def test_rows_that_break_a_new_rule_move_to_quarantine_and_other_versions_stay(lake):
+    dear = line(order_date="1/2/2031", quantity=50)
+    upload(lake, "a.csv", line(), dear, dear, line(quantity=0))
+    load_new_files(lake, MONDAY)
+
+    rules = [*ORDER_RULES, must_hold("amount", "total_amount < 100", "too dear")]
+    job = partial(repairs.revalidate_silver, lake, rules, TUESDAY)
+    assert crashing_after_every_step(job) == [("too dear", 2)]
+    assert rows_of(lake.silver.read().select("order_id", "order_date", "etl_processed_at")) == [("A1", MARCH, MONDAY)]
+    moved = lake.quarantine.read().where("quantity = 50").select("source_file_path", "order_date", "etl_processed_at")
+    assert rows_of(moved) == [("a.csv", "2031-01-02", TUESDAY)] * 2 and lake.quarantine.read().count() == 3
+    assert_summaries_current(lake)
+    assert_changes_nothing(lake, job)
+
+
 @pytest.fixture
 def fragmented(spark, lake) -> DataFrame:
     """The rows of a silver table with three files under one date and one under another."""
