@@ -12,6 +12,7 @@ from orderlake.functions.orders import is_finite
 from orderlake.functions.rules import ORDER_RULES, REASON_SEPARATOR, Rule
 from orderlake.operators import ingest
 from orderlake.operators.skew import lookup
+from orderlake.schemas import RECORD_FIELDS
 from orderlake.sources.scratch import materialize
 
 ALERT_SCORE = 5.0
@@ -33,10 +34,12 @@ def file_alerts(
 ) -> DataFrame:
     """One row per new file with an ``anomaly_score``, an ``alert`` and the ``unusual`` measures behind it.
 
-    Files are measured by size, by the share of rows that break each rule, by the spread of their dates
-    and by their prices relative to each category's usual price. A measure scores its distance from the
-    median of past files in robust standard deviations, widened by the sampling error that a file of this
-    size must show. A file's score is its highest one, and 0 if there is no history.
+    Files are measured by size, by how often their records repeat, by the share of rows that break each rule,
+    by the spread of their dates and by their prices relative to each category's usual price. They are also
+    measured by the days from their main date to their load, or for ``new_records`` to their ``uploaded_at``.
+
+    A measure scores its distance from the median of past files in robust standard deviations, widened by the
+    sampling error that a file of this size must show. A file's score is its highest one, and 0 without history.
     """
     measures = materialize(_measures(_file_days(silver, quarantine, new_records, rules), rules))
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
@@ -62,10 +65,12 @@ def file_alerts(
 
 def _file_days(silver: DataFrame, quarantine: DataFrame, new_records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Additive counts per file and order date, for past files and new ones alike."""
-    columns = ("file_name", "order_date_clean", "product_category", "unit_price", "error_reason")
+    record = F.xxhash64(*[name for name in RECORD_FIELDS if name != "order_date"], "order_date_clean").alias("record")
+    arrival = F.unix_date(F.col("etl_processed_at").cast("date")).alias("arrival")
+    columns = ("file_name", "order_date_clean", "product_category", "unit_price", "error_reason", record, arrival)
     stored = silver.withColumnsRenamed({"source_file": "file_name", "order_date": "order_date_clean"})
     past = stored.withColumn("error_reason", F.lit("")).select(*columns).unionByName(quarantine.select(*columns))
-    new = ingest.check(new_records, rules).select(*columns)
+    new = ingest.stamp(ingest.check(new_records, rules), F.col("uploaded_at")).select(*columns)
     rows = past.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
     log_price = F.when(is_finite(F.col("unit_price")), F.log("unit_price"))
@@ -77,6 +82,8 @@ def _file_days(silver: DataFrame, quarantine: DataFrame, new_records: DataFrame,
         .groupBy("is_new", "file_name", F.unix_date("order_date_clean").alias("day"))
         .agg(
             F.count("*").alias("rows"),
+            F.approx_count_distinct("record", 0.1).alias("records"),
+            F.min("arrival").alias("arrival"),
             F.count_if(~ingest.is_accepted()).alias("rejected"),
             *[F.count_if(F.col("error_reason").contains(rule.message)).alias(f"bad_{rule.name}") for rule in rules],
             F.count_if(F.abs(markup) > limit).alias("extreme_price"),
@@ -99,7 +106,8 @@ def _measures(file_days: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     measures = [
         measure("size", F.log(rows), F.lit(0.2)),
         measure("price_level", F.sum("markup") / rows, 0.05 + 1 / F.sqrt(rows)),
-        measure("main_date", main_day.cast("double"), F.lit(float(_OFF_DATE_DAYS))),
+        measure("repeats", F.log(rows / F.sum("records")), F.lit(0.12)),
+        measure("delay", (F.min("arrival") - main_day).cast("double"), F.lit(2.0)),
         *[measure(f"{name}_share", F.sum(name) / rows, F.lit(0.005), is_share=True) for name in shares],
     ]
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 COMPARED_WEEKS = 4
 # Below this many orders on a usual day, chance alone often halves the count.
 LEAST_USUAL_ORDERS = 20
+# A day is judged once this share of a day's rows has usually arrived.
+SETTLED_SHARE = 0.9
 
 
 def late_arrival_profile(silver: DataFrame) -> DataFrame:
@@ -64,6 +66,13 @@ def last_load_day(silver: DataFrame) -> date | None:
     return silver.agg(F.max("etl_processed_at").cast("date")).first()[0]
 
 
+def last_settled_day(silver: DataFrame, share: float = SETTLED_SHARE) -> date | None:
+    """The latest order date of which, at the usual pace, ``share`` had arrived before the last day of loading."""
+    loaded_on = last_load_day(silver)
+    (lag,) = late_arrival_profile(silver).where(F.col("share_arrived") >= share).agg(F.min("lag_days")).first()
+    return loaded_on and loaded_on - timedelta(max(lag, 0) + 1)
+
+
 def thin_days(silver: DataFrame, until: date | None, least_usual: int = LEAST_USUAL_ORDERS) -> DataFrame:
     """The days up to ``until`` on which a region has under half its ``usual_orders``: a sign of a lost delivery.
 

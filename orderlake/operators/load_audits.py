@@ -14,8 +14,8 @@ from orderlake.operators.unions import union_all
 
 BATCH = ("source_file", "batch_id")
 
-# Writes that follow one another within this time belong to one run.
-RUN_GAP = "10 minutes"
+# The writes of a run, in their order.
+_QUARANTINE, _SILVER, _LEDGER = range(3)
 
 # Batch numbers have at most 18 digits and so fit into 60 bits.
 _MAX_BATCH_DIGITS, _BATCH_BITS = 18, 60
@@ -144,26 +144,36 @@ def file_reconciliation(records: DataFrame, silver: DataFrame, quarantine: DataF
     return tally.select("file_name", *counts, verdict.alias("verdict"))
 
 
-def run_history(silver: DataFrame, quarantine: DataFrame, ledger: DataFrame, gap: str = RUN_GAP) -> DataFrame:
+def run_history(silver: DataFrame, quarantine: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per past run with what it stored, oldest first. A run that recorded no file was ``interrupted``.
 
-    A loader may stamp each of its three writes with a time of its own, so runs are sessions of write times.
-    Each table is first reduced to one row per time.
+    A loader may stamp each of its three writes with a time of its own, so they are matched through their files and
+    not by how close they are. Each silver time is a run. A quarantine write belongs to the silver write that one
+    of its files has next, and a ledger write to the write that one of its files had last. Any other is a run too.
     """
+    step, written_at = F.col("step"), F.col("written_at")
     counts = {
-        "accepted_rows": silver.groupBy("etl_processed_at").count(),
-        "rejected_rows": quarantine.groupBy("etl_processed_at").count(),
-        "recorded_files": ledger.groupBy("processed_at").agg(F.count_distinct("file_name")),
+        _QUARANTINE: quarantine.groupBy("file_name", "etl_processed_at").count(),
+        _SILVER: silver.groupBy("source_file", "etl_processed_at").count(),
+        _LEDGER: ledger.select("file_name", "processed_at", F.lit(1)).distinct(),
     }
+    by_file = Window.partitionBy("file_name").orderBy(written_at, step)
+    silver_follows = (step == _QUARANTINE) & (F.lead(step).over(by_file) == _SILVER)
+    follows_rows = (step == _LEDGER) & (F.lag(step).over(by_file) != _LEDGER)
+    totals = {"accepted_rows": _SILVER, "rejected_rows": _QUARANTINE, "recorded_files": _LEDGER}
     return (
-        union_all(writes.toDF("written_at", name) for name, writes in counts.items())
-        .groupBy(F.session_window("written_at", gap))
+        union_all(own.toDF("file_name", "written_at", "n").withColumn("step", F.lit(n)) for n, own in counts.items())
+        .withColumn("next_at", F.when(silver_follows, F.lead(written_at).over(by_file)))
+        .withColumn("last_at", F.when(follows_rows, F.lag(written_at).over(by_file)))
+        .groupBy(step, written_at)
+        .agg(F.sum("n").alias("n"), F.coalesce(F.min("next_at"), F.max("last_at"), written_at).alias("run"))
+        .groupBy("run")
         .agg(
-            F.min("written_at").alias("started_at"),
-            F.max("written_at").alias("finished_at"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+            F.min(written_at).alias("started_at"),
+            F.max(written_at).alias("finished_at"),
+            *[F.sum(F.when(step == write, F.col("n")).otherwise(0)).alias(name) for name, write in totals.items()],
         )
-        .select("started_at", "finished_at", *counts, (F.col("recorded_files") == 0).alias("interrupted"))
+        .select("started_at", "finished_at", *totals, (F.col("recorded_files") == 0).alias("interrupted"))
         .orderBy("started_at")
     )
 

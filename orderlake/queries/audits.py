@@ -139,18 +139,25 @@ def file_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RUN_HISTORY_SQL = """
 WITH writes AS (
-    SELECT etl_processed_at AS written_at, 'silver' AS origin, NULL AS file_name FROM silver_orders
-    UNION ALL SELECT etl_processed_at, 'quarantine', NULL FROM quarantine_orders
-    UNION ALL SELECT DISTINCT processed_at, 'ledger', file_name FROM processed_files
+    SELECT *, lead(step) OVER by_file AS next_step, lead(written_at) OVER by_file AS next_at,
+        lag(step) OVER by_file AS last_step, lag(written_at) OVER by_file AS last_at
+    FROM (
+        SELECT file_name, etl_processed_at AS written_at, 1 AS step, count(*) AS n FROM quarantine_orders GROUP BY ALL
+        UNION ALL SELECT source_file, etl_processed_at, 2, count(*) FROM silver_orders GROUP BY ALL
+        UNION ALL SELECT DISTINCT file_name, processed_at, 3, 1 FROM processed_files
+    ) WINDOW by_file AS (PARTITION BY file_name ORDER BY written_at, step)
 ),
-starts AS (
-    SELECT written_at AS started_at FROM (SELECT DISTINCT written_at FROM writes)
-    QUALIFY coalesce(written_at - lag(written_at) OVER (ORDER BY written_at) > INTERVAL 10 MINUTE, true)
+placed AS (
+    SELECT *, coalesce(
+        min(next_at) FILTER (step = 1 AND next_step = 2) OVER one_write,
+        max(last_at) FILTER (step = 3 AND last_step < 3) OVER one_write,
+        written_at) AS run
+    FROM writes WINDOW one_write AS (PARTITION BY step, written_at)
 )
-SELECT started_at, max(written_at) AS finished_at, count(*) FILTER (origin = 'silver') AS accepted_rows,
-    count(*) FILTER (origin = 'quarantine') AS rejected_rows, count(file_name) AS recorded_files,
-    recorded_files = 0 AS interrupted
-FROM writes ASOF JOIN starts ON written_at >= started_at GROUP BY started_at
+SELECT min(written_at) AS started_at, max(written_at) AS finished_at,
+    sum(if(step = 2, n, 0))::BIGINT AS accepted_rows, sum(if(step = 1, n, 0))::BIGINT AS rejected_rows,
+    count(*) FILTER (step = 3) AS recorded_files, recorded_files = 0 AS interrupted
+FROM placed GROUP BY run
 """
 
 
@@ -231,12 +238,15 @@ SELECT compared.region, compared.order_date, coalesce(max(orders) FILTER (week =
 FROM compared JOIN range(5) weeks (week) ON true
 LEFT JOIN days ON days.region IS NOT DISTINCT FROM compared.region
     AND days.order_date = compared.order_date - 7 * week::INTEGER
-WHERE compared.order_date <= (SELECT max(etl_processed_at)::DATE FROM silver_orders)
+WHERE compared.order_date < (
+    SELECT max(etl_processed_at)::DATE - greatest(quantile_disc(etl_processed_at::DATE - order_date, 0.9), 0)::INTEGER
+    FROM silver_orders
+)
 GROUP BY ALL HAVING usual_orders >= 20 AND total_orders < usual_orders / 2
 """
 
 
 def thin_sales_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The days on which a region has far fewer orders than usual, or none, so that a delivery may be missing."""
+    """The settled days on which a region has far fewer orders than usual, so that a delivery may be missing."""
     silver = open_snapshot(spark, sf_dir).silver()
-    return lateness.thin_days(silver, lateness.last_load_day(silver))
+    return lateness.thin_days(silver, lateness.last_settled_day(silver))

@@ -5,10 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.functions.dates import time_literal
 from orderlake.models import cancellation, file_anomalies, forecast, price_limits, segments
 from orderlake.operators import sketches
-from orderlake.sources.snapshot import open_snapshot
+from orderlake.operators.skew import lookup
+from orderlake.queries.common import RUN_TIME
+from orderlake.sources.snapshot import incoming_records, open_snapshot
 
 # Models learn from the orders before this day and are applied to those from it on.
 HOLDOUT_START = date(2025, 11, 10)
@@ -58,4 +62,15 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unusual_file_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new upload scored against past files by its size, reject mix, dates and prices."""
     snapshot = open_snapshot(spark, sf_dir)
-    return file_anomalies.file_alerts(snapshot.silver(), snapshot.quarantine(), snapshot.new_records(), snapshot.rules)
+    uploads = snapshot.listing().select(F.col("file_path").alias("source_file_path"), "uploaded_at")
+    records = lookup(snapshot.new_records(), uploads, "source_file_path", how="left")
+    timed = records.withColumn("uploaded_at", F.coalesce("uploaded_at", time_literal(RUN_TIME)))
+    return file_anomalies.file_alerts(snapshot.silver(), snapshot.quarantine(), timed, snapshot.rules)
+
+
+def incoming_upload_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same scores for the uploads that wait in ``incoming_orders.parquet``, before they reach landing."""
+    snapshot = open_snapshot(spark, sf_dir)
+    records = incoming_records(spark, sf_dir).withColumn("file_name", F.col("upload_id").cast("string"))
+    alerts = file_anomalies.file_alerts(snapshot.silver(), snapshot.quarantine(), records, snapshot.rules)
+    return alerts.withColumn("file_name", F.col("file_name").cast("long")).withColumnRenamed("file_name", "upload_id")

@@ -13,13 +13,15 @@ import pandas as pd
 import pytest
 
 from orderlake import schemas
+from orderlake.functions.dates import time_literal
 from orderlake.models.cancellation import fit_cancellation_model
 from orderlake.models.file_anomalies import file_alerts
 from orderlake.models.forecast import daily_forecast
 from orderlake.models.price_limits import price_limits, price_outliers
 from orderlake.models.segments import MEASURES, customer_segments
 from orderlake.queries import estimates
-from tests.builders import column, frame, record, records_frame, sale, silver_frame
+from orderlake.queries.common import ORDER_DATE_SQL
+from tests.builders import MONDAY, column, frame, record, records_frame, sale, silver_frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 FIRST_DAY = date(2031, 3, 10)
@@ -86,6 +88,16 @@ def test_the_forecast_follows_the_week_and_ignores_spikes_and_the_future(spark):
     assert_same_rows(daily_forecast(silver_frame(spark, rows), FIRST_DAY), expected)
 
 
+def test_the_oldest_days_count_and_a_history_that_ended_long_ago_still_gives_a_forecast(spark):
+    def level(oldest_weeks: int, first_day: date = FIRST_DAY) -> float:
+        weekly = [4, 6] * 4 + [oldest_weeks] * 2
+        days = [FIRST_DAY - timedelta(1 + back) for back in range(70) for _ in range(weekly[back // 7])]
+        forecast = daily_forecast(silver_frame(spark, [sale(order_date=day) for day in days]), first_day, days=1)
+        return forecast.first().forecast_orders
+
+    assert 4 < level(4) < level(6) == pytest.approx(level(6, FIRST_DAY + timedelta(200)))
+
+
 def test_the_forecast_beats_the_four_week_mean_on_held_out_days(spark, large_snapshot):
     means = f"""
         SELECT region, count(*) / 28 AS mean_orders, sum(total_amount) / 28 AS mean_sales {TRAINING_SQL}
@@ -165,7 +177,8 @@ def test_equal_customers_share_one_segment(spark):
 
 def alerts_for(spark, history: list[dict], uploads: list[dict]):
     no_rejects = frame(spark, schemas.QUARANTINE, [])
-    return file_alerts(silver_frame(spark, history), no_rejects, records_frame(spark, uploads))
+    records = records_frame(spark, uploads).withColumn("uploaded_at", time_literal(MONDAY))
+    return file_alerts(silver_frame(spark, history), no_rejects, records)
 
 
 def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
@@ -175,16 +188,24 @@ def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
         return [chance.uniform(8, 12) for _ in range(count)]
 
     def new_file(name: str, rows: int = 100, **changes: object) -> list[dict]:
-        return [record(source_file_path=f"/in/{name}", unit_price=price) | changes for price in prices(rows)]
+        path = f"/in/{name}"
+        return [record(source_file_path=path, order_id=str(cost), unit_price=cost) | changes for cost in prices(rows)]
+
+    def past_file(days_ago: int) -> list[dict]:
+        loaded_at = MONDAY - timedelta(days_ago)
+        times = {"etl_processed_at": loaded_at, "order_date": loaded_at.date() - timedelta(chance.randint(4, 5))}
+        return [sale(source_file=str(days_ago), unit_price=cost, **times) for cost in prices(chance.randint(80, 120))]
 
-    past_files = {f"{number}.csv": prices(chance.randint(80, 120)) for number in range(30)}
-    history = [sale(source_file=name, unit_price=price) for name in past_files for price in past_files[name]]
+    history = [row for days_ago in range(90) for row in past_file(days_ago)]
     uploads = [
         *new_file("normal", 99) + new_file("normal", 1, quantity=None, unit_price=math.nan, product_category=None),
         *new_file("huge", 3000),
         *new_file("in_cents", unit_price=1000.0),
         *new_file("no_quantities", quantity=0),
         *new_file("misdated", order_date="2000-01-01"),
+        *new_file("half_a_year_back", order_date=str(date(2031, 3, 5) - timedelta(180))),
+        *new_file("weeks_ahead", order_date="2031-03-26"),
+        *new_file("looped", 20) * 5,
     ]
     alerts = alerts_for(spark, history, uploads)
     assert_same_rows(
@@ -194,11 +215,24 @@ def test_each_kind_of_unusual_upload_raises_its_own_alert(spark):
             ("huge", True, "size high"),
             ("in_cents", True, "extreme_price_share high; price_level high"),
             ("no_quantities", True, "bad_quantity_share high; rejected_share high"),
-            ("misdated", True, "main_date low"),
+            ("misdated", True, "delay high"),
+            ("half_a_year_back", True, "delay high"),
+            ("weeks_ahead", True, "delay low"),
+            ("looped", True, "repeats high"),
         ],
     )
 
 
+def test_incoming_uploads_with_gross_faults_are_flagged_and_most_others_are_not(spark, large_snapshot):
+    gross = f"""
+        SELECT upload_id FROM '{large_snapshot}/incoming_orders.parquet' GROUP BY upload_id
+        HAVING count(*) > 5 * count(DISTINCT order_id) OR abs(max(uploaded_at)::DATE - mode({ORDER_DATE_SQL})) > 20
+    """
+    alerts = dict(rows_of(estimates.incoming_upload_alerts(spark, large_snapshot).select("upload_id", "alert")))
+    faulty = [alerts[upload_id] for (upload_id,) in rows_of(run_sql(gross, large_snapshot))]
+    assert faulty and all(faulty) and sum(alerts.values()) < len(alerts) / 5
+
+
 def test_without_history_no_upload_is_unusual(spark):
     alerts = alerts_for(spark, [], [record()])
     assert rows_of(alerts.select("anomaly_score", "alert")) == [(0.0, False)]

@@ -15,14 +15,15 @@ from orderlake.functions.fingerprints import fingerprint
 from orderlake.functions.orders import ORDER_STATUSES
 from orderlake.operators import layouts
 from orderlake.operators.components import component_roots
-from orderlake.operators.lateness import thin_days
+from orderlake.operators.duplicates import conflicting_versions
+from orderlake.operators.lateness import last_settled_day, sales_revisions, thin_days
 from orderlake.operators.load_audits import batch_sequence_gaps, run_history
-from orderlake.operators.order_versions import status_history
+from orderlake.operators.order_versions import latest_versions, open_backlog, order_versions, status_history
 from orderlake.operators.skew import subtract_evenly
 from orderlake.operators.spellings import spelling_variants
 from orderlake.operators.summaries import summarize
 from orderlake.sources.landing import HEADER
-from tests.builders import MONDAY, entry, frame, line, lines_frame, record, records_frame, sale, silver_frame
+from tests.builders import MONDAY, TUESDAY, entry, frame, line, lines_frame, record, records_frame, sale, silver_frame
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -72,15 +73,55 @@ def test_batch_gaps_are_found_inside_and_between_blocks_of_numbers(spark):
     assert_same_rows(batch_sequence_gaps(ledger), gaps)
 
 
-def test_writes_minutes_apart_are_one_run(spark):
+def test_a_slow_run_is_one_run_and_a_quick_retry_is_another(spark):
     def at(minutes: int) -> datetime:
         return MONDAY + timedelta(minutes=minutes)
 
-    quarantine = frame(spark, schemas.QUARANTINE, [{"etl_processed_at": at(0)}])
-    silver = silver_frame(spark, [sale(etl_processed_at=at(minutes)) for minutes in (9, 9, 40)])
-    ledger = frame(spark, schemas.LEDGER, [entry("a.csv", batch_id=batch, processed_at=at(18)) for batch in "12"])
-    runs = rows_of(run_history(silver, quarantine, ledger))
-    assert runs == [(at(0), at(18), 2, 1, 1, False), (at(40), at(40), 1, 0, 0, True)]
+    rejects = [("slow", 0), ("retried", 99), ("retried", 102), ("hopeless", 200)]
+    sales = [("slow", 15), ("slow", 15), ("clean", 15), ("retried", 100), ("retried", 103)]
+    entries = [("slow", 60), ("slow", 60), ("clean", 60), ("retried", 104), ("hopeless", 201)]
+    history = run_history(
+        silver_frame(spark, [sale(source_file=name, etl_processed_at=at(time)) for name, time in sales]),
+        frame(spark, schemas.QUARANTINE, [{"file_name": name, "etl_processed_at": at(time)} for name, time in rejects]),
+        frame(spark, schemas.LEDGER, [entry(name, processed_at=at(time)) for name, time in entries]),
+    )
+    assert rows_of(history) == [
+        (at(0), at(60), 3, 1, 2, False),
+        (at(99), at(100), 1, 1, 0, True),
+        (at(102), at(104), 1, 1, 1, False),
+        (at(200), at(201), 0, 1, 1, False),
+    ]
+
+
+def test_days_that_are_still_arriving_are_not_thin_but_one_with_a_lost_delivery_is(spark):
+    days, lost = [MONDAY - timedelta(back) for back in range(40)], MONDAY - timedelta(3)
+    deliveries = [(day, day + timedelta(lag), count) for day in days for lag, count in ((0, 8), (1, 2), (2, 20))]
+    rows = [
+        sale(order_date=day.date(), etl_processed_at=loaded_at)
+        for day, loaded_at, count in deliveries
+        for _ in range(count)
+        if loaded_at <= MONDAY and (day, count) != (lost, 20)
+    ]
+    silver = silver_frame(spark, rows)
+    assert rows_of(thin_days(silver, last_settled_day(silver))) == [("North", lost.date(), 10, 30.0)]
+
+
+def test_revisions_backlog_and_conflicts_worked_out_by_hand(spark):
+    def version(order_id: str, status: str, hour: int, **changes: object) -> dict:
+        return sale(order_id=order_id, order_status=status, last_updated_at=f"3/5/2031 {hour}:00", **changes)
+
+    versions = [
+        *[version("waiting", "Pending", 9)] * 2,
+        version("disputed", "Pending", 9),
+        version("disputed", "Shipped", 10, etl_processed_at=TUESDAY),
+        version("disputed", "Shipped", 10, etl_processed_at=TUESDAY, quantity=5),
+    ]
+    silver, day = silver_frame(spark, versions), versions[0]["order_date"]
+    revisions = [(day, MONDAY.date(), 3, 60.0, 3, 60.0, 0.6), (day, TUESDAY.date(), 2, 70.0, 5, 130.0, 1.0)]
+    assert_same_rows(sales_revisions(silver), revisions)
+    backlog = open_backlog(latest_versions(order_versions(silver)), day + timedelta(20))
+    assert rows_of(backlog) == [("North", 2, 1, 20.0)]
+    assert rows_of(conflicting_versions(silver)) == [("disputed", datetime(2031, 3, 5, 10), 2, 20.0, 50.0)]
 
 
 def test_thin_and_missing_days_are_found_and_a_promotion_does_not_make_the_next_week_thin(spark):
