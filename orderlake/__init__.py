@@ -2,8 +2,10 @@
 
 from orderlake.functions.rules import ORDER_RULES, Rule, must_hold, one_of, required
 from orderlake.plans.audit import key_figures, run_audit
-from orderlake.plans.gold import refresh_summaries
+from orderlake.plans.gold import refresh_summaries, stored_report
 from orderlake.plans.load import LoadReport, load_new_files
+from orderlake.plans.repairs import revalidate_silver
+from orderlake.plans.retention import archive_silver, erase_customers
 from orderlake.sources.catalog import register_tables, register_views
 from orderlake.sources.lake import Lake
 
@@ -12,6 +14,8 @@ __all__ = [
     "Lake",
     "LoadReport",
     "Rule",
+    "archive_silver",
+    "erase_customers",
     "key_figures",
     "load_new_files",
     "must_hold",
@@ -20,5 +24,7 @@ __all__ = [
     "register_tables",
     "register_views",
     "required",
+    "revalidate_silver",
     "run_audit",
+    "stored_report",
 ]

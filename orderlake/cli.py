@@ -23,7 +23,7 @@ from orderlake.functions.dates import time_literal
 from orderlake.models.cancellation import cancellation_risks
 from orderlake.models.forecast import daily_forecast
 from orderlake.operators.ingest import reject_preview
-from orderlake.plans import audit, compaction, gold, repairs
+from orderlake.plans import audit, compaction, gold, repairs, retention
 from orderlake.plans.lease import OverlappingRunError
 from orderlake.plans.load import load_new_files
 from orderlake.plans.runs import UnfinishedRunError, unfinished_run
@@ -42,6 +42,7 @@ REPAIRS = {
     "drifted-files": repairs.reload_drifted_files,
     "double-loads": repairs.remove_double_loads,
     "quarantine": repairs.replay_quarantine,
+    "broken-rules": repairs.revalidate_silver,
 }
 PREDICTIONS = {"sales": daily_forecast, "cancellations": cancellation_risks}
 # Streams over the records that arrive in the landing folder, and over the rows that are appended to silver.
@@ -73,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (UnfinishedRunError, OverlappingRunError) as error:
         print(error, file=sys.stderr)
         return OTHER_RUN
-    except (FileNotFoundError, AnalysisException) as error:
+    except (FileNotFoundError, AnalysisException, retention.HalfWrittenCopyError) as error:
         print(error, file=sys.stderr)
         return FAILED
 
@@ -81,11 +82,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(args: argparse.Namespace) -> None:
     """Load the uploads that the ledger does not know yet."""
     lake = _lake(args)
-    reports = load_new_files(lake, args.run_time, merge_summaries=args.merge_summaries)
+    reports = load_new_files(lake, args.run_time, args.merge_summaries, count_landing=args.count_landing)
     if not reports:
         print("nothing to load")
     for report in reports:
         print(f"run of {report.run_time}: {report.accepted_rows} rows accepted, {report.rejected_rows} rejected")
+        if args.count_landing:
+            print(f"{report.new_rows} of the {report.landing_rows} rows in the landing folder were new")
         if report.rejected_rows:
             rejects = lake.quarantine.read().where(F.col("etl_processed_at") == time_literal(report.run_time))
             reject_preview(rejects).show(truncate=False)
@@ -99,7 +102,7 @@ def _refresh(args: argparse.Namespace) -> None:
 def _current_orders(args: argparse.Namespace) -> None:
     """Build the table with one current row per order, or merge recent loads into it."""
     lake = _lake(args)
-    silver = lake.silver.read()
+    silver = lake.history()
     if args.loaded_since and lake.current_orders.exists():
         gold.merge_current_orders(lake, silver.where(F.col("etl_processed_at") >= time_literal(args.loaded_since)))
     else:
@@ -129,6 +132,21 @@ def _roll_back(args: argparse.Namespace) -> None:
     _output(repairs.roll_back_loads(_lake(args), args.since), args)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Move the order dates before a day from silver to the archive."""
+    _output(retention.archive_silver(_lake(args), args.before).orderBy("order_date"), args)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase, for good, the ids of the customers whose last row was stored before a time."""
+    _output(retention.erase_customers(_lake(args), args.before), args)
+
+
+def _report(args: argparse.Namespace) -> None:
+    """Answer one report from its stored summary, without reading silver."""
+    _output(gold.stored_report(_lake(args), args.name), args)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Merge the small files under each silver date, or those of quarantine and the ledger."""
     lake, file_bytes = _lake(args), args.file_megabytes * 2**20
@@ -141,8 +159,8 @@ def _compact(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job."""
     lake = _lake(args)
-    source = lake.landing if args.job in LANDING_STREAMS else lake.silver
-    (LANDING_STREAMS | SILVER_STREAMS)[args.job](lake, source.stream(), args.interval).awaitTermination()
+    source = lake.landing.stream(args.max_files) if args.job in LANDING_STREAMS else lake.silver.stream()
+    (LANDING_STREAMS | SILVER_STREAMS)[args.job](lake, source, args.interval).awaitTermination()
 
 
 def _status(args: argparse.Namespace) -> int:
@@ -225,7 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, on_lake)
     load.add_argument("--run-time", type=datetime.fromisoformat, help="UTC time to stamp rows with (default: now)")
     load.add_argument("--merge-summaries", action="store_true", help="add to the summaries instead of rebuilding them")
+    load.add_argument("--count-landing", action="store_true", help="also count the rows of the files loaded before")
     add("refresh", _refresh, on_lake)
+    add("report", _report, with_result).add_argument("name", choices=gold.STORED_REPORTS)
     add("current-orders", _current_orders, on_lake).add_argument(
         "--loaded-since", type=datetime.fromisoformat, help="merge only the rows loaded from this UTC time on"
     )
@@ -237,6 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-back", _roll_back, with_result).add_argument(
         "since", type=datetime.fromisoformat, help="UTC time of the first load to undo"
     )
+    add("archive", _archive, with_result).add_argument("before", type=date.fromisoformat, help="first date to stay")
+    add("erase", _erase, with_result).add_argument(
+        "before", type=datetime.fromisoformat, help="UTC time from which a row keeps its customer's id"
+    )
     compact = add("compact", _compact, with_result)
     compact.add_argument("--side-tables", action="store_true", help="compact quarantine and the ledger instead")
     compact.add_argument(
@@ -245,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, on_lake)
     stream.add_argument("job", choices=[*LANDING_STREAMS, *SILVER_STREAMS])
     stream.add_argument("--interval", help="keep running, such as '1 minute'; by default, catch up and stop")
+    stream.add_argument("--max-files", type=int, default=10_000, help="uploads per micro-batch (default: %(default)s)")
     add("status", _status, on_lake)
     add("sql", _sql, with_result).add_argument("statement")
     add("script", _script, with_rows).add_argument("file", type=Path)

@@ -10,13 +10,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("landing_files", "landing_lines", "landing_orders", "silver_orders", "quarantine_orders", "processed_files")
-
 
 def run_sql(sql: str, snapshot: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(str(Path(snapshot) / f"{table}.parquet")).create_view(table)
+        for table in Path(snapshot).glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -20,6 +20,7 @@ from orderlake.queries import (
     quality,
     records,
     repairs,
+    retention,
     sales,
     silver,
     streams,
@@ -34,6 +35,7 @@ SQL_OF = {
     loads.noop_rerun: loads.UNTOUCHED_TABLES_SQL,
     loads.load_restart: loads.LOADED_FILES_SQL,
     loads.load_and_audit: loads.AUDIT_FIGURES_SQL,
+    loads.load_and_publish: loads.PUBLISHED_DATES_SQL,
     loads.landing_csv_scan: common.CSV_RECORDS_SQL,
     loads.quarantine_append: loads.APPENDED_QUARANTINE_SQL,
     loads.silver_partitioned_append: loads.APPENDED_DATES_SQL,
@@ -68,6 +70,10 @@ SQL_OF = {
     gold.daily_sales_summary: sales.DAILY_SALES_SQL,
     gold.region_sales_summary: sales.REGION_SALES_SQL,
     gold.category_sales_summary: sales.CATEGORY_SALES_SQL,
+    gold.gold_daily_report: sales.DAILY_SALES_SQL,
+    gold.gold_region_report: sales.REGION_SALES_SQL,
+    gold.gold_category_report: sales.CATEGORY_SALES_SQL,
+    gold.stored_summary_reports: gold.STORED_REPORTS_SQL,
     silver.silver_all_records: silver.ALL_RECORDS_SQL,
     silver.silver_detail: silver.DETAIL_SQL,
     silver.silver_record_count: silver.RECORD_COUNT_SQL,
@@ -123,6 +129,9 @@ SQL_OF = {
     repairs.double_load_cleanup: repairs.DOUBLE_LOADS_SQL,
     repairs.drifted_file_reload: repairs.REALIGNED_FILES_SQL,
     repairs.last_load_rollback: repairs.LAST_LOADED_FILES_SQL,
+    repairs.silver_revalidation: repairs.REVALIDATED_QUARANTINE_SQL,
+    retention.silver_archival: retention.ARCHIVED_SUMMARIES_SQL,
+    retention.customer_erasure: retention.RETAINED_CUSTOMERS_SQL,
     streams.stream_sales_summaries: common.SILVER_SUMMARIES_SQL,
     streams.stream_reject_monitor: streams.HOURLY_REJECTS_SQL,
     streams.stream_current_orders: streams.ORDER_STATUSES_SQL,
