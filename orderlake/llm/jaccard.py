@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.links import OPEN_SIDE, distinct_members, with_components
-from orderlake.llm.shingles import neighbourhoods, shingle_set, shingle_sketch
+from orderlake.llm.shingles import shingle_set, shingle_sketch, with_neighbourhoods
 from orderlake.llm.tables import identified_texts, workspace
 from orderlake.llm.voronoi_join import REGION_SETS, voronoi_join
 from orderlake.operators.skew import lookup
@@ -23,7 +23,7 @@ def jaccard_join(
     Two documents are linked if the Jaccard similarity of their shingles is at least ``threshold``. Equal sets
     are joined once, and ``voronoi_join`` finds every link between different ones. Unrelated texts are all at
     distance 1 from each other and from any pivot, where no window could tell them apart. The join therefore
-    starts from the ``neighbourhoods`` as its regions, which separate only sets that cannot be linked.
+    takes its first regions from ``with_neighbourhoods``, which separates only sets that cannot be linked.
 
     A null text, or one without words, has no shingle and no link. Texts of any length are used whole. Rows
     without an id are left out, and rows that share one are one document with the greatest of their texts.
@@ -37,7 +37,7 @@ def jaccard_join(
         sketches = store(texts.select("id", sketch.alias("set")).select("id", "set.*"))
         distinct = store(distinct_members(sketches, "digest"))
         sizes = sketches.select("id", "size", "digest")
-        candidates = store(neighbourhoods(sketches, exact, store).join(sizes.join(distinct, ["id", "digest"]), "id"))
+        candidates = store(with_neighbourhoods(sizes.join(distinct, ["id", "digest"]), sketches, exact, store))
         wanted = texts.join(candidates.select("id"), "id")
         sets = store(wanted.select("id", shingle_set("text", shingle_words).alias("shingles")))
         tallies = store(voronoi_join(_first_regions(candidates), sets, exact, store, region_sets))

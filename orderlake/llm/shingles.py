@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import list_array, ngram_hashes, sorted_set
+from orderlake.llm.shared_shingles import shared_shingles
 from orderlake.llm.tables import Store
 from orderlake.llm.tasks import map_texts
 from orderlake.llm.words import split_words
+from orderlake.operators.skew import lookup
 
 # The part of the required overlap that two sketches are sure to show. More makes for longer sketches, and
 # lets a document have more boilerplate before it is compared with the others that have it.
@@ -55,29 +57,25 @@ def shingle_sketch(text: Column | str, shingle_words: int, threshold: Fraction)
     return map_texts(text, sketch, "size long, digest binary, sketch array<long>")
 
 
-def neighbourhoods(sketches: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """Each ``id`` that may have a similar but different set, with its sorted ``neighbourhoods``.
+def with_neighbourhoods(members: DataFrame, sketches: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """Those ``members``, each a ``digest`` and a ``size``, that may have a similar set, with their ``neighbourhoods``.
 
     Two sets that reach ``threshold`` have a neighbourhood in common. Since their sketches share *k* shingles,
-    each can ignore its *k* - 1 most frequent ones, counted over all documents, and they still share one.
+    each can ignore its *k* - 1 most frequent ones, counted over all sketches, and they still share one.
     A shingle leads to the neighbourhood of the least set that holds it, so that near copies meet in a
     few neighbourhoods and not once for each shingle.
     """
-    held = sketches.select("id", "size", F.xxhash64("digest").alias("set"), F.explode("sketch").alias("shingle"))
-    shared = store(
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("set").alias("neighbourhood"), F.max("set").alias("greatest"))
-        .where(F.col("neighbourhood") != F.col("greatest"))
-        .drop("greatest")
-    )
+    name = F.xxhash64("digest").alias("set")
+    held = store(shared_shingles(sketches.select(name, "sketch")))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set").alias("neighbourhood"))
+    frequent_first = F.sort_array(F.collect_list(F.struct("holders", "neighbourhood")), asc=False)
+    shared = lookup(held, counts, "shingle").groupBy("set").agg(frequent_first["neighbourhood"].alias("shared"))
     visible, of = (threshold * _VISIBLE_OVERLAP).as_integer_ratio()
     sure_overlap = F.expr(f"CAST((size * {visible} + {of - 1}) DIV {of} AS INT)")
-    frequent_first = F.sort_array(F.collect_list(F.struct("holders", "neighbourhood")), asc=False)
-    rare = F.slice("shared.neighbourhood", sure_overlap, F.size("shared"))
     return (
-        held.join(shared, "shingle")
-        .groupBy("id", "size")
-        .agg(frequent_first.alias("shared"))
+        members.select("*", name)
+        .join(shared, "set")
         .where(F.size("shared") >= sure_overlap)
-        .select("id", F.sort_array(F.array_distinct(rare)).alias("neighbourhoods"))
+        .withColumn("neighbourhoods", F.sort_array(F.array_distinct(F.slice("shared", sure_overlap, F.size("shared")))))
+        .drop("set", "shared")
     )

@@ -41,7 +41,7 @@ def voronoi_join(
     if region_sets < 8:
         raise ValueError("a region must be able to hold 8 sets")
     weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_SET), F.lit(region_sets // 8))
-    radius, small, cores = float(1 - threshold), [], []
+    radius, unplaced, small, cores = float(1 - threshold), sets, [], []
     while True:
         members = store(_with_region_weight(members, weight))
         small.append(members.where(F.col("region_weight") <= region_sets))
@@ -50,7 +50,8 @@ def voronoi_join(
             break
         # Two slices make a tile, which should fit a task with some room for chance.
         slices = F.least(F.ceil(2.5 * F.col("region_weight") / region_sets), F.lit(_MAX_PIVOTS))
-        placed = store(_place(large.join(sets, "id"), _pivots(large, sets, slices), radius))
+        unplaced = store(unplaced.join(store(large.select("id").distinct()), "id"))
+        placed = store(_place(large.join(unplaced, "id"), _pivots(large, unplaced, slices), radius))
         cores.append(clique_tallies(placed.where(F.col("kind.side") == _CORE_SIDE), "region"))
         share = weight * slices / F.col("region_weight")
         members = deal_tiles(placed, share, lambda kind: _needs_to_meet(kind, radius)).select(_MEMBER)
