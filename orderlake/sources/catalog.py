@@ -7,6 +7,7 @@ from functools import partial
 from itertools import product
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from orderlake.session import concurrently
@@ -33,10 +34,15 @@ def register_views(lake: Lake) -> list[str]:
 
 
 def _register_view(table: Table) -> None:
-    table.declare_schema()
+    try:
+        table.declare_schema()
+    except Py4JJavaError:
+        # Someone who may only read the lake still gets the view, with the schema of its data files cast to ours.
+        if not table.exists():
+            raise
     options = ", ".join(f"'{key}' = '{value}'" for key, value in STRICT_READ.items())
     source = f"parquet.{_identifier(table.location.literal_path)} WITH ({options})"
-    columns = ", ".join(table.schema.names)
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
     table.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS SELECT {columns} FROM {source}")
 
 

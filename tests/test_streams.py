@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -14,6 +14,7 @@ from orderlake.operators.ingest import with_file_name
 from orderlake.operators.load_audits import file_reconciliation
 from orderlake.plans.compaction import compact_silver
 from orderlake.plans.repairs import remove_double_loads
+from orderlake.plans.retention import archive_silver
 from orderlake.session import concurrently
 from orderlake.sources.table import Table
 from orderlake.streaming import aggregates, ingest
@@ -155,6 +156,21 @@ def test_summaries_follow_silver_and_count_a_repeated_micro_batch_once(spark, la
     assert_summaries_current(lake)
 
 
+def test_a_schema_that_is_declared_under_a_stream_is_not_taken_for_rows(spark, lake):
+    lake.silver.append(silver_frame(spark, [sale()]))
+    for _ in range(2):
+        aggregates.start_sales_summaries(lake, lake.silver.stream()).awaitTermination()
+        lake.silver.declare_schema()
+    assert_summaries_current(lake)
+
+
+def test_streamed_summaries_keep_the_archived_history(spark, lake):
+    lake.silver.append(silver_frame(spark, [sale(), sale(order_date=date(2020, 1, 1))]))
+    archive_silver(lake, date(2021, 1, 1))
+    aggregates.start_sales_summaries(lake, lake.silver.stream()).awaitTermination()
+    assert rows_of(lake.summaries["region"].read()) == [("North", 2, 40.0)]
+
+
 def test_summaries_do_not_count_compacted_rows_again(spark, lake):
     for _ in range(2):
         lake.silver.append(silver_frame(spark, [sale()]))
