@@ -8,6 +8,7 @@ Sampling without replacement means taking the segmentations with the greatest lo
 from __future__ import annotations
 
 import math
+from bisect import insort
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -20,13 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import list_array, ranges
+from orderlake.llm.arrays import list_array
 from orderlake.llm.piece_lattice import NONE, Lattice, load_vocabulary
 from orderlake.llm.tasks import map_batches, ship_package, text_slices
 
-# No Gumbel draw from a 53-bit uniform number is greater.
-_GREATEST_NOISE = 37.0
-_STEPS_AT_ONCE = 192
+# Of two logarithms that are this far apart, the lesser no longer changes a sum of doubles.
+_NEGLIGIBLE = 37.0
 
 
 def sample_segmentations(
@@ -75,12 +75,12 @@ def _sample_batch(model: Broadcast, samples: int, alpha: float, batch: pa.Record
     for rows in (batch[part] for part in text_slices(batch["text"])):
         lattice = Lattice(vocabulary, rows["text"], alpha)
         randoms = [np.random.default_rng(seed % 2**64) for seed in rows["seed"].to_pylist()]
-        searches, cuts = [_Search(lattice, samples, random) for random in randoms], lattice.text_bounds[1:-1]
+        searches, cuts = [_Search(lattice, random) for random in randoms], lattice.text_bounds[1:-1]
         for _ in range(samples):
             uniforms = [random.random(size) for random, size in zip(randoms, np.diff(lattice.text_bounds))]
             for search, path, own in zip(searches, np.split(lattice.descend(np.concatenate(uniforms)), cuts), uniforms):
                 search.take_best(path, own)
-        found = [(row, number, *sample) for row, search in enumerate(searches) for number, sample in search.results()]
+        found = [(row, *sample) for row, search in enumerate(searches) for sample in search.results()]
         row, number, pieces, log_prob, log_inclusion = zip(*found)
         ids, texts = list_array(pieces, np.int32), rows["text"].cast(pa.large_binary()).fill_null(b"")
         yield {
@@ -93,72 +93,93 @@ def _sample_batch(model: Broadcast, samples: int, alpha: float, batch: pa.Record
         }
 
 
-class _Branch(NamedTuple):
-    """All paths that leave sample ``parent`` ``at`` a byte by another ``edge``, and their best noisy ``score``."""
+class _Region(NamedTuple):
+    """The paths that follow sample ``parent`` for ``first`` steps and leave it before step ``stop``.
+
+    With an ``edge``, only those that leave it by that one. ``score`` is their best noisy log probability.
+    """
 
     score: float
     parent: int = NONE
-    at: int = NONE
+    first: int = NONE
+    stop: int = NONE
     edge: int = NONE
 
 
+class _Sample(NamedTuple):
+    """A ``path`` by byte, the ``starts`` and ``pieces`` of its steps, and minus the log probability of each prefix."""
+
+    path: np.ndarray
+    starts: np.ndarray
+    pieces: np.ndarray
+    surprise: np.ndarray
+
+
 class _Search:
-    """The A* search for one text. Its agenda keeps the branches that can still be a sample or the runner-up."""
+    """The A* search for one text. Its agenda divides all paths that are not yet samples into regions.
+
+    The lattice's chances are an exact heuristic. The part of a region that inherits its score is therefore a plain
+    random draw, and stays the best entry all the way down. Each other part gets new noise, truncated at that score.
+    """
 
-    def __init__(self, lattice: Lattice, samples: int, random: np.random.Generator) -> None:
-        self._lattice, self._samples, self._random = lattice, samples, random
-        self._agenda = [_Branch(random.gumbel())]
-        self._paths: list[np.ndarray] = []
-        self._found: list[tuple[np.ndarray, float]] = []
+    def __init__(self, lattice: Lattice, random: np.random.Generator) -> None:
+        self._lattice, self._random = lattice, random
+        self._agenda = [_Region(random.gumbel())]
+        self._samples: list[_Sample] = []
 
     def take_best(self, path: np.ndarray, uniforms: np.ndarray) -> None:
-        """Follow the best branch to its end, along ``path``, a fresh descent that was drawn with ``uniforms``.
-
-        The lattice's chances are an exact heuristic. The child that inherits a branch's score is therefore a
-        plain random draw, and stays the best entry all the way down.
-        """
+        """Narrow the best region down to a sample that ends like ``path``, a fresh descent drawn with ``uniforms``."""
         if not self._agenda:
             return
-        best = self._agenda.pop(0)
+        best = self._agenda.pop()
         if best.parent != NONE:
-            path[: best.at] = self._paths[best.parent][: best.at]
-            self._lattice.detour(path, best.at, best.edge, uniforms)
+            best, parent = self._narrow(best) if best.edge == NONE else best, self._samples[best.parent]
+            at = parent.starts[best.first]
+            path[:at] = parent.path[:at]
+            self._lattice.detour(path, at, best.edge, uniforms)
         starts = np.flatnonzero(path != NONE)
-        edges = path[starts].astype(np.int64)
-        log_probs = np.cumulative_sum(self._lattice.log_chance[edges], include_initial=True)
-        self._paths.append(path)
-        self._found.append((self._lattice.piece[edges], float(log_probs[-1])))
-
-        room = self._samples + 1 - len(self._found)
-        for first in range(starts.searchsorted(best.at, "right"), len(edges), _STEPS_AT_ONCE):
-            if len(self._agenda) == room and log_probs[first] + _GREATEST_NOISE < self._agenda[-1].score:
-                break
-            steps = slice(first, first + _STEPS_AT_ONCE)
-            branches = self._branches(best.score, starts[steps], edges[steps], log_probs[steps], room)
-            self._agenda = sorted([*self._agenda, *branches], reverse=True)[:room]
-
-    def _branches(
-        self, ceiling: float, starts: np.ndarray, edges: np.ndarray, before: np.ndarray, room: int
-    ) -> list[_Branch]:
-        """The best branches that leave the newest sample at some steps. Their noise is truncated at its score."""
-        first_edge = self._lattice.first_edge
-        nodes = self._lattice.source[edges]
-        degrees = first_edge[nodes + 1] - first_edge[nodes]
-        step, other = np.repeat(np.arange(len(edges)), degrees), ranges(first_edge[nodes], degrees)
-        untaken = other != edges[step]
-        step, other = step[untaken], other[untaken]
-        noisy = before[step] + self._lattice.log_chance[other] + self._random.gumbel(size=len(other))
-        parent, best = len(self._found) - 1, noisy.argsort()[-room:]
-        return [_Branch(-np.logaddexp(-ceiling, -noisy[i]), parent, starts[step[i]], other[i]) for i in best]
-
-    def results(self) -> Iterator[tuple[int, tuple[np.ndarray, float, float]]]:
+        edges, surprise = path[starts].astype(np.int64), np.zeros(len(starts) + 1)
+        np.cumsum(-self._lattice.log_chance[edges], out=surprise[1:])
+        self._samples.append(_Sample(path, starts, self._lattice.piece[edges], surprise))
+        self._add_stretch(best.score, len(self._samples) - 1, best.first + 1, len(edges))
+
+    def _narrow(self, region: _Region) -> _Region:
+        """Draw the step and the edge at which the region's best path leaves, and put the rest on the agenda."""
+        lattice, (score, parent, first, stop, _) = self._lattice, region
+        path, starts, _, surprise = self._samples[parent]
+        drawn = surprise[first] - math.log1p(self._random.random() * math.expm1(surprise[first] - surprise[stop]))
+        step = int(surprise.searchsorted(min(drawn, math.nextafter(surprise[stop], 0)), "right")) - 1
+        self._add_stretch(score, parent, first, step)
+        self._add_stretch(score, parent, step + 1, stop)
+
+        taken = path[starts[step]]
+        node = lattice.source[taken]
+        others = {edge: lattice.log_chance[edge] for edge in range(*lattice.first_edge[node : node + 2])}
+        del others[taken]
+        chosen = max(others, key=lambda edge: self._random.gumbel(others[edge]))
+        del others[chosen]
+        for edge, log_chance in others.items():
+            self._add(score, log_chance - surprise[step], parent, step, step + 1, edge)
+        return _Region(score, parent, step, step + 1, chosen)
+
+    def _add_stretch(self, ceiling: float, parent: int, first: int, stop: int) -> None:
+        surprise = self._samples[parent].surprise
+        if leaving := -math.expm1(surprise[first] - surprise[stop]):
+            self._add(ceiling, math.log(leaving) - surprise[first], parent, first, stop)
+
+    def _add(self, ceiling: float, log_prob: float, *where: int) -> None:
+        insort(self._agenda, _Region(-np.logaddexp(-ceiling, -self._random.gumbel(log_prob)), *where))
+
+    def results(self) -> Iterator[tuple[int, np.ndarray, float, float]]:
         """Each sample's number, with its pieces, its log probability and that of its noise beating the next best's."""
-        threshold = self._agenda[0].score if self._agenda else -math.inf
-        return enumerate((pieces, log_prob, _log_exceeds(log_prob - threshold)) for pieces, log_prob in self._found)
+        threshold = self._agenda[-1].score if self._agenda else -math.inf
+        for number, sample in enumerate(self._samples):
+            log_prob = 0.0 - float(sample.surprise[-1])
+            yield number, sample.pieces, log_prob, _log_exceeds(log_prob - threshold)
 
 
 def _log_exceeds(margin: float) -> float:
     """The log of the chance that ``margin`` plus Gumbel noise is above zero."""
-    if margin < -_GREATEST_NOISE:
+    if margin < -_NEGLIGIBLE:
         return margin
-    return math.log(-math.expm1(-math.exp(min(margin, _GREATEST_NOISE))))
+    return math.log(-math.expm1(-math.exp(min(margin, _NEGLIGIBLE))))
