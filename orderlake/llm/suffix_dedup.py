@@ -22,7 +22,7 @@ from orderlake.llm.arrays import binary_array, run_starts
 from orderlake.llm.suffix_sort import repeated_windows
 from orderlake.llm.suffixes import MAX_WINDOW_BYTES, Suffixes, WindowShape, anchored_suffixes
 from orderlake.llm.tables import Store, identified_texts, workspace
-from orderlake.llm.tasks import map_batches, map_groups, ship_package
+from orderlake.llm.tasks import map_batches, ship_package, stream_groups
 from orderlake.sources.scratch import materialize
 
 BUCKET_BYTES = 4 * 2**20
@@ -31,6 +31,7 @@ BUCKET_BYTES = 4 * 2**20
 _MAX_BUCKETS = 2**22
 _SAMPLED_EXCERPTS_PER_BUCKET = 32
 _WINDOWS_PER_EXCERPT = 512
+_BOUNDARY_SUFFIXES_AT_ONCE = 1024
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -96,7 +97,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
         splitters = spark.sparkContext.broadcast(_sample_splitters(texts, shape, bucket_bytes, store))
         packs = map_batches(texts, partial(_deal, splitters, shape), "bucket long, numbers binary, texts binary")
         sort = partial(_sort_bucket, splitters, shape)
-        found = store(map_groups(packs, "bucket", sort, "doc_id long, start long, stop long, undecided binary"))
+        found = store(stream_groups(packs, "bucket", sort, "doc_id long, start long, stop long, undecided binary"))
 
         # A bucket passes on only its earliest copy of a window, so a group has at most one row per bucket.
         rank = F.row_number().over(Window.partitionBy("undecided").orderBy("doc_id", "start"))
@@ -108,13 +109,13 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> Data
 def _sample_splitters(texts: DataFrame, shape: WindowShape, bucket_bytes: int, store: Store) -> np.ndarray:
     """Evenly spaced range keys from random excerpts of all texts, as the rows of a byte matrix.
 
-    Spark sorts the sample, and only the splitters are collected. The first splitter with a certain lead is
-    cut back to that lead, so a lead is divided only if it fills more than a bucket.
+    The sample also tells how many suffixes there are. Spark sorts it, and only the splitters are collected. The first
+    splitter with a certain lead is cut back to that lead, so a lead is divided only if it fills more than a bucket.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = min(max(math.ceil(total / bucket_bytes), cores), _MAX_BUCKETS)
-    one_in = max(total // (buckets * _SAMPLED_EXCERPTS_PER_BUCKET * _WINDOWS_PER_EXCERPT), 1)
+    bucket_bytes = max(min(bucket_bytes, total // cores), total // _MAX_BUCKETS, 1)
+    one_in = max(bucket_bytes // (_SAMPLED_EXCERPTS_PER_BUCKET * _WINDOWS_PER_EXCERPT), 1)
     starts = F.sequence(F.lit(1), F.octet_length("text") + 1, F.lit(_WINDOWS_PER_EXCERPT))
     drawn = F.filter(starts, lambda start: F.pmod(F.xxhash64("doc_id", start), F.lit(one_in)) == 0)
     excerpt = F.substring(F.col("text").cast("binary"), F.col("start"), F.lit(_WINDOWS_PER_EXCERPT + shape.length - 1))
@@ -126,7 +127,9 @@ def _sample_splitters(texts: DataFrame, shape: WindowShape, bucket_bytes: int, s
 
     sample = store(map_batches(excerpts.toDF("id", "text"), keys_of, "key binary"))
     place_in_partition = F.monotonically_increasing_id() % 2**33
-    spaced = sample.orderBy("key").where(place_in_partition % max(sample.count() // buckets, 1) == 0).collect()
+    sampled = sample.count()
+    buckets = min(max(math.ceil(sampled * one_in * shape.windows_per_anchor / bucket_bytes), cores), _MAX_BUCKETS)
+    spaced = sample.orderBy("key").where(place_in_partition % max(sampled // buckets, 1) == 0).collect()
     chosen = sorted(key for (key,) in spaced)[:: max(len(spaced) // buckets, 1)]
     keys = np.frombuffer(bytearray().join(chosen), np.uint8).reshape(-1, shape.key_type.itemsize)
     keys[run_starts(keys[:, : shape.lead].copy().view(f"S{shape.lead}").ravel()), shape.lead :] = 0
@@ -147,7 +150,7 @@ def _deal(splitters: Broadcast, shape: WindowShape, batch: pa.RecordBatch) -> It
         yield {"bucket": bucket[order[starts]], "numbers": pa.array(numbers), "texts": pa.array(texts)}
 
 
-def _sort_bucket(splitters: Broadcast, shape: WindowShape, packs: pa.Table) -> dict:
+def _sort_bucket(splitters: Broadcast, shape: WindowShape, packs: pa.Table) -> Iterator[dict]:
     """One span for each suffix with repeated windows, and each ``undecided`` window that another bucket may hold too.
 
     All windows of a suffix overlap at its anchor, so those that repeat make a single span.
@@ -155,24 +158,30 @@ def _sort_bucket(splitters: Broadcast, shape: WindowShape, packs: pa.Table) -> d
     suffixes = Suffixes.unpack(packs["numbers"].to_pylist(), packs["texts"].to_pylist(), shape)
     repeated, bucket = repeated_windows(suffixes, shape), packs["bucket"][0].as_py()
     rows = np.flatnonzero(repeated.any(axis=1))
-    starts = suffixes.position[rows] - shape.reach + repeated[rows, ::-1].argmax(axis=1)
-    stops = suffixes.position[rows] - repeated[rows].argmax(axis=1) + shape.length
+    yield {
+        "doc_id": suffixes.doc_id[rows],
+        "start": suffixes.position[rows] - shape.reach + repeated[rows, ::-1].argmax(axis=1),
+        "stop": suffixes.position[rows] - repeated[rows].argmax(axis=1) + shape.length,
+        "undecided": pa.repeat(b"", len(rows)),
+    }
 
     at_boundary = np.zeros(len(repeated), bool)
     for splitter in splitters.value[max(bucket - 1, 0) : bucket + 1]:
         if splitter[shape.lead :].any():
             at_boundary |= (suffixes.leads(shape) == splitter[: shape.lead]).all(axis=1)
-    edge, distances = np.flatnonzero(at_boundary), np.arange(shape.reach + 1)
-    owned = (suffixes.nearest[edge, None] <= distances) & (distances <= suffixes.farthest[edge, None])
-    place, distance = np.nonzero(owned & ~repeated[edge])
-    edge = edge[place]
-    windows = sliding_window_view(suffixes.context, shape.length, axis=1)[edge, shape.reach - distance]
-    return {
-        "doc_id": suffixes.doc_id[np.concatenate([rows, edge])],
-        "start": np.concatenate([starts, suffixes.position[edge] - distance]),
-        "stop": np.concatenate([stops, suffixes.position[edge] - distance + shape.length]),
-        "undecided": pa.concat_arrays([pa.repeat(b"", len(rows)), _binary_rows(windows)]),
-    }
+    boundary, distances = np.flatnonzero(at_boundary), np.arange(shape.reach + 1)
+    windows = sliding_window_view(suffixes.context, shape.length, axis=1)
+    for first in range(0, len(boundary), _BOUNDARY_SUFFIXES_AT_ONCE):
+        rows = boundary[first : first + _BOUNDARY_SUFFIXES_AT_ONCE]
+        owned = (suffixes.nearest[rows, None] <= distances) & (distances <= suffixes.farthest[rows, None])
+        place, distance = np.nonzero(owned & ~repeated[rows])
+        starts = suffixes.position[rows[place]] - distance
+        yield {
+            "doc_id": suffixes.doc_id[rows[place]],
+            "start": starts,
+            "stop": starts + shape.length,
+            "undecided": _binary_rows(windows[rows[place], shape.reach - distance]),
+        }
 
 
 def _merge(spans: DataFrame) -> DataFrame:

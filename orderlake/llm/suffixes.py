@@ -22,6 +22,7 @@ _LEAD_BYTES = 16
 _POSITION_BITS = 17
 _WINDOWS_AT_ONCE = 2**15
 _WINDOWS_PER_BATCH = 2**22
+_SUFFIXES_PER_BATCH = 2**17
 
 MAX_WINDOW_BYTES = 4096
 
@@ -41,6 +42,11 @@ class WindowShape:
         """How far before its anchor a window can start."""
         return self.length - self.lead
 
+    @property
+    def windows_per_anchor(self) -> float:
+        """The average in text that does not repeat itself."""
+        return self.reach / 2 + 1
+
     @property
     def key_type(self) -> np.dtype:
         return np.dtype(f"S{self.lead + 8}")
@@ -103,9 +109,11 @@ def anchored_suffixes(ids: pa.Array, texts: pa.Array, shape: WindowShape) -> Ite
 
     firsts = range(0, len(data) - shape.length + 1, _WINDOWS_AT_ONCE)
     for batch in batched(firsts, _WINDOWS_PER_BATCH // _WINDOWS_AT_ONCE):
-        anchors, nearest, farthest = np.hstack([runs_from(first) for first in batch])
-        text = np.searchsorted(bounds, anchors, "right") - 1
-        if len(anchors):
+        runs = np.hstack([runs_from(first) for first in batch])
+        # Periodic text has an anchor in every period, and so up to forty times as many.
+        for start in range(0, runs.shape[1], _SUFFIXES_PER_BATCH):
+            anchors, nearest, farthest = runs[:, start : start + _SUFFIXES_PER_BATCH]
+            text = np.searchsorted(bounds, anchors, "right") - 1
             yield Suffixes(ids.to_numpy()[text], anchors - bounds[text], nearest, farthest, contexts[anchors])
 
 

@@ -75,6 +75,16 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], dict],
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(function(group)), schema)
 
 
+def stream_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[dict]], schema: str) -> DataFrame:
+    """``map_groups`` for a function that yields its result in parts, because that may be far larger than the group."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(pa.record_batch, function(pa.Table.from_batches(batches)))
+
+    ship_package()
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def compress(values: np.ndarray) -> bytes:
     return zstandard.compress(values.tobytes(), 1)
 

@@ -66,6 +66,13 @@ def test_short_windows_over_few_letters_match_brute_force(spark):
     assert cuts(spark, texts, min_bytes=13, bucket_bytes=200) == expected_cuts(texts, 13)
 
 
+def test_a_very_long_periodic_text_is_handled_in_bounded_batches(spark):
+    text = "ab" * 500_000
+    batches = anchored_suffixes(pa.array([1]), pa.array([text]), WindowShape(100))
+    assert max(len(suffixes.context) for suffixes in batches) <= 2**17
+    assert cuts(spark, {1: text}) == {1: (1_000_000, [(2, 1_000_000)], b"ab")}
+
+
 def test_an_id_names_one_document_and_no_rows_give_no_rows(spark):
     text = prose(3, 50)
     assert cuts(spark, [(1, text), (1, text), (1, None), (None, text)]) == expected_cuts({1: text})
