@@ -32,6 +32,7 @@ def subtract_evenly(rows: DataFrame, others: DataFrame) -> DataFrame:
     """
     copies, bundle = F.col("copies"), F.col("bundle")
     bundle_size = F.ceil(F.sqrt(copies))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("copies", F.lit(1))
         .unionByName(others.withColumn("copies", F.lit(-1)))
@@ -39,7 +40,7 @@ def subtract_evenly(rows: DataFrame, others: DataFrame) -> DataFrame:
         .agg(F.sum(copies).alias("copies"))
         .where(copies > 0)
         .withColumn("bundle", F.explode(F.sequence(F.lit(0), copies - 1, bundle_size)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, bundle)
+        .repartition(tasks, *rows.columns, bundle)
         .withColumn("copy", F.explode(F.sequence(bundle + 1, F.least(bundle + bundle_size, copies))))
         .select(rows.columns)
     )
