@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.links import OPEN_SIDE, distinct_members, with_components
 from orderlake.llm.shingles import shingle_set, shingle_sketch, with_neighbourhoods
-from orderlake.llm.tables import identified_texts, workspace
+from orderlake.llm.tables import identified_texts, join_to_texts, workspace
 from orderlake.llm.voronoi_join import REGION_SETS, voronoi_join
 from orderlake.operators.skew import lookup
 from orderlake.sources.scratch import materialize
@@ -38,7 +38,7 @@ def jaccard_join(
         distinct = store(distinct_members(sketches, "digest"))
         sizes = sketches.select("id", "size", "digest")
         candidates = store(with_neighbourhoods(sizes.join(distinct, ["id", "digest"]), sketches, exact, store))
-        wanted = texts.join(candidates.select("id"), "id")
+        wanted = join_to_texts(texts, candidates.select("id"), "id")
         sets = store(wanted.select("id", shingle_set("text", shingle_words).alias("shingles")))
         tallies = store(voronoi_join(_first_regions(candidates), sets, exact, store, region_sets))
         grouped = with_components(sizes, distinct, tallies, "digest").select("id", "size", "n_links", "component_id")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.arrays import binary_array, run_starts
 from orderlake.llm.suffix_sort import repeated_windows
 from orderlake.llm.suffixes import MAX_WINDOW_BYTES, Suffixes, WindowShape, anchored_suffixes
-from orderlake.llm.tables import Store, identified_texts, workspace
+from orderlake.llm.tables import Store, identified_texts, join_to_texts, workspace
 from orderlake.llm.tasks import map_batches, ship_package, stream_groups
 from orderlake.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, bucket_bytes: int
     A document without repeats has no spans and keeps everything. All other cases are as in ``repeated_spans``.
     """
     texts = identified_texts(documents)
-    return texts.join(_repeated_spans(texts, min_bytes, bucket_bytes), "doc_id", "left").select(
+    return join_to_texts(texts, _repeated_spans(texts, min_bytes, bucket_bytes), "doc_id", "left").select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),

@@ -50,3 +50,11 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
 def identified_texts(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with ``one_row_per_id``."""
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id")
+
+
+def join_to_texts(documents: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow ``facts``, at most one per document. They grow with the corpus, so no size of it broadcasts them.
+
+    A hash join lets the texts stream past, where a merge join would sort and spill them.
+    """
+    return documents.join(facts.hint("shuffle_hash"), key, how)
