@@ -18,7 +18,7 @@ from orderlake.llm import (
     without_spans,
 )
 from orderlake.llm.queries import END_OF_DOCUMENT, GOOD_FROM, PACKING_TOKENIZER, TOXIC_FROM, read_table, tokenizer_file
-from orderlake.llm.tables import one_row_per_id, workspace
+from orderlake.llm.tables import join_to_texts, one_row_per_id, workspace
 from orderlake.sources.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = one_row_per_id(docs, "doc_id")
     firsts = jaccard_join(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+    return join_to_texts(docs, firsts.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     docs = one_row_per_id(docs, "doc_id")
     repeats = repeated_spans(docs).toDF("doc_id", "spans")
-    spans, joined = repeats["spans"], docs.join(repeats, "doc_id", "left")
+    spans, joined = repeats["spans"], join_to_texts(docs, repeats, "doc_id", "left")
     rest = without_spans(docs["text"], spans, whole_characters=True).cast("string")
     marked = joined.select(F.struct(docs["*"]).alias("row"), F.when(spans.isNotNull(), rest).alias("rest"))
     changes = {"text": F.col("rest"), "n_chars": F.length("rest")}
