@@ -22,12 +22,20 @@ from orderlake.sources.scratch import scratch_folder
 
 BATCH_BYTES = 2 * 2**20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COUNTERS_PER_BLOCK = 2**15
 
 
 def ship_package() -> None:
-    """Let the executors import this package, whether or not it is installed on them."""
-    _ship_once(SparkSession.active().sparkContext)
+    """Let the executors import this package, whether or not it is installed on them, and keep their batches small.
+
+    Larger batches would only take up memory on both sides. Since results are lazy, the size is set for the whole
+    session, unless the user has set it.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 4 * BATCH_BYTES)
+    _ship_once(spark.sparkContext)
 
 
 @lru_cache(maxsize=1)
