@@ -20,7 +20,7 @@ import orderlake
 from orderlake.llm.arrays import slices_within
 from orderlake.sources.scratch import scratch_folder
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COUNTERS_PER_BLOCK = 2**15
@@ -34,7 +34,7 @@ def ship_package() -> None:
     """
     spark = SparkSession.active()
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, 4 * BATCH_BYTES)
+        spark.conf.set(_ARROW_BATCH_SETTING, 8 * BATCH_BYTES)
     _ship_once(spark.sparkContext)
 
 
@@ -51,6 +51,12 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(shipped.qualified())
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold its peak through later ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes, which bounds the arrays that are made from them."""
     return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
@@ -60,7 +66,9 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     """The column that ``function`` computes from batches of ``text``."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        _release_memory()
+        return results
 
     ship_package()
     return F.arrow_udf(apply, result_type)((F.col(text) if isinstance(text, str) else text).cast("string"))
@@ -72,6 +80,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[d
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(pa.record_batch, function(batch))
+            _release_memory()
 
     ship_package()
     return rows.mapInArrow(apply, schema)
@@ -88,6 +97,7 @@ def stream_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iter
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(pa.record_batch, function(pa.Table.from_batches(batches)))
+        _release_memory()
 
     ship_package()
     return rows.groupBy(key).applyInArrow(apply, schema)
@@ -115,6 +125,7 @@ def count_over(
         for batch in batches:
             for part in text_slices(batch["text"]):
                 add(counters, batch[part])
+            _release_memory()
         starts = range(0, counters.size, _COUNTERS_PER_BLOCK)
         yield _block_rows({start: counters.ravel()[start : start + _COUNTERS_PER_BLOCK] for start in starts})
 
