@@ -54,10 +54,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeats = repeated_spans(docs).toDF("doc_id", "spans")
     spans, joined = repeats["spans"], join_to_texts(docs, repeats, "doc_id", "left")
     rest = without_spans(docs["text"], spans, whole_characters=True).cast("string")
-    marked = joined.select(F.struct(docs["*"]).alias("row"), F.when(spans.isNotNull(), rest).alias("rest"))
+    first = F.get(spans, 0)
+    keeps_text = spans.isNull() | (first["stop"] - first["start"] < F.octet_length(docs["text"]))
+    row, changed = F.struct(docs["*"]).alias("row"), F.when(spans.isNotNull(), rest).alias("rest")
     changes = {"text": F.col("rest"), "n_chars": F.length("rest")}
     columns = [F.coalesce(changes.get(name, F.lit(None)), F.col("row")[name]).alias(name) for name in docs.columns]
-    return marked.where(~F.col("rest").eqNullSafe("")).select(columns)
+    return joined.where(keeps_text).select(row, changed).select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
