@@ -46,7 +46,9 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shipped = scratch_folder(SparkSession.active(), "package") / "orderlake-modules.zip"
+    # Two threads may get here at once, and Spark refuses a second file of the same name.
+    folder = scratch_folder(SparkSession.active(), "package")
+    shipped = folder / f"{folder.name}.zip"
     shipped.write_bytes(content.getvalue())
     context.addPyFile(shipped.qualified())
 
