@@ -9,7 +9,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from orderlake.llm.arrays import binary_array, bounds_of, flat_bytes, run_starts
-from orderlake.llm.words import cut_words
+from orderlake.llm.words import byte_pairs, cut_words
 
 NONE = -1
 
@@ -84,8 +84,7 @@ class Lattice:
         data, bounds = flat_bytes(texts)
         filled = np.diff(bounds) > 0
         data, self.text_bounds = np.insert(data, bounds[:-1][filled], _SPACE), bounds + bounds_of(filled)
-        joined = vocabulary.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        words = cut_words(data, self.text_bounds, ~joined)
+        words = cut_words(data, self.text_bounds, ~vocabulary.joins.take(byte_pairs(data)))
         spelling, word_bounds = flat_bytes(words.vocabulary)
 
         # Nodes are numbered by the bytes left in their word, so that each depends only on lesser ones.

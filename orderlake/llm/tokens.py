@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -17,52 +21,75 @@ from tokenizers import Tokenizer
 from orderlake.llm.arrays import flat_bytes, ranges
 from orderlake.llm.tables import identified_texts
 from orderlake.llm.tasks import map_batches, text_slices
-from orderlake.llm.words import split_words
+from orderlake.llm.words import byte_pairs, cut_words
 
 _REMEMBERED_WORDS = 2**20
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 3 * 2**20, 256
 # Words of several kinds with every sort of gap, to find out whether a tokenizer cares what lies between words.
-_PROBE = "  It's 42 o'clock,\tnaïve Café!\n\nx - y\r\n\x0b中文 ́a\x0c(end). "
+_PROBE = "  It's 42 o'clock,\tnaïve Café!\n\nx - y\r\n\x0b中文 \u0301a\x0c(end). a.b, so... No?! x;'s y:) "
 
 
-class _Encoder:
-    """Encodes each distinct word just once if the tokenizer drops white space, and whole texts otherwise."""
+def _byte_set(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_IS_SPACE = _byte_set(string.whitespace)
+# Whether a word ends between two bytes: at white space, or where a sentence mark follows a letter.
+_ENDS_WORD = (_IS_SPACE[:, None] != _IS_SPACE) | np.outer(_byte_set(string.ascii_letters), _byte_set(".,;:!?"))
+
+
+class Encoder:
+    """Encodes each distinct word just once if the tokenizer treats words apart, and whole texts otherwise."""
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = self._encode([_PROBE.encode()]) == [b"".join(self._encode(_PROBE.encode().split()))]
+        self._known = pa.schema(dict.fromkeys(["word", "ids"], pa.large_binary())).empty_table()
+        probes = pa.array([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
+        self.words_are_apart = all(map(np.array_equal, self._by_word(probes), flat_bytes(self._encode(probes))))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and their bounds."""
-        if self._by_word:
-            words = split_words(texts)
-            data, bounds = flat_bytes(self._remembered(words.vocabulary).take(words.codes))
-            bounds = bounds[words.bounds]
-        else:
-            whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            data, bounds = flat_bytes(pa.array(self._encode(whole), pa.large_binary()))
+        data, bounds = self._by_word(texts) if self.words_are_apart else flat_bytes(self._encode(texts))
         return data.view(np.int32), bounds // 4
 
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = flat_bytes(texts)
+        words = cut_words(data, bounds, _ENDS_WORD.take(byte_pairs(data)), ~_IS_SPACE.take(data))
+        ids, word_bounds = flat_bytes(self._remembered(words.vocabulary).take(words.codes))
+        return ids, word_bounds[words.bounds]
+
     def _remembered(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each word. A full memory forgets its newer half, since the frequent words came early."""
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+            self._known = self._known[: _REMEMBERED_WORDS // 2]
+        places = pc.index_in(self._known["word"], vocabulary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), old)
+        added = pa.table({"word": vocabulary.take(new), "ids": self._encode(vocabulary.take(new))})
+        found = pa.concat_tables([self._known.filter(places.is_valid()), added])
+        self._known = pa.concat_tables([self._known, added])
+        return found["ids"].combine_chunks().take(np.concatenate([old, new]).argsort())
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as bytes. The tokenizer's own results are large, so few are held at a time."""
+        whole = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        chunks = batched((text.decode(errors="replace") for text in whole), _TEXTS_AT_ONCE)
+        encoded = (self._tokenizer.encode_batch_fast(chunk, add_special_tokens=False) for chunk in chunks)
+        return pa.array([array("i", text.ids).tobytes() for chunk in encoded for text in chunk], pa.large_binary())
+
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+@dataclass(frozen=True)
+class _Definition:
+    """A tokenizer file's ``text``. A worker keeps its encoder from task to task, but only as long as the broadcast."""
 
+    text: str
 
-@lru_cache(maxsize=1)
-def _encoder_for(definition: str) -> _Encoder:
-    return _Encoder(definition)
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.text)
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -72,14 +99,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tok
     as ``ids_crc32`` their checksum as little-endian 32-bit numbers. A null or empty text gives just ``end_id``.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+        definition = documents.sparkSession.sparkContext.broadcast(_Definition(file.read()))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
     return map_batches(identified_texts(documents), partial(_pieces, definition, end_id, max_tokens), schema)
 
 
 def _pieces(definition: Broadcast, end_id: int, max_tokens: int, batch: pa.RecordBatch) -> Iterator[dict]:
-    for part in text_slices(batch["text"]):
-        ids, bounds = _encoder_for(definition.value)(batch["text"][part])
+    for part in text_slices(batch["text"], _BYTES_AT_ONCE):
+        ids, bounds = definition.value.encoder(batch["text"][part])
         ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<i4"), bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // max_tokens)
         text, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)

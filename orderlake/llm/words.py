@@ -41,6 +41,11 @@ class Words:
         return (spelt[start:stop] for start, stop in pairwise(self.bounds.tolist()))
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each two neighbouring bytes as their place in a table of 256 by 256."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def cut_words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray, wanted: np.ndarray | None = None) -> Words:
     """Cut flat texts after each byte that ``breaks`` marks. Keep the words whose first byte is ``wanted``."""
     begins = np.ones(len(data) + 1, bool)

@@ -1,14 +1,16 @@
 import math
+import random
 import zlib
 from bisect import bisect_left, insort
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from orderlake.llm import pack_documents, pack_pieces, packed_sequences
+from orderlake.llm import pack_documents, pack_pieces, packed_sequences, tokens
 from orderlake.llm.packing_plan import Seating, linear_groups, plan_packing
 from orderlake.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -57,6 +59,17 @@ def test_pieces_hold_the_ids_of_the_tokenizer_and_fill_their_sequences(spark, na
     assert all(sequences[row.sequence_id][row.offset : row.offset + row.length] == row.ids for row in rows)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    chance = random.Random(0)
+    bits = [*"aJst'.,!?<|=#1 \t\n\x0b\x1c\x85\xa0Σİé中", "\u030c", "\u0338", "'ll", "<|endoftext|>", "word"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 12))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    encoder = tokens.Encoder(tokenizer.to_str())
+    ids, bounds = encoder(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.words_are_apart and [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_an_id_names_one_document_and_no_rows_give_no_rows(spark):
     def pieces(rows):
         return pack_documents(documents(spark, rows), tokenizer_file(PACKING_TOKENIZER), 1).select("doc_id", "length")
