@@ -111,16 +111,17 @@ class ToxicityClassifier:
         documents: DataFrame,
         labels: DataFrame,
         label: str = "toxic",
+        max_counted: int = 1_000_000,
         max_examples: int = 20_000,
         max_features: int = 2048,
     ) -> ToxicityClassifier:
-        """Count the n-grams of all labelled documents, and fit the weights to at most ``max_examples`` of them.
+        """Fit the ratios to at most ``max_counted`` labelled documents, and the weights to ``max_examples``.
 
         Only counters and the examples' feature numbers are collected. The rarer label weighs more, by the square
         root of the imbalance. Odd labels are handled as in ``labelled_texts``. Without any label every score is
         0.5, and with labels of one kind every score leans to that kind.
         """
-        counts = count_over(labelled_texts(documents, labels, label), _count_texts, (2, 2**_HASH_BITS))
+        counts = count_over(labelled_texts(documents, labels, label, max_counted), _count_texts, (2, 2**_HASH_BITS))
         features = NgramFeatures.select(counts, max_features)
         found = map_texts("text", features.occurrences, "array<int>").alias("found")
         examples = labelled_texts(documents, labels, label, max_examples)

@@ -12,17 +12,15 @@ from orderlake.llm.tables import identified_texts
 from orderlake.sources.scratch import materialize
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_examples: int | None = None) -> DataFrame:
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``text`` and 0 or 1 as ``label`` of the documents that ``labels`` marks in its column ``label``.
 
-    With ``max_examples``, at most so many are drawn, always the same ones. A null label or id marks nothing, any
-    label but 0 counts as 1, and a document with conflicting labels gets 1.
+    At most ``max_examples`` are drawn, always the same ones, so their labels can be broadcast and no text is shuffled.
+    A null label or id marks nothing, any label but 0 counts as 1, and a document with conflicting labels gets 1.
     """
     texts = identified_texts(documents)
     marks = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("boolean").cast("int").alias("label"))
     marks = marks.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    if max_examples is None:
-        return texts.join(marks, "doc_id")
     drawn = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return texts.join(F.broadcast(materialize(drawn)), "doc_id")
 
