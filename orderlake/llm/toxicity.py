@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from orderlake.llm.arrays import bounds_of, list_array, ngram_hashes, ranges
+from orderlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, ngram_hashes, ranges
 from orderlake.llm.tasks import count_over, map_texts
 from orderlake.llm.training import descend, labelled_texts, sigmoid
 from orderlake.llm.words import lower_code_points, split_words
@@ -49,8 +49,9 @@ def _ngrams(texts: pa.Array, numbers: np.ndarray | None = None) -> list[np.ndarr
         found.append((word_at[starts], values))
     word, values = map(np.concatenate, zip(*found))
     sizes = np.bincount(word, minlength=len(words.vocabulary))
-    by_word = pa.LargeListArray.from_arrays(bounds_of(sizes), values[word.argsort(stable=True)])
-    return np.split(by_word.take(words.codes).flatten().to_numpy(), bounds_of(sizes[words.codes])[words.bounds[1:-1]])
+    by_word = binary_array(values[word.argsort(stable=True)], bounds_of(sizes) * values.itemsize)
+    spelt, bounds = flat_bytes(by_word.take(words.codes))
+    return np.split(spelt.view(values.dtype), bounds[words.bounds[1:-1]] // values.itemsize)
 
 
 def _count_texts(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -72,14 +73,16 @@ class NgramFeatures:
 
         Thousands of n-grams lean to one label by chance, and in a long text they would drown the telling ones.
         """
-        seen = np.flatnonzero(counts.sum(axis=0) > 1)
-        shares, totals = (counts.sum(axis=1) + 1) / (counts.sum() + 2), counts.sum(axis=0)[seen]
-        evidence = np.zeros(len(seen))
-        for own, share in zip(counts, shares):
-            evidence += 2 * own[seen] * np.log(np.maximum(own[seen], 1) / totals / share)
-        best = np.argsort(-evidence, stable=True)[: min(max_features, np.count_nonzero(evidence >= _MIN_EVIDENCE))]
-        clean, toxic = counts[:, seen[best]] / shares[:, None] + 1
-        return cls(seen[best], np.log(toxic / clean))
+        shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+
+        def evidence_in(block: np.ndarray) -> np.ndarray:
+            return 2 * (block * np.log(np.maximum(block, 1) / np.maximum(block.sum(axis=0), 1) / shares)).sum(axis=0)
+
+        blocks = np.array_split(counts, 64, axis=1)
+        telling = np.flatnonzero(np.concatenate([evidence_in(block) >= _MIN_EVIDENCE for block in blocks]))
+        best = telling[np.argsort(-evidence_in(counts[:, telling]), stable=True)[:max_features]]
+        clean, toxic = counts[:, best] / shares + 1
+        return cls(best, np.log(toxic / clean))
 
     @cached_property
     def _numbers(self) -> np.ndarray:
