@@ -51,24 +51,29 @@ def near_duplicate_embeddings(
     """
     if not (0 < threshold <= 1 and 0 < target_recall <= 1):
         raise ValueError("the threshold and the target recall must be above 0 and at most 1")
-    rows = _usable_vectors(embeddings)
+    # Spark sorts by a number far faster than by an array, so a hash goes before the vector in the joins.
+    rows = _usable_vectors(embeddings).withColumn("hash", F.xxhash64("vector"))
     with workspace(embeddings.sparkSession) as store:
-        distinct = store(links.distinct_members(rows, "vector"))
+        distinct = store(links.distinct_members(rows, "hash", "vector"))
         count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         drawn = distinct.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_rows).toArrow()
         sample, random = _unit_rows(drawn["vector"], width) if count else np.ones((1, 1)), np.random.default_rng(seed)
         codewords = min(max(math.isqrt(count // _ROWS_PER_CELL), _MIN_CODEWORDS), _MAX_CODEWORDS)
+        centres = _crowd_centres(sample, threshold)
+        # A crowd counts as one vector. It would otherwise draw the codewords to itself and lengthen every search.
+        sample = np.vstack([centres, sample[(sample @ centres.T < threshold).all(axis=1)]])
         index = MultiIndex.fit(sample, codewords, random)
         cells = index.cells_for_recall(sample, threshold, target_recall, random)
         log.info("%d distinct vectors visit %d of %d cells each", count, cells, codewords**2)
 
-        place = partial(_visits, index, cells, _crowd_centres(sample, threshold), threshold)
+        place = partial(_visits, index, cells, centres, threshold)
         visits = store(map_batches(distinct, place, "id long, copies long, crowd long, region long, at_home boolean"))
         members = visits.select("id", "copies", "region", F.struct("at_home", "crowd").alias("kind"))
-        tiles = links.deal_tiles(members, F.lit(1 / slice_rows), _needs_to_meet).join(distinct.drop("copies"), "id")
+        tiles = links.deal_tiles(members, F.lit(1 / slice_rows), _needs_to_meet)
+        tiles = tiles.join(distinct.select("id", "vector"), "id")
         verified = map_groups(tiles, "region", partial(_verify, width, threshold), links.TALLY)
         crowds = links.clique_tallies(visits.where(F.col("at_home") & (F.col("crowd") != _NO_CROWD)), "crowd")
-        grouped = links.with_components(rows, distinct, store(verified.unionByName(crowds)), "vector")
+        grouped = links.with_components(rows, distinct, store(verified.unionByName(crowds)), "hash", "vector")
         kept = F.col("id") == F.col("component_id")
         return materialize(grouped.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept")))
 

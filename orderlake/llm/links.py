@@ -89,13 +89,12 @@ def clique_tallies(members: DataFrame, clique: str) -> DataFrame:
     return lookup(members, totals, clique).select("id", (F.col("total") - F.col("copies")).alias("links"), "root")
 
 
-def distinct_members(rows: DataFrame, content: str) -> DataFrame:
+def distinct_members(rows: DataFrame, *content: str) -> DataFrame:
     """One member for each ``content`` that is not null, under the least ``id`` of its ``copies``."""
-    filled = rows.where(F.col(content).isNotNull())
-    return filled.groupBy(content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return rows.dropna(subset=content).groupBy(*content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
 
-def with_components(rows: DataFrame, members: DataFrame, tallies: DataFrame, content: str) -> DataFrame:
+def with_components(rows: DataFrame, members: DataFrame, tallies: DataFrame, *content: str) -> DataFrame:
     """Give each of ``rows`` its ``n_links``, copies included, and as ``component_id`` the least id that it reaches."""
     links = tallies.groupBy("id").agg(F.sum("links").alias("links"))
     roots = component_roots(tallies.select("id", "root")).withColumnRenamed("node", "id")
@@ -103,10 +102,10 @@ def with_components(rows: DataFrame, members: DataFrame, tallies: DataFrame, con
         members.join(links, "id", "left")
         .join(roots, "id", "left")
         .select(
-            content,
+            *content,
             (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
             F.coalesce("root", "id").alias("component_id"),
         )
     )
     alone = {"n_links": F.zeroifnull("n_links"), "component_id": F.coalesce("component_id", "id")}
-    return lookup(rows, classes, content, how="left").withColumns(alone)
+    return lookup(rows, classes, *content, how="left").withColumns(alone)
