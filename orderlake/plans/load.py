@@ -77,10 +77,10 @@ def _stage_new_records(run: Run, lake: Lake, merge_summaries: bool) -> bool:
     return True
 
 
-def recorded_files(ledger: DataFrame) -> DataFrame:
+def recorded_files(ledger: DataFrame, *carried: str) -> DataFrame:
     """The ledger's file names. An entry without one fails the job, which would otherwise load files twice."""
     damaged = F.raise_error(F.lit("the ledger has an entry without file_name"))
-    return ledger.select(F.coalesce("file_name", damaged).alias("file_name"))
+    return ledger.select(F.coalesce("file_name", damaged).alias("file_name"), *carried)
 
 
 def publish_rows(run: Run, lake: Lake, loaded_at: Column | None = None) -> LoadReport:

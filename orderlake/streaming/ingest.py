@@ -30,11 +30,12 @@ def start_load(
 
     def load(run: Run, batch: DataFrame) -> None:
         if not run.resumed:
-            skipped = recorded_files(ledger.read().where(~F.col("stream_id").eqNullSafe(stream.id)))
-            checked = ingest.check(ingest.unprocessed(ingest.with_file_name(batch), skipped), lake.rules)
-            own_entries = ledger.read().where(F.col("stream_id") == stream.id)
-            begun = own_entries.groupBy("file_name").agg(F.min("processed_at").alias("begun_at"))
-            staged = run.stage(CHECKED, lookup(checked, begun, "file_name", how="left"))
+            # One join answers both questions. Two in a row would share a shuffle, in which a hot file is not split.
+            is_own = F.col("stream_id").eqNullSafe(stream.id)
+            facts = F.bool_or(~is_own).alias("skipped"), F.min("processed_at").alias("begun_at")
+            files = recorded_files(ledger.read(), "stream_id", "processed_at").groupBy("file_name").agg(*facts)
+            new = lookup(ingest.with_file_name(batch), files, "file_name", how="left").where("skipped IS NOT TRUE")
+            staged = run.stage(CHECKED, ingest.check(new.drop("skipped"), lake.rules))
             if not staged.where(F.col("begun_at").isNotNull()).isEmpty():
                 run.stage_file_list(lake.silver)
                 run.stage_file_list(lake.quarantine)
