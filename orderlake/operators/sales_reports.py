@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,26 +75,45 @@ def regional_sales_trend(silver: DataFrame) -> DataFrame:
     return totals_by(sales_facts(silver), "region", "order_date").select("region", "order_date", "total_sales", *sums)
 
 
+def _with_counted_levels(totals: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Add ``counted_levels`` to totals per customer and cell: bit n says that the row counts its customer at level n.
+
+    Exactly one of a customer's rows in each group does, the first in sorted order. A sort by two dimensions
+    also sorts by the first of them and by none, so three sorts serve all the subtotals.
+    """
+    names, grand_total = list(bits), 2 ** len(bits) - 1
+    totals = totals.withColumn("counted_levels", F.lit(1))
+    for order in pairwise([*names, names[0]]):
+        cells = Window.partitionBy("customer_id").orderBy(*order)
+        level, is_first = grand_total, F.row_number().over(cells) == 1
+        firsts = {level: is_first} if order[0] == names[0] else {}
+        for name in order:
+            level -= 2 ** bits[name]
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(cells))
+            firsts[level] = is_first
+        marks = [F.shiftleft(first.cast("int"), level) for level, first in firsts.items()]
+        totals = totals.withColumn("counted_levels", sum(marks, F.col("counted_levels")))
+    return totals
+
+
 def sales_cube(silver: DataFrame) -> DataFrame:
     """Totals and exact customer counts for every subset of date, region and category.
 
     ``grouping_level`` adds 4 where the date is left out, 2 for the region and 1 for the category.
 
-    A plain cube with a distinct count would shuffle eight copies of every customer's totals. Here a
-    customer's totals are brought together first, so that the eight copies are made and merged inside one
-    stage. However many orders a customer has, that is at most one row per cell of the result.
+    A plain cube with a distinct count would hold and shuffle eight copies of every customer's totals. Here
+    one row per customer and group is marked first, so that customers add up like the other measures, and the
+    eight copies go straight into the cells of the result. However many orders a customer has, marking sorts
+    at most one row of theirs per cell.
     """
     dimensions = list(DIMENSIONS.values())
+    bits = {name: bit for bit, name in enumerate(reversed(dimensions))}
     level = F.col("grouping_level")
-    left_out = {name: F.bit_get(level, F.lit(bit)) == 1 for bit, name in enumerate(reversed(dimensions))}
-    copies = (
-        totals_by(sales_facts(silver), "customer_id", *dimensions)
-        .repartition("customer_id")
-        .withColumn("grouping_level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
-        .withColumns({name: F.when(~left_out[name], F.col(name)) for name in dimensions})
-    )
+    customers = F.sum(F.bit_get("counted_levels", level))
     return (
-        totals_by(copies, "customer_id", "grouping_level", *dimensions)
+        _with_counted_levels(totals_by(sales_facts(silver), "customer_id", *dimensions), bits)
+        .withColumn("grouping_level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns({name: F.when(F.bit_get(level, F.lit(bit)) == 0, F.col(name)) for name, bit in bits.items()})
         .groupBy("grouping_level", *dimensions)
-        .agg(*[F.sum(measure).alias(measure) for measure in MEASURES], F.count("*").alias("customer_count"))
+        .agg(*[F.sum(measure).alias(measure) for measure in MEASURES], customers.alias("customer_count"))
     )

@@ -19,6 +19,7 @@ from orderlake.operators.duplicates import conflicting_versions
 from orderlake.operators.lateness import last_settled_day, sales_revisions, thin_days
 from orderlake.operators.load_audits import batch_sequence_gaps, run_history
 from orderlake.operators.order_versions import latest_versions, open_backlog, order_versions, status_history
+from orderlake.operators.sales_reports import sales_cube
 from orderlake.operators.skew import subtract_evenly
 from orderlake.operators.spellings import spelling_variants
 from orderlake.operators.summaries import summarize
@@ -162,3 +163,21 @@ def test_a_record_is_read_back_from_every_layout(spark):
     lines = lines_frame(spark, drifted | standard)
     read = layouts.records_by_layout(lines, layouts.drifted_layouts(layouts.file_layouts(lines)))
     assert_same_rows(read, records_frame(spark, [meant | {"source_file_path": path} for path in drifted]))
+
+
+def test_the_cube_counts_a_customer_once_in_each_group_nulls_included(spark):
+    draw = random.Random(7)
+    values = {
+        "order_date": [MONDAY.date() + timedelta(days) for days in range(4)],
+        "region": [None, "", "North", "north"],
+        "product_category": [None, "Toys", "Toys "],
+    }
+    rows = [
+        sale(customer_id=f"K{draw.randrange(1 + number // 4)}", **{name: draw.choice(values[name]) for name in values})
+        for number in range(300)
+    ]
+    silver = silver_frame(spark, rows)
+    plain = silver.cube(*values).agg(
+        F.count("*"), F.sum("quantity"), F.sum("total_amount"), F.count_distinct("customer_id"), F.grouping_id()
+    )
+    assert_same_rows(sales_cube(silver), [(level, *cell) for *cell, level in rows_of(plain)])

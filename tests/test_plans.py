@@ -10,6 +10,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from orderlake.operators.sales_reports import sales_cube
 from orderlake.operators.summaries import summarize
 from orderlake.queries import audits, estimates, orders, quality, records, sales, silver
 from orderlake.sources.snapshot import open_snapshot
@@ -73,6 +74,13 @@ def test_each_task_cuts_a_ranking_before_the_shuffle(spark, small_snapshot):
     assert count("WindowGroupLimit", plan_of(sales.top_customers_by_region(spark, small_snapshot))) == 2
 
 
+def test_the_cube_does_not_hold_a_customer_once_per_subtotal(spark):
+    plan = plan_of(sales_cube(silver_frame(spark, [sale(), sale(customer_id="K2")])))
+    subtotal_keys = re.findall(r"^Keys .*grouping_level.*", plan, re.MULTILINE)
+    assert subtotal_keys and not any("customer_id" in keys for keys in subtotal_keys)
+    assert count("Sort", plan) == 3
+
+
 def test_a_read_of_some_dates_does_not_open_the_others(spark, lake):
     lake.silver.append(silver_frame(spark, [sale(order_date=date(2031, 3, 5))]))
     (lake.silver.location / "order_date=2031-03-06/part-0.parquet").write_text("damaged on purpose for the test")
