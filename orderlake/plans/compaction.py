@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.plans.runs import StepListener, lake_run
+from orderlake.session import session_defaults
 from orderlake.sources.lake import Lake
 from orderlake.sources.table import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# Small files share a task up to this stored size. Rows take about twelve times as much in memory as in Parquet.
+TASK_BYTES = 16 * 2**20
+
+# With one open file, a task must first sort all its rows by date, even if they are one large file's. With several,
+# only a task that holds many small dates sorts.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 def file_counts(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Per partition: its data ``files``, their ``bytes``, and the ``files_wanted`` for that size. No file is opened."""
@@ -23,6 +31,25 @@ def _is_fragmented() -> Column:
     return F.col("files") >= 2 * F.col("files_wanted")
 
 
+def _gather_files(rows: DataFrame, dates: DataFrame, target_file_bytes: int) -> DataFrame:
+    """Send the rows of each ``new_file`` to one task, given the ``file_counts`` of their ``dates``.
+
+    The new files are laid end to end, and a task takes those that begin in its share of the bytes. A share is
+    no longer than a file of a split date, so two of those never meet in a task, which would write them as one.
+    The calendar bounds ``dates``.
+    """
+    (size,) = dates.agg(F.sum("bytes")).first()
+    per_core = size // rows.sparkSession.sparkContext.defaultParallelism
+    share = max(min(TASK_BYTES, target_file_bytes // 2, per_core), 1)
+    places = dates.select(
+        "order_date",
+        (F.sum("bytes").over(Window.orderBy("order_date")) - F.col("bytes")).alias("start"),
+        F.floor(F.col("bytes") / F.col("files_wanted")).alias("file_bytes"),
+    )
+    task = F.floor((F.col("start") + F.col("new_file") * F.col("file_bytes")) / share)
+    return rows.join(F.broadcast(places), "order_date").repartitionById(size // share + 1, task.cast("int"))
+
+
 def compact_silver(
     lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, on_step: StepListener | None = None
 ) -> DataFrame:
@@ -47,11 +74,10 @@ def compact_silver(
                 run.stage_rewrite(silver, rows, dates)
 
         def gather_files(rows: DataFrame) -> DataFrame:
-            (size,) = run.findings().where(_is_fragmented()).agg(F.sum("bytes")).first()
-            tasks = max(size // target_file_bytes, lake.spark.sparkContext.defaultParallelism)
-            return rows.repartition(tasks, "order_date", "new_file")
+            return _gather_files(rows, run.findings().where(_is_fragmented()), target_file_bytes)
 
-        run.rewrite(silver, gather_files)
+        with session_defaults(lake.spark, _WRITE_UNSORTED):
+            run.rewrite(silver, gather_files)
 
     before = run.findings().select("order_date", F.col("files").alias("files_before"))
     return before.join(file_counts(silver).select("order_date", F.col("files").alias("files_after")), "order_date")

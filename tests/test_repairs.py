@@ -8,9 +8,10 @@ from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake import ORDER_RULES, Lake, load_new_files, must_hold, schemas
-from orderlake.plans import repairs
+from orderlake.plans import compaction, repairs
 from orderlake.plans.compaction import compact_side_tables, compact_silver
 from orderlake.sources.landing import HEADER
 from orderlake.sources.table import Table
@@ -205,6 +206,36 @@ def test_a_large_date_is_compacted_into_several_files_even_if_all_rows_are_copie
     assert lake.silver.read().count() == 1200
 
 
+def test_compaction_adds_tasks_for_more_data_instead_of_filling_each_further(spark, lake, monkeypatch):
+    days = [MARCH + timedelta(number) for number in range(3 * spark.sparkContext.defaultParallelism)]
+    for _ in range(2):
+        lake.silver.append(silver_frame(spark, [sale(order_date=day) for day in days]))
+    (date_bytes,) = compaction.file_counts(lake.silver).agg(F.min("bytes")).first()
+    overwrite, rows_per_task = Table.overwrite_partitions, []
+
+    def count_and_overwrite(table: Table, rows: DataFrame, emptied=()) -> None:
+        rows_per_task.extend(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        overwrite(table, rows, emptied)
+
+    monkeypatch.setattr(compaction, "TASK_BYTES", date_bytes, raising=False)
+    monkeypatch.setattr(Table, "overwrite_partitions", count_and_overwrite)
+    assert_same_rows(compact_silver(lake), [(day, 2, 1) for day in days])
+    assert rows_per_task == [2] * len(days)
+
+
+def test_compaction_leaves_one_file_per_date_when_a_task_writes_many_dates(spark, lake):
+    days = [MARCH + timedelta(number) for number in range(12 * spark.sparkContext.defaultParallelism)]
+    for _ in range(2):
+        lake.silver.append(silver_frame(spark, [sale(order_date=day) for day in days]))
+    assert_same_rows(compact_silver(lake), [(day, 2, 1) for day in days])
+
+
+def test_compaction_never_writes_two_files_of_a_large_date_as_one(spark, lake):
+    lake.silver.overwrite(silver_frame(spark, [sale()] * 2400).repartition(24))
+    size = sum(length for (length,) in rows_of(lake.silver.data_files().select("length")))
+    assert rows_of(compact_silver(lake, target_file_bytes=size // 10 + 1)) == [(MARCH, 24, 10)]
+
+
 def test_the_ledger_is_compacted_with_its_repeats_and_signatures(spark, lake):
     entries = [entry("a.csv"), entry("a.csv"), entry("b.csv", stream_id="made up")]
     for row in entries:
