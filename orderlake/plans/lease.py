@@ -51,7 +51,8 @@ class Lease:
     def wait_for_turn(self) -> None:
         """Wait until the last writer has signed off or proved silent, and then take over from it."""
         last_beat, deadline = self._heartbeat.modified_at(), time.monotonic() + SILENCE_SECONDS
-        while (writer := self._writer.text_or_empty()) and not writer.endswith(_SIGNED_OFF):
+        # The file is empty for a moment while a job signs or signs off, so only its absence means that nobody writes.
+        while self._writer.exists() and not self._writer.text_or_empty().endswith(_SIGNED_OFF):
             if (beat := self._heartbeat.modified_at()) != last_beat:
                 last_beat, deadline = beat, time.monotonic() + SILENCE_SECONDS
             if time.monotonic() >= deadline:

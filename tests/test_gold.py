@@ -181,6 +181,16 @@ def test_a_writer_of_the_summaries_waits_for_the_one_before_it(spark, lake):
     assert gold.read_summaries(lake).count() == 3
 
 
+def test_a_writer_keeps_waiting_while_a_signature_is_half_written(lake):
+    folder = lake.root / "control/summaries"
+    (folder / "writer").write_text()
+    with closing(Lease(folder)) as lease, ThreadPoolExecutor(1) as pool:
+        waiting = pool.submit(lease.wait_for_turn)
+        assert not wait([waiting], timeout=1.1).done
+        (folder / "writer").write_text("another job signed off")
+        waiting.result()
+
+
 def test_registering_again_adds_new_dates_to_the_metastore(spark, lake, tmp_path):
     lake.silver.append(silver_frame(spark, [sale()]))
     register_tables(lake, "shop")
